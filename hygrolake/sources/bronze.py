@@ -1,0 +1,150 @@
+"""The bronze layer: gzip CSV in month folders, in its two forms.
+
+*Logger stores* hold one sensor's uploads each. People edit these files, so every line is validated.
+*Fleet exports* are written by this library. They name the sensor in a column, so that the number
+of files follows the volume of data and not the number of sensors.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hygrolake.functions.times import with_month_folder
+from hygrolake.sources.storage import MONTH_FOLDERS, appending, empty, exists
+from hygrolake.sources.tables import MEASURES, SCHEMAS
+
+# The key of a data file in a logger's store, and the parts of a line in it.
+FILE_KEY = r"\Araw/readings/year=(\d{4})/month=(\d{2})/[^/]+\.csv\.gz\z"
+DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
+_NUMBER = r"(?:-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+|nan|)"
+_GOOD_LINE = rf"\A{DATE_AND_TIME}(?:\.\d{{1,6}})?{_ZONE}?,{_NUMBER},{_NUMBER},{_NUMBER}\z"
+
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+# One task has to read a whole gzip file, so exports are cut into files of moderate size.
+EXPORT_OPTIONS = {
+    "header": "true",
+    "compression": "gzip",
+    "timestampNTZFormat": ISO_FORMAT,
+    "maxRecordsPerFile": "500000",
+}
+_EXPORT_SCHEMA = f"{SCHEMAS['readings']}, year string, month string"
+
+
+@dataclass(frozen=True)
+class LoggerStores:
+    """The data files of all loggers, each with `sensor_id`, `object_key` and its folder's `year` and `month`.
+
+    `listing` adds `uploaded_at` and opens no file. `files` adds the text as `body`.
+    """
+
+    listing: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def from_table(cls, objects: DataFrame) -> "LoggerStores":
+        """From rows of `sensor_id`, `object_key`, `uploaded_at` and `body`."""
+        files = _data_files(objects)
+        return cls(files.drop("body"), files.drop("uploaded_at"))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str) -> "LoggerStores":
+        """From gzip files at `<root>/sensor_id=<id>/<object key>`."""
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        in_store = r".*/sensor_id=(-?\d+)/(.*)"
+        owner = F.regexp_extract(path, in_store, 1).try_cast("bigint").alias("sensor_id")
+        key = F.regexp_extract(path, in_store, 2).alias("object_key")
+        search = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
+        uploaded_at = F.expr("convert_timezone('UTC', modificationTime) AS uploaded_at")
+        return cls(
+            _data_files(spark.read.load(root, "binaryFile", **search).select(owner, key, uploaded_at)),
+            _data_files(spark.read.text(root, wholetext=True, **search).select(owner, key, F.expr("value AS body"))),
+        )
+
+
+def _data_files(objects: DataFrame) -> DataFrame:
+    folder = {name: F.regexp_extract("object_key", FILE_KEY, group) for group, name in enumerate(MONTH_FOLDERS, 1)}
+    return objects.where(F.col("object_key").rlike(FILE_KEY)).withColumns(folder)
+
+
+def lines(files: DataFrame) -> DataFrame:
+    """One row per `line` of each file, with its `line_no` from 1, whether it `is_data` and whether it `is_good`.
+
+    The header and empty lines are not data. An empty file has one empty line.
+    """
+    split = F.expr(r"posexplode(split(replace(body, '\r\n', '\n'), '\n')) AS (position, line)")
+    is_well_formed = F.col("line").rlike(_GOOD_LINE) & F.expr("try_cast(left(line, 10) AS DATE) IS NOT NULL")
+    return (
+        files.select("*", split)
+        .withColumns(
+            {
+                "line_no": F.expr("position + 1"),
+                "is_data": F.expr("position > 0 AND line <> ''"),
+                "is_good": F.expr("position > 0") & is_well_formed,
+            }
+        )
+        .drop("body", "position")
+    )
+
+
+def line_time() -> Column:
+    """The UTC time of a good `line`."""
+    stamp = "substring_index(line, ',', 1)"
+    sign = f"substr({stamp}, -6, 1)"
+    offset = f"make_dt_interval(0, try_cast(substr({stamp}, -5, 2) AS INT), try_cast(right({stamp}, 2) AS INT))"
+    return F.expr(
+        f"""
+        CASE WHEN {sign} IN ('+', '-')
+             THEN try_cast(left({stamp}, length({stamp}) - 6) AS TIMESTAMP_NTZ) - {offset} * IF({sign} = '-', -1, 1)
+             ELSE try_cast(replace({stamp}, 'Z') AS TIMESTAMP_NTZ)
+        END
+        """
+    )
+
+
+def good_lines(files: DataFrame) -> DataFrame:
+    """The readings in `files`, with where each was found. An empty field and `nan` both become null."""
+    values = [f"nanvl(try_cast(fields[{index}] AS DOUBLE), NULL) AS {name}" for index, name in enumerate(MEASURES, 1)]
+    return (
+        lines(files)
+        .where("is_good")
+        .withColumns({"read_at": line_time(), "fields": F.expr("split(line, ',')")})
+        .selectExpr("sensor_id", *MONTH_FOLDERS, "read_at", *values, "object_key", "line_no")
+    )
+
+
+def bad_lines(files: DataFrame) -> DataFrame:
+    """The lines to quarantine, whole, with where each was found."""
+    return lines(files).where("is_data AND NOT is_good").select("sensor_id", "object_key", "line_no", "line")
+
+
+def as_export(readings: DataFrame) -> DataFrame:
+    """Readings that have a time, with their UTC month and spread over tasks for writing."""
+    rows = readings.selectExpr("sensor_id", "read_at AS timestamp", *MEASURES, "inserted_at")
+    return with_month_folder(rows, "timestamp").hint("rebalance", *MONTH_FOLDERS)
+
+
+def append_export(readings: DataFrame, path: str) -> None:
+    """Add readings, uncleaned, to the fleet export as new files under `year=YYYY/month=MM`."""
+    appending(as_export(readings)).options(**EXPORT_OPTIONS).partitionBy(*MONTH_FOLDERS).csv(path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The fleet export, with each row's folder and when its file was written. Filters on those skip files."""
+    if not exists(spark, path):
+        return empty(spark, f"{_EXPORT_SCHEMA}, written_micros bigint")
+    reader = spark.read.schema(_EXPORT_SCHEMA.replace("read_at", "timestamp"))
+    return (
+        reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+        .withColumn("written_micros", F.expr("unix_micros(_metadata.file_modification_time)"))
+        .withColumnRenamed("timestamp", "read_at")
+    )
+
+
+def last_written_micros(spark: SparkSession, path: str) -> int | None:
+    """The greatest `written_micros` of the fleet export, found without opening a file."""
+    if not exists(spark, path):
+        return None
+    return spark.read.load(path, "binaryFile").selectExpr("max(unix_micros(modificationTime))").first()[0]

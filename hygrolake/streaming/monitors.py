@@ -1,0 +1,169 @@
+"""Live lists of things that begin, last and end: silences and humidity streaks."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hygrolake.functions.measures import rounded_ratio, two_places
+from hygrolake.functions.times import EPOCH, instant, seconds_between
+from hygrolake.operators.gaps import gaps
+from hygrolake.operators.joins import look_up
+from hygrolake.operators.runs import runs
+from hygrolake.operators.series import Series
+from hygrolake.plans import staging
+from hygrolake.plans.streaks import LASTS_LONG_ENOUGH
+from hygrolake.runtime import together
+from hygrolake.settings import HIGH_HUMIDITY, MAX_GAP, MAX_SILENCE
+from hygrolake.sources.storage import materialize
+from hygrolake.streaming.job import Log, MicroBatchJob, State
+
+
+class GapMonitor(MicroBatchJob):
+    """Keeps the table `silences` from readings that come in the order of `inserted_at`.
+
+    The rows of all sensors move the clock, so a silence is reported while it lasts, and is closed
+    when its sensor returns. The state is each sensor's last sign of life.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, warn_after: timedelta = MAX_GAP, error_after: timedelta = MAX_SILENCE
+    ):
+        super().__init__(spark, path)
+        self.warn_after = warn_after
+        self.error_after = error_after
+        self.last_seen = State(spark, f"{path}/state/last_seen", "sensor_id bigint, last_seen_at timestamp_ntz")
+        self.silences = Log(
+            spark,
+            f"{path}/silences",
+            "sensor_id bigint, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_seconds double, "
+            "status string",
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("sensor_id", "inserted_at")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        last_seen = self.last_seen.before(batch_id)
+        newer = look_up(batch, last_seen, "sensor_id").where("last_seen_at IS NULL OR inserted_at > last_seen_at")
+        signs = newer.drop("last_seen_at").union(last_seen)
+        pauses = materialize(gaps(signs, ["sensor_id"], "inserted_at", self.warn_after, open_ended=True))
+        unended = pauses.where("gap_end IS NULL")
+        clock = unended.selectExpr("max(gap_start)").first()[0] or EPOCH
+
+        length = F.expr("until - silent_since")
+        silences = (
+            pauses.withColumnsRenamed({"gap_start": "silent_since", "gap_end": "resumed_at"})
+            .withColumn("until", F.coalesce("resumed_at", instant(clock)))
+            .where(length > F.lit(self.warn_after))
+            .withColumn("silent_seconds", seconds_between("silent_since", "until"))
+            .withColumn("status", F.when(length > F.lit(self.error_after), "error").otherwise("warn"))
+        )
+        together(
+            self.spark,
+            lambda: self.silences.append(silences.where("resumed_at IS NOT NULL"), batch_id),
+            lambda: self.silences.replace_open(silences.where("resumed_at IS NULL")),
+            lambda: self.last_seen.save(unended.selectExpr("sensor_id", "gap_start AS last_seen_at"), batch_id),
+        )
+
+    def result(self) -> DataFrame:
+        return self.silences.read()
+
+
+# A stretch is one poll, or a run of polls that began with `poll_id` and ended at `polled_at`.
+_STRETCH = (
+    "sensor_id bigint, poll_id bigint, streak_start timestamp_ntz, polled_at timestamp_ntz, reading_count bigint, "
+    "humidity_sum decimal(18,2), peak_humidity decimal(5,2), is_high boolean"
+)
+
+
+class StreakTracker(MicroBatchJob):
+    """Keeps the table `streaks` from polls that come in the order of `polled_at` for each sensor.
+
+    The next batch may bring more polls for a sensor's newest instant. So the state holds the polls
+    of that instant one by one, and the run that leads up to them as a single row. A poll older than
+    that instant is a redelivery or out of order, and is kept apart in `overtaken_polls`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.tails = State(spark, f"{path}/state/tails", _STRETCH)
+        self.overtaken = Log(spark, f"{path}/overtaken_polls", "poll_id bigint, sensor_id bigint, polled_at timestamp_ntz")
+        self.streaks = Log(
+            spark,
+            f"{path}/streaks",
+            "first_poll_id bigint, sensor_id bigint, streak_start timestamp_ntz, streak_end timestamp_ntz, "
+            "reading_count bigint, avg_humidity decimal(5,2), peak_humidity decimal(5,2), is_open boolean",
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        polls = stream.where("error_text IS NULL").withColumn("read_at", F.col("polled_at")).where(staging.is_valid())
+        return polls.withColumn("humidity", two_places("humidity_percent")).selectExpr(
+            "sensor_id",
+            "poll_id",
+            "polled_at AS streak_start",
+            "polled_at",
+            "1L AS reading_count",
+            "CAST(humidity AS DECIMAL(18, 2)) AS humidity_sum",
+            "humidity AS peak_humidity",
+            f"humidity >= {HIGH_HUMIDITY} AS is_high",
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        held = self.tails.before(batch_id).withColumn("is_held", F.lit(True))
+        stretches = batch.withColumn("is_held", F.lit(False)).unionByName(held)
+        clocks = stretches.groupBy("sensor_id").agg(
+            F.expr("max(polled_at) FILTER (WHERE is_held) AS held_at"), F.expr("max(polled_at) AS newest_at")
+        )
+        timed = look_up(stretches, materialize(clocks), "sensor_id")
+        is_overtaken = F.expr("coalesce(NOT is_held AND polled_at < held_at, false)")
+        in_order = timed.where(~is_overtaken).drop("is_held", "held_at").distinct()
+
+        series = Series.of(stretches, "sensor_id", "polled_at")
+        kept_apart = in_order.withColumn("single_poll", F.expr("IF(polled_at = newest_at, poll_id, NULL)"))
+        joined = materialize(_joined(kept_apart, series, "newest_at", "single_poll"))
+        in_tail = F.expr("polled_at = newest_at OR next_start = newest_at")
+        tails = joined.where(in_tail).select(*batch.columns)
+        together(
+            self.spark,
+            lambda: self.streaks.append(_as_streaks(joined.where(~in_tail)), batch_id),
+            lambda: self.streaks.replace_open(_as_streaks(_joined(tails, series))),
+            lambda: self.tails.save(tails, batch_id),
+            lambda: self.overtaken.append(timed.where(is_overtaken), batch_id),
+        )
+
+    def result(self) -> DataFrame:
+        return self.streaks.read()
+
+
+def _joined(stretches: DataFrame, series: Series, *also_same: str) -> DataFrame:
+    """Join consecutive stretches that are alike into longer ones."""
+    totals = {
+        "first": (F.min, F.struct("streak_start", "poll_id")),
+        "reading_count": (F.sum, "reading_count"),
+        "humidity_sum": (F.sum, "humidity_sum"),
+        "peak_humidity": (F.max, "peak_humidity"),
+    }
+    return runs(stretches, series, ["is_high", *also_same], totals, ["poll_id"]).selectExpr(
+        "sensor_id",
+        "first.poll_id",
+        "first.streak_start",
+        "run_end AS polled_at",
+        "reading_count",
+        "CAST(humidity_sum AS DECIMAL(18, 2)) AS humidity_sum",
+        "peak_humidity",
+        "is_high",
+        "next_start",
+        *also_same,
+    )
+
+
+def _as_streaks(stretches: DataFrame) -> DataFrame:
+    return stretches.where(f"is_high AND {LASTS_LONG_ENOUGH}").withColumns(
+        {
+            "first_poll_id": F.col("poll_id"),
+            "streak_end": F.col("polled_at"),
+            "avg_humidity": rounded_ratio("humidity_sum", "reading_count"),
+            "is_open": F.expr("next_start IS NULL"),
+        }
+    )
