@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def fahrenheit(celsius: str) -> Column:
+    """Degrees Celsius as degrees Fahrenheit."""
     return F.expr(f"({celsius}) * 9 / 5 + 32")
 
 
@@ -16,6 +17,7 @@ def finite(value: str) -> Column:
 
 
 def nan_to_null(value: str) -> Column:
+    """The value, or null if it is NaN."""
     return F.expr(f"nanvl({value}, NULL)")
 
 
@@ -26,9 +28,8 @@ def two_places(value: str) -> Column:
     is enough to compare the value with the double nearest to the halfway point.
     """
     below = f"floor(abs({value}) * 100)"
-    hundredths = f"({below} + IF(abs({value}) >= ({below} + 0.5D) / 100, 1, 0)) * IF({value} < 0, -1, 1)"
-    rounded = f"CAST(CAST({hundredths} AS DECIMAL(5, 0)) * 0.01 AS DECIMAL(5, 2))"
-    return F.expr(f"CASE WHEN abs({value}) < 999.995D THEN {rounded} END")
+    rounded = f"({below} + IF(abs({value}) >= ({below} + 0.5D) / 100, 1, 0)) * IF({value} < 0, -1, 1)"
+    return from_hundredths(f"CASE WHEN abs({value}) < 999.995D THEN {rounded} END")
 
 
 def hundredths(value: str) -> Column:
@@ -36,6 +37,14 @@ def hundredths(value: str) -> Column:
     return F.expr(f"CAST(rint(CAST({value} AS DOUBLE) * 100) AS BIGINT)")
 
 
+def from_hundredths(count: str) -> Column:
+    """A whole number of hundredths as decimal(5,2).
+
+    Multiplying by 0.01 would take a BigDecimal per row, while seconds become a decimal in 64 bits.
+    """
+    return F.expr(f"CAST(INTERVAL '0.01' SECOND * ({count}) AS DECIMAL(5, 2))")
+
+
 def summable(value: str) -> str:
     """SQL for a two-place decimal in the widest type that Spark still sums as a 64-bit number."""
     return f"CAST({value} AS DECIMAL(8, 2))"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hygrolake.settings import LOCAL_ZONE
 
 EPOCH = datetime(1970, 1, 1)
-_EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+TICK = timedelta(microseconds=1)
 
 
 def utc_now() -> datetime:
@@ -20,51 +20,57 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _literal(value: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+
+
 def instant(value: datetime) -> Column:
     """A zoneless literal; `lit` would attach the zone of the machine."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
+    return F.expr(_literal(value))
 
 
 def to_micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    """The length of a span in microseconds."""
+    return span // TICK
+
+
+def _steps_between(start: str, end: str, step: timedelta) -> str:
+    return f"((({end}) - ({start})) DIV INTERVAL {to_micros(step)} MICROSECONDS)"
 
 
-def _micros_sql(start: str, end: str) -> str:
-    elapsed = f"(({end}) - ({start}))"
-    seconds = f"CAST({elapsed} AS BIGINT)"
-    fraction = f"({elapsed} - CAST({seconds} AS INTERVAL SECOND))"
-    return f"({seconds} * 1000000 + CAST({fraction} * 1000000 AS BIGINT))"
+def _steps_after(start: datetime, count: str, step: timedelta) -> Column:
+    return F.expr(f"{_literal(start)} + INTERVAL {to_micros(step)} MICROSECONDS * ({count})")
 
 
 def micros(time: str) -> Column:
     """Microseconds since 1970."""
-    return F.expr(_micros_sql(_EPOCH_SQL, time))
+    return micros_between(_literal(EPOCH), time)
 
 
 def micros_between(start: str, end: str) -> Column:
-    return F.expr(_micros_sql(start, end))
+    """Elapsed microseconds."""
+    return F.expr(_steps_between(start, end, TICK))
 
 
 def seconds_between(start: str, end: str) -> Column:
     """Elapsed seconds, with their fraction."""
-    return F.expr(f"{_micros_sql(start, end)} / 1e6")
+    return micros_between(start, end) / 1e6
 
 
 def slot(time: str, width: timedelta) -> Column:
-    """Number of the slot that holds `time`, among slots of equal width counted from 1970."""
-    at, size = _micros_sql(_EPOCH_SQL, time), to_micros(width)
-    return F.expr(f"({at} - pmod({at}, {size})) DIV {size}")
+    """Number of the slot that holds `time`, among slots of equal width counted from the year 1."""
+    return F.expr(_steps_between(_literal(datetime.min), time, width))
 
 
 def slot_start(number: str, width: timedelta) -> Column:
     """First instant of a slot numbered by `slot`."""
-    return F.expr(f"{_EPOCH_SQL} + INTERVAL 1 MICROSECOND * (({number}) * {to_micros(width)}L)")
+    return _steps_after(datetime.min, number, width)
 
 
 def _shifted(function: str, time: str, zone: str) -> Column:
     # Equal to `convert_timezone`, which looks both zones up anew for every row and takes three times as long.
-    moved = f"{function}(timestamp_micros({_micros_sql(_EPOCH_SQL, time)}), '{zone}')"
-    return F.expr(f"{_EPOCH_SQL} + INTERVAL 1 MICROSECOND * unix_micros({moved})")
+    since_epoch = _steps_between(_literal(EPOCH), time, TICK)
+    return _steps_after(EPOCH, f"unix_micros({function}(timestamp_micros({since_epoch}), '{zone}'))", TICK)
 
 
 def to_local(utc_time: str, zone: str = LOCAL_ZONE) -> Column:
