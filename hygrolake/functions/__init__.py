@@ -1 +1 @@
-"""Column expressions. Arguments typed `str` are column names or SQL expressions."""
+"""Column expressions for times and measured values. All are built-in functions and stay in generated code."""

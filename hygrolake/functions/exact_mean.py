@@ -1,10 +1,15 @@
 """Means of raw doubles that do not depend on the order of summation."""
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName
+
 _FINEST_STEP = 2.0**-16
 _STEP_RATIO = 2.0**26
 # Parts are scaled down by a power of two, which is lossless, so that no sum of finite values overflows.
@@ -17,11 +22,11 @@ class ExactMean:
 
     Trailing windows are differences of running sums. With plain doubles, rounding errors would
     build up over a sensor's history, one absurd value would spoil every later window, and a mean
-    of exactly the alert threshold could land on either side of it. Each part holds at most 26
-    binary digits of a value, so sums of a hundred million parts are still exact.
+    of exactly the alert threshold could land on either side of it. Each part holds only about half
+    of a double's binary digits, which leaves the other half for summing millions of them exactly.
 
-    `largest` bounds the magnitude of the values, and decides how many parts there are. It only
-    matters where sums are subtracted.
+    `largest` bounds the magnitude of the values, and decides how many parts there are: two for any
+    plausible humidity. It only matters where sums are subtracted.
     """
 
     largest: float = 1000.0
@@ -34,23 +39,23 @@ class ExactMean:
         return steps
 
     @property
-    def _parts(self) -> list[str]:
+    def parts(self) -> list[str]:
+        """Names of the parts, finest first."""
         return [f"sum_part{index}" for index in range(len(self._steps) + 1)]
 
     @property
     def columns(self) -> list[str]:
         """Names of the amounts."""
-        return ["value_count", *self._parts]
+        return ["value_count", *self.parts]
 
-    def amounts(self, value: str) -> dict[str, Column]:
+    def amounts(self, value: ColumnOrName) -> dict[str, Column]:
         """What to sum for a column of finite or null values: their count and their parts."""
-        known = f"coalesce({value}, 0D)"
-        remainders = ["0D", *(f"{known} % {step!r}D" for step in self._steps), known]
-        parts = [f"({upper} - {lower}) * {_SCALE!r}D" for lower, upper in zip(remainders, remainders[1:])]
-        count = f"IF({value} IS NULL, 0L, 1L)"
-        return {name: F.expr(amount) for name, amount in zip(self.columns, [count, *parts])}
+        known = F.coalesce(value, F.lit(0.0))
+        remainders = [0.0, *(known % step for step in self._steps), known]
+        parts = [(upper - lower) * _SCALE for lower, upper in pairwise(remainders)]
+        return dict(zip(self.columns, [F.isnotnull(value).cast("bigint"), *parts]))
 
     def mean(self, suffix: str = "") -> Column:
         """The mean from the summed amounts, whose names end in `suffix`; null without values."""
-        total = " + ".join(part + suffix for part in self._parts)
-        return F.expr(f"try_divide({total}, value_count{suffix}) / {_SCALE!r}D")
+        total = reduce(add, (F.col(part + suffix) for part in self.parts))
+        return F.try_divide(total, f"value_count{suffix}") / _SCALE

@@ -1,72 +1,85 @@
 """Rounding, converting, averaging and banding of measured values."""
 
+import math
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName, column
 
-def fahrenheit(celsius: str) -> Column:
+MEASURE_TYPE = "decimal(5,2)"
+TOTAL_TYPE = "decimal(18,2)"
+
+# The least magnitude that rounds to something beyond MEASURE_TYPE.
+_TOO_LARGE = 999.995
+
+
+def fahrenheit(celsius: ColumnOrName) -> Column:
     """Degrees Celsius as degrees Fahrenheit."""
-    return F.expr(f"({celsius}) * 9 / 5 + 32")
+    return column(celsius) * 9 / 5 + 32
 
 
-def finite(value: str) -> Column:
+def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.expr(f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END")
+    return F.when(F.abs(value) < math.inf, column(value))
 
 
-def nan_to_null(value: str) -> Column:
+def nan_to_null(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN."""
-    return F.expr(f"nanvl({value}, NULL)")
+    return F.nanvl(value, F.lit(None))
 
 
-def two_places(value: str) -> Column:
+def two_places(value: ColumnOrName) -> Column:
     """A double as decimal(5,2), rounded from its shortest decimal form with halves away from zero.
 
-    Null if the value is NaN, infinite or too large. A cast would print every double as text; it
-    is enough to compare the value with the double nearest to the halfway point.
+    Null if the value is NaN, infinite or too large. This equals `try_cast`, which prints every
+    double as text and takes three times as long. It is enough to compare the value with the double
+    nearest to the halfway point.
     """
-    below = f"floor(abs({value}) * 100)"
-    rounded = f"({below} + IF(abs({value}) >= ({below} + 0.5D) / 100, 1, 0)) * IF({value} < 0, -1, 1)"
-    return from_hundredths(f"CASE WHEN abs({value}) < 999.995D THEN {rounded} END")
+    size = F.abs(value)
+    below = F.floor(size * 100)
+    rounded = below + (size >= (below + 0.5) / 100).cast("int")
+    return from_hundredths(F.when(size < _TOO_LARGE, rounded * F.signum(value)))
 
 
-def hundredths(value: str) -> Column:
-    """A two-place decimal as a whole number, which sums exactly and fast."""
-    return F.expr(f"CAST(rint(CAST({value} AS DOUBLE) * 100) AS BIGINT)")
+def hundredths(value: ColumnOrName) -> Column:
+    """A two-place decimal as a whole number, which adds and compares exactly and fast."""
+    return F.rint(column(value) * 100.0).cast("bigint")
 
 
-def from_hundredths(count: str) -> Column:
+def from_hundredths(count: ColumnOrName) -> Column:
     """A whole number of hundredths as decimal(5,2).
 
     Multiplying by 0.01 would take a BigDecimal per row, while seconds become a decimal in 64 bits.
     """
-    return F.expr(f"CAST(INTERVAL '0.01' SECOND * ({count}) AS DECIMAL(5, 2))")
+    return (column(count) * timedelta(seconds=0.01)).cast(MEASURE_TYPE)
 
 
-def summable(value: str) -> str:
-    """SQL for a two-place decimal in the widest type that Spark still sums as a 64-bit number."""
-    return f"CAST({value} AS DECIMAL(8, 2))"
+def summable(value: ColumnOrName) -> Column:
+    """A two-place decimal in the widest type that Spark still sums as a 64-bit number, giving TOTAL_TYPE."""
+    return column(value).cast("decimal(8,2)")
 
 
-def rounded_ratio(total: str, count: str) -> Column:
+def rounded_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     """A decimal total over a count, rounded once to two places; null if the count is 0."""
-    return F.expr(f"CAST(try_divide(CAST({total} AS DECIMAL(18, 2)), {count}) AS DECIMAL(5, 2))")
+    return F.try_divide(column(total).cast(TOTAL_TYPE), count).cast(MEASURE_TYPE)
 
 
-def rounded_mean(value: str) -> Column:
+def rounded_mean(value: ColumnOrName) -> Column:
     """Aggregate: the exact mean of a decimal, rounded once. `avg` rounds to six places on the way."""
-    return rounded_ratio(f"sum({summable(value)})", f"count({value})")
+    return rounded_ratio(F.sum(summable(value)), F.count(value))
 
 
-def band(value: str, bands: Mapping[str, float | None]) -> Column:
+def band(value: ColumnOrName, bands: Mapping[str, float | None]) -> Column:
     """Name of the highest band whose least value is reached; null for null.
 
     `bands` ascend, and the first has no least value.
     """
-    cases = [
-        f"WHEN {value} IS NOT NULL THEN '{name}'" if least is None else f"WHEN {value} >= {least} THEN '{name}'"
-        for name, least in bands.items()
-    ]
-    return F.expr(f"CASE {' '.join(reversed(cases))} END")
+    value = column(value)
+    lowest, *higher = bands
+    chosen = F.when(value.isNotNull(), lowest)
+    for name in higher:
+        chosen = F.when(value >= bands[name], name).otherwise(chosen)
+    return chosen

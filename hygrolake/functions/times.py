@@ -4,29 +4,21 @@
 which shifts times around that zone's clock changes. Nothing here does.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName, column
 from hygrolake.settings import LOCAL_ZONE
 
 EPOCH = datetime(1970, 1, 1)
 TICK = timedelta(microseconds=1)
 
 
-def utc_now() -> datetime:
-    """The present as a zoneless UTC time, the form in which all times are stored."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
-def _literal(value: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
-
-
-def instant(value: datetime) -> Column:
-    """A zoneless literal; `lit` would attach the zone of the machine."""
-    return F.expr(_literal(value))
+def as_utc(time: datetime) -> datetime:
+    """A time in the form in which all times are stored: UTC without a zone. A zoneless time is taken as UTC."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def to_micros(span: timedelta) -> int:
@@ -34,60 +26,81 @@ def to_micros(span: timedelta) -> int:
     return span // TICK
 
 
-def _steps_between(start: str, end: str, step: timedelta) -> str:
-    return f"((({end}) - ({start})) DIV INTERVAL {to_micros(step)} MICROSECONDS)"
+def instant(time: datetime) -> Column:
+    """A zoneless literal; `lit` would attach the zone of the machine."""
+    return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
-def _steps_after(start: datetime, count: str, step: timedelta) -> Column:
-    return F.expr(f"{_literal(start)} + INTERVAL {to_micros(step)} MICROSECONDS * ({count})")
+def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The interval from one time to another. It compares with a `timedelta`."""
+    return column(end) - column(start)
 
 
-def micros(time: str) -> Column:
-    """Microseconds since 1970."""
-    return micros_between(_literal(EPOCH), time)
+def whole_steps(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Column:
+    """How many steps fit between two times, cut toward zero."""
+    return F.call_function("div", elapsed(start, end), F.lit(step))
 
 
-def micros_between(start: str, end: str) -> Column:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed microseconds."""
-    return F.expr(_steps_between(start, end, TICK))
+    return whole_steps(start, end, TICK)
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds, with their fraction."""
     return micros_between(start, end) / 1e6
 
 
-def slot(time: str, width: timedelta) -> Column:
+def micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
+    return micros_between(instant(EPOCH), time)
+
+
+def from_micros(count: ColumnOrName) -> Column:
+    """The time that lies a number of microseconds after 1970."""
+    return instant(EPOCH) + column(count) * TICK
+
+
+def slot(time: ColumnOrName, width: timedelta) -> Column:
     """Number of the slot that holds `time`, among slots of equal width counted from the year 1."""
-    return F.expr(_steps_between(_literal(datetime.min), time, width))
+    return whole_steps(instant(datetime.min), time, width)
 
 
-def slot_start(number: str, width: timedelta) -> Column:
+def slot_start(number: ColumnOrName, width: timedelta) -> Column:
     """First instant of a slot numbered by `slot`."""
-    return _steps_after(datetime.min, number, width)
-
+    return instant(datetime.min) + column(number) * width
 
-def _shifted(function: str, time: str, zone: str) -> Column:
-    # Equal to `convert_timezone`, which looks both zones up anew for every row and takes three times as long.
-    since_epoch = _steps_between(_literal(EPOCH), time, TICK)
-    return _steps_after(EPOCH, f"unix_micros({function}(timestamp_micros({since_epoch}), '{zone}'))", TICK)
 
+def to_local(utc_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """What the wall clock of `zone` shows at a UTC time.
 
-def to_local(utc_time: str, zone: str = LOCAL_ZONE) -> Column:
-    """What the wall clock of `zone` shows at a UTC time."""
-    return _shifted("from_utc_timestamp", utc_time, zone)
+    Equal to `convert_timezone`, which looks both zones up anew for every row and takes twice as long.
+    """
+    return from_micros(F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros(utc_time)), zone)))
 
 
-def to_utc(local_time: str, zone: str = LOCAL_ZONE) -> Column:
+def to_utc(local_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The UTC time at which the wall clock of `zone` first shows a time."""
-    return _shifted("to_utc_timestamp", local_time, zone)
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local_time)
+
+
+def day_of(time: ColumnOrName) -> Column:
+    """The date of a time."""
+    return column(time).cast("date")
+
+
+def month_of(time: ColumnOrName) -> Column:
+    """The first day of a time's month."""
+    return F.trunc(day_of(time), "month")
+
+
+def midnight(day: ColumnOrName) -> Column:
+    """The start of a date, without any zone shift."""
+    return column(day).cast("timestamp_ntz")
 
 
-def with_month_folder(rows: DataFrame, time: str) -> DataFrame:
+def with_month_folder(rows: DataFrame, time: ColumnOrName) -> DataFrame:
     """Add `year` and `month` of a time or date, zero-padded as in the lake's folder names."""
     return rows.withColumns(
-        {
-            "year": F.expr(f"lpad(CAST(year({time}) AS STRING), 4, '0')"),
-            "month": F.expr(f"lpad(CAST(month({time}) AS STRING), 2, '0')"),
-        }
+        {"year": F.lpad(F.year(time).cast("string"), 4, "0"), "month": F.lpad(F.month(time).cast("string"), 2, "0")}
     )

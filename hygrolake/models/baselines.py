@@ -1,111 +1,110 @@
-"""What humidity is normal for a sensor, by month and by hour of day."""
+"""What humidity is normal for a sensor, by month and by hour of day.
+
+Limits are tested on whole numbers of hundredths, so that a value exactly on a limit stays inside.
+"""
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.functions.measures import hundredths
+from hygrolake.functions.measures import from_hundredths, hundredths
 from hygrolake.functions.times import instant
 from hygrolake.operators.joins import by_size
-from hygrolake.plans.staging import LOCAL_MONTH
+from hygrolake.plans.staging import local_month
+from hygrolake.sources.storage import column_names
 
 DEVIATIONS = 3
 MAX_CLIPPING_PASSES = 10
 MIN_PROFILE_VALUES = 10
 
-_CLIPPED = {
-    "kept_count": "bigint",
-    "dropped_count": "bigint",
-    "rounds": "int",
-    "humidity_mean": "double",
-    "humidity_stddev": "double",
-    "least": "bigint",
-    "greatest": "bigint",
-}
+_CLIPPED = (
+    "kept_count bigint, dropped_count bigint, rounds int, humidity_mean double, humidity_stddev double, "
+    "humidity_min bigint, humidity_max bigint"
+)
+
+# Wide enough for a sum of hundredths, and narrow enough that the product of two is still exact.
+_WIDE = "decimal(18,0)"
 
 
-def clipped_baselines(staged: DataFrame, deviations: int = DEVIATIONS, max_passes: int = MAX_CLIPPING_PASSES) -> DataFrame:
+def clipped_baselines(
+    staged: DataFrame, deviations: int = DEVIATIONS, max_passes: int = MAX_CLIPPING_PASSES
+) -> DataFrame:
     """Each sensor's normal humidity per local month, after repeatedly dropping values far from the mean.
 
     Readings are counted per value first. A month has 10,001 possible values however many readings
     it holds, so all passes run on that histogram and the table is read once.
     """
-    names = list(_CLIPPED)
-
-    def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
-        # Whole numbers throughout, so that a value exactly on the limit stays.
-        total = int(counts.sum())
-        for passes in range(max_passes + 1):
-            n, offsets = int(counts.sum()), values - 5000
-            first, second = int(counts @ offsets), int(counts @ offsets**2)
-            spread = n * second - first**2
-            inside = np.abs(n * offsets - first) <= math.isqrt(deviations**2 * spread)
-            if passes == max_passes or inside.all():
-                break
-            values, counts = values[inside], counts[inside]
-        mean, stddev = (first + 5000 * n) / (100 * n), math.sqrt(spread) / (100 * n)
-        return n, total - n, passes, mean, stddev, values.min(), values.max()
-
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _CLIPPED.items()))
-    def clip_histograms(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(clip, values, counts)), columns=names)
-
+    clip = _clipping(deviations, max_passes)
     return (
-        staged.groupBy("sensor_id", F.expr(f"{LOCAL_MONTH} AS month"), hundredths("humidity_percent").alias("value"))
+        staged.groupBy("sensor_id", local_month(), hundredths("humidity_percent").alias("value"))
         .count()
         .groupBy("sensor_id", "month")
-        .agg(F.expr("collect_list(struct(value, count)) AS histogram"))
-        .withColumn("clipped", clip_histograms("histogram.value", "histogram.count"))
+        .agg(F.collect_list(F.struct("value", "count")).alias("histogram"))
+        .withColumn("clipped", clip("histogram.value", "histogram.count"))
         .select("sensor_id", "month", "clipped.*")
-        .selectExpr(
-            "* EXCEPT (least, greatest)",
-            "CAST(least * 0.01 AS DECIMAL(5, 2)) AS humidity_min",
-            "CAST(greatest * 0.01 AS DECIMAL(5, 2)) AS humidity_max",
-        )
+        .withColumns({name: from_hundredths(name) for name in ("humidity_min", "humidity_max")})
     )
 
 
-def _by_hour(staged: DataFrame) -> DataFrame:
-    return staged.withColumns({"hour_of_day": F.hour("read_at_local"), "value": hundredths("humidity_percent")})
-
-
 def learn_daily_cycles(staged: DataFrame, before: datetime) -> DataFrame:
     """Mean and deviation of each sensor's humidity by local hour, from readings before a time.
 
-    In hundredths, `value_sum` is n times the mean and `spread` is n² times the variance. Both are exact.
+    In hundredths, `value_sum` is n times the mean and `spread` is n² times the variance. Both are
+    exact. Hours with few values, or with only one value, get no profile.
     """
+    value, count, total = F.col("value"), F.col("value_count"), F.col("value_sum")
     return (
         _by_hour(staged.where(F.col("read_at_utc") < instant(before)))
         .groupBy("sensor_id", "hour_of_day")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("sum(value) AS value_sum"),
-            F.expr(
-                "CAST(count(*) AS DECIMAL(17, 0)) * sum(value * value)"
-                " - CAST(sum(value) AS DECIMAL(17, 0)) * sum(value) AS spread"
-            ),
-        )
-        .where(f"value_count >= {MIN_PROFILE_VALUES} AND spread > 0")
-        .selectExpr(
-            "*",
-            "value_sum / (100 * value_count) AS expected_humidity",
-            "sqrt(spread) / (100 * value_count) AS humidity_stddev",
-        )
+        .agg(F.count("*").alias("value_count"), F.sum(value).alias("value_sum"), F.sum(value * value).alias("squares"))
+        .withColumn("spread", count.cast(_WIDE) * F.col("squares") - total.cast(_WIDE) * total)
+        .where((count >= MIN_PROFILE_VALUES) & (F.col("spread") > 0))
+        .withColumns({"expected_humidity": total / (100 * count), "humidity_stddev": F.sqrt("spread") / (100 * count)})
+        .drop("squares")
     )
 
 
 def cycle_anomalies(staged: DataFrame, cycles: DataFrame, since: datetime, deviations: int = DEVIATIONS) -> DataFrame:
     """The readings from `since` on that lie more than `deviations` from their sensor's stored cycle."""
+    departure = (F.col("value") * F.col("value_count") - F.col("value_sum")).cast(_WIDE)
+    z_score = departure / F.sqrt("spread")
     return (
         _by_hour(staged.where(F.col("read_at_utc") >= instant(since)))
         .join(by_size(cycles), ["sensor_id", "hour_of_day"])
-        .withColumn("departure", F.expr("CAST(value * value_count - value_sum AS DECIMAL(18, 0))"))
-        .where(f"departure * departure > {deviations**2} * spread")
-        .selectExpr(
-            "sensor_id", "read_at_utc", "humidity_percent", "expected_humidity", "departure / sqrt(spread) AS z_score"
-        )
+        .where(departure * departure > deviations**2 * F.col("spread"))
+        .select("sensor_id", "read_at_utc", "humidity_percent", "expected_humidity", z_score.alias("z_score"))
     )
+
+
+def _by_hour(staged: DataFrame) -> DataFrame:
+    return staged.withColumns({"hour_of_day": F.hour("read_at_local"), "value": hundredths("humidity_percent")})
+
+
+def _clipping(deviations: int, max_passes: int) -> Callable[[str, str], Column]:
+    """A function from a histogram's values and counts to the statistics of what clipping leaves of it."""
+    names = column_names(_CLIPPED)
+
+    def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
+        all_count = int(counts.sum())
+        for passes in range(max_passes + 1):
+            count, total = int(counts.sum()), int(counts @ values)
+            # Measured from near the mean, the sum of squares stays far inside 64 bits.
+            offsets, excess = values - total // count, total % count
+            spread = count * int(counts @ offsets**2) - excess**2
+            inside = np.abs(count * offsets - excess) <= math.isqrt(deviations**2 * spread)
+            if passes == max_passes or inside.all():
+                break
+            values, counts = values[inside], counts[inside]
+        mean, stddev = total / (100 * count), math.sqrt(spread) / (100 * count)
+        return count, all_count - count, passes, mean, stddev, values.min(), values.max()
+
+    @F.pandas_udf(_CLIPPED)
+    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(clip, values, counts)), columns=names)
+
+    return clip_each

@@ -1,9 +1,15 @@
-"""Comparing sensors with the fleet: constant offsets, and offsets that creep."""
+"""Comparing sensors with the fleet: constant offsets, and offsets that creep.
+
+A sensor's daily mean humidity is taken to be that day's level for the whole fleet, which is the
+weather, plus an offset of the sensor's own. All work is on daily means, so the calendar bounds what
+any sensor brings to a window.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.sources.storage import materialize
+from hygrolake.operators.joins import by_size
+from hygrolake.sources.scratch import materialize
 
 OFFSET_PASSES = 10
 
@@ -14,82 +20,21 @@ MIN_DRIFT_SCORE = 4.0
 MIN_TOTAL_DRIFT = 2.0
 
 _MAX_AUTOCORRELATION = 0.9
-
-
-def _daily_humidity(daily: DataFrame) -> DataFrame:
-    return materialize(daily.selectExpr("sensor_id", "day", "double(humidity_avg) AS humidity"))
-
-
-def _with_levels(means: DataFrame, passes: int) -> DataFrame:
-    """Add the fleet's `level` of each day, fitted in turns with the sensors' offsets, which start at 0.
-
-    Levels have one row per calendar day, which bounds the broadcast, and a sensor's window too.
-    """
-    of_sensor = Window.partitionBy("sensor_id")
-    fitted = means.withColumn("offset", F.lit(0.0))
-    for _ in range(passes):
-        levels = fitted.groupBy("day").agg(F.expr("avg(humidity - offset) AS level"))
-        fitted = means.join(F.broadcast(levels), "day").withColumn(
-            "offset", F.expr("avg(humidity - level)").over(of_sensor)
-        )
-    return fitted.drop("offset")
+_RAMP_PARAMETERS = 3
+_LEAST_NOISE = 1e-9
 
 
 def sensor_offsets(daily: DataFrame, passes: int = OFFSET_PASSES) -> DataFrame:
     """Each sensor's mean humidity as measured, and as it would be had all sensors seen the same weather."""
     means = _daily_humidity(daily)
-    overall = means.selectExpr("avg(humidity)").scalar()
+    overall = means.agg(F.avg("humidity")).first()[0]
     return (
-        _with_levels(means, passes)
-        .groupBy("sensor_id")
-        .agg(
-            F.expr("count(*) AS day_count"),
-            F.expr("avg(humidity) AS raw_mean"),
-            F.expr("avg(humidity - level) AS offset"),
-        )
-        .select("sensor_id", "day_count", "raw_mean", (F.col("offset") + overall).alias("adjusted_mean"))
-    )
-
-
-def _best_ramps(residuals: DataFrame) -> DataFrame:
-    """Per sensor, the least-squares fit of a residual that is flat until some day and then changes steadily.
-
-    Every day is tried as the start. Sums over the later days give each try's fit, so all tries cost one sort.
-    """
-    backwards = Window.partitionBy("sensor_id").orderBy(F.desc("t"))
-    terms = {"n": "1D", "t": "t", "tt": "t * t", "r": "r", "tr": "t * r"}
-    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ramp = "(later_t - later_n * t)"
-    return (
-        residuals.withColumns(
-            {
-                **{f"later_{name}": F.expr(f"sum({term})").over(later) for name, term in terms.items()},
-                "n": F.count("*").over(whole),
-                "mean_r": F.avg("r").over(whole),
-                "step": F.when(F.lag("t").over(backwards) == F.col("t") + 1, F.lag("r").over(backwards) - F.col("r")),
-            }
-        )
-        .selectExpr(
-            "*",
-            f"later_tt - 2 * t * later_t + later_n * t * t - {ramp} * {ramp} / n AS ramp_spread",
-            f"later_tr - t * later_r - {ramp} * mean_r AS agreement",
-        )
-        .withColumn(
-            "fit",
-            F.expr(
-                f"""CASE WHEN later_n >= {MIN_DRIFT_DAYS} THEN struct(
-                    agreement * agreement / ramp_spread AS explained, day AS since,
-                    agreement / ramp_spread AS slope, ramp_spread) END"""
-            ),
-        )
+        _with_departures(means, passes)
         .groupBy("sensor_id")
         .agg(
-            F.expr("count(*) AS day_count"),
-            F.expr("max(day) AS last_day"),
-            F.expr("max(fit) AS fit"),
-            F.expr("var_pop(r) * count(*) AS total_spread"),
-            F.expr("var_pop(step) AS step_variance"),
+            F.count("*").alias("day_count"),
+            F.avg("humidity").alias("raw_mean"),
+            (F.avg("departure") + overall).alias("adjusted_mean"),
         )
     )
 
@@ -102,28 +47,84 @@ def sensor_drift(daily: DataFrame) -> DataFrame:
     errors. A damp spell lasts days, so the error allows for the likeness of consecutive days, and
     no sensor is taken to be quieter than the fleet's median.
     """
-    residuals = _with_levels(_daily_humidity(daily), OFFSET_PASSES).selectExpr(
-        "sensor_id", "day", "double(unix_date(day)) AS t", "humidity - level AS r"
-    )
-    likeness = f"least(greatest(1 - try_divide(step_variance, 2 * variance), 0), {_MAX_AUTOCORRELATION})"
-    fits = materialize(
-        _best_ramps(residuals)
-        .withColumn("variance", F.expr("try_divide(abs(total_spread - fit.explained), day_count - 3)"))
-        .withColumn("noise", F.expr(f"variance * (1 + {likeness}) / (1 - {likeness})"))
+    fits = materialize(_best_ramps(_with_departures(_daily_humidity(daily), OFFSET_PASSES)))
+    usual_noise = fits.agg(F.percentile_approx("noise", 0.5)).first()[0] or 0
+    noise = F.greatest("noise", F.lit(max(usual_noise, _LEAST_NOISE)))
+    score = F.col("fit.slope") * F.sqrt(F.col("fit.ramp_spread") / noise)
+    total = F.col("fit.slope") * F.date_diff("last_day", "fit.since")
+    is_drifting = (F.abs(score) >= MIN_DRIFT_SCORE) & (F.abs(total) >= MIN_TOTAL_DRIFT)
+    return fits.select(
+        "sensor_id",
+        "day_count",
+        F.when(F.isnull("fit"), "too_short").when(is_drifting, "drifting").otherwise("stable").alias("status"),
+        F.col("fit.since").alias("drift_since"),
+        F.col("fit.slope").alias("drift_per_day"),
+        total.alias("total_drift"),
+        score.alias("drift_score"),
     )
-    noise = F.greatest("noise", fits.selectExpr("percentile_approx(noise, 0.5)").scalar(), F.lit(1e-9))
-    return (
-        fits.withColumn("drift_score", F.col("fit.slope") * F.sqrt(F.col("fit.ramp_spread") / noise))
-        .withColumn("total_drift", F.expr("fit.slope * date_diff(last_day, fit.since)"))
-        .selectExpr(
-            "sensor_id",
-            "day_count",
-            f"""CASE WHEN fit IS NULL THEN 'too_short'
-                     WHEN abs(drift_score) >= {MIN_DRIFT_SCORE} AND abs(total_drift) >= {MIN_TOTAL_DRIFT} THEN 'drifting'
-                     ELSE 'stable' END AS status""",
-            "fit.since AS drift_since",
-            "fit.slope AS drift_per_day",
-            "total_drift",
-            "drift_score",
+
+
+def _daily_humidity(daily: DataFrame) -> DataFrame:
+    return materialize(daily.select("sensor_id", "day", F.col("humidity_avg").cast("double").alias("humidity")))
+
+
+def _with_departures(means: DataFrame, passes: int) -> DataFrame:
+    """Add each mean's `departure` from its day's level. Levels are fitted in turns with offsets, which start at 0.
+
+    Every pass reuses one shuffle by sensor, and only the levels, one row per date, travel.
+    """
+    date_count = means.select("day").distinct().count()
+    by_sensor = means.repartition("sensor_id")
+    fitted = means.withColumn("offset", F.lit(0.0))
+    for _ in range(passes):
+        levels = fitted.groupBy("day").agg(F.avg(F.col("humidity") - F.col("offset")).alias("level"))
+        fitted = (
+            by_sensor.join(by_size(levels, date_count), "day")
+            .withColumn("departure", F.col("humidity") - F.col("level"))
+            .withColumn("offset", F.avg("departure").over(Window.partitionBy("sensor_id")))
         )
+    return fitted.drop("offset", "level")
+
+
+def _best_ramps(departures: DataFrame) -> DataFrame:
+    """Per sensor, the least-squares `fit` of a departure that is flat until some day and then changes steadily.
+
+    Every day is tried as the start. Sums over the later days give each try's fit, so all tries cost
+    one sort. `noise` is the variance left over, inflated as for a first-order autoregression.
+    """
+    t, y = F.unix_date("day").cast("double"), F.col("departure")
+    backwards = Window.partitionBy("sensor_id").orderBy(F.desc("day"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    terms = {"n": F.lit(1), "t": t, "tt": t * t, "y": y, "ty": t * y}
+    summed = departures.withColumns(
+        {
+            **{f"later_{name}": F.sum(term).over(later) for name, term in terms.items()},
+            "days": F.count("*").over(whole),
+            "mean": F.avg(y).over(whole),
+            "step": F.when(F.lag(t).over(backwards) == t + 1, F.lag(y).over(backwards) - y),
+        }
+    )
+
+    sum_n, sum_t, sum_tt, sum_y, sum_ty = (F.col(f"later_{name}") for name in terms)
+    ramp_total = sum_t - sum_n * t
+    ramp_spread = sum_tt - 2 * t * sum_t + sum_n * t * t - ramp_total**2 / F.col("days")
+    agreement = sum_ty - t * sum_y - ramp_total * F.col("mean")
+    fit = F.struct(
+        (agreement**2 / ramp_spread).alias("explained"),
+        F.col("day").alias("since"),
+        (agreement / ramp_spread).alias("slope"),
+        ramp_spread.alias("ramp_spread"),
     )
+    best = summed.groupBy("sensor_id").agg(
+        F.count("*").alias("day_count"),
+        F.max("day").alias("last_day"),
+        F.max(F.when(sum_n >= MIN_DRIFT_DAYS, fit)).alias("fit"),
+        (F.var_pop(y) * F.count("*")).alias("spread"),
+        F.var_pop("step").alias("step_variance"),
+    )
+
+    variance = F.try_divide(F.abs(F.col("spread") - F.col("fit.explained")), F.col("day_count") - _RAMP_PARAMETERS)
+    likeness = 1 - F.try_divide("step_variance", 2 * variance)
+    likeness = F.least(F.greatest(likeness, F.lit(0)), F.lit(_MAX_AUTOCORRELATION))
+    return best.withColumn("noise", variance * (1 + likeness) / (1 - likeness))

@@ -1,8 +1,8 @@
 """Grouping sensors by the shape of their daily temperature cycle.
 
-This is k-means. MLlib's picks its first centres per partition, so its result depends on how the
-input happens to be split. Here they come from a fixed number of profiles chosen by hash, and the
-same readings always give the same groups.
+This is k-means, with one Spark job per step. MLlib's picks its first centres per partition, so its
+result depends on how the input happens to be split. Here they come from a fixed number of profiles
+chosen by hash, and the same readings always give the same groups.
 """
 
 import numpy as np
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions.measures import hundredths
-from hygrolake.sources.storage import materialize
+from hygrolake.sources.scratch import materialize
 
-HOURS = [f"hour_{hour}" for hour in range(24)]
+HOURS = 24
 
 # Done once no centre moves further than this many °C. No other mean is then nearer by twice that.
 TOLERANCE = 0.004
@@ -26,54 +26,66 @@ _PLACES = 10
 
 def daily_profiles(staged: DataFrame) -> DataFrame:
     """For sensors with readings in all 24 local hours, the mean °C of each hour less the mean of the 24."""
-    means = (
-        staged.groupBy("sensor_id", F.expr("hour(read_at_local) AS hour"))
+    return (
+        staged.groupBy("sensor_id", F.hour("read_at_local").alias("hour"))
         .agg((F.avg(hundredths("temperature_c")) / 100).alias("mean"))
         .groupBy("sensor_id")
-        .agg(F.expr("sort_array(collect_list(struct(hour, mean))).mean AS means"))
-        .where(f"size(means) = {len(HOURS)}")
-        .withColumn("level", F.expr(f"aggregate(means, 0D, (total, mean) -> total + mean) / {len(HOURS)}"))
-    )
-    return means.selectExpr(
-        "sensor_id",
-        "array_max(means) - array_min(means) AS daily_swing",
-        *(f"round(means[{hour}] - level, {_PLACES}) AS {name}" for hour, name in enumerate(HOURS)),
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"))
+        .where(F.size("means") == HOURS)
+        .withColumn("level", _sum_of(F.col("means")) / HOURS)
+        .select(
+            "sensor_id",
+            (F.array_max("means") - F.array_min("means")).alias("daily_swing"),
+            F.transform("means", lambda mean: F.round(mean - F.col("level"), _PLACES)).alias("profile"),
+        )
     )
 
 
 def profile_clusters(staged: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each sensor's `daily_swing`, `cluster_id` and `distance` from its cluster's mean profile."""
+    """Each sensor's `daily_swing`, `cluster_id` and `distance` from its cluster's mean profile.
+
+    No cluster is empty; with fewer distinct profiles than `clusters` there is one for each.
+    """
     profiles = materialize(daily_profiles(staged))
     centres = _first_centres(profiles, clusters)
+    hourly_means = [F.avg(F.get("profile", hour)) for hour in range(HOURS)]
     while True:
-        assigned = profiles.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
-        found = {row[0]: row[1:] for row in assigned.groupBy("cluster_id").avg(*HOURS).collect()}
+        assigned = _assigned(profiles, centres)
+        found = {row[0]: row[1:] for row in assigned.groupBy("cluster_id").agg(*hourly_means).collect()}
         means = np.array([found.get(index, centre) for index, centre in enumerate(centres)])
         if 0 < len(found) < len(centres):
             deserted = min(set(range(len(centres))) - found.keys())
-            means[deserted] = assigned.orderBy(F.desc("distance"), "sensor_id").select(*HOURS).first()
+            means[deserted] = assigned.orderBy(F.array_min("distances").desc(), "sensor_id").first()["profile"]
         elif np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
-            distance = F.expr(f"array({', '.join(map(_distance, means))})[cluster_id] AS distance")
-            return assigned.select("sensor_id", "daily_swing", "cluster_id", distance)
+            distance = F.get(_distances(means), "cluster_id")
+            return assigned.select("sensor_id", "daily_swing", "cluster_id", distance.alias("distance"))
         centres = means
 
 
-def _distance(centre: np.ndarray) -> str:
-    squares = (f"pow({name} - {value!r}D, 2)" for name, value in zip(HOURS, centre.round(_PLACES).tolist()))
-    return f"sqrt({' + '.join(squares)})"
+def _sum_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _distances(centres: np.ndarray) -> Column:
+    """The distance from `profile` to each of the centres."""
+
+    def distance(centre: Column) -> Column:
+        return F.sqrt(_sum_of(F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)))
+
+    return F.transform(F.array(*map(F.lit, centres.round(_PLACES))), distance)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    options = (f"struct({_distance(centre)} AS distance, {index} AS cluster_id)" for index, centre in enumerate(centres))
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return profiles.withColumn("distances", _distances(centres)).withColumn("cluster_id", nearest.cast("int"))
 
 
 def _first_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
     """Good centres for a bounded sample, flattest first. They leave few passes over all profiles."""
-    sample = profiles.select(*HOURS).distinct().orderBy(F.xxhash64(*HOURS)).limit(_SEED_PROFILES).collect()
+    sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(_SEED_PROFILES).collect()
     if not sample:
-        return np.zeros((1, len(HOURS)))
-    points, generator = np.array(sample), np.random.default_rng(0)
+        return np.zeros((1, HOURS))
+    points, generator = np.array([row["profile"] for row in sample]), np.random.default_rng(0)
     tries = [_settled(points, min(clusters, len(points)), generator) for _ in range(_SEED_STARTS)]
     best = min(tries, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
     return best[np.argsort(np.ptp(best, axis=1), kind="stable")]

@@ -16,11 +16,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import named
 from hygrolake.functions.measures import rounded_mean
-from hygrolake.plans.staging import LOCAL_DAY
+from hygrolake.plans.staging import local_day
 from hygrolake.runtime import together
 from hygrolake.settings import HIGH_HUMIDITY, HUMIDITY_RANGE
-from hygrolake.sources.storage import materialize, store
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import one_row, store
 
 log = logging.getLogger(__name__)
 
@@ -49,32 +51,34 @@ _WEIGHT_PLACES = 6
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a weight for each named feature."""
+    """An intercept and a weight for each named feature. It scores as a plain column and is stored as JSON."""
 
     intercept: float
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, str], label: str) -> "LinearModel":
-        vector = array_to_vector(F.expr(f"array({', '.join(f'double({sql})' for sql in features.values())})"))
-        fitted = estimator.fit(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
+    def fit(cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, str], label: Column) -> "LinearModel":
+        """Fit with one of MLlib's linear estimators."""
+        vector = array_to_vector(F.array(*(F.expr(feature).cast("double") for feature in features.values())))
+        fitted = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _WEIGHT_PLACES), dict(zip(features, weights)))
 
-    def score(self, features: Mapping[str, str]) -> Column:
-        terms = "".join(f" + {weight!r}D * ({features[name]})" for name, weight in self.weights.items())
-        return F.expr(f"{self.intercept!r}D{terms}")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        terms = {"intercept": self.intercept, **self.weights}
-        row = spark.sql("SELECT " + ", ".join(f"{value!r}D AS {name}" for name, value in terms.items()))
-        row.write.mode("overwrite").json(path)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The model that `save` stored."""
         terms = spark.read.json(path).first().asDict()
         return cls(terms.pop("intercept"), terms)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at `path`."""
+        terms = {name: F.lit(value) for name, value in {"intercept": self.intercept, **self.weights}.items()}
+        one_row(spark).select(*named(terms)).write.mode("overwrite").json(path)
+
+    def score(self, features: Mapping[str, str]) -> Column:
+        """The intercept plus the weighted features."""
+        return sum((weight * F.expr(features[name]) for name, weight in self.weights.items()), F.lit(self.intercept))
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -90,44 +94,26 @@ def day_pairs(staged: DataFrame) -> DataFrame:
 
     Only `actual_humidity` and `is_humid` come from the day itself; all else was known when it began.
     """
-    evening = f"IF(hour(read_at_local) >= {EVENING_FROM_HOUR}, humidity_percent, NULL)"
-    days = (
-        staged.groupBy("sensor_id", F.expr(f"{LOCAL_DAY} AS day"))
-        .agg(
-            rounded_mean("humidity_percent").alias("humidity"),
-            F.expr("max(humidity_percent) AS peak"),
-            rounded_mean(evening).alias("evening"),
-        )
-        .selectExpr("*", "evening - humidity AS evening_rise", f"peak >= {HIGH_HUMIDITY} AS humid")
+    in_evening = F.when(F.hour("read_at_local") >= EVENING_FROM_HOUR, F.col("humidity_percent"))
+    days = staged.groupBy("sensor_id", local_day()).agg(
+        rounded_mean("humidity_percent").alias("humidity"),
+        F.max("humidity_percent").alias("peak"),
+        (rounded_mean(in_evening) - rounded_mean("humidity_percent")).alias("evening_rise"),
+        (F.max("humidity_percent") >= HIGH_HUMIDITY).alias("humid"),
     )
     by_day = Window.partitionBy("sensor_id").orderBy("day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    amounts = ["humidity", "peak", "evening_rise"]
     return days.select(
         "sensor_id",
         "day",
-        F.expr("humidity AS actual_humidity"),
-        F.expr("humid AS is_humid"),
-        *(F.lag(c).over(by_day).alias(f"previous_{c}") for c in ("day", "humidity", "peak", "evening_rise", "humid")),
-        *(F.avg(c).over(earlier).alias(f"usual_{c}") for c in ("humidity", "peak", "evening_rise")),
+        F.col("humidity").alias("actual_humidity"),
+        F.col("humid").alias("is_humid"),
+        *(F.lag(name).over(by_day).alias(f"previous_{name}") for name in ["day", "humid", *amounts]),
+        *(F.avg(name).over(earlier).alias(f"usual_{name}") for name in amounts),
         F.lag("humidity", 2).over(by_day).alias("humidity_before_that"),
-        F.expr("avg(int(humid))").over(earlier).alias("usually_humid"),
-    ).where("previous_day = day - 1")
-
-
-def _split(staged: DataFrame, held_out: tuple[date, date]) -> tuple[DataFrame, DataFrame]:
-    pairs = materialize(day_pairs(staged))
-    return pairs.where(F.col("day") < held_out[0]), pairs.where(F.col("day").between(*held_out))
-
-
-def _evaluate(model: LinearModel, forecasts: DataFrame, errors: list[str], path: str) -> Evaluation:
-    spark = forecasts.sparkSession
-    _, stored = together(
-        spark,
-        lambda: model.save(spark, f"{path}/model"),
-        lambda: store(forecasts.selectExpr("count(*) AS held_out_rows", *errors), f"{path}/errors"),
-    )
-    log.info("Errors of the model in %s: %s", path, stored.first().asDict())
-    return Evaluation(model, forecasts, stored)
+        F.avg(F.col("humid").cast("int")).over(earlier).alias("usually_humid"),
+    ).where(F.col("previous_day") == F.date_sub("day", 1))
 
 
 def forecast_humidity(staged: DataFrame, held_out: tuple[date, date], path: str) -> Evaluation:
@@ -137,19 +123,18 @@ def forecast_humidity(staged: DataFrame, held_out: tuple[date, date], path: str)
     it expects no change.
     """
     training, later = _split(staged, held_out)
+    previous, actual = F.col("previous_humidity"), F.col("actual_humidity")
     model = LinearModel(0.0, {})
-    if not training.where("actual_humidity <> previous_humidity").isEmpty():
+    if not training.where(actual != previous).isEmpty():
         regression = LinearRegression(regParam=_RIDGE, solver="normal")
-        model = LinearModel.fit(regression, training, MEAN_FEATURES, "actual_humidity - previous_humidity")
-    lowest, highest = (F.lit(float(limit)) for limit in HUMIDITY_RANGE)
-    predicted = F.least(F.greatest(F.col("previous_humidity") + model.score(MEAN_FEATURES), lowest), highest)
-    forecasts = later.select(
-        "sensor_id", "day", "previous_humidity", "actual_humidity", predicted.alias("predicted_humidity")
-    )
-    errors = [
-        "sqrt(avg(pow(predicted_humidity - actual_humidity, 2))) AS model_rmse",
-        "sqrt(avg(pow(previous_humidity - actual_humidity, 2))) AS no_change_rmse",
-    ]
+        model = LinearModel.fit(regression, training, MEAN_FEATURES, actual - previous)
+    lowest, highest = map(F.lit, HUMIDITY_RANGE)
+    predicted = F.least(F.greatest(previous + model.score(MEAN_FEATURES), lowest), highest)
+    forecasts = later.select("sensor_id", "day", previous, actual, predicted.alias("predicted_humidity"))
+    errors = {
+        "model_rmse": F.sqrt(_mean_squared_error("predicted_humidity", "actual_humidity")),
+        "no_change_rmse": F.sqrt(_mean_squared_error("previous_humidity", "actual_humidity")),
+    }
     return _evaluate(model, forecasts, errors, path)
 
 
@@ -160,12 +145,32 @@ def forecast_humid_days(staged: DataFrame, held_out: tuple[date, date], path: st
     """
     training, later = _split(staged, held_out)
     model = LinearModel(-2.0, {"previous_humid": 4.0})
-    if training.selectExpr("bool_or(is_humid) AND bool_or(NOT is_humid)").first()[0]:
-        model = LinearModel.fit(LogisticRegression(regParam=_RIDGE), training, RISK_FEATURES, "is_humid")
+    if training.select("is_humid").distinct().count() > 1:
+        model = LinearModel.fit(LogisticRegression(regParam=_RIDGE), training, RISK_FEATURES, F.col("is_humid"))
     probability = 1 / (1 + F.exp(-model.score(RISK_FEATURES)))
     forecasts = later.select("sensor_id", "day", "previous_humid", "is_humid", probability.alias("probability"))
-    errors = [
-        "avg(pow(probability - int(is_humid), 2)) AS model_mse",
-        "avg(int(previous_humid <> is_humid)) AS no_change_mse",
-    ]
+    errors = {
+        "model_mse": _mean_squared_error("probability", "is_humid"),
+        "no_change_mse": _mean_squared_error("previous_humid", "is_humid"),
+    }
     return _evaluate(model, forecasts, errors, path)
+
+
+def _split(staged: DataFrame, held_out: tuple[date, date]) -> tuple[DataFrame, DataFrame]:
+    pairs = materialize(day_pairs(staged))
+    return pairs.where(F.col("day") < held_out[0]), pairs.where(F.col("day").between(*held_out))
+
+
+def _mean_squared_error(forecast: str, outcome: str) -> Column:
+    return F.avg((F.col(forecast).cast("double") - F.col(outcome).cast("double")) ** 2)
+
+
+def _evaluate(model: LinearModel, forecasts: DataFrame, errors: Mapping[str, Column], path: str) -> Evaluation:
+    spark = forecasts.sparkSession
+    _, stored = together(
+        spark,
+        lambda: model.save(spark, f"{path}/model"),
+        lambda: store(forecasts.agg(F.count("*").alias("held_out_rows"), *named(errors)), f"{path}/errors"),
+    )
+    log.info("Errors of the model in %s: %s", path, stored.first().asDict())
+    return Evaluation(model, forecasts, stored)

@@ -1,70 +1,80 @@
-"""Thinning events so that each kept one silences those that follow it for a while."""
+"""Thinning events so that each kept one silences those that follow it for a while.
+
+Each choice depends on the one before, so no window can make it: a series has to be walked. Most
+series are short and are walked as they are. One with more events than a task may hold is first
+narrowed, in parallel, to the events that stand a chance. Its time is divided into slots, the walk
+is tried on just the first and last time of each slot, and slots in which it cannot stop are left
+out. That repeats with finer slots until the series fits. Leaving out an event that is never kept
+changes no choice, so the result is exact.
+"""
 
 import heapq
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake import runtime
-from hygrolake.functions.times import micros, slot, to_micros
+from hygrolake.functions.times import from_micros, micros, slot, to_micros
 from hygrolake.operators.joins import by_size
-from hygrolake.sources.storage import materialize
+from hygrolake.sources.scratch import materialize
 
+# The calendar bounds the first slots of a series, and each later step only divides the few that are left.
 _SLOT_WIDTHS = [timedelta(microseconds=width) for width in (60_000_000, 1_000_000, 10_000, 100, 1)]
 
 
 def with_cooldown(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta) -> DataFrame:
     """Keep each series' first event, and then always the first at least `cooldown` after the last one kept.
 
-    Each choice depends on the one before, so one task has to walk a series. A series with more
-    events than a task may hold is therefore first reduced, in parallel, to the events that stand
-    a chance, with finer slots each time until it fits. Dropping an event that is never kept
-    changes no choice, so the result is exact.
-
     Times are distinct within a series. `events` is read several times and should be stored.
     """
     if cooldown <= timedelta(0):
         return events
-    limit = runtime.cooldown_rows(events.sparkSession)
-    ready, remaining = events.limit(0), events
+    keys, limit = list(keys), runtime.cooldown_rows(events.sparkSession)
+    short, remaining = events.limit(0), events
     for width in _SLOT_WIDTHS:
-        too_long = remaining.groupBy(*keys).count().where(f"count > {limit}").select(*keys)
-        if too_long.isEmpty():
+        long_series = remaining.groupBy(*keys).count().where(F.col("count") > limit)
+        if not (count := long_series.count()):
             break
-        too_long = by_size(materialize(too_long))
-        ready = ready.unionByName(remaining.join(too_long, list(keys), "left_anti"))
-        remaining = _contenders(remaining.join(too_long, list(keys), "left_semi"), keys, time, cooldown, width)
-    return _walk(ready.unionByName(remaining), keys, time, cooldown)
+        long_series = by_size(long_series, count)
+        short = short.unionByName(remaining.join(long_series, keys, "left_anti"))
+        remaining = _contenders(remaining.join(long_series, keys, "left_semi"), keys, time, cooldown, width)
+    return _walk(short.unionByName(remaining), keys, time, cooldown)
 
 
 def _walk(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta) -> DataFrame:
-    event = F.struct(micros(time).alias("_at"), *(name for name in events.columns if name not in keys))
-    kept = f"""
-        aggregate(events, slice(events, 1, 1), (kept, event) ->
-            IF(event._at >= element_at(kept, -1)._at + {to_micros(cooldown)}, concat(kept, array(event)), kept))
-    """
-    gathered = events.groupBy(*keys).agg(F.sort_array(F.collect_list(event)).alias("events"))
-    return gathered.selectExpr(*keys, f"inline({kept})").select(*events.columns)
+    """Apply the cooldown to series of at most `runtime.cooldown_rows` events."""
+
+    def step(kept: Column, event: Column) -> Column:
+        is_due = event["_at"] >= F.element_at(kept, -1)["_at"] + to_micros(cooldown)
+        return F.when(is_due, F.concat(kept, F.array(event))).otherwise(kept)
+
+    details = [name for name in events.columns if name not in (*keys, time)]
+    return (
+        events.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(micros(time).alias("_at"), *details))).alias("events"))
+        .select(*keys, F.inline(F.aggregate("events", F.slice("events", 1, 1), step)))
+        .withColumn(time, from_micros("_at"))
+        .select(*events.columns)
+    )
 
 
 def _contenders(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta, width: timedelta) -> DataFrame:
-    """The events in those slots of time where the walk could stop, judged by each slot's first and last event."""
+    """The events in those slots of time where the walk could stop."""
     slotted = events.withColumn("_slot", slot(time, width))
-    slots = slotted.groupBy(*keys, "_slot").agg(F.min(micros(time)).alias("first"), F.max(micros(time)).alias("last"))
-    reachable = slots.groupBy(*keys).applyInPandas(_reachable_slots(to_micros(cooldown)), slots.schema)
-    reachable = by_size(materialize(reachable.select(*keys, "_slot")))
-    return materialize(slotted.join(reachable, [*keys, "_slot"], "left_semi").drop("_slot"))
+    slots = slotted.groupBy(*keys, "_slot").agg(micros(F.min(time)).alias("first"), micros(F.max(time)).alias("last"))
+    reachable = slots.groupBy(*keys).applyInArrow(_reachable_slots(to_micros(cooldown)), slots.schema)
+    return materialize(slotted.join(by_size(materialize(reachable)), [*keys, "_slot"], "left_semi").drop("_slot"))
 
 
-def _reachable_slots(cooldown: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _reachable_slots(cooldown: int) -> Callable[[pa.Table], pa.Table]:
     """Walks the slots of one series, knowing of each kept event only the earliest and latest it can be."""
 
-    def walk(slots: pd.DataFrame) -> pd.DataFrame:
-        slots = slots.sort_values("first")
+    def walk(slots: pa.Table) -> pa.Table:
+        slots = slots.sort_by("first")
         first, last = slots["first"].to_numpy(), slots["last"].to_numpy()
         bounds = {0: (first[0], first[0])}
         waiting = [0]
@@ -79,6 +89,6 @@ def _reachable_slots(cooldown: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 else:
                     heapq.heappush(waiting, index)
                 bounds[index] = (low, high)
-        return slots.iloc[sorted(bounds)]
+        return slots.take(sorted(bounds))
 
     return walk

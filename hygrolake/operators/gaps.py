@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import seconds_between, slot
+from hygrolake.functions.times import elapsed, seconds_between, slot
 
 
 def gaps(
@@ -19,11 +19,11 @@ def gaps(
 
     With `open_ended`, the last time of each series is returned too, as a gap without an end.
     """
-    slots = rows.groupBy(*keys, slot(time, longer_than).alias("_slot")).agg(
-        F.min(time).alias("_first"), F.max(time).alias("gap_start")
-    )
-    paired = slots.withColumn("gap_end", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slot")))
-    is_gap = F.coalesce(F.expr("gap_end - gap_start") > F.lit(longer_than), F.lit(open_ended))
-    return paired.where(is_gap).select(
-        *keys, "gap_start", "gap_end", seconds_between("gap_start", "gap_end").alias("gap_seconds")
+    is_gap = F.coalesce(elapsed("gap_start", "gap_end") > longer_than, F.lit(open_ended))
+    return (
+        rows.groupBy(*keys, slot(time, longer_than).alias("_slot"))
+        .agg(F.min(time).alias("_first"), F.max(time).alias("gap_start"))
+        .withColumn("gap_end", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slot")))
+        .where(is_gap)
+        .select(*keys, "gap_start", "gap_end", seconds_between("gap_start", "gap_end").alias("gap_seconds"))
     )

@@ -1,27 +1,35 @@
 """Joins that count a side before they broadcast it, and that never pair up all rows of a key."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake import runtime
-from hygrolake.functions.times import slot
+from hygrolake.functions.times import instant, slot
 from hygrolake.operators.skew import Sample
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= runtime.broadcast_rows(rows.sparkSession)
+def _is_small(rows: DataFrame, most_rows: float | None = None) -> bool:
+    return (rows.count() if most_rows is None else most_rows) <= runtime.broadcast_rows(rows.sparkSession)
 
 
-def by_size(rows: DataFrame) -> DataFrame:
-    """Mark a narrow join side for broadcast if a count shows it small, and for a shuffled join if not."""
-    return rows.hint("broadcast" if _is_small(rows) else "merge")
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that no low size estimate gets it broadcast."""
+    return rows.hint("merge")
+
+
+def by_size(rows: DataFrame, most_rows: float | None = None) -> DataFrame:
+    """Mark a narrow join side for broadcast if it is small, and for a shuffled join if not.
+
+    The rows are counted unless the caller knows a bound on them.
+    """
+    return F.broadcast(rows) if _is_small(rows, most_rows) else shuffled(rows)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join with a narrow `table` that has one row per non-null key.
+    """Left join with a narrow `table` that has one row per key. No key is null.
 
     If it is too large to broadcast, only its rows for the few most frequent keys are, and the
     shuffled join is left with evenly spread keys.
@@ -31,7 +39,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     sample = Sample.of(rows.select(key))
     is_frequent = F.col(key).isin(*sample.frequent(row[key] for row in sample.rows))
     frequent = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, "left")
-    return frequent.unionByName(rows.where(~is_frequent).join(table.hint("merge"), key, "left"))
+    return frequent.unionByName(rows.where(~is_frequent).join(shuffled(table), key, "left"))
 
 
 def join_within(
@@ -43,20 +51,21 @@ def join_within(
     bucket: timedelta,
     how: str = "inner",
 ) -> DataFrame:
-    """Join points with the ranges of their key that hold their `time`, both ends included.
+    """Join points with the ranges of their key that hold their `time`, which is never null.
 
-    `between` gives the ends as expressions over `ranges`, which are read twice. A range is repeated
-    for every bucket of time that it touches. That makes an equi-join, in which a point only meets
-    ranges near it and a busy key is spread over its buckets.
+    `between` names the ends of a range, both included. A range is repeated for every bucket of time
+    that it touches. That makes an equi-join, in which a point only meets ranges near it and a busy
+    key is spread over its buckets. `ranges` is read twice.
     """
-    low, high = between
-    touched = ranges.where(f"{low} <= {high}").withColumn(
-        "_bucket", F.explode(F.sequence(slot(low, bucket), slot(high, bucket)))
-    )
+    low, high = map(F.col, between)
     own = {name: f"_range_{name}" for name in [*keys, "_bucket"]}
-    matches = [f"{name} = {renamed}" for name, renamed in own.items()] + [f"{time} >= {low} AND {time} <= {high}"]
-    return (
-        points.withColumn("_bucket", slot(time, bucket))
-        .join(by_size(touched.withColumnsRenamed(own)), F.expr(" AND ".join(matches)), how)
-        .drop("_bucket", *own.values())
+    touched = (
+        ranges.where(low <= high)
+        .withColumn("_bucket", F.explode(F.sequence(slot(low, bucket), slot(high, bucket))))
+        .withColumnsRenamed(own)
     )
+    # If the time could be null, Spark would compute it once more at the scan, only to test it for that.
+    at = F.coalesce(time, instant(datetime.min))
+    matches = [at.between(low, high), *(F.col(name) == F.col(renamed) for name, renamed in own.items())]
+    joined = points.withColumn("_bucket", slot(at, bucket)).join(by_size(touched), matches, how)
+    return joined.drop("_bucket", *own.values())

@@ -1,20 +1,27 @@
-"""Top lists, and exact quantiles from counted values."""
+"""Top lists, first rows, and exact quantiles from counted values."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName
+
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
 
-def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `rank`.
 
     Spark applies the limit before the shuffle too, so a large group sends `limit` rows per task.
     """
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(f"rank <= {limit}").withColumn("rank", F.expr("CAST(rank AS BIGINT)"))
+    return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Drop repeated keys. Unlike `dropDuplicates`, it says which row stays: the first in `order`."""
+    return top(rows, keys, order, 1).drop("rank")
 
 
 def with_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,4 +41,4 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantile(fraction: float) -> Column:
     """Aggregate over `with_ranks`: the value at rank ceil(fraction * value_count)."""
-    return F.min(F.expr(f"CASE WHEN last_rank >= {fraction}D * value_count THEN value END"))
+    return F.min(F.when(F.col("last_rank") >= fraction * F.col("value_count"), F.col("value")))

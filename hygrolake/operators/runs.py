@@ -6,9 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName
+from hygrolake.functions.times import elapsed
 from hygrolake.operators.series import BLOCK, Series, TieOrder
 
-Totals = Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
+Totals = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
+
+# `run_order` holds the block above these bits and the run's number within the block below them.
+_PIECE_BITS = 40
 
 
 def runs(
@@ -31,7 +36,12 @@ def runs(
     """
     keep = F.lit(True) if keep is None else keep
     pieces = _pieces(series.in_blocks(rows, ties), series, same, totals, ties, max_gap)
-    return _joined_up(pieces.where(F.col("_on_edge") | keep), series, same, totals, max_gap).where(keep)
+    if not series.is_whole:
+        on_edge = series.is_cut() & ((F.col("_piece") == 1) | F.isnull("next_start"))
+        # Only the edge pieces of a series have to meet, at most two per block. The others stay apart.
+        placed = pieces.where(on_edge | keep).withColumn("_group", F.when(on_edge, -1).otherwise(F.col(BLOCK)))
+        pieces = _joined_up(placed, series, same, totals, max_gap)
+    return pieces.where(keep).select(*series.keys, *same, "run_start", "run_end", "next_start", "run_order", *totals)
 
 
 def _follows_on(window: WindowSpec, same: Sequence[str], start: str, end: str, max_gap: timedelta | None) -> Column:
@@ -40,49 +50,48 @@ def _follows_on(window: WindowSpec, same: Sequence[str], start: str, end: str, m
     follows = previous_end.isNotNull()
     for name in same:
         follows &= F.equal_null(name, F.lag(name).over(window))
-    return follows if max_gap is None else follows & (F.col(start) - previous_end <= F.lit(max_gap))
+    return follows if max_gap is None else follows & (elapsed(previous_end, start) <= max_gap)
+
+
+def _opened_so_far(window: WindowSpec) -> Column:
+    return F.count_if("_opens").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _pieces(
     blocked: DataFrame, series: Series, same: Sequence[str], totals: Totals, ties: TieOrder, max_gap: timedelta | None
 ) -> DataFrame:
-    """The runs within each block. Those on the edge of a block may go on in its neighbour."""
+    """The runs within each block, numbered by `_piece`. The last of a block has no `next_start`."""
     window = series.within_block(ties)
     opens = ~_follows_on(window, same, series.time, series.time, max_gap)
     return (
         blocked.withColumns({"_opens": opens, "_next": F.lead(series.time).over(window)})
-        .withColumn("_piece", F.count_if("_opens").over(window))
+        .withColumn("_piece", _opened_so_far(window))
         .groupBy(*series.block_keys, "_piece", *same)
         .agg(
-            F.expr(f"min({series.time}) AS run_start"),
-            F.expr(f"max({series.time}) AS run_end"),
-            F.expr("IF(count(_next) = count(*), max(_next), NULL) AS next_start"),
+            F.min(series.time).alias("run_start"),
+            F.max(series.time).alias("run_end"),
+            F.when(F.every(F.isnotnull("_next")), F.max("_next")).alias("next_start"),
             *(function(value).alias(name) for name, (function, value) in totals.items()),
         )
-        .withColumn("_on_edge", series.is_cut & F.expr("_piece = 1 OR next_start IS NULL"))
+        .withColumn("run_order", F.shiftleft(F.col(BLOCK).cast("bigint"), _PIECE_BITS) + F.col("_piece"))
     )
 
 
 def _joined_up(
     pieces: DataFrame, series: Series, same: Sequence[str], totals: Totals, max_gap: timedelta | None
 ) -> DataFrame:
-    """Merge pieces across block edges. Only the edge pieces of a series meet, at most two per block."""
-    placed = pieces.selectExpr(
-        "*", f"IF(_on_edge, -1, {BLOCK}) AS _group", f"shiftleft(CAST({BLOCK} AS BIGINT), 40) + _piece AS run_order"
-    )
+    """Merge the first piece of each block into the piece before it, where it goes on from that."""
     window = Window.partitionBy(*series.keys, "_group").orderBy("run_order")
-    opens = F.expr("_piece > 1") | ~_follows_on(window, same, "run_start", "run_end", max_gap)
-    next_start = F.coalesce("next_start", F.lead("run_start").over(window))
+    opens = (F.col("_piece") > 1) | ~_follows_on(window, same, "run_start", "run_end", max_gap)
     return (
-        placed.withColumns({"_opens": opens, "next_start": next_start})
-        .withColumn("_run", F.count_if("_opens").over(window))
+        pieces.withColumns({"_opens": opens, "next_start": F.coalesce("next_start", F.lead("run_start").over(window))})
+        .withColumn("_run", _opened_so_far(window))
         .groupBy(*series.keys, "_group", "_run", *same)
         .agg(
-            F.expr("min(run_start) AS run_start"),
-            F.expr("max(run_end) AS run_end"),
-            F.expr("max_by(next_start, run_order) AS next_start"),
-            F.expr("min(run_order) AS run_order"),
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.max_by("next_start", "run_order").alias("next_start"),
+            F.min("run_order").alias("run_order"),
             *(function(name).alias(name) for name, (function, _) in totals.items()),
         )
-        .drop("_group", "_run")
     )

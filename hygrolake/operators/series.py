@@ -7,22 +7,25 @@ summary with one row per block. A series that is short enough is one block and n
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hygrolake import runtime
+from hygrolake.functions.columns import ColumnOrName
 from hygrolake.functions.times import micros, to_micros
+from hygrolake.operators.joins import by_size
 from hygrolake.operators.skew import Sample
-from hygrolake.sources.storage import materialize
+from hygrolake.sources.scratch import materialize
 
 BLOCK = "_block"
 
-TieOrder = Sequence[Column | str]
+TieOrder = Sequence[ColumnOrName]
 
 
 @dataclass(frozen=True)
@@ -41,23 +44,40 @@ class Series:
     has_crowded_instant: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str | None, time: str, row_count: int | None = None) -> "Series":
-        """Place the cuts at quantiles of a sample, so that blocks are equally full however rows bunch in time."""
+    def of(
+        cls, rows: DataFrame, key: str | None, time: str, spans: Iterable[timedelta] = (), row_count: int | None = None
+    ) -> "Series":
+        """Place the cuts at quantiles of a sample, so that blocks are equally full however rows bunch in time.
+
+        Trailing windows also send each row to the block in which it leaves the window. Pass their
+        `spans`, or the quiet days after a burst would receive the whole burst in one block.
+        """
         sample = Sample.of(rows.select(key or F.lit(0), micros(time)), row_count)
-        long_keys = sample.frequent(name for name, _ in sample.rows)
-        times = sorted(at for name, at in sample.rows if name in long_keys)
-        cuts = {float(at) for at in times[sample.per_block :: sample.per_block]}
+        long_keys = sample.frequent(name for name, _ in sample.rows) if key else {0}
+        delays = [0, *map(to_micros, spans)]
+        times = sorted(at + delay for name, at in sample.rows if name in long_keys for delay in delays)
+        cuts = {float(at) for at in times[:: sample.per_block * len(delays)]}
         return cls(key, time, tuple(sorted(long_keys)), tuple(sorted(cuts)), bool(sample.frequent(sample.rows)))
 
     @property
     def keys(self) -> list[str]:
+        """The columns that name a series."""
         return [self.key] if self.key else []
 
     @property
     def block_keys(self) -> list[str]:
+        """The columns that name a block."""
         return [*self.keys, BLOCK]
 
     @property
+    def is_whole(self) -> bool:
+        """Whether every series is a single block, so that a plain window does all the work."""
+        return not (self.cuts or self.has_crowded_instant)
+
+    def has_block_within(self, span: timedelta) -> bool:
+        """Whether a stretch of that length can cover an entire block of time."""
+        return any(end - start <= to_micros(span) for start, end in pairwise(self.cuts))
+
     def is_cut(self) -> Column:
         """Whether a row's series may have several blocks."""
         if self.key is None or self.has_crowded_instant:
@@ -65,13 +85,13 @@ class Series:
         return F.col(self.key).isin(*self.long_keys)
 
     def with_block_at(self, rows: DataFrame, name: str, delay: timedelta = timedelta(0)) -> DataFrame:
-        """Add the number of the block that covers each row's time plus `delay`."""
+        """Add the number of the block of time that covers each row's time plus `delay`."""
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
-        position = F.when(self.is_cut, (micros(self.time) + to_micros(delay)).cast("double"))
+        position = F.when(self.is_cut(), (micros(self.time) + to_micros(delay)).cast("double"))
         search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol=name)
         found = search.transform(rows.withColumn("_position", position))
-        return found.selectExpr(*rows.columns, f"coalesce(CAST({name} AS INT), 0) AS {name}")
+        return found.withColumn(name, F.zeroifnull(name).cast("int")).drop("_position")
 
     def in_blocks(self, rows: DataFrame, ties: TieOrder = ()) -> DataFrame:
         """Add BLOCK, which never decreases along a series ordered by time and then by `ties`."""
@@ -82,19 +102,23 @@ class Series:
         # Ranges over the whole order and a row id split even identical rows. Ids and ranges can
         # differ between attempts, so each is written down before anything relies on it.
         labelled = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = labelled.repartitionByRange(4 * tasks, *self.keys, self.time, *ties, "_row")
+        order = [*self.keys, self.time, *ties, "_row"]
+        ranged = labelled.repartitionByRange(runtime.block_count(rows.sparkSession), *order)
         return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).drop("_row"))
 
     def within_block(self, ties: TieOrder = ()) -> WindowSpec:
+        """The rows of one block, in order."""
         return Window.partitionBy(*self.block_keys).orderBy(self.time, *ties)
 
+    def summarize(self, blocked: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per block of the series that are cut."""
+        return blocked.where(self.is_cut()).groupBy(*self.block_keys).agg(*aggregates)
+
     def across_blocks(self) -> WindowSpec:
-        """For summaries: a series has a few blocks per shuffle partition at most."""
+        """The summary rows of one series, in order. There are about `runtime.block_count` at most."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Join each row with the summary of its block; rows of uncut series get nulls."""
         most_rows = math.inf if self.has_crowded_instant else len(self.long_keys) * (len(self.cuts) + 1)
-        strategy = "broadcast" if most_rows <= runtime.broadcast_rows(rows.sparkSession) else "merge"
-        return rows.join(summary.hint(strategy), self.block_keys, "left")
+        return rows.join(by_size(summary, most_rows), self.block_keys, "left")

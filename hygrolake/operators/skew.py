@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, Row
 
 from hygrolake import runtime
 
-_SAMPLES_PER_BLOCK = 48
+_SAMPLES_PER_BLOCK = 32
+_BLOCKS_OF_A_FREQUENT_VALUE = 4
 
 
 @dataclass(frozen=True)
 class Sample:
-    """A sample in which `per_block` rows stand for as many rows as one task should take from one key.
+    """A sample in which `per_block` rows stand for one block of the table.
 
-    Its size follows the number of shuffle partitions and not the data. It only ever decides how
-    work is spread, so results do not depend on it.
+    Its size follows the number of shuffle partitions and not the data, up to a million rows. It
+    only ever decides how work is spread, so results do not depend on it.
     """
 
     rows: list[Row]
@@ -24,10 +25,12 @@ class Sample:
 
     @classmethod
     def of(cls, rows: DataFrame, row_count: int | None = None) -> "Sample":
+        """Draw from a table of a few narrow columns. A known `row_count` saves a pass."""
         block_rows = runtime.block_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
         per_block = min(_SAMPLES_PER_BLOCK, block_rows)
         return cls(rows.sample(per_block / block_rows, seed=0).collect(), per_block)
 
     def frequent(self, values: Iterable[Hashable]) -> set:
-        """Those of the sampled `values` that would fill more than two blocks."""
-        return {value for value, count in Counter(values).items() if count > 2 * self.per_block}
+        """Those of the sampled `values` that would fill several blocks."""
+        limit = _BLOCKS_OF_A_FREQUENT_VALUE * self.per_block
+        return {value for value, count in Counter(values).items() if count > limit}

@@ -4,8 +4,8 @@ Sliding sums are differences of two growing frames. Spark re-adds a sliding fram
 so its cost grows with the frame, while a growing frame costs one addition. Amounts must therefore
 subtract exactly: whole numbers, or the parts of an `ExactMean`. They must not be null.
 
-Every function reads the rows of cut series twice, once for the summary of their blocks. Results
-keep their BLOCK, so that a second operator on the same series needs no second shuffle.
+The rows of cut series are read a second time for the summary of their blocks. Results keep their
+BLOCK, so that a second operator on the same series needs no second shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName
 from hygrolake.functions.times import micros, to_micros
 from hygrolake.operators.series import BLOCK, Series, TieOrder
 
@@ -21,45 +22,33 @@ _START = Window.unboundedPreceding
 _FRAMES_PER_CHUNK = 16
 
 
-def _sum_over(amount: Column | str, frame: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(amount).over(frame))
-
-
 def with_next_time(rows: DataFrame, series: Series, name: str, ties: TieOrder = ()) -> DataFrame:
     """Add the time of the next row in the series, null for the last."""
     blocked = series.in_blocks(rows, ties)
-    following = (
-        blocked.where(series.is_cut)
-        .groupBy(*series.block_keys)
-        .agg(F.min(series.time).alias("_start"))
-        .select(*series.block_keys, F.lead("_start").over(series.across_blocks()).alias("_next_start"))
-    )
     local = blocked.withColumn(name, F.lead(series.time).over(series.within_block(ties)))
+    if series.is_whole:
+        return local
+    starts = series.summarize(blocked, F.min(series.time).alias("_start"))
+    following = starts.select(*series.block_keys, F.lead("_start").over(series.across_blocks()).alias("_next_start"))
     return series.with_summary(local, following).withColumn(name, F.coalesce(name, "_next_start")).drop("_next_start")
 
 
-def _plus_earlier_blocks(local: DataFrame, changes: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:
-    """Add to each named column the `changes` of all earlier blocks of the series."""
-    earlier = series.across_blocks().rowsBetween(_START, -1)
-    carried = changes.select(*series.block_keys, *(F.sum(name).over(earlier).alias(f"_{name}") for name in names))
-    return series.with_summary(local, carried).selectExpr(
-        *(f"{name} + coalesce(_{name}, 0) AS {name}" if name in names else name for name in local.columns)
-    )
-
-
 def with_row_number(rows: DataFrame, series: Series, name: str, ties: TieOrder = ()) -> DataFrame:
-    """Number the rows of each series from 1, by time and then by `ties`."""
+    """Number the rows of each series from 1, by time and then by `ties`. Unlike `row_number` it is a bigint."""
     blocked = series.in_blocks(rows, ties)
-    sizes = blocked.where(series.is_cut).groupBy(*series.block_keys).agg(F.count("*").alias(name))
-    local = blocked.withColumn(name, F.count("*").over(series.within_block(ties).rowsBetween(_START, 0)))
-    return _plus_earlier_blocks(local, sizes, series, [name])
+    local = blocked.withColumn(name, position_in(series.within_block(ties)))
+    if series.is_whole:
+        return local
+    return _plus_earlier_blocks(local, series.summarize(blocked, F.count("*").alias(name)), series, [name])
 
 
-def _spread_out(rows: DataFrame, series: Series, amounts: Sequence[str]) -> DataFrame:
-    """Just what sums over time need. A crowded instant is summed first, as no cut in time can split it."""
+def without_repeats(rows: DataFrame, series: Series, values: Sequence[str]) -> DataFrame:
+    """`distinct` for rows that key, time and `values` identify, sharing its shuffle with the next operator."""
     if series.has_crowded_instant:
-        return rows.groupBy(*series.keys, series.time).agg(*(F.sum(name).alias(name) for name in amounts))
-    return rows.select(*series.keys, series.time, *amounts)
+        return rows.distinct()
+    content = F.struct(series.time, *values)
+    is_repeat = F.lag(content).over(series.within_block(values)).eqNullSafe(content)
+    return series.in_blocks(rows).withColumn("_repeat", is_repeat).where(~F.col("_repeat")).drop("_repeat")
 
 
 def running_sums(rows: DataFrame, series: Series, amounts: Sequence[str], per_instant: Sequence[str] = ()) -> DataFrame:
@@ -67,17 +56,14 @@ def running_sums(rows: DataFrame, series: Series, amounts: Sequence[str], per_in
 
     The columns in `per_instant` are summed over the rows at t alone.
     """
-    blocked = series.with_block_at(_spread_out(rows, series, [*amounts, *per_instant]), BLOCK)
-    totals = blocked.where(series.is_cut).groupBy(*series.block_keys).agg(*(F.sum(a).alias(a) for a in amounts))
+    blocked = series.with_block_at(_amounts_in_time(rows, series, [*amounts, *per_instant]), BLOCK)
     window = series.within_block()
-    local = blocked.select(
-        *series.block_keys,
-        series.time,
-        *(F.sum(name).over(window.rowsBetween(_START, 0)).alias(name) for name in amounts),
-        *(F.sum(name).over(window.rangeBetween(0, 0)).alias(name) for name in per_instant),
-        F.lead(series.time).over(window).alias("_next"),
-    )
-    return _plus_earlier_blocks(local.where(f"NOT _next <=> {series.time}").drop("_next"), totals, series, amounts)
+    sums = {name: F.sum(name).over(window.rowsBetween(_START, 0)) for name in amounts}
+    sums |= {name: F.sum(name).over(window.rangeBetween(0, 0)) for name in per_instant}
+    local = blocked.withColumns({**sums, "_last": _ends_instant(series.time, window)}).where("_last").drop("_last")
+    if not series.cuts:
+        return local
+    return _plus_earlier_blocks(local, series.summarize(blocked, *_sums(amounts)), series, amounts)
 
 
 def trailing_sums(rows: DataFrame, series: Series, amounts: Sequence[str], spans: Mapping[str, timedelta]) -> DataFrame:
@@ -87,42 +73,62 @@ def trailing_sums(rows: DataFrame, series: Series, amounts: Sequence[str], spans
     the span. It is sent to those two only. In the blocks between it counts throughout, which the
     summary accounts for, so the work does not grow with the number of rows in a window.
     """
-    placed = series.with_block_at(_spread_out(rows, series, amounts), "_home")
+    exits = {label: f"_exit_{label}" for label in spans}
+    placed = series.with_block_at(_amounts_in_time(rows, series, amounts), "_home")
     for label, span in spans.items():
-        placed = series.with_block_at(placed, f"_exit_{label}", span)
-    exits = [f"_exit_{label}" for label in spans]
-    visits = F.when(series.is_cut, F.array_distinct(F.array("_home", *exits))).otherwise(F.array("_home"))
-    sent = placed.select("*", micros(series.time).alias("_at")).withColumn(BLOCK, F.explode(visits))
+        placed = series.with_block_at(placed, exits[label], span)
+    visits = F.when(series.is_cut(), F.array_distinct(F.array("_home", *exits.values()))).otherwise(F.array("_home"))
+    sent = placed.withColumn("_at", micros(series.time))
+    sent = sent.withColumn(BLOCK, F.explode(visits) if series.cuts else F.col("_home"))
 
     window = Window.partitionBy(*series.block_keys).orderBy("_at")
     entered = window.rowsBetween(_START, 0)
+    is_home = F.col(BLOCK) == F.col("_home")
     sums = {}
     for label, span in spans.items():
         left = window.rangeBetween(_START, -to_micros(span))
+        is_for_span = is_home | (F.col(BLOCK) == F.col(exits[label]))
         for name in amounts:
-            amount = F.expr(f"IF({BLOCK} IN (_home, _exit_{label}), {name}, 0)") if len(spans) > 1 else name
+            amount = F.when(is_for_span, F.col(name)) if len(spans) > 1 else name
             sums[f"{name}_{label}"] = _sum_over(amount, entered) - _sum_over(amount, left)
     local = (
-        sent.withColumns({**sums, "_next": F.lead("_at").over(window)})
-        .where(f"{BLOCK} = _home AND NOT _next <=> _at")
+        sent.withColumns({**sums, "_last": _ends_instant("_at", window)})
+        .where(is_home & F.col("_last"))
         .select(*series.block_keys, series.time, *sums)
     )
-    return _plus_earlier_blocks(local, _passing_changes(placed, series, amounts, list(spans)), series, list(sums))
+    if not series.has_block_within(max(spans.values())):
+        return local
+    return _plus_earlier_blocks(local, _passing_changes(placed, series, amounts, exits), series, list(sums))
 
 
-def _passing_changes(placed: DataFrame, series: Series, amounts: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """How the sums of the rows that count throughout a block change from each block to the next."""
-    last_blocks = [F.expr(f"greatest(_home, _exit_{label} - 1)") for label in labels]
-    steps = placed.where(series.is_cut).select(
-        *series.keys, *amounts, F.posexplode(F.array("_home", *last_blocks)).alias("_step", BLOCK)
-    )
-    return steps.groupBy(*series.block_keys).agg(
-        *(
-            F.expr(f"sum(CASE _step WHEN 0 THEN {name} WHEN {step} THEN -{name} END) AS {name}_{label}")
-            for step, label in enumerate(labels, 1)
-            for name in amounts
-        )
+def moving_sums(
+    rows: DataFrame, series: Series, amounts: Sequence[str], frames: Mapping[str, int], number: str, ties: TieOrder = ()
+) -> DataFrame:
+    """Number the rows of each series, and add `<amount>_<label>` summed over the last rows of each frame.
+
+    Cut series are numbered first and regrouped into chunks of consecutive numbers. Each chunk also
+    receives the one frame of rows before it.
+    """
+    window = Window.partitionBy(*series.keys).orderBy(series.time, *ties)
+    in_one_window = {number: position_in(window), **frame_sums(window, amounts, frames)}
+    if series.is_whole:
+        return rows.withColumns(in_one_window)
+
+    reach = max(frames.values())
+    home, last = (F.floor((F.col(number) + ahead) / (reach * _FRAMES_PER_CHUNK)) for ahead in (0, reach))
+    chunked = (
+        with_row_number(rows.where(series.is_cut()), series, number, ties)
+        .withColumn("_chunk", F.explode(F.sequence(home, last)))
+        .withColumns(frame_sums(Window.partitionBy(*series.keys, "_chunk").orderBy(number), amounts, frames))
+        .where(F.col("_chunk") == home)
+        .drop("_chunk", BLOCK)
     )
+    return rows.where(~series.is_cut()).withColumns(in_one_window).unionByName(chunked)
+
+
+def position_in(window: WindowSpec) -> Column:
+    """A row's place in an ordered window, from 1, as a bigint."""
+    return F.count("*").over(window.rowsBetween(_START, 0))
 
 
 def frame_sums(window: WindowSpec, amounts: Sequence[str], frames: Mapping[str, int]) -> dict[str, Column]:
@@ -135,27 +141,47 @@ def frame_sums(window: WindowSpec, amounts: Sequence[str], frames: Mapping[str,
     }
 
 
-def moving_sums(
-    rows: DataFrame, series: Series, amounts: Sequence[str], frames: Mapping[str, int], number: str, ties: TieOrder = ()
-) -> DataFrame:
-    """Number the rows of each series, and add `<amount>_<label>` summed over the last rows of each frame.
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-    Cut series are numbered first and regrouped into chunks of consecutive numbers. Each chunk also
-    receives the one frame of rows before it.
-    """
-    window = Window.partitionBy(*series.keys).orderBy(series.time, *ties)
-    whole = rows.where(~series.is_cut).withColumns(
-        {number: F.count("*").over(window.rowsBetween(_START, 0)), **frame_sums(window, amounts, frames)}
-    )
 
-    reach = max(frames.values())
-    size = reach * _FRAMES_PER_CHUNK
-    chunks = F.expr(f"explode(sequence({number} DIV {size}, ({number} + {reach}) DIV {size}))")
-    chunked = (
-        with_row_number(rows.where(series.is_cut), series, number, ties)
-        .withColumn("_chunk", chunks)
-        .withColumns(frame_sums(Window.partitionBy(*series.keys, "_chunk").orderBy(number), amounts, frames))
-        .where(f"_chunk = {number} DIV {size}")
-        .drop("_chunk", BLOCK)
+def _sum_over(amount: ColumnOrName, frame: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(frame))
+
+
+def _ends_instant(time: str, window: WindowSpec) -> Column:
+    """Whether a row is the last of those that share its time, and so the one that has seen them all."""
+    return ~F.equal_null(F.lead(time).over(window), time)
+
+
+def _amounts_in_time(rows: DataFrame, series: Series, amounts: Sequence[str]) -> DataFrame:
+    """Just what sums over time need. A crowded instant is summed first, as no cut in time can split it."""
+    if series.has_crowded_instant:
+        return rows.groupBy(*series.keys, series.time).agg(*_sums(amounts))
+    return rows.select(*series.keys, series.time, *amounts)
+
+
+def _plus_earlier_blocks(local: DataFrame, changes: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:
+    """Add to each named column the `changes` of all earlier blocks of the series."""
+    earlier = series.across_blocks().rowsBetween(_START, -1)
+    carried = changes.select(*series.block_keys, *(F.sum(name).over(earlier).alias(f"_{name}") for name in names))
+    totals = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in names}
+    return series.with_summary(local, carried).withColumns(totals).select(*local.columns)
+
+
+def _passing_changes(placed: DataFrame, series: Series, amounts: Sequence[str], exits: Mapping[str, str]) -> DataFrame:
+    """How the sums of the rows that count throughout a block change from each block to the next.
+
+    A row starts to count like that after its home block, and stops after the block before its exit.
+    """
+    routes = placed.where(series.is_cut()).groupBy(*series.keys, "_home", *exits.values()).agg(*_sums(amounts))
+    stops = [F.greatest("_home", F.col(name) - 1) for name in exits.values()]
+    steps = routes.select("*", F.posexplode(F.array("_home", *stops)).alias("_step", BLOCK))
+    step = F.col("_step")
+    return steps.groupBy(*series.block_keys).agg(
+        *(
+            F.sum(F.when(step == 0, F.col(name)).when(step == stop, -F.col(name))).alias(f"{name}_{label}")
+            for stop, label in enumerate(exits, 1)
+            for name in amounts
+        )
     )
-    return whole.unionByName(chunked)

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from hygrolake.functions.exact_mean import ExactMean
 from hygrolake.functions.measures import finite
-from hygrolake.functions.times import EPOCH, instant
+from hygrolake.functions.times import EPOCH, TICK, instant
 from hygrolake.operators.cooldown import with_cooldown
 from hygrolake.operators.joins import join_within
 from hygrolake.operators.runs import runs
 from hygrolake.operators.series import BLOCK, Series
 from hygrolake.operators.windows import trailing_sums
-from hygrolake.sources.storage import materialize
+from hygrolake.sources.scratch import materialize
 
 BACKTEST_THRESHOLDS = (50, 55, 60, 65, 75)
 
-_TICK = timedelta(microseconds=1)
+SUBJECT = "Sensor %d: high humidity"
+MESSAGE = "Humidity averaged %.1f%% over the %d hours up to %.16s UTC, above the limit of %.1f%%. Look for damp."
+
 _DAY = timedelta(days=1)
 
 
@@ -41,15 +43,17 @@ class AlertRule:
 
     @property
     def window(self) -> timedelta:
+        """How far the mean looks back. A reading of exactly this age is outside."""
         return timedelta(hours=self.window_hours)
 
     @property
     def cooldown(self) -> timedelta:
+        """The least time between two alerts of a sensor."""
         return timedelta(hours=self.cooldown_hours)
 
     def judged(self, means: DataFrame) -> DataFrame:
         """Add `is_breach` to rows with an `avg_humidity`. A window without values is no breach."""
-        return means.withColumn("is_breach", F.expr(f"coalesce(avg_humidity > {float(self.threshold)}D, false)"))
+        return means.withColumn("is_breach", F.coalesce(F.col("avg_humidity") > self.threshold, F.lit(False)))
 
     def described(self, alerts: DataFrame) -> DataFrame:
         """Add the threshold and the window to alerts, so that they still make sense after the rule changes."""
@@ -71,20 +75,6 @@ def check_now(readings: DataFrame, now: datetime, rule: AlertRule = DEFAULT_RULE
     return rule.judged(sums.select("sensor_id", "value_count", exact.mean().alias("avg_humidity")))
 
 
-def _trailing_means(readings: DataFrame, rule: AlertRule, key: str | None) -> tuple[DataFrame, Series]:
-    timed = readings.where("read_at IS NOT NULL").withColumn("humidity", finite("humidity_percent"))
-    row_count, largest = timed.selectExpr("count(*)", "coalesce(max(abs(humidity)), 0D)").first()
-    exact, series = ExactMean(largest), Series.of(timed, key, "read_at", row_count)
-    sums = trailing_sums(timed.withColumns(exact.amounts("humidity")), series, exact.columns, {"window": rule.window})
-    means = sums.select(
-        *series.block_keys,
-        "read_at",
-        F.expr("value_count_window AS value_count"),
-        exact.mean("_window").alias("avg_humidity"),
-    )
-    return rule.judged(means), series
-
-
 def rolling_humidity(readings: DataFrame, rule: AlertRule = DEFAULT_RULE, key: str | None = "sensor_id") -> DataFrame:
     """The mean that the rule watches, at every distinct time of a series. Without a key all sensors are pooled."""
     means, _ = _trailing_means(readings, rule, key)
@@ -95,35 +85,35 @@ def breach_episodes(readings: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Data
     """The periods in which a sensor's mean stayed above the threshold, and when each cleared."""
     means, series = _trailing_means(readings, rule, "sensor_id")
     totals = {"breach_count": (F.sum, F.lit(1)), "peak_avg_humidity": (F.max, "avg_humidity")}
-    return runs(means, series, ["is_breach"], totals, keep=F.col("is_breach")).selectExpr(
-        "sensor_id", "run_start AS started_at", "run_end AS last_breach_at", "next_start AS cleared_at", *totals
+    return runs(means, series, ["is_breach"], totals, keep=F.col("is_breach")).select(
+        "sensor_id",
+        F.col("run_start").alias("started_at"),
+        F.col("run_end").alias("last_breach_at"),
+        F.col("next_start").alias("cleared_at"),
+        *totals,
     )
 
 
 def breaches(readings: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """`sensor_id`, `detected_at` and `avg_humidity` of every time with a mean above the threshold."""
     means = rolling_humidity(readings, rule)
-    return means.where("is_breach").selectExpr("sensor_id", "read_at AS detected_at", "avg_humidity")
+    return means.where("is_breach").select("sensor_id", F.col("read_at").alias("detected_at"), "avg_humidity")
 
 
 def humidity_alerts(readings: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """The alerts that the rule raises over all history."""
+    """The alerts that the rule raises over all history. A silenced breach does not extend the cooldown."""
     found = materialize(breaches(readings, rule))
     return rule.described(with_cooldown(found, ["sensor_id"], "detected_at", rule.cooldown))
 
 
 def messages(alerts: DataFrame) -> DataFrame:
     """A subject and a text for each alert, ready for whatever delivers mail or chat messages."""
+    time = F.col("detected_at").cast("string")
     return alerts.select(
         "sensor_id",
         "detected_at",
-        F.expr("concat('Sensor ', sensor_id, ': high humidity') AS subject"),
-        F.expr(
-            """concat(
-                'Humidity averaged ', round(avg_humidity, 1), '% over the ', window_hours, ' hours up to ',
-                left(string(detected_at), 16), ' UTC, above the limit of ', threshold, '%. Look for damp.'
-            ) AS body"""
-        ),
+        F.format_string(SUBJECT, "sensor_id").alias("subject"),
+        F.format_string(MESSAGE, "avg_humidity", "window_hours", time, "threshold").alias("body"),
     )
 
 
@@ -134,20 +124,19 @@ def delivery_attempts(readings: DataFrame, outages: DataFrame, rule: AlertRule =
     among the breaches outside outages, and the failures are the other breaches that no delivery silences.
     """
     found = materialize(breaches(readings, rule).withColumnRenamed("detected_at", "attempted_at"))
-    first, last = found.selectExpr("min(attempted_at)", "max(attempted_at)").first()
+    first, last = found.agg(F.min("attempted_at"), F.max("attempted_at")).first()
     down = outages.select(
         F.greatest("started_at", instant(first or EPOCH)).alias("down_from"),
-        F.least(F.col("ended_at") - F.lit(_TICK), instant(last or EPOCH)).alias("down_to"),
+        F.least(F.col("ended_at") - TICK, instant(last or EPOCH)).alias("down_to"),
     )
     sendable, blocked = (
         join_within(found, down, [], "attempted_at", ("down_from", "down_to"), _DAY, how)
         for how in ("left_anti", "left_semi")
     )
     delivered = materialize(with_cooldown(sendable, ["sensor_id"], "attempted_at", rule.cooldown))
+    sent_at = F.col("attempted_at")
     quiet = delivered.select(
-        "sensor_id",
-        F.expr("attempted_at AS quiet_from"),
-        (F.col("attempted_at") + F.lit(rule.cooldown - _TICK)).alias("quiet_to"),
+        "sensor_id", sent_at.alias("quiet_from"), (sent_at + (rule.cooldown - TICK)).alias("quiet_to")
     )
     failed = join_within(blocked, quiet, ["sensor_id"], "attempted_at", ("quiet_from", "quiet_to"), _DAY, "left_anti")
     return delivered.withColumn("delivered", F.lit(True)).unionByName(failed.withColumn("delivered", F.lit(False)))
@@ -159,35 +148,55 @@ def backtest(
     """The breaches and alerts that every sensor would have had under each threshold. Means are computed once."""
     keys = ["sensor_id", "threshold"]
     each_threshold = F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
-    candidates = materialize(breaches(readings, replace(rule, threshold=min(thresholds))))
-    found = candidates.select("*", each_threshold).where("avg_humidity > threshold").select(*keys, "detected_at")
+    trials = readings.select("sensor_id").distinct().select("sensor_id", each_threshold)
+    found = (
+        materialize(breaches(readings, replace(rule, threshold=min(thresholds))))
+        .select("*", each_threshold)
+        .where(F.col("avg_humidity") > F.col("threshold"))
+        .select(*keys, "detected_at")
+    )
     return (
-        readings.select("sensor_id")
-        .distinct()
-        .select("sensor_id", each_threshold)
-        .unionByName(found.selectExpr(*keys, "true AS is_breach"), allowMissingColumns=True)
+        trials.unionByName(found.select(*keys, F.lit(True).alias("is_breach")), allowMissingColumns=True)
         .unionByName(with_cooldown(found, keys, "detected_at", rule.cooldown), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            F.expr("count(is_breach) AS breach_count"),
-            F.expr("count(detected_at) AS alert_count"),
-            F.expr("min(detected_at) AS first_alert_at"),
-            F.expr("max(detected_at) AS last_alert_at"),
+            F.count("is_breach").alias("breach_count"),
+            F.count("detected_at").alias("alert_count"),
+            F.min("detected_at").alias("first_alert_at"),
+            F.max("detected_at").alias("last_alert_at"),
         )
     )
 
 
 def streak_coverage(streaks: DataFrame, alerts: DataFrame, lead_time: timedelta = DEFAULT_RULE.cooldown) -> DataFrame:
-    """For each streak, the alerts raised during it, and whether one came less than `lead_time` before it."""
-    watched = materialize(streaks).withColumn("watch_from", F.col("streak_start") - F.lit(lead_time - _TICK))
+    """For each streak, the alerts raised during it, and whether one came less than `lead_time` before it.
+
+    `streaks` is read several times and should be stored.
+    """
+    start, detected_at = F.col("streak_start"), F.col("detected_at")
+    watched = streaks.withColumn("watch_from", start - (lead_time - TICK))
     times = alerts.select("sensor_id", "detected_at")
     matched = join_within(times, watched, ["sensor_id"], "detected_at", ("watch_from", "streak_end"), 4 * _DAY)
     return (
         matched.unionByName(watched, allowMissingColumns=True)
         .groupBy(*streaks.columns)
         .agg(
-            F.expr("count_if(detected_at >= streak_start) AS alerts_during"),
-            F.expr("min(IF(detected_at >= streak_start, detected_at, NULL)) AS first_alert_at"),
-            F.expr("count_if(detected_at < streak_start) > 0 AS warned_before"),
+            F.count_if(detected_at >= start).alias("alerts_during"),
+            F.min(F.when(detected_at >= start, detected_at)).alias("first_alert_at"),
+            (F.count_if(detected_at < start) > 0).alias("warned_before"),
         )
     )
+
+
+def _trailing_means(readings: DataFrame, rule: AlertRule, key: str | None) -> tuple[DataFrame, Series]:
+    timed = readings.where(F.isnotnull("read_at")).withColumn("humidity", finite("humidity_percent"))
+    row_count, largest = timed.agg(F.count("*"), F.max(F.abs("humidity"))).first()
+    exact, series = ExactMean(largest or 0), Series.of(timed, key, "read_at", [rule.window], row_count)
+    sums = trailing_sums(timed.withColumns(exact.amounts("humidity")), series, exact.columns, {"window": rule.window})
+    means = sums.select(
+        *series.block_keys,
+        "read_at",
+        F.col("value_count_window").alias("value_count"),
+        exact.mean("_window").alias("avg_humidity"),
+    )
+    return rule.judged(means), series

@@ -2,23 +2,34 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import named
 from hygrolake.functions.measures import band, hundredths, rounded_mean
-from hygrolake.functions.times import micros_between, slot, slot_start, to_micros, to_utc
+from hygrolake.functions.times import (
+    elapsed,
+    micros_between,
+    midnight,
+    slot,
+    slot_start,
+    to_micros,
+    to_utc,
+    whole_steps,
+)
 from hygrolake.operators.gaps import gaps
 from hygrolake.operators.ranking import quantile, with_ranks
 from hygrolake.operators.runs import runs
 from hygrolake.operators.series import Series
-from hygrolake.operators.windows import with_next_time
+from hygrolake.operators.windows import with_next_time, without_repeats
 from hygrolake.plans import staging
-from hygrolake.plans.marts import CHARTED
+from hygrolake.plans.marts import CHARTED, year_before
 from hygrolake.settings import HUMIDITY_BANDS, MAX_GAP, MINUTES_PER_READING, TEMPERATURE_BANDS
 
 CADENCE = timedelta(minutes=MINUTES_PER_READING)
 CADENCE_TOLERANCE = timedelta(minutes=1)
 MIN_STUCK_READINGS = 3
+MIN_FAILED_POLLS = 2
 
 
 def reading_cadence(staged: DataFrame) -> DataFrame:
@@ -30,21 +41,22 @@ def reading_cadence(staged: DataFrame) -> DataFrame:
     times = staged.select("sensor_id", "read_at_utc")
     histogram = (
         with_next_time(times, Series.of(times, "sensor_id", "read_at_utc"), "next_at")
-        .where("next_at > read_at_utc")
+        .where(F.col("next_at") > F.col("read_at_utc"))
         .groupBy("sensor_id", micros_between("read_at_utc", "next_at").alias("value"))
-        .agg(F.expr("count(*) AS frequency"))
+        .agg(F.count("*").alias("frequency"))
     )
-    on_cadence = f"abs(value - {to_micros(CADENCE)}) <= {to_micros(CADENCE_TOLERANCE)}"
+    interval, frequency = F.col("value"), F.col("frequency")
+    is_on_cadence = F.abs(interval - to_micros(CADENCE)) <= to_micros(CADENCE_TOLERANCE)
     return (
         with_ranks(histogram, ["sensor_id"])
         .groupBy("sensor_id")
         .agg(
-            F.expr("sum(frequency) AS interval_count"),
-            F.expr("min(value) / 1e6 AS min_seconds"),
+            F.sum(frequency).alias("interval_count"),
+            (F.min(interval) / 1e6).alias("min_seconds"),
             (quantile(0.5) / 1e6).alias("median_seconds"),
-            F.expr("max(value) / 1e6 AS max_seconds"),
-            F.expr(f"sum(IF({on_cadence}, frequency, 0)) AS half_hour_intervals"),
-            F.expr(f"sum(IF(value > {to_micros(MAX_GAP)}, frequency, 0)) AS long_gaps"),
+            (F.max(interval) / 1e6).alias("max_seconds"),
+            F.sum(F.when(is_on_cadence, frequency).otherwise(0)).alias("half_hour_intervals"),
+            F.sum(F.when(interval > to_micros(MAX_GAP), frequency).otherwise(0)).alias("long_gaps"),
         )
     )
 
@@ -55,70 +67,82 @@ def fleet_outages(staged: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, longer_than: timedelta = MAX_GAP) -> DataFrame:
-    """Stretches in which a sensor kept reporting exactly the same unrounded values."""
+    """Stretches in which a sensor kept reporting exactly the same unrounded values. Repeated rows count once."""
     values = ["temperature_c", "humidity_percent"]
     valid = readings.where(staging.is_valid()).select("sensor_id", "read_at", *values)
-    is_stuck = F.expr(f"reading_count >= {MIN_STUCK_READINGS}") & (F.expr("run_end - run_start") > F.lit(longer_than))
     series = Series.of(valid, "sensor_id", "read_at")
-    found = runs(valid.distinct(), series, values, {"reading_count": (F.sum, F.lit(1))}, values, keep=is_stuck)
+    totals = {"reading_count": (F.sum, F.lit(1))}
+    is_stuck = (F.col("reading_count") >= MIN_STUCK_READINGS) & (elapsed("run_start", "run_end") > longer_than)
+    found = runs(without_repeats(valid, series, values), series, values, totals, ties=values, keep=is_stuck)
     return found.select("sensor_id", "run_start", "run_end", "reading_count", *values)
 
 
+def poll_failure_runs(polls: DataFrame, at_least: int = MIN_FAILED_POLLS) -> DataFrame:
+    """Stretches in which every poll of a sensor failed, and the poll that worked again, if one did."""
+    outcomes = polls.select("sensor_id", "polled_at", "poll_id", F.isnotnull("error_text").alias("failed"))
+    series = Series.of(outcomes, "sensor_id", "polled_at")
+    totals = {"failed_polls": (F.sum, F.lit(1))}
+    is_outage = F.col("failed") & (F.col("failed_polls") >= at_least)
+    once = without_repeats(outcomes, series, ["poll_id", "failed"])
+    return runs(once, series, ["failed"], totals, ties=["poll_id"], keep=is_outage).select(
+        "sensor_id",
+        F.col("run_start").alias("first_failed_at"),
+        F.col("run_end").alias("last_failed_at"),
+        F.col("next_start").alias("recovered_at"),
+        "failed_polls",
+    )
+
+
 def time_in_bands(staged: DataFrame, max_hold: timedelta = MAX_GAP) -> DataFrame:
     """How long each sensor spent in each dashboard colour per local month.
 
     A reading holds until the sensor's next one, for `max_hold` at most. Of several readings at one
     time, the one that the dashboard would show counts.
     """
-    rows = staged.selectExpr(
-        "sensor_id", "read_at_utc", f"{staging.LOCAL_MONTH} AS month", "humidity_percent", "temperature_f"
-    )
+    rows = staged.select("sensor_id", "read_at_utc", staging.local_month(), "humidity_percent", "temperature_f")
     series = Series.of(rows, "sensor_id", "read_at_utc")
+    colours = {
+        "temperature_f": F.coalesce(band("temperature_f", TEMPERATURE_BANDS), F.lit("unknown")),
+        "humidity_percent": band("humidity_percent", HUMIDITY_BANDS),
+    }
     held = F.least(F.zeroifnull(micros_between("read_at_utc", "next_at")), F.lit(to_micros(max_hold)))
     return (
-        with_next_time(rows, series, "next_at", ["humidity_percent", "temperature_f"])
-        .where("NOT next_at <=> read_at_utc")
-        .select(
-            "sensor_id",
-            "month",
-            held.alias("held"),
-            band("temperature_f", TEMPERATURE_BANDS).alias("temperature_f"),
-            band("humidity_percent", HUMIDITY_BANDS).alias("humidity_percent"),
-        )
-        .unpivot(["sensor_id", "month", "held"], list(CHARTED.values()), "measure", "band")
-        .groupBy("sensor_id", "month", "measure", F.expr("coalesce(band, 'unknown') AS band"))
-        .agg(F.expr("count(*) AS reading_count"), F.expr("sum(held) / 1e6 AS held_seconds"))
+        with_next_time(rows, series, "next_at", ties=["humidity_percent", "temperature_f"])
+        .where(~F.equal_null("next_at", "read_at_utc"))
+        .groupBy("sensor_id", "month", *named(colours))
+        .agg(F.count("*").alias("readings"), F.sum(held).alias("held"))
+        .unpivot(["sensor_id", "month", "readings", "held"], list(colours), "measure", "band")
+        .groupBy("sensor_id", "month", "measure", "band")
+        .agg(F.sum("readings").alias("reading_count"), (F.sum("held") / 1e6).alias("held_seconds"))
     )
 
 
 def calendar_heatmap(staged: DataFrame, today: date) -> DataFrame:
     """Each sensor's past year day by day, empty days included, with means and the half hours that have data."""
+    time, day = F.col("read_at_utc"), F.col("day")
+    means = {f"{prefix}_avg": rounded_mean(measure) for prefix, measure in CHARTED.items()}
     # A day has 50 half hours at most, so each gets a bit of its own in a 64-bit mask.
+    filled = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")))
     days = (
-        staged.where(f"read_at_utc >= TIMESTAMP_NTZ '{today}' - INTERVAL 1 YEAR - INTERVAL 1 DAY")
-        .withColumn("slot", slot("read_at_utc", CADENCE))
-        .groupBy("sensor_id", F.expr(f"{staging.LOCAL_DAY} AS read_on"))
-        .agg(
-            F.expr("count(*) AS reading_count"),
-            *(rounded_mean(measure).alias(f"{prefix}_avg") for prefix, measure in CHARTED.items()),
-            F.expr("bit_count(bit_or(shiftleft(1L, int(pmod(slot, 64))))) AS slots_filled"),
-        )
-        .withColumn("next_read_on", F.lead("read_on").over(Window.partitionBy("sensor_id").orderBy("read_on")))
-        .where(f"read_on >= DATE '{today}' - INTERVAL 1 YEAR AND read_on <= DATE '{today}'")
+        staged.where((time >= _start_of(year_before(today))) & (time < _start_of(F.lit(today) + 1)))
+        .withColumn("slot", slot(time, CADENCE))
+        .groupBy("sensor_id", staging.local_day())
+        .agg(F.count("*").alias("reading_count"), *named(means), filled.alias("slots_filled"))
+        .withColumnRenamed("day", "read_on")
     )
-    until_next = f"sequence(read_on, IF(next_read_on <= DATE '{today}', next_read_on - 1, read_on))"
-    day_length = to_utc("CAST(day + 1 AS TIMESTAMP_NTZ)") - to_utc("CAST(day AS TIMESTAMP_NTZ)")
+    last_empty_day = F.lead("read_on").over(Window.partitionBy("sensor_id").orderBy("read_on")) - 1
+    has_readings = day == F.col("read_on")
     return (
-        days.withColumn("day", F.expr(f"explode({until_next})"))
-        .withColumn("slots_expected", (day_length.cast("bigint") / CADENCE.total_seconds()).cast("int"))
-        .selectExpr(
+        days.withColumn("until", F.coalesce(last_empty_day, "read_on"))
+        .withColumn("day", F.explode(F.sequence("read_on", "until")))
+        .select(
             "sensor_id",
             "day",
-            "trunc(day, 'week') AS week_start",
-            "IF(day = read_on, reading_count, 0) AS reading_count",
-            *(f"IF(day = read_on, {prefix}_avg, NULL) AS {prefix}_avg" for prefix in CHARTED),
-            "slots_expected",
-            "IF(day = read_on, slots_filled, 0) AS slots_filled",
+            F.trunc(day, "week").alias("week_start"),
+            F.when(has_readings, F.col("reading_count")).otherwise(0).alias("reading_count"),
+            *(F.when(has_readings, F.col(name)).alias(name) for name in means),
+            whole_steps(_start_of(day), _start_of(day + 1), CADENCE).cast("int").alias("slots_expected"),
+            F.when(has_readings, F.col("slots_filled")).otherwise(0).alias("slots_filled"),
         )
     )
 
@@ -132,16 +156,23 @@ def resample(staged: DataFrame, step: timedelta = CADENCE, max_gap: timedelta =
     following = Window.partitionBy("sensor_id").orderBy("slot")
     slots = (
         staged.groupBy("sensor_id", slot("read_at_utc", step).alias("slot"))
-        .agg(F.expr("count(*) AS reading_count"), *((F.avg(hundredths(name)) / 100).alias(name) for name in measures))
-        .withColumns({f"next_{name}": F.lead(name).over(following) for name in ["slot", *measures]})
+        .agg(F.count("*").alias("reading_count"), *((F.avg(hundredths(name)) / 100).alias(name) for name in measures))
+        .withColumns({f"{name}_change": F.lead(name).over(following) - F.col(name) for name in ["slot", *measures]})
     )
-    steps = f"explode(sequence(0, IF(next_slot - slot <= {max_gap // step}, next_slot - slot - 1, 0)))"
-    return slots.withColumn("ahead", F.expr(steps)).select(
+    ahead, distance = F.col("ahead"), F.col("slot_change")
+    empty_slots = F.when(distance <= max_gap // step, distance - 1).otherwise(0)
+    values = {
+        name: F.col(name) + F.when(ahead == 0, 0.0).otherwise(F.col(f"{name}_change") * ahead / distance)
+        for name in measures
+    }
+    return slots.withColumn("ahead", F.explode(F.sequence(F.lit(0), empty_slots))).select(
         "sensor_id",
-        slot_start("slot + ahead", step).alias("slot_start"),
-        F.expr("IF(ahead = 0, reading_count, 0) AS reading_count"),
-        *(
-            F.expr(f"IF(ahead = 0, {name}, {name} + (next_{name} - {name}) * ahead / (next_slot - slot)) AS {name}")
-            for name in measures
-        ),
+        slot_start(F.col("slot") + ahead, step).alias("slot_start"),
+        F.when(ahead == 0, F.col("reading_count")).otherwise(0).alias("reading_count"),
+        *named(values),
     )
+
+
+def _start_of(local_day: Column) -> Column:
+    """The UTC time at which a local date begins."""
+    return to_utc(midnight(local_day))

@@ -1,15 +1,18 @@
 """Computing and storing all thirteen panels for every sensor."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions.times import instant
 from hygrolake.plans import panels
+from hygrolake.plans.panels import Resolution
 from hygrolake.plans.warehouse import STAGING, Warehouse, table_sizes
-from hygrolake.runtime import in_parallel
-from hygrolake.sources.storage import materialize, store
+from hygrolake.runtime import together
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import store
 
 DEFAULT_RANGE = timedelta(days=90)
 MARTS_SHOWN = ("daily_summary", "hourly_profile", "extreme_days", "humidity_streaks")
@@ -28,25 +31,24 @@ def refresh(
     """
     range_to = range_to or now
     definitions = _panels(warehouse, now, range_from or range_to - DEFAULT_RANGE, range_to)
-    numbers = {name: number for number, name in enumerate(definitions, 1)}
-    stored = in_parallel(
-        warehouse.spark, lambda name: store(definitions[name], f"{path}/{numbers[name]:02d}_{name}"), definitions
-    )
-    return table_sizes(dict(enumerate(stored, 1)), "panel_id")
+    writes = [
+        partial(store, rows, f"{path}/{number:02d}_{name}") for number, (name, rows) in enumerate(definitions.items(), 1)
+    ]
+    return table_sizes(dict(enumerate(together(warehouse.spark, *writes), 1)), "panel_id")
 
 
 def _panels(warehouse: Warehouse, now: datetime, range_from: datetime, range_to: datetime) -> dict[str, DataFrame]:
-    """The panels by name, in the order of their numbers."""
+    """The panels by name, in the order of their numbers. The first four share one scan of the readings."""
     staged, daily = warehouse.model(STAGING), warehouse.model("daily_summary")
     in_range = F.col("point_time").between(instant(range_from), instant(range_to))
     if range_to - range_from <= panels.LONGEST_RAW_RANGE:
-        resolution, points = "raw", panels.raw_points(staged).where(in_range)
+        resolution, points = Resolution.RAW, panels.raw_points(staged).where(in_range)
     else:
-        resolution, points = "daily", panels.day_points(daily).where(in_range)
+        resolution, points = Resolution.DAILY, panels.day_points(daily).where(in_range)
 
     latest = materialize(panels.latest_readings(staged))
     conditions = panels.with_colours(latest)
-    freshness = panels.with_freshness(latest.selectExpr("sensor_id", "read_at_utc AS last_read_at"), now)
+    freshness = panels.with_freshness(latest.select("sensor_id", F.col("read_at_utc").alias("last_read_at")), now)
     bands = panels.day_bands(daily).where(in_range)
     heatmaps = panels.hour_month_heatmaps(warehouse.model("hourly_profile"))
     extreme_days = warehouse.model("extreme_days")

@@ -4,15 +4,15 @@ Staged values have two places, so a group has few distinct ones however many rea
 Exact quantiles are read from counts per value, which are formed before the shuffle.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import seconds_between
+from hygrolake.functions.columns import named
+from hygrolake.functions.measures import from_hundredths, hundredths
+from hygrolake.functions.times import day_of, seconds_between
 from hygrolake.operators.ranking import QUARTILES, quantile, with_ranks
 from hygrolake.plans.marts import CHARTED
-from hygrolake.plans.staging import LOCAL_MONTH
+from hygrolake.plans.staging import local_month
 from hygrolake.settings import MAX_GAP
 
 WHISKER_REACH = 1.5
@@ -22,70 +22,79 @@ DELAY_PERCENTILES = (50, 95, 99)
 _DELAY_ACCURACY = 2000
 
 
-def _monthly_histogram(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        staged.selectExpr(*keys, f"{LOCAL_MONTH} AS month", *CHARTED.values())
-        .unpivot([*keys, "month"], list(CHARTED.values()), "measure", "value")
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "month", "measure", "value")
-        .agg(F.expr("count(*) AS frequency"))
-    )
-
-
 def monthly_box_plots(staged: DataFrame) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts per sensor, local month and measure."""
     keys = ["sensor_id", "month", "measure"]
     box = Window.partitionBy(*keys)
-    reach = f"{WHISKER_REACH} * (p75 - p25)"
+    value, lower, upper = F.col("value"), F.col("p25"), F.col("p75")
+    reach = WHISKER_REACH * (upper - lower)
+    is_inside = value.between(lower - reach, upper + reach)
     return (
-        with_ranks(_monthly_histogram(staged, ["sensor_id"]), keys)
+        with_ranks(_monthly_histogram(staged, "sensor_id"), keys)
         .withColumns({name: quantile(fraction).over(box) for name, fraction in QUARTILES.items()})
-        .withColumn("inside", F.expr(f"value >= p25 - {reach} AND value <= p75 + {reach}"))
         .groupBy(*keys)
         .agg(
-            F.expr("sum(frequency) AS value_count"),
-            F.expr("min(IF(inside, value, NULL)) AS whisker_low"),
-            *(F.expr(f"min({name}) AS {name}") for name in QUARTILES),
-            F.expr("max(IF(inside, value, NULL)) AS whisker_high"),
-            F.expr("sum(IF(inside, 0, frequency)) AS outlier_count"),
+            F.sum("frequency").alias("value_count"),
+            from_hundredths(F.min(F.when(is_inside, value))).alias("whisker_low"),
+            *(from_hundredths(F.min(name)).alias(name) for name in QUARTILES),
+            from_hundredths(F.max(F.when(is_inside, value))).alias("whisker_high"),
+            F.sum(F.when(is_inside, 0).otherwise(F.col("frequency"))).alias("outlier_count"),
         )
+        .withColumn("measure", _measure_name())
     )
 
 
 def fleet_quartiles(staged: DataFrame) -> DataFrame:
     """Exact quartiles of all sensors together per local month, per year and for all time, from one scan."""
     keys = ["period", "measure"]
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     histogram = (
-        _monthly_histogram(staged, [])
-        .withColumn("period", F.expr("explode(array(date_format(month, 'yyyy-MM'), string(year(month)), 'all'))"))
+        _monthly_histogram(staged)
+        .withColumn("period", F.explode(periods))
         .groupBy(*keys, "value")
-        .agg(F.expr("sum(frequency) AS frequency"))
+        .agg(F.sum("frequency").alias("frequency"))
     )
     return (
         with_ranks(histogram, keys)
         .groupBy(*keys)
         .agg(
-            F.expr("sum(frequency) AS value_count"),
-            F.expr("min(value) AS min_value"),
-            *(quantile(fraction).alias(name) for name, fraction in QUARTILES.items()),
-            F.expr("max(value) AS max_value"),
+            F.sum("frequency").alias("value_count"),
+            from_hundredths(F.min("value")).alias("min_value"),
+            *(from_hundredths(quantile(fraction)).alias(name) for name, fraction in QUARTILES.items()),
+            from_hundredths(F.max("value")).alias("max_value"),
         )
+        .withColumn("measure", _measure_name())
     )
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """How long readings took to reach the table, per day of arrival. Percentiles come from a mergeable sketch."""
-    fractions = ", ".join(str(percent / 100) for percent in DELAY_PERCENTILES)
-    percentiles = [f"percentiles[{index}] AS p{percent}_seconds" for index, percent in enumerate(DELAY_PERCENTILES)]
+    sketch = F.percentile_approx("delay", [percent / 100 for percent in DELAY_PERCENTILES], _DELAY_ACCURACY)
+    percentiles = {f"p{percent}_seconds": sketch[index] for index, percent in enumerate(DELAY_PERCENTILES)}
     return (
-        readings.where("read_at IS NOT NULL")
+        readings.where(F.isnotnull("read_at"))
         .withColumn("delay", seconds_between("read_at", "inserted_at"))
-        .groupBy(F.expr("CAST(inserted_at AS DATE) AS arrival_day"))
+        .groupBy(day_of("inserted_at").alias("arrival_day"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count_if(delay > {MAX_GAP.total_seconds()}D) AS over_two_hours"),
-            F.expr(f"percentile_approx(delay, array({fractions}), {_DELAY_ACCURACY}) AS percentiles"),
-            F.expr("max(delay) AS max_seconds"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("delay") > MAX_GAP.total_seconds()).alias("over_two_hours"),
+            *named(percentiles),
+            F.max("delay").alias("max_seconds"),
         )
-        .selectExpr("arrival_day", "row_count", "over_two_hours", *percentiles, "max_seconds")
     )
+
+
+def _monthly_histogram(staged: DataFrame, *keys: str) -> DataFrame:
+    """How often each `value`, in hundredths, occurs per local month. `measure` is a position in CHARTED."""
+    values = F.posexplode(F.array(*map(hundredths, CHARTED.values()))).alias("measure", "value")
+    return (
+        staged.select(*keys, local_month(), *CHARTED.values())
+        .select(*keys, "month", values)
+        .where(F.isnotnull("value"))
+        .groupBy(*keys, "month", "measure", "value")
+        .agg(F.count("*").alias("frequency"))
+    )
+
+
+def _measure_name() -> Column:
+    return F.get(F.lit(list(CHARTED.values())), "measure")

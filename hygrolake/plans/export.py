@@ -1,65 +1,77 @@
 """Exporting new readings to bronze, by a watermark on each sensor's own clock."""
 
 import logging
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import EPOCH, instant
+from hygrolake.functions.times import EPOCH, day_of, elapsed, instant, month_of
 from hygrolake.operators.joins import by_size, look_up
-from hygrolake.sources import bronze
+from hygrolake.sources import fleet_export
 from hygrolake.sources.marks import EXPORT_FIELD, Progress, advance, watermarks
-from hygrolake.sources.storage import materialize
+from hygrolake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+NO_OVERLAP = timedelta(0)
+TRIED_OVERLAP_HOURS = (0, 1, 6, 24, 72, 168, 720)
 
-def with_watermark(readings: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add the sensor's `watermark`, which is 1970 if its mark is missing or unreadable."""
-    marked = look_up(readings, watermarks(marks), "sensor_id")
-    return marked.withColumn("watermark", F.coalesce("watermark", instant(EPOCH)))
+
+def with_watermark(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
+    """Add the sensor's `watermark`, set back by `overlap`. It is 1970 if the mark is missing or unreadable."""
+    known = watermarks(marks).withColumn("watermark", F.col("watermark") - overlap)
+    return look_up(readings, known, "sensor_id").withColumn(
+        "watermark", F.coalesce("watermark", instant(EPOCH - overlap))
+    )
 
 
-def pending(readings: DataFrame, marks: DataFrame) -> DataFrame:
-    """The readings that the next export writes: those strictly after their sensor's watermark."""
-    return with_watermark(readings, marks).where("read_at > watermark").drop("watermark")
+def pending(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
+    """The readings that the next export writes: those strictly after their `watermark`."""
+    return with_watermark(readings, marks, overlap).where(F.col("read_at") > F.col("watermark"))
 
 
-def export_readings(readings: DataFrame, bronze_path: str, marks: Progress) -> int:
+def export_readings(readings: DataFrame, bronze_path: str, marks: Progress, overlap: timedelta = NO_OVERLAP) -> int:
     """Append the pending readings to bronze, then advance the watermarks. Returns the number of rows.
 
     A stop between the two steps makes the next run write the same rows again. Silver drops such
-    repeats, whereas the other order would lose rows.
+    repeats, whereas the other order would lose rows. For the same reason the new watermarks are
+    taken before the write, while a live table may still grow.
+
+    A reading that arrives after the watermark has passed its time is never exported. An `overlap`
+    exports that much before each watermark again, and so catches those that are not later than that.
     """
-    new = pending(readings, marks.read())
-    reached = materialize(new.groupBy("sensor_id").agg(F.expr("max(read_at) AS read_at"), F.expr("count(*) AS rows")))
-    row_count = reached.selectExpr("coalesce(sum(rows), 0)").first()[0]
+    new = pending(readings, marks.read(), overlap)
+    newest = F.greatest(F.max("read_at"), F.max("watermark") + overlap)
+    reached = materialize(new.groupBy("sensor_id").agg(newest.alias("newest"), F.count("*").alias("rows")))
+    row_count = reached.agg(F.sum("rows")).first()[0] or 0
     if row_count:
-        bronze.append_export(new, bronze_path)
-        advance(marks, reached, EXPORT_FIELD, F.expr("replace(string(read_at), ' ', 'T')"))
+        fleet_export.append(new, bronze_path)
+        advance(marks, reached, EXPORT_FIELD, F.translate(F.col("newest").cast("string"), " ", "T"))
     log.info("Exported %d readings to %s", row_count, bronze_path)
     return row_count
 
 
 def backlog(readings: DataFrame, marks: DataFrame) -> DataFrame:
     """Per sensor of either table: the state of its mark, what is pending, and the watermark after the next export."""
+    pending_at = F.when(F.col("read_at") > F.col("watermark"), F.col("read_at"))
     months = (
         with_watermark(readings, marks)
-        .selectExpr("sensor_id", "IF(read_at > watermark, read_at, NULL) AS pending_at")
-        .groupBy("sensor_id", F.expr("trunc(CAST(pending_at AS DATE), 'month') AS month"))
-        .agg(F.expr("count(pending_at) AS pending_rows"), F.expr("max(pending_at) AS pending_at"))
+        .groupBy("sensor_id", month_of(pending_at).alias("month"))
+        .agg(F.count(pending_at).alias("pending_rows"), F.max(pending_at).alias("newest"))
     )
-    states = watermarks(marks).withColumn("mark_state", F.expr("IF(watermark IS NULL, 'unreadable', 'ok')"))
+    states = watermarks(marks).withColumn("mark_state", F.when(F.isnull("watermark"), "unreadable").otherwise("ok"))
     old_watermark = F.coalesce(F.max("watermark"), instant(EPOCH))
     return (
         months.unionByName(states, allowMissingColumns=True)
         .groupBy("sensor_id")
         .agg(
-            F.expr("coalesce(max(mark_state), 'missing') AS mark_state"),
+            F.coalesce(F.max("mark_state"), F.lit("missing")).alias("mark_state"),
             old_watermark.alias("old_watermark"),
-            F.expr("coalesce(sum(pending_rows), 0) AS pending_rows"),
-            F.expr("count(month) AS pending_months"),
-            F.coalesce(F.max("pending_at"), old_watermark).alias("new_watermark"),
+            F.zeroifnull(F.sum("pending_rows")).alias("pending_rows"),
+            F.count("month").alias("pending_months"),
+            F.coalesce(F.max("newest"), old_watermark).alias("new_watermark"),
         )
     )
 
@@ -69,20 +81,44 @@ def lost_rows(readings: DataFrame) -> DataFrame:
 
     `has_exported_twin` tells whether another row of the same sensor and time did go out.
     """
-    arrivals = readings.where("read_at IS NOT NULL").selectExpr(
-        "sensor_id", "read_at", "inserted_at", "CAST(inserted_at AS DATE) AS night"
+    instant_key = ["read_at", "sensor_id"]
+    arrivals = _meeting_nightly_watermarks(readings)
+    is_exported = F.col("read_at") > F.col("watermark")
+    lost = materialize(arrivals.where(~is_exported))
+    lost_instants = lost.select(*instant_key).distinct()
+    instant_count = lost_instants.count()
+    exported = arrivals.where(is_exported).select(*instant_key, F.lit(True).alias("twin"))
+    twins = materialize(exported.join(by_size(lost_instants, instant_count), instant_key, "left_semi").distinct())
+    return lost.join(by_size(twins, instant_count), instant_key, "left").select(
+        "sensor_id", "read_at", "inserted_at", "watermark", F.isnotnull("twin").alias("has_exported_twin")
+    )
+
+
+def overlap_backtest(readings: DataFrame, overlap_hours: Sequence[int] = TRIED_OVERLAP_HOURS) -> DataFrame:
+    """For each overlap, the late readings that a nightly export would rescue with it and those it would still lose."""
+    behind = elapsed("read_at", "watermark")
+    counts = [
+        F.struct(
+            F.lit(hours).alias("overlap_hours"),
+            F.count_if(behind < timedelta(hours=hours)).alias("rescued_rows"),
+            F.count_if(behind >= timedelta(hours=hours)).alias("lost_rows"),
+        )
+        for hours in overlap_hours
+    ]
+    late = _meeting_nightly_watermarks(readings).where(F.col("read_at") <= F.col("watermark"))
+    return late.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _meeting_nightly_watermarks(readings: DataFrame) -> DataFrame:
+    """Each reading that has a time, with the `watermark` left by exports at the end of every earlier UTC date."""
+    arrivals = readings.where(F.isnotnull("read_at")).select(
+        "sensor_id", "read_at", "inserted_at", day_of("inserted_at").alias("night")
     )
     earlier_nights = Window.partitionBy("sensor_id").orderBy("night").rowsBetween(Window.unboundedPreceding, -1)
     nightly = (
         arrivals.groupBy("sensor_id", "night")
-        .agg(F.expr("max(read_at) AS newest"))
+        .agg(F.max("read_at").alias("newest"))
         .withColumn("watermark", F.greatest(F.max("newest").over(earlier_nights), instant(EPOCH)))
         .drop("newest")
     )
-    judged = arrivals.join(by_size(materialize(nightly)), ["sensor_id", "night"])
-    exported = judged.where("read_at > watermark").select("sensor_id", "read_at").distinct()
-    return (
-        judged.where("read_at <= watermark")
-        .join(exported.withColumn("twin", F.lit(True)).hint("merge"), ["read_at", "sensor_id"], "left")
-        .selectExpr("sensor_id", "read_at", "inserted_at", "watermark", "twin IS NOT NULL AS has_exported_twin")
-    )
+    return arrivals.join(by_size(materialize(nightly)), ["sensor_id", "night"]).drop("night")

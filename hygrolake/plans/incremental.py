@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.functions.times import instant, with_month_folder
+from hygrolake.operators.joins import shuffled
 from hygrolake.plans import marts, staging
 from hygrolake.sources.marks import Progress
-from hygrolake.sources.storage import MONTH_FOLDERS, PartitionedTable
+from hygrolake.sources.partitioned import PartitionedTable
+from hygrolake.sources.scratch import materialize
 
 _SCHEMA = (
     f"{marts.DAILY_TOTALS_SCHEMA}, first_inserted_at timestamp_ntz, last_inserted_at timestamp_ntz, "
@@ -28,18 +30,18 @@ class IncrementalDailyMart:
         self.table = PartitionedTable(spark, f"{path}/daily_summary", _SCHEMA, sort_by=_KEY)
         self.progress = Progress(spark, f"{path}/progress", "loaded_through timestamp_ntz")
 
-    def load(self, readings: DataFrame, before: datetime | None = None) -> DataFrame:
+    def load(self, readings: DataFrame, before: datetime = datetime.max) -> DataFrame:
         """Merge in the new readings, and return the mart with this load's `merge_action` for every day.
 
         If rows are still arriving, pass as `before` a time up to which the table is complete.
         """
-        since = instant(self.progress.value() or datetime.min)
-        new = readings.where(F.col("inserted_at") > since)
-        if before:
-            new = new.where(F.col("inserted_at") < instant(before))
-        if newest := new.selectExpr("max(inserted_at)").first()[0]:
-            self._upsert(staging.stage(new.where(F.col("inserted_at") <= instant(newest)), "inserted_at"), since)
-            self.progress.save(readings.sparkSession.sql("SELECT 1").select(instant(newest).alias("loaded_through")))
+        since, inserted_at = instant(self.progress.value() or datetime.min), F.col("inserted_at")
+        new = staging.stage(readings.where((inserted_at > since) & (inserted_at < instant(before))), "inserted_at")
+        changes = materialize(_totals(new))
+        if newest := changes.agg(F.max("last_inserted_at")).first()[0]:
+            new = new.where(inserted_at <= instant(newest))
+            self.table.rewrite(with_month_folder(changes, "day"), lambda stored: _merged(stored, changes, new, since))
+            self.progress.save_value(instant(newest))
         action = (
             F.when(F.col("last_inserted_at") <= since, "kept")
             .when(F.col("first_inserted_at") > since, "inserted")
@@ -47,30 +49,30 @@ class IncrementalDailyMart:
         )
         return self.table.read().select(*marts.DAILY_COLUMNS, action.alias("merge_action"))
 
-    def _upsert(self, staged: DataFrame, since: Column) -> None:
-        rows = staged.withColumn("day", F.expr(staging.LOCAL_DAY))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            # Days that are ahead of the saved progress took in part of these rows before a stop.
-            ahead = stored.where(F.col("last_inserted_at") > since).select(*_KEY, "last_inserted_at")
-            unseen = rows
-            if not ahead.isEmpty():
-                unseen = rows.join(ahead.hint("merge"), _KEY, "left").where(
-                    "last_inserted_at IS NULL OR inserted_at > last_inserted_at"
-                )
-            totals = marts.daily_totals(
-                unseen, F.expr("min(inserted_at) AS first_inserted_at"), F.expr("max(inserted_at) AS last_inserted_at")
-            )
-            merged = (
-                stored.drop(*MONTH_FOLDERS)
-                .unionByName(totals, allowMissingColumns=True)
-                .groupBy(*_KEY)
-                .agg(
-                    *marts.merged_totals(),
-                    F.expr("min(first_inserted_at) AS first_inserted_at"),
-                    F.expr("max(last_inserted_at) AS last_inserted_at"),
-                )
-            )
-            return with_month_folder(marts.with_means(merged), "day")
+def _totals(staged: DataFrame) -> DataFrame:
+    return marts.daily_totals(
+        staged, F.min("inserted_at").alias("first_inserted_at"), F.max("inserted_at").alias("last_inserted_at")
+    )
 
-        self.table.rewrite(with_month_folder(rows, "day"), merge)
+
+def _merged(stored: DataFrame, changes: DataFrame, new: DataFrame, since: Column) -> DataFrame:
+    """The stored days with `changes`, the totals of the `new` readings, merged in.
+
+    A load that stopped before saving its progress leaves days that are ahead of it. They have taken
+    in some of these readings already, so the totals are then formed again without those.
+    """
+    ahead = stored.where(F.col("last_inserted_at") > since).select(*_KEY, F.col("last_inserted_at").alias("seen_to"))
+    if not ahead.isEmpty():
+        compared = new.select("*", staging.local_day()).join(shuffled(ahead), _KEY, "left")
+        changes = _totals(compared.where(F.isnull("seen_to") | (F.col("inserted_at") > F.col("seen_to"))))
+    merged = (
+        stored.unionByName(changes, allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(
+            *marts.merged_totals(),
+            F.min("first_inserted_at").alias("first_inserted_at"),
+            F.max("last_inserted_at").alias("last_inserted_at"),
+        )
+    )
+    return with_month_folder(marts.with_means(merged), "day")

@@ -1,18 +1,18 @@
 """The lake as a whole: its folders, the flow through all its layers, and reading it by local month."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import instant, to_local, with_month_folder
+from hygrolake.functions.times import TICK, as_utc, instant, to_local, with_month_folder
 from hygrolake.plans import export, quality, silver
 from hygrolake.plans.warehouse import Warehouse
 from hygrolake.settings import LOCAL_ZONE
 from hygrolake.sources.marks import Progress, sensor_marks
-from hygrolake.sources.storage import PartitionedTable
+from hygrolake.sources.partitioned import PartitionedTable
 from hygrolake.sources.tables import MEASURES, SCHEMAS
 
 
@@ -25,20 +25,25 @@ class Lake:
 
     @property
     def bronze_path(self) -> str:
+        """The folder of the fleet export."""
         return f"{self.root}/raw/readings"
 
     @property
     def quarantine_path(self) -> str:
+        """The folder of the lines that could not be read."""
         return f"{self.root}/quarantine/bad_lines"
 
     @property
     def silver(self) -> PartitionedTable:
+        """The table of readings without repeats."""
         return silver.silver_table(self.spark, f"{self.root}/silver/readings")
 
     def export_marks(self, initial: DataFrame | None = None) -> Progress:
+        """How far each sensor has been exported."""
         return sensor_marks(self.spark, f"{self.root}/marks/export", initial)
 
     def silver_marks(self, initial: DataFrame | None = None) -> Progress:
+        """How far each logger's store has been merged."""
         return sensor_marks(self.spark, f"{self.root}/marks/silver", initial)
 
     def warehouse(self) -> Warehouse:
@@ -46,36 +51,35 @@ class Lake:
         return Warehouse(self.silver.read(), f"{self.root}/marts")
 
     def merge_export(self) -> None:
+        """Bring silver up to date with the fleet export."""
         silver.merge_export(self.bronze_path, self.silver, f"{self.root}/marks/merged_export")
 
-    def run(self, readings: DataFrame, now: datetime) -> quality.Report:
+    def run(self, readings: DataFrame, now: datetime, overlap: timedelta = export.NO_OVERLAP) -> quality.Report:
         """Export new readings, merge them into silver, rebuild the marts and test them.
 
         Every stage saves its progress after its data and can be repeated, so after a stop at any
         point the remedy is to run again.
         """
-        export.export_readings(readings, self.bronze_path, self.export_marks())
+        export.export_readings(readings, self.bronze_path, self.export_marks(), overlap)
         self.merge_export()
         return quality.run_data_tests(self.warehouse().build(now.date()), now)
 
 
 def archive(readings: DataFrame, path: str) -> PartitionedTable:
-    """Store every reading that has a time, uncleaned and with repeats, by its UTC month."""
-    table = PartitionedTable(readings.sparkSession, path, f"{SCHEMAS['readings']}, year string, month string")
-    table.overwrite(with_month_folder(readings.where("read_at IS NOT NULL"), "read_at"))
+    """Store every reading that has a time, uncleaned and with repeats, by its UTC month and in time order."""
+    schema = f"{SCHEMAS['readings']}, year string, month string"
+    table = PartitionedTable(readings.sparkSession, path, schema, sort_by=["read_at"], clustered=True)
+    table.overwrite(with_month_folder(readings.where(F.isnotnull("read_at")), "read_at"))
     return table
 
 
 def read_local_month(table: PartitionedTable, year: int, month: int, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The readings of one local calendar month, from the one or two UTC month folders that can hold them."""
-    start, end = (
-        datetime(*first_day, 1, tzinfo=ZoneInfo(zone)).astimezone(timezone.utc).replace(tzinfo=None)
-        for first_day in [(year, month), (year + month // 12, month % 12 + 1)]
-    )
-    last = end - timedelta(microseconds=1)
-    folders = {(f"{time.year:04d}", f"{time.month:02d}") for time in (start, datetime(year, month, 15), last)}
+    """The readings of one local calendar month, from just the UTC month folders that can hold them."""
+    first = as_utc(datetime(year, month, 1, tzinfo=ZoneInfo(zone)))
+    last = as_utc(datetime(year + month // 12, month % 12 + 1, 1, tzinfo=ZoneInfo(zone))) - TICK
+    folders = {(f"{time.year:04d}", f"{time.month:02d}") for time in (first, datetime(year, month, 1), last)}
     return (
         table.read(sorted(folders))
-        .where(F.col("read_at").between(instant(start), instant(last)))
+        .where(F.col("read_at").between(instant(first), instant(last)))
         .select("sensor_id", "year", "month", "read_at", to_local("read_at", zone).alias("read_at_local"), *MEASURES)
     )

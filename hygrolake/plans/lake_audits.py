@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import with_month_folder
+from hygrolake.functions.times import day_of, month_of, with_month_folder
+from hygrolake.operators.joins import by_size, shuffled
 from hygrolake.plans import export, silver
 from hygrolake.plans.silver import SENSOR_MONTH
-from hygrolake.sources import bronze
-from hygrolake.sources.bronze import LoggerStores
+from hygrolake.sources.logger_stores import LoggerStores, bad_lines, good_lines, line_time, lines
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import store
 from hygrolake.sources.tables import MEASURES
 
 # Distinct counts use 2**14 registers, for a standard error of 0.8 percent.
@@ -19,8 +21,9 @@ def pending_files(stores: LoggerStores, marks: DataFrame) -> DataFrame:
     months = silver.affected_months(stores, marks).select(
         *SENSOR_MONTH, "last_key", F.max("object_key").over(Window.partitionBy("sensor_id")).alias("next_mark")
     )
-    return stores.listing.join(months.hint("merge"), SENSOR_MONTH).selectExpr(
-        "sensor_id", "object_key", "year", "month", "object_key > last_key AS is_new", "next_mark"
+    is_new = F.col("object_key") > F.col("last_key")
+    return stores.listing.join(shuffled(months), SENSOR_MONTH).select(
+        "sensor_id", "object_key", "year", "month", is_new.alias("is_new"), "next_mark"
     )
 
 
@@ -28,72 +31,86 @@ def skipped_files(stores: LoggerStores) -> DataFrame:
     """The files that a nightly merge overlooks, because their key was already behind the mark when they came.
 
     `recovered_on` is the first night on which a file that was noticed had their month rebuilt anyway.
+    The windows run over nights and not files, so the calendar bounds them.
     """
-    files = stores.listing.withColumn("night", F.expr("CAST(uploaded_at AS DATE)"))
+    files = stores.listing.withColumn("night", day_of("uploaded_at"))
     start = Window.unboundedPreceding
     earlier_nights = Window.partitionBy("sensor_id").orderBy(F.unix_date("night")).rangeBetween(start, -1)
     this_night_and_later = Window.partitionBy(*SENSOR_MONTH).orderBy(F.desc("night"))
+    is_noticed = F.isnull("mark") | (F.col("greatest_key") > F.col("mark"))
     nights = (
         files.groupBy(*SENSOR_MONTH, "night")
-        .agg(F.expr("max(object_key) AS greatest_key"))
+        .agg(F.max("object_key").alias("greatest_key"))
         .withColumn("mark", F.max("greatest_key").over(earlier_nights))
-        .withColumn("recovered_on", F.expr("min(IF(greatest_key <= mark, NULL, night))").over(this_night_and_later))
+        .withColumn("recovered_on", F.min(F.when(is_noticed, F.col("night"))).over(this_night_and_later))
     )
     return (
-        files.join(nights.hint("merge"), [*SENSOR_MONTH, "night"])
-        .where("object_key <= mark")
+        files.join(shuffled(nights), [*SENSOR_MONTH, "night"])
+        .where(F.col("object_key") <= F.col("mark"))
         .select("sensor_id", "object_key", "mark", "recovered_on")
     )
 
 
-def file_audit(stores: LoggerStores) -> DataFrame:
-    """For every file, its good, bad and misfiled lines and the span of time that it covers."""
-    return (
-        bronze.lines(stores.files)
-        .withColumn("read_at", F.when(F.col("is_good"), bronze.line_time()))
-        .groupBy("sensor_id", "object_key")
+def audit_files(stores: LoggerStores, quarantine_path: str) -> DataFrame:
+    """For every file, its good, bad and misfiled lines and the span of time that it covers.
+
+    The bad lines replace the table at `quarantine_path`. Only the files that have any are split again for that.
+    """
+    file = ["sensor_id", "object_key"]
+    year, month = F.col("year").cast("int"), F.col("month").cast("int")
+    audit = materialize(
+        lines(stores.files)
+        .withColumn("read_at", F.when(F.col("is_good"), line_time()))
+        .groupBy(*file)
         .agg(
-            F.expr("count(read_at) AS good_lines"),
-            F.expr("count_if(is_data) - count(read_at) AS bad_lines"),
-            F.expr("count_if(year(read_at) <> int(year) OR month(read_at) <> int(month)) AS misfiled_lines"),
-            F.expr("min(read_at) AS first_read_at"),
-            F.expr("max(read_at) AS last_read_at"),
+            F.count("read_at").alias("good_lines"),
+            (F.count_if("is_data") - F.count("read_at")).alias("bad_lines"),
+            F.count_if((F.year("read_at") != year) | (F.month("read_at") != month)).alias("misfiled_lines"),
+            F.min("read_at").alias("first_read_at"),
+            F.max("read_at").alias("last_read_at"),
         )
     )
+    faulty = by_size(audit.where(F.col("bad_lines") > 0).select(*file))
+    store(bad_lines(stores.files.join(faulty, file, "left_semi")), quarantine_path)
+    return audit
 
 
 def duplicate_report(stores: LoggerStores) -> DataFrame:
-    """The instants that occur more than once in a sensor's month, and in how many files and versions."""
-    instant = ["read_at", *SENSOR_MONTH]
-    rows = bronze.good_lines(stores.files)
-    repeated = rows.groupBy(*instant).agg(F.expr("count(*) AS copies")).where("copies > 1")
+    """The instants that occur more than once in a sensor's month, and in how many files and versions.
+
+    A plain count finds them first, which spares the great majority of lines the distinct counts.
+    """
+    instant_key = ["read_at", *SENSOR_MONTH]
+    rows = good_lines(stores.files)
+    repeated = rows.groupBy(*instant_key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     return (
-        rows.join(repeated.hint("merge"), instant)
+        rows.join(by_size(materialize(repeated)), instant_key)
         .groupBy(*SENSOR_MONTH, "read_at", "copies")
         .agg(
-            F.expr("count(DISTINCT object_key) AS file_count"),
+            F.count_distinct("object_key").alias("file_count"),
             F.count_distinct(F.struct(*MEASURES)).alias("versions"),
-            F.expr("min(object_key) AS kept_key"),
+            F.min("object_key").alias("kept_key"),
         )
     )
 
 
 def reconcile(readings: DataFrame, stores: LoggerStores, export_marks: DataFrame) -> DataFrame:
     """Per sensor and UTC month, the instants that reached bronze, are pending, went missing or have no source."""
-    source = export.with_watermark(readings.where("read_at IS NOT NULL"), export_marks).selectExpr(
-        "sensor_id", "read_at", "read_at > watermark AS is_pending", "false AS in_lake"
+    source = export.with_watermark(readings.where(F.isnotnull("read_at")), export_marks).select(
+        "sensor_id", "read_at", (F.col("read_at") > F.col("watermark")).alias("is_pending")
     )
-    lake = bronze.good_lines(stores.files).selectExpr("sensor_id", "read_at", "NULL AS is_pending", "true AS in_lake")
+    lake = good_lines(stores.files).select("sensor_id", "read_at", F.lit(True).alias("in_lake"))
+    in_source, in_lake, is_pending = F.isnotnull("is_pending"), F.isnotnull("in_lake"), F.col("is_pending")
     return (
-        source.union(lake)
+        source.unionByName(lake, allowMissingColumns=True)
         .groupBy("sensor_id", "read_at")
-        .agg(F.expr("max(is_pending) AS is_pending"), F.expr("max(in_lake) AS in_lake"))
-        .groupBy("sensor_id", F.expr("trunc(CAST(read_at AS DATE), 'month') AS month"))
+        .agg(F.max("is_pending").alias("is_pending"), F.max("in_lake").alias("in_lake"))
+        .groupBy("sensor_id", month_of("read_at").alias("month"))
         .agg(
-            F.expr("count_if(in_lake AND is_pending IS NOT NULL) AS matched"),
-            F.expr("count_if(NOT in_lake AND is_pending) AS pending"),
-            F.expr("count_if(NOT in_lake AND NOT is_pending) AS missing"),
-            F.expr("count_if(is_pending IS NULL) AS lake_only"),
+            F.count_if(in_lake & in_source).alias("matched"),
+            F.count_if(~in_lake & is_pending).alias("pending"),
+            F.count_if(~in_lake & ~is_pending).alias("missing"),
+            F.count_if(~in_source).alias("lake_only"),
         )
     )
 
@@ -101,35 +118,34 @@ def reconcile(readings: DataFrame, stores: LoggerStores, export_marks: DataFrame
 def folder_contents(layer: DataFrame) -> DataFrame:
     """Per sensor and month folder of a layer, its rows and the span of time that they cover."""
     return layer.groupBy(*SENSOR_MONTH).agg(
-        F.expr("count(*) AS row_count"), F.expr("min(read_at) AS first_read_at"), F.expr("max(read_at) AS last_read_at")
+        F.count("*").alias("row_count"), F.min("read_at").alias("first_read_at"), F.max("read_at").alias("last_read_at")
     )
 
 
 def layer_counts(bronze_rows: DataFrame, silver_rows: DataFrame) -> DataFrame:
     """Per sensor and month folder, the rows in each layer. The difference is what silver dropped as repeats."""
+    is_bronze = F.col("is_bronze")
     return (
-        bronze_rows.selectExpr(*SENSOR_MONTH, "true AS is_bronze")
-        .union(silver_rows.selectExpr(*SENSOR_MONTH, "false AS is_bronze"))
+        bronze_rows.select(*SENSOR_MONTH, F.lit(True).alias("is_bronze"))
+        .union(silver_rows.select(*SENSOR_MONTH, F.lit(False)))
         .groupBy(*SENSOR_MONTH)
-        .agg(F.expr("count_if(is_bronze) AS bronze_rows"), F.expr("count_if(NOT is_bronze) AS silver_rows"))
+        .agg(F.count_if(is_bronze).alias("bronze_rows"), F.count_if(~is_bronze).alias("silver_rows"))
     )
 
 
 def partition_sizes(readings: DataFrame) -> DataFrame:
     """Per UTC month, the exact rows, and estimates of the sensors and of the rows that silver would keep."""
+    sensors = F.hll_sketch_agg("sensor_id", _SKETCH_BITS)
+    instants = F.hll_sketch_agg(F.xxhash64("sensor_id", "read_at"), _SKETCH_BITS)
     sizes = (
-        readings.where("read_at IS NOT NULL")
-        .groupBy(F.expr("trunc(CAST(read_at AS DATE), 'month') AS first_day"))
+        readings.where(F.isnotnull("read_at"))
+        .groupBy(month_of("read_at").alias("first_day"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.hll_sketch_agg("sensor_id", _SKETCH_BITS).alias("sensors"),
-            F.hll_sketch_agg(F.xxhash64("sensor_id", "read_at"), _SKETCH_BITS).alias("instants"),
+            F.count("*").alias("row_count"),
+            F.hll_sketch_estimate(sensors).alias("approx_sensors"),
+            F.hll_sketch_estimate(instants).alias("approx_distinct_readings"),
         )
     )
-    return with_month_folder(sizes, "first_day").selectExpr(
-        "year",
-        "month",
-        "row_count",
-        "hll_sketch_estimate(sensors) AS approx_sensors",
-        "hll_sketch_estimate(instants) AS approx_distinct_readings",
+    return with_month_folder(sizes, "first_day").select(
+        "year", "month", "row_count", "approx_sensors", "approx_distinct_readings"
     )

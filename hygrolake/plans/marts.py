@@ -1,23 +1,27 @@
-"""Summaries of staged readings by local day, month and hour, and the days that stand out."""
+"""Summaries of staged readings by local day, month and hour, and the days that stand out.
 
-from collections.abc import Sequence
+Each summary is one scan and one shuffle of partial aggregates, so a busy sensor costs no more than its rows.
+"""
+
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.functions.measures import rounded_mean, rounded_ratio, summable
+from hygrolake.functions.columns import named
+from hygrolake.functions.measures import MEASURE_TYPE, TOTAL_TYPE, rounded_mean, rounded_ratio, summable
 from hygrolake.operators.ranking import QUARTILES, top
-from hygrolake.plans.staging import LOCAL_DAY, LOCAL_MONTH
+from hygrolake.plans.staging import local_day, local_month
 from hygrolake.settings import EXTREME_DAYS, HIGH_HUMIDITY
 
-# Prefix of the mart columns for each staged measure.
+# Prefix of the mart columns for each staged measure, and the two measures that the dashboard draws.
 PREFIXES = {"temp_f": "temperature_f", "temp_c": "temperature_c", "humidity": "humidity_percent"}
 CHARTED = {"temp_f": "temperature_f", "humidity": "humidity_percent"}
 
 DAILY_TOTALS_SCHEMA = "sensor_id bigint, day date, reading_count bigint, " + ", ".join(
-    f"{prefix}_min decimal(5,2), {prefix}_max decimal(5,2), {prefix}_avg decimal(5,2), "
-    f"{prefix}_sum decimal(18,2), {prefix}_count bigint"
+    f"{prefix}_min {MEASURE_TYPE}, {prefix}_max {MEASURE_TYPE}, {prefix}_avg {MEASURE_TYPE}, "
+    f"{prefix}_sum {TOTAL_TYPE}, {prefix}_count bigint"
     for prefix in PREFIXES
 )
 DAILY_COLUMNS = [
@@ -28,41 +32,33 @@ DAILY_COLUMNS = [
 ]
 
 # Quartiles are off by at most one part in this many of a month's readings.
-_QUARTILE_ACCURACY = 1000
+_QUARTILE_ACCURACY = 400
 
 
 def daily_totals(staged: DataFrame, *also: Column) -> DataFrame:
     """Per sensor and local day, the counts, sums and extremes that later readings can be merged into."""
-    totals = [
-        F.expr(aggregate)
-        for prefix, measure in PREFIXES.items()
-        for aggregate in (
-            f"min({measure}) AS {prefix}_min",
-            f"max({measure}) AS {prefix}_max",
-            f"sum({summable(measure)}) AS {prefix}_sum",
-            f"count({measure}) AS {prefix}_count",
-        )
-    ]
-    return staged.groupBy("sensor_id", F.expr(f"{LOCAL_DAY} AS day")).agg(
-        F.expr("count(*) AS reading_count"), *totals, *also
-    )
+    totals = {"reading_count": F.count("*")}
+    for prefix, measure in PREFIXES.items():
+        totals[f"{prefix}_min"] = F.min(measure)
+        totals[f"{prefix}_max"] = F.max(measure)
+        totals[f"{prefix}_sum"] = F.sum(summable(measure))
+        totals[f"{prefix}_count"] = F.count(measure)
+    return staged.groupBy("sensor_id", local_day()).agg(*named(totals), *also)
 
 
-def merged_totals() -> list[Column]:
+def merged_totals(prefixes: Iterable[str] = tuple(PREFIXES)) -> list[Column]:
     """Aggregates that merge several rows of `daily_totals` into one."""
-    return [F.expr("sum(reading_count) AS reading_count")] + [
-        F.expr(aggregate)
-        for prefix in PREFIXES
-        for aggregate in (
-            f"min({prefix}_min) AS {prefix}_min",
-            f"max({prefix}_max) AS {prefix}_max",
-            f"CAST(sum({prefix}_sum) AS DECIMAL(18, 2)) AS {prefix}_sum",
-            f"sum({prefix}_count) AS {prefix}_count",
-        )
-    ]
+    totals = {"reading_count": F.sum("reading_count")}
+    for prefix in prefixes:
+        totals[f"{prefix}_min"] = F.min(f"{prefix}_min")
+        totals[f"{prefix}_max"] = F.max(f"{prefix}_max")
+        totals[f"{prefix}_sum"] = F.sum(f"{prefix}_sum").cast(TOTAL_TYPE)
+        totals[f"{prefix}_count"] = F.sum(f"{prefix}_count")
+    return named(totals)
 
 
 def with_means(totals: DataFrame) -> DataFrame:
+    """Add each measure's mean to rows of totals."""
     return totals.withColumns(
         {f"{prefix}_avg": rounded_ratio(f"{prefix}_sum", f"{prefix}_count") for prefix in PREFIXES}
     )
@@ -70,63 +66,51 @@ def with_means(totals: DataFrame) -> DataFrame:
 
 def daily_summary(staged: DataFrame) -> DataFrame:
     """Count, minimum, maximum and mean of every measure per sensor and local day."""
-    return with_means(daily_totals(staged)).selectExpr(*DAILY_COLUMNS)
+    return with_means(daily_totals(staged)).select(*DAILY_COLUMNS)
 
 
 def monthly_summary(staged: DataFrame) -> DataFrame:
     """Exact extremes and means, and approximate quartiles, per sensor and local month."""
-    fractions = ", ".join(str(fraction) for fraction in QUARTILES.values())
-    aggregates, columns = [], []
+    statistics = {"reading_count": F.count("*")}
     for prefix, measure in CHARTED.items():
-        aggregates += [
-            F.expr(f"min({measure}) AS {prefix}_min"),
-            F.expr(f"max({measure}) AS {prefix}_max"),
-            F.expr(f"percentile_approx({measure}, array({fractions}), {_QUARTILE_ACCURACY}) AS {prefix}_quartiles"),
-            rounded_mean(measure).alias(f"{prefix}_avg"),
-        ]
-        quartiles = [f"{prefix}_quartiles[{index}] AS {prefix}_{name}" for index, name in enumerate(QUARTILES)]
-        columns += [f"{prefix}_min", *quartiles, f"{prefix}_max", f"{prefix}_avg"]
+        quartiles = F.percentile_approx(measure, list(QUARTILES.values()), _QUARTILE_ACCURACY)
+        statistics[f"{prefix}_min"] = F.min(measure)
+        statistics |= {f"{prefix}_{name}": quartiles[index] for index, name in enumerate(QUARTILES)}
+        statistics[f"{prefix}_max"] = F.max(measure)
+        statistics[f"{prefix}_avg"] = rounded_mean(measure)
     return (
-        staged.groupBy("sensor_id", F.expr(f"{LOCAL_MONTH} AS month"))
-        .agg(F.expr("count(*) AS reading_count"), *aggregates)
-        .selectExpr("sensor_id", "month", "date_format(month, 'yyyy-MM') AS month_label", "reading_count", *columns)
+        staged.groupBy("sensor_id", local_month())
+        .agg(*named(statistics))
+        .select("sensor_id", "month", F.date_format("month", "yyyy-MM").alias("month_label"), *statistics)
     )
 
 
 def hourly_profile(staged: DataFrame) -> DataFrame:
-    """Each sensor's daily cycle across the seasons: means by month of the year and local hour."""
-    means = [f"{prefix}_avg" for prefix in PREFIXES]
+    """Each sensor's daily cycle across the seasons: means by month of the year and local hour, all years pooled."""
+    means = {f"{prefix}_avg": rounded_mean(measure) for prefix, measure in PREFIXES.items()}
+    cell = {"month_num": F.month("read_at_local"), "hour_of_day": F.hour("read_at_local")}
     return (
-        staged.groupBy(
-            "sensor_id", F.expr("month(read_at_local) AS month_num"), F.expr("hour(read_at_local) AS hour_of_day")
-        )
-        .agg(
-            F.expr("count(*) AS reading_count"),
-            *(rounded_mean(measure).alias(f"{prefix}_avg") for prefix, measure in PREFIXES.items()),
-        )
-        .withColumn("month_name", F.expr("monthname(make_date(2000, month_num, 1))"))
+        staged.groupBy("sensor_id", *named(cell))
+        .agg(F.count("*").alias("reading_count"), *named(means))
+        .withColumn("month_name", F.monthname(F.make_date(F.lit(2000), "month_num", F.lit(1))))
         .select("sensor_id", "month_num", "month_name", "hour_of_day", "reading_count", *means)
     )
 
 
-def _ranked_days(daily: DataFrame, today: date, keys: Sequence[str]) -> DataFrame:
-    """The past year's first days in each category. One score for all three lets them share a shuffle."""
-    scored = daily.where(f"day >= DATE '{today}' - INTERVAL 1 YEAR").selectExpr(
-        "*", "stack(3, 'coldest', temp_f_avg, 'hottest', -temp_f_avg, 'most_humid', -humidity_avg) AS (category, score)"
-    )
-    return top(scored, [*keys, "category"], [F.asc_nulls_last("score"), "day", "sensor_id"], EXTREME_DAYS)
+def year_before(today: date) -> Column:
+    """The same date one year earlier."""
+    return F.add_months(F.lit(today), -12)
 
 
 def extreme_days(daily: DataFrame, today: date) -> DataFrame:
-    """Each sensor's coldest, hottest and most humid days of the year before `today`, from the daily mart."""
-    return _ranked_days(daily, today, ["sensor_id"]).selectExpr(
-        "sensor_id",
-        "day",
-        "temp_f_avg",
-        "CASE category WHEN 'coldest' THEN temp_f_min WHEN 'hottest' THEN temp_f_max END AS temp_f_extreme",
-        "humidity_avg",
-        "category",
-        "rank",
+    """Each sensor's coldest, hottest and most humid days since a year before `today`, from the daily mart.
+
+    `temp_f_extreme` is the low of a cold day and the high of a hot one.
+    """
+    category = F.col("category")
+    extreme = F.when(category == "coldest", F.col("temp_f_min")).when(category == "hottest", F.col("temp_f_max"))
+    return _ranked_days(daily, today, ["sensor_id"]).select(
+        "sensor_id", "day", "temp_f_avg", extreme.alias("temp_f_extreme"), "humidity_avg", "category", "rank"
     )
 
 
@@ -143,10 +127,18 @@ def fleet_daily_summary(staged: DataFrame) -> DataFrame:
         with_means(daily_totals(staged))
         .groupBy("day")
         .agg(
-            F.expr("count(*) AS sensor_count"),
-            F.expr(f"count_if(humidity_avg >= {HIGH_HUMIDITY}) AS damp_sensors"),
+            F.count("*").alias("sensor_count"),
+            F.count_if(F.col("humidity_avg") >= HIGH_HUMIDITY).alias("damp_sensors"),
             *merged_totals(),
         )
     )
     statistics = [f"{prefix}_{statistic}" for prefix in CHARTED for statistic in ("min", "max", "avg")]
     return with_means(totals).select("day", "sensor_count", "reading_count", *statistics, "damp_sensors")
+
+
+def _ranked_days(daily: DataFrame, today: date, keys: Sequence[str]) -> DataFrame:
+    """The past year's first days in each category. One score for all three lets them share a shuffle."""
+    scored = daily.where(F.col("day") >= year_before(today)).selectExpr(
+        "*", "stack(3, 'coldest', temp_f_avg, 'hottest', -temp_f_avg, 'most_humid', -humidity_avg) AS (category, score)"
+    )
+    return top(scored, [*keys, "category"], [F.asc_nulls_last("score"), "day", "sensor_id"], EXTREME_DAYS)

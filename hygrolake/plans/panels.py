@@ -1,20 +1,16 @@
-"""The data behind each dashboard panel.
-
-A request asks for one sensor from `range_from` to `range_to`, both included. Short ranges are
-answered with single readings and long ones with daily means. A day counts as its midnight.
-"""
+"""The data behind each dashboard panel, for all sensors at once."""
 
 from datetime import datetime, timedelta
+from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.functions.measures import band, summable
-from hygrolake.functions.times import instant, to_local, to_utc
-from hygrolake.operators.joins import join_within
-from hygrolake.plans import marts, staging, trends
+from hygrolake.functions.measures import band, nan_to_null
+from hygrolake.functions.times import instant, midnight, whole_steps
+from hygrolake.plans import staging, trends
+from hygrolake.plans.marts import CHARTED
 from hygrolake.settings import FRESHNESS_BANDS, HUMIDITY_BANDS, TEMPERATURE_BANDS
-from hygrolake.sources.storage import materialize
 from hygrolake.sources.tables import MEASURES
 
 # The longest range drawn from single readings, the year on the heatmaps' axis, and streaks listed.
@@ -22,11 +18,12 @@ LONGEST_RAW_RANGE = timedelta(days=30)
 HEATMAP_YEAR = 2024
 STREAKS_SHOWN = 20
 
-MIDNIGHT = "CAST(day AS TIMESTAMP_NTZ)"
 
-_RANGE = ("range_from", "range_to")
-_READING_BUCKET = timedelta(days=1)
-_DAY_BUCKET = timedelta(days=16)
+class Resolution(StrEnum):
+    """What a point of a chart stands for: one reading, or the means of a local day."""
+
+    RAW = "raw"
+    DAILY = "daily"
 
 
 def latest_readings(staged: DataFrame) -> DataFrame:
@@ -34,12 +31,10 @@ def latest_readings(staged: DataFrame) -> DataFrame:
 
     Ties go to the highest humidity, then the highest temperature.
     """
+    latest = F.max(F.struct("read_at_utc", "humidity_percent", "temperature_f"))
     return (
         staged.groupBy("sensor_id")
-        .agg(
-            F.expr("max(struct(read_at_utc, humidity_percent, temperature_f)) AS latest"),
-            F.expr("count(*) AS total_readings"),
-        )
+        .agg(latest.alias("latest"), F.count("*").alias("total_readings"))
         .select("sensor_id", "latest.read_at_utc", "latest.temperature_f", "latest.humidity_percent", "total_readings")
     )
 
@@ -49,17 +44,16 @@ def with_colours(latest: DataFrame) -> DataFrame:
     return latest.select(
         "sensor_id",
         "read_at_utc",
-        F.expr("double(temperature_f) AS temperature_f"),
+        _drawn("temperature_f"),
         band("temperature_f", TEMPERATURE_BANDS).alias("temperature_band"),
-        F.expr("double(humidity_percent) AS humidity_percent"),
+        _drawn("humidity_percent"),
         band("humidity_percent", HUMIDITY_BANDS).alias("humidity_band"),
     )
 
 
 def with_freshness(sensors: DataFrame, now: datetime) -> DataFrame:
     """Add the whole minutes since `last_read_at`, cut toward zero, and their colour."""
-    age_seconds = (instant(now) - F.col("last_read_at")).cast("bigint")
-    aged = sensors.withColumn("age_minutes", (age_seconds / 60).cast("bigint"))
+    aged = sensors.withColumn("age_minutes", whole_steps("last_read_at", instant(now), timedelta(minutes=1)))
     return aged.withColumn("freshness_band", band("age_minutes", FRESHNESS_BANDS))
 
 
@@ -74,136 +68,46 @@ def freshness_and_total(readings: DataFrame, now: datetime) -> DataFrame:
 
 def last_known_values(readings: DataFrame) -> DataFrame:
     """Each sensor's last raw value of every measure and when it was read, looking past rows that lack it."""
-    aggregates, columns = [], []
+    columns = []
     for measure in MEASURES:
-        is_known = f"read_at IS NOT NULL AND {measure} IS NOT NULL AND NOT isnan({measure})"
-        aggregates.append(F.expr(f"max(IF({is_known}, struct(read_at, {measure} AS value), NULL)) AS last_{measure}"))
-        columns += [f"last_{measure}.value AS {measure}", f"last_{measure}.read_at AS {measure}_at"]
-    return readings.groupBy("sensor_id").agg(*aggregates).selectExpr("sensor_id", *columns)
+        is_known = F.isnotnull("read_at") & nan_to_null(measure).isNotNull()
+        last = F.max(F.when(is_known, F.struct("read_at", measure)))
+        columns += [last[measure].alias(measure), last["read_at"].alias(f"{measure}_at")]
+    return readings.groupBy("sensor_id").agg(*columns)
 
 
 def raw_points(staged: DataFrame) -> DataFrame:
-    return staged.selectExpr("sensor_id", "read_at_utc AS point_time", "temperature_f", "humidity_percent")
+    """Every reading as a point of a chart, at its UTC time."""
+    return staged.select("sensor_id", F.col("read_at_utc").alias("point_time"), *CHARTED.values())
 
 
 def day_points(daily: DataFrame) -> DataFrame:
-    return trends.daily_points(daily, ["sensor_id", f"{MIDNIGHT} AS point_time"])
-
-
-def _short_and_long(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_short = F.expr("range_to - range_from") <= F.lit(LONGEST_RAW_RANGE)
-    return requests.where(is_short).where("range_from <= range_to"), requests.where(~is_short)
+    """Every day's means as a point of a chart, at that date's midnight."""
+    return trends.daily_points(daily, midnight("day").alias("point_time"))
 
 
-def _requested(points: DataFrame, requests: DataFrame, bucket: timedelta) -> DataFrame:
-    return join_within(points, requests, ["sensor_id"], "point_time", _RANGE, bucket)
-
-
-def plotted(points: DataFrame, resolution: str, *keys: str) -> DataFrame:
+def plotted(points: DataFrame, resolution: Resolution, *keys: str) -> DataFrame:
     """Points as the time-series panel draws them."""
-    values = (f"double({measure}) AS {measure}" for measure in marts.CHARTED.values())
-    return points.selectExpr(*keys, f"'{resolution}' AS resolution", "point_time", *values)
-
-
-def timeseries(staged: DataFrame, daily: DataFrame, requests: DataFrame) -> DataFrame:
-    """Temperature and humidity over each request's range."""
-    short, long = _short_and_long(requests)
-    raw = plotted(_requested(raw_points(staged), short, _READING_BUCKET), "raw", "request_id", "sensor_id")
-    return raw.union(plotted(_requested(day_points(daily), long, _DAY_BUCKET), "daily", "request_id", "sensor_id"))
+    return points.select(*keys, F.lit(resolution).alias("resolution"), "point_time", *map(_drawn, CHARTED.values()))
 
 
-def smoothed(points: DataFrame, resolution: str, key: str) -> DataFrame:
-    """The 7-day and 30-day moving means of points. Frames hold no point from before the range."""
-    moving_means = trends.over_readings if resolution == "raw" else trends.over_days
+def smoothed(points: DataFrame, resolution: Resolution, key: str) -> DataFrame:
+    """The 7-day and 30-day moving means of each `key`'s points. Frames hold no point from before the range."""
+    moving_means = trends.over_readings if resolution is Resolution.RAW else trends.over_days
     means = moving_means(points, key, "point_time", "point_no")
-    return means.selectExpr(key, "point_no", f"'{resolution}' AS resolution", f"* EXCEPT ({key}, point_no)")
-
-
-def rolling_averages(staged: DataFrame, daily: DataFrame, requests: DataFrame) -> DataFrame:
-    """Moving means over each request's range. A request for a busy sensor is a long series, and is cut like one."""
-    short, long = _short_and_long(requests)
-    raw = materialize(_requested(raw_points(staged), short, _READING_BUCKET).drop("sensor_id", *_RANGE))
-    days = _requested(day_points(daily), long, _DAY_BUCKET)
-    return smoothed(raw, "raw", "request_id").union(smoothed(days, "daily", "request_id"))
-
-
-def timeseries_legend(staged: DataFrame, requests: DataFrame) -> DataFrame:
-    """Number, minimum, maximum and mean of the points that `timeseries` draws for each request.
-
-    The points themselves are not formed. A short range takes the totals of the whole days inside
-    it, and single readings only from its first and last day.
-    """
-    short, long = _short_and_long(requests)
-    edges, whole_days = _edges_and_whole_days(short)
-    by_day = whole_days.withColumn("is_short", F.lit(True)).unionByName(long.withColumn("is_short", F.lit(False)))
-    totals = marts.with_means(marts.daily_totals(staged)).withColumn("point_time", F.expr(MIDNIGHT))
-
-    of_day, of_reading = ["IF(is_short, reading_count, 1) AS point_count"], ["1L AS point_count"]
-    legend = ["coalesce(sum(point_count), 0) AS point_count"]
-    for prefix, measure in marts.CHARTED.items():
-        for part, of_mean in _totals_of_one(f"{prefix}_avg").items():
-            of_day.append(f"IF(is_short, {prefix}_{part}, {of_mean}) AS {prefix}_{part}")
-        of_reading += [f"{total} AS {prefix}_{part}" for part, total in _totals_of_one(measure).items()]
-        legend += [
-            f"double(min({prefix}_min)) AS {prefix}_min",
-            f"double(max({prefix}_max)) AS {prefix}_max",
-            f"try_divide(double(sum({prefix}_sum)), sum({prefix}_count)) AS {prefix}_mean",
-        ]
-    return (
-        _requested(totals, by_day, _DAY_BUCKET)
-        .selectExpr("request_id", *of_day)
-        .union(_requested(raw_points(staged), edges, _READING_BUCKET).selectExpr("request_id", *of_reading))
-        .unionByName(requests.select("request_id"), allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(*map(F.expr, legend))
-    )
-
-
-def _totals_of_one(value: str) -> dict[str, str]:
-    return {"min": value, "max": value, "sum": summable(value), "count": f"IF({value} IS NULL, 0, 1)"}
-
-
-def _edges_and_whole_days(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ranges into their parts on the first and last local day, and the midnights of the days between."""
-    marked = requests.withColumns(
-        {
-            "second_midnight": (to_local("range_from").cast("date") + 1).cast("timestamp_ntz"),
-            "last_midnight": to_local("range_to").cast("date").cast("timestamp_ntz"),
-        }
-    ).withColumns({"second_day_start": to_utc("second_midnight"), "last_day_start": to_utc("last_midnight")})
-    edges = marked.selectExpr(
-        "request_id",
-        "sensor_id",
-        """stack(2, range_from, least(range_to, second_day_start - INTERVAL 1 MICROSECOND),
-                    greatest(second_day_start, last_day_start), range_to) AS (range_from, range_to)""",
-    )
-    whole_days = marked.selectExpr(
-        "request_id", "sensor_id", "second_midnight AS range_from", "last_midnight - INTERVAL 1 DAY AS range_to"
-    )
-    return edges, whole_days
+    return means.select(key, "point_no", F.lit(resolution).alias("resolution"), *means.drop(key, "point_no").columns)
 
 
 def day_bands(daily: DataFrame) -> DataFrame:
     """The daily mart as the two range panels draw it."""
-    statistics = [f"{prefix}_{statistic}" for prefix in marts.CHARTED for statistic in ("min", "avg", "max")]
-    values = (f"double({name}) AS {name}" for name in statistics)
-    return daily.selectExpr("sensor_id", "day", *values, f"{MIDNIGHT} AS point_time")
-
-
-def daily_ranges(daily: DataFrame, requests: DataFrame) -> DataFrame:
-    """Daily minimum, mean and maximum over each request's range, whatever its length."""
-    bands = day_bands(daily)
-    return _requested(bands, requests, _DAY_BUCKET).select("request_id", *bands.columns).drop("point_time")
+    statistics = [f"{prefix}_{statistic}" for prefix in CHARTED for statistic in ("min", "avg", "max")]
+    return daily.select("sensor_id", "day", *map(_drawn, statistics), midnight("day").alias("point_time"))
 
 
 def hour_month_heatmaps(hourly: DataFrame) -> DataFrame:
     """The hourly profile on the time axis that a heatmap needs. `cell_time` is only a label."""
-    return hourly.selectExpr(
-        "sensor_id",
-        f"make_timestamp_ntz({HEATMAP_YEAR}, month_num, 1, hour_of_day, 0, 0) AS cell_time",
-        "double(temp_f_avg) AS temp_f_avg",
-        "double(humidity_avg) AS humidity_avg",
-    )
+    cell_time = F.make_timestamp_ntz(F.lit(HEATMAP_YEAR), "month_num", F.lit(1), "hour_of_day", F.lit(0), F.lit(0))
+    return hourly.select("sensor_id", cell_time.alias("cell_time"), _drawn("temp_f_avg"), _drawn("humidity_avg"))
 
 
 def ranked_days(extreme_days: DataFrame, categories: tuple[str, ...] = ("coldest", "most_humid")) -> DataFrame:
@@ -215,6 +119,11 @@ def ranked_days(extreme_days: DataFrame, categories: tuple[str, ...] = ("coldest
 
 def longest_streaks(streak_mart: DataFrame) -> DataFrame:
     """The head of each sensor's list in the streak mart."""
-    return streak_mart.where(f"rank <= {STREAKS_SHOWN}").select(
+    return streak_mart.where(F.col("rank") <= STREAKS_SHOWN).select(
         "sensor_id", "rank", "streak_start", "streak_end", "duration_hours", "avg_humidity", "peak_humidity"
     )
+
+
+def _drawn(name: str) -> Column:
+    """Charts take doubles and not decimals."""
+    return F.col(name).cast("double").alias(name)

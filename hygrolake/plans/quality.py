@@ -4,15 +4,17 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from decimal import Decimal
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import instant, seconds_between
+from hygrolake.functions.times import elapsed, instant, seconds_between
 from hygrolake.operators.gaps import gaps
 from hygrolake.plans.warehouse import STAGING, Warehouse
+from hygrolake.runtime import together
 from hygrolake.settings import EXTREME_DAYS, FAHRENHEIT_RANGE, MAX_GAP, MAX_SILENCE
 from hygrolake.sources.storage import store
 from hygrolake.sources.tables import MEASURES
@@ -22,7 +24,9 @@ log = logging.getLogger(__name__)
 GAP_LOOKBACK = timedelta(days=7)
 
 # Rounding both temperatures to two places can move them this far apart.
-_FAHRENHEIT_TOLERANCE = 0.02
+_FAHRENHEIT_TOLERANCE = Decimal("0.02")
+
+_RESULT_SCHEMA = "model string, column_name string, test_name string, failures bigint, status string"
 
 
 class DataTestError(AssertionError):
@@ -41,18 +45,12 @@ def source_freshness(
     readings: DataFrame, now: datetime, warn_after: timedelta = MAX_GAP, error_after: timedelta = MAX_SILENCE
 ) -> DataFrame:
     """How old each sensor's newest raw reading is, as pass, warn or error. No time at all is an error."""
-    age = F.expr("now - max_loaded_at")
-    status = F.when(age.isNull() | (age > F.lit(error_after)), "error").when(age > F.lit(warn_after), "warn")
+    age = elapsed("max_loaded_at", instant(now))
+    status = F.when(age.isNull() | (age > error_after), "error").when(age > warn_after, "warn").otherwise("pass")
     return (
         readings.groupBy("sensor_id")
-        .agg(F.expr("max(read_at) AS max_loaded_at"))
-        .withColumn("now", instant(now))
-        .select(
-            "sensor_id",
-            "max_loaded_at",
-            seconds_between("max_loaded_at", "now").alias("age_seconds"),
-            status.otherwise("pass").alias("status"),
-        )
+        .agg(F.max("read_at").alias("max_loaded_at"))
+        .withColumns({"age_seconds": seconds_between("max_loaded_at", instant(now)), "status": status})
     )
 
 
@@ -67,112 +65,111 @@ def recent_gaps(
 def check_downtime(staged: DataFrame, now: datetime, path: str) -> Report:
     """Store the recent gaps; the test passes only if there are none."""
     found = store(recent_gaps(staged, now), path)
-    return _reported("Downtime test", Report(found, found.isEmpty()))
+    return _logged("Downtime test", Report(found, found.isEmpty()))
 
 
 def require_key(mart: DataFrame, column: str) -> DataFrame:
     """Return a mart after checking that `column` is never null and unique per sensor."""
-    if not mart.groupBy("sensor_id", column).count().where(f"{column} IS NULL OR count > 1").isEmpty():
-        raise DataTestError(f"{column} is null or occurs twice for a sensor")
+    if broken := mart.groupBy("sensor_id", column).count().where(F.isnull(column) | (F.col("count") > 1)).first():
+        raise DataTestError(f"{column} is null or occurs twice for a sensor: {broken}")
     return mart
 
 
-def row_checks(rows: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Count `checked_rows` and `failures` for every `check_name` in one pass.
-
-    A check is two SQL conditions: which rows it applies to, and what must hold for them.
-    """
-    counts = ", ".join(
-        f"struct('{name}' AS check_name, count_if({applies}) AS checked_rows, "
-        f"count_if(({applies}) AND NOT coalesce({holds}, false)) AS failures)"
-        for name, (applies, holds) in checks.items()
-    )
-    return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
-
-
-def _not_null(model: DataFrame, columns: Sequence[str], _: datetime) -> DataFrame:
-    counts = row_checks(model, {column: ("true", f"{column} IS NOT NULL") for column in columns})
-    return counts.selectExpr("check_name AS column_name", "failures")
-
-
-def _unique(model: DataFrame, columns: Sequence[str], _: datetime) -> DataFrame:
-    (column,) = columns
-    repeated = model.groupBy("sensor_id", column).count().where(f"{column} IS NOT NULL AND count > 1")
-    return repeated.selectExpr(f"'{column}' AS column_name", "count(*) AS failures")
-
-
-def _no_recent_gaps(model: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
-    (column,) = columns
-    return recent_gaps(model, now).selectExpr(f"'{column}' AS column_name", "count(*) AS failures")
-
-
 @dataclass(frozen=True)
 class DataTest:
-    """One kind of test on some columns of a model. `count_failures` gives a row per column."""
+    """One kind of test on some columns of a model. `count_failures` gives a number for each column."""
 
     model: str
     columns: Sequence[str]
     name: str
-    count_failures: Callable[[DataFrame, Sequence[str], datetime], DataFrame]
+    count_failures: Callable[[DataFrame, Sequence[str], datetime], Sequence[int]]
 
-    def results(self, warehouse: Warehouse, now: datetime) -> DataFrame:
-        """A test whose model or column is missing gets status `error`, so that the others still run."""
+    def run(self, warehouse: Warehouse, now: datetime) -> list[dict]:
+        """The result for each column. A test that cannot run gets status `error`, so that the others still count."""
         try:
             counts = self.count_failures(warehouse.model(self.model), self.columns, now)
-        except AnalysisException:
+            statuses = ["fail" if count else "pass" for count in counts]
+        except Exception:
             log.exception("Test %s on %s could not run", self.name, self.model)
-            counts = warehouse.spark.range(1, numPartitions=1).select(
-                F.explode(F.lit(list(self.columns))).alias("column_name"), F.expr("CAST(NULL AS BIGINT) AS failures")
-            )
-        return counts.selectExpr(
-            f"'{self.model}' AS model",
-            "column_name",
-            f"'{self.name}' AS test_name",
-            "failures",
-            "CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END AS status",
-        )
+            counts, statuses = [None] * len(self.columns), ["error"] * len(self.columns)
+        return [
+            {"model": self.model, "column_name": column, "test_name": self.name, "failures": count, "status": status}
+            for column, count, status in zip(self.columns, counts, statuses)
+        ]
+
+
+def _nulls(model: DataFrame, columns: Sequence[str], _: datetime) -> Sequence[int]:
+    return model.agg(*(F.count_if(F.isnull(column)) for column in columns)).first()
+
+
+def _repeats(model: DataFrame, columns: Sequence[str], _: datetime) -> Sequence[int]:
+    counted = (model.where(F.isnotnull(column)).groupBy("sensor_id", column).count() for column in columns)
+    return [values.where(F.col("count") > 1).count() for values in counted]
+
+
+def _gaps(model: DataFrame, _: Sequence[str], now: datetime) -> Sequence[int]:
+    return [recent_gaps(model, now).count()]
 
 
 DATA_TESTS = [
-    DataTest(STAGING, ["read_at_utc", "read_at_local", *MEASURES], "not_null", _not_null),
-    DataTest(STAGING, ["read_at_utc"], "no_recent_gaps", _no_recent_gaps),
-    DataTest("daily_summary", ["day"], "not_null", _not_null),
-    DataTest("daily_summary", ["day"], "unique", _unique),
-    DataTest("monthly_summary", ["month"], "not_null", _not_null),
-    DataTest("monthly_summary", ["month"], "unique", _unique),
+    DataTest(STAGING, ["read_at_utc", "read_at_local", *MEASURES], "not_null", _nulls),
+    DataTest(STAGING, ["read_at_utc"], "no_recent_gaps", _gaps),
+    DataTest("daily_summary", ["day"], "not_null", _nulls),
+    DataTest("daily_summary", ["day"], "unique", _repeats),
+    DataTest("monthly_summary", ["month"], "not_null", _nulls),
+    DataTest("monthly_summary", ["month"], "unique", _repeats),
 ]
 
 
 def run_data_tests(warehouse: Warehouse, now: datetime) -> Report:
     """Run every data test on the built models, and store the results beside them as `test_results`."""
-    results = reduce(DataFrame.union, (test.results(warehouse, now) for test in DATA_TESTS))
-    stored = store(results, f"{warehouse.path}/test_results")
-    return _reported("Data tests", Report(stored, stored.where("status <> 'pass'").count() == 0))
-
-
-def _reported(subject: str, report: Report) -> Report:
-    log.log(logging.INFO if report.passed else logging.WARNING, "%s: %s", subject, "pass" if report.passed else "fail")
-    return report
+    spark = warehouse.spark
+    per_test = together(spark, *(partial(test.run, warehouse, now) for test in DATA_TESTS))
+    results = [result for results in per_test for result in results]
+    rows = spark.createDataFrame(pa.Table.from_pylist(results), _RESULT_SCHEMA)
+    stored = store(rows.coalesce(1), f"{warehouse.path}/test_results")
+    return _logged("Data tests", Report(stored, all(result["status"] == "pass" for result in results)))
 
 
 def value_domain_checks(warehouse: Warehouse) -> DataFrame:
     """Check the ranges that the models promise without enforcing them, and that both temperatures agree."""
-    has_fahrenheit = "temperature_f IS NOT NULL"
-    checks = {
-        STAGING: {
-            "fahrenheit_range": (has_fahrenheit, "temperature_f BETWEEN {} AND {}".format(*FAHRENHEIT_RANGE)),
-            "fahrenheit_formula": (
-                has_fahrenheit,
-                f"abs(temperature_f - (1.8 * temperature_c + 32)) <= {_FAHRENHEIT_TOLERANCE}",
-            ),
-        },
-        "hourly_profile": {
-            "month_range": ("true", "month_num BETWEEN 1 AND 12"),
-            "hour_range": ("true", "hour_of_day BETWEEN 0 AND 23"),
-        },
-        "extreme_days": {
-            "category_values": ("true", "category IN ('coldest', 'hottest', 'most_humid')"),
-            "rank_range": ("true", f"rank BETWEEN 1 AND {EXTREME_DAYS}"),
-        },
-    }
-    return reduce(DataFrame.union, (row_checks(warehouse.model(name), rules) for name, rules in checks.items()))
+    stated, converted = F.col("temperature_f"), F.col("temperature_c") * Decimal("1.8") + 32
+    results = [
+        row_checks(
+            warehouse.model(STAGING).where(stated.isNotNull()),
+            {
+                "fahrenheit_range": stated.between(*FAHRENHEIT_RANGE),
+                "fahrenheit_formula": F.abs(stated - converted) <= _FAHRENHEIT_TOLERANCE,
+            },
+        ),
+        row_checks(
+            warehouse.model("hourly_profile"),
+            {"month_range": F.col("month_num").between(1, 12), "hour_range": F.col("hour_of_day").between(0, 23)},
+        ),
+        row_checks(
+            warehouse.model("extreme_days"),
+            {
+                "category_values": F.col("category").isin("coldest", "hottest", "most_humid"),
+                "rank_range": F.col("rank").between(1, EXTREME_DAYS),
+            },
+        ),
+    ]
+    return reduce(DataFrame.union, results)
+
+
+def row_checks(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Count `checked_rows` and `failures` for every `check_name` in one pass. A null condition fails."""
+    counts = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.count("*").alias("checked_rows"),
+            (F.count("*") - F.count_if(holds)).alias("failures"),
+        )
+        for name, holds in checks.items()
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _logged(subject: str, report: Report) -> Report:
+    log.log(logging.INFO if report.passed else logging.WARNING, "%s: %s", subject, "pass" if report.passed else "fail")
+    return report

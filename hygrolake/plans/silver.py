@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from hygrolake.functions.measures import nan_to_null
 from hygrolake.functions.times import with_month_folder
 from hygrolake.operators.joins import by_size, look_up
-from hygrolake.operators.ranking import top
+from hygrolake.operators.ranking import first_per_key
 from hygrolake.runtime import together
-from hygrolake.sources import bronze
-from hygrolake.sources.bronze import LoggerStores
+from hygrolake.sources import fleet_export
+from hygrolake.sources.logger_stores import LoggerStores, bad_lines, good_lines
 from hygrolake.sources.marks import SILVER_FIELD, Progress, advance, last_keys
-from hygrolake.sources.storage import MONTH_FOLDERS, PartitionedTable, materialize, store
+from hygrolake.sources.partitioned import MONTH_FOLDERS, PartitionedTable
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import store
 from hygrolake.sources.tables import MEASURES
 
 log = logging.getLogger(__name__)
@@ -29,31 +31,25 @@ SCHEMA = (
 )
 SENSOR_MONTH = ["sensor_id", *MONTH_FOLDERS]
 
+# The values of `origin`: a logger's file, the fleet export, or a repair from the readings table.
+FROM_BRONZE, FROM_EXPORT, FROM_BACKFILL = "bronze", "export", "backfill"
+
 # The time comes first because Spark's sort compares the first column without touching the rows.
 _INSTANT = ["read_at", "sensor_id"]
 
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Silver at `path`. Its files cover ranges of sensors, so reading one sensor skips most of them."""
     return PartitionedTable(spark, path, SCHEMA, sort_by=("sensor_id", "read_at"), clustered=True)
 
 
 def first_lines(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Silver rows from logger files, competing with the `stored` rows if there are any."""
-    rows = bronze.good_lines(files).withColumn("origin", F.lit("bronze"))
+    rows = good_lines(files).withColumn("origin", F.lit(FROM_BRONZE))
     if stored is not None:
         rows = rows.unionByName(stored, allowMissingColumns=True)
     order = [F.asc_nulls_last("object_key"), "line_no"]
-    return top(rows, [*_INSTANT, *MONTH_FOLDERS], order, 1).drop("line_no", "rank")
-
-
-def _write_then_mark(
-    write: Callable[[], None], new_files: DataFrame, new_keys: DataFrame, marks: Progress, quarantine_path: str
-) -> None:
-    """Marks move last. A rerun before that repeats the same writes, down to the quarantine folder."""
-    quarantine = f"{quarantine_path}/run={marks.version() + 1}"
-    together(marks.spark, write, lambda: store(bronze.bad_lines(new_files), quarantine))
-    greatest = new_keys.groupBy("sensor_id").agg(F.expr("max(object_key) AS object_key"))
-    advance(marks, greatest, SILVER_FIELD, F.col("object_key"))
+    return first_per_key(rows, [*_INSTANT, *MONTH_FOLDERS], order).drop("line_no")
 
 
 def build(stores: LoggerStores, silver: PartitionedTable, marks: Progress, quarantine_path: str) -> None:
@@ -65,17 +61,20 @@ def build(stores: LoggerStores, silver: PartitionedTable, marks: Progress, quara
 def with_is_new(files: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the sensor's `last_key`, empty without a readable mark, and whether the file's key lies beyond it."""
     marked = look_up(files, last_keys(marks), "sensor_id").fillna({"last_key": ""})
-    return marked.withColumn("is_new", F.expr("object_key > last_key"))
+    return marked.withColumn("is_new", F.col("object_key") > F.col("last_key"))
 
 
 def affected_months(stores: LoggerStores, marks: DataFrame) -> DataFrame:
     """The sensor-months that hold a new file, with the sensor's `last_key` and their greatest `object_key`."""
     new = with_is_new(stores.listing, marks).where("is_new")
-    return new.groupBy(*SENSOR_MONTH, "last_key").agg(F.expr("max(object_key) AS object_key"))
+    return new.groupBy(*SENSOR_MONTH, "last_key").agg(F.max("object_key").alias("object_key"))
 
 
 def merge_new_files(stores: LoggerStores, silver: PartitionedTable, marks: Progress, quarantine_path: str) -> DataFrame:
-    """Rebuild each sensor-month that has a new file from all its files. Returns those sensor-months."""
+    """Rebuild each sensor-month that has a new file from all its files. Returns those sensor-months.
+
+    Other sensors' rows in the same folders are carried over, and other folders are not touched.
+    """
     affected = materialize(affected_months(stores, marks.read()))
     months = silver.partitions_of(affected)
     log.info("Merging new files into %d months of %s", len(months), silver.path)
@@ -85,24 +84,23 @@ def merge_new_files(stores: LoggerStores, silver: PartitionedTable, marks: Progr
     rebuilt = by_size(affected.drop("object_key"))
     in_months = F.concat(*MONTH_FOLDERS).isin([year + month for year, month in months])
     files = stores.files.where(in_months).join(rebuilt, SENSOR_MONTH)
+    is_from_bronze = F.col("origin") == FROM_BRONZE
 
     def merge(stored: DataFrame) -> DataFrame:
-        of_other_sensors = stored.where("origin = 'bronze'").join(rebuilt, SENSOR_MONTH, "left_anti")
-        return first_lines(files, stored.where("origin <> 'bronze'")).unionByName(of_other_sensors)
+        of_other_sensors = stored.where(is_from_bronze).join(rebuilt, SENSOR_MONTH, "left_anti")
+        return first_lines(files, stored.where(~is_from_bronze)).unionByName(of_other_sensors)
 
-    new_files = files.where("object_key > last_key")
+    new_files = files.where(F.col("object_key") > F.col("last_key"))
     _write_then_mark(lambda: silver.rewrite(affected, merge), new_files, affected, marks, quarantine_path)
     return affected.select(*SENSOR_MONTH)
 
 
-def backfill(readings: DataFrame, silver: PartitionedTable, origin: str = "backfill") -> None:
+def backfill(readings: DataFrame, silver: PartitionedTable, origin: str = FROM_BACKFILL) -> None:
     """Add the readings whose instant silver lacks; of several, the first to arrive. No stored file changes."""
-    cleaned = readings.where("read_at IS NOT NULL").select(
-        "sensor_id", "read_at", "inserted_at", *(nan_to_null(measure).alias(measure) for measure in MEASURES)
-    )
-    filed = with_month_folder(cleaned, "read_at")
-    first = top(filed, [*_INSTANT, *MONTH_FOLDERS], ["inserted_at", *map(F.asc_nulls_last, MEASURES)], 1)
-    rows = first.withColumns({"object_key": F.expr("string(NULL)"), "origin": F.lit(origin)})
+    timed = readings.where(F.isnotnull("read_at")).withColumns({name: nan_to_null(name) for name in MEASURES})
+    filed = with_month_folder(timed, "read_at")
+    first = first_per_key(filed, [*_INSTANT, *MONTH_FOLDERS], ["inserted_at", *map(F.asc_nulls_last, MEASURES)])
+    rows = first.withColumns({"object_key": F.lit(None).cast("string"), "origin": F.lit(origin)})
     silver.insert_missing(filed, rows, _INSTANT)
 
 
@@ -110,7 +108,17 @@ def merge_export(bronze_path: str, silver: PartitionedTable, mark_path: str) ->
     """Add the fleet export's new files to silver. The watermark is when the last merged file was written."""
     spark = silver.spark
     mark = Progress(spark, mark_path, "last_written_micros bigint")
-    merged, newest = mark.value() or 0, bronze.last_written_micros(spark, bronze_path) or 0
+    merged, newest = mark.value() or 0, fleet_export.last_written(spark, bronze_path) or 0
     if newest > merged:
-        backfill(bronze.read_export(spark, bronze_path).where(f"written_micros > {merged}"), silver, "export")
-        mark.save(spark.sql(f"SELECT {newest}L AS last_written_micros"))
+        backfill(fleet_export.read(spark, bronze_path, written_after=merged), silver, FROM_EXPORT)
+        mark.save_value(F.lit(newest))
+
+
+def _write_then_mark(
+    write: Callable[[], None], new_files: DataFrame, new_keys: DataFrame, marks: Progress, quarantine_path: str
+) -> None:
+    """Marks move last. A rerun before that repeats the same writes, down to the quarantine folder."""
+    quarantine = f"{quarantine_path}/run={marks.version() + 1}"
+    together(marks.spark, write, lambda: store(bad_lines(new_files), quarantine))
+    greatest = new_keys.groupBy("sensor_id").agg(F.max("object_key").alias("object_key"))
+    advance(marks, greatest, SILVER_FIELD, F.col("object_key"))

@@ -3,48 +3,57 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.functions.measures import two_places
-from hygrolake.functions.times import to_local
+from hygrolake.functions.measures import nan_to_null, two_places
+from hygrolake.functions.times import day_of, month_of, to_local
 from hygrolake.settings import CELSIUS_RANGE, HUMIDITY_RANGE
 from hygrolake.sources.tables import MEASURES
 
-LOCAL_DAY = "CAST(read_at_local AS DATE)"
-LOCAL_MONTH = f"trunc({LOCAL_DAY}, 'month')"
 
-_TEMPERATURE_IN_RANGE = "temperature_c >= {} AND temperature_c <= {}".format(*CELSIUS_RANGE)
-_HUMIDITY_IN_RANGE = "humidity_percent >= {} AND humidity_percent <= {}".format(*HUMIDITY_RANGE)
+def has_possible_values() -> Column:
+    """Whether a sensor can have measured these values. NaN sorts above every number, so it fails."""
+    return F.col("temperature_c").between(*CELSIUS_RANGE) & F.col("humidity_percent").between(*HUMIDITY_RANGE)
 
 
 def is_valid() -> Column:
-    """Whether a raw reading has a time and possible values. NaN sorts above every number, so it fails."""
-    return F.expr(f"read_at IS NOT NULL AND {_TEMPERATURE_IN_RANGE} AND {_HUMIDITY_IN_RANGE}")
+    """Whether a raw reading has a time and possible values. Fahrenheit is not looked at."""
+    return F.isnotnull("read_at") & has_possible_values()
 
 
 def stage(readings: DataFrame, *carry: str) -> DataFrame:
-    """The valid readings with UTC and local time and measures in two places, plus the `carry` columns."""
+    """The valid readings with UTC and local time and measures in two places, plus the `carry` columns.
+
+    Limits are tested before rounding, and repeated rows stay.
+    """
     return readings.where(is_valid()).select(
         "sensor_id",
-        F.expr("read_at AS read_at_utc"),
+        F.col("read_at").alias("read_at_utc"),
         to_local("read_at").alias("read_at_local"),
         *(two_places(measure).alias(measure) for measure in MEASURES),
         *carry,
     )
 
 
+def local_day() -> Column:
+    """The `day` of a staged reading on the local calendar."""
+    return day_of("read_at_local").alias("day")
+
+
+def local_month() -> Column:
+    """The `month` of a staged reading on the local calendar, as its first day."""
+    return month_of("read_at_local").alias("month")
+
+
 def rejection_reason() -> Column:
     """The first reason why a raw reading is not staged; null if it is."""
-    return F.expr(
-        f"""
-        CASE WHEN read_at IS NULL THEN 'missing_time'
-             WHEN temperature_c IS NULL OR isnan(temperature_c) THEN 'missing_temperature'
-             WHEN NOT ({_TEMPERATURE_IN_RANGE}) THEN 'temperature_out_of_range'
-             WHEN humidity_percent IS NULL OR isnan(humidity_percent) THEN 'missing_humidity'
-             WHEN NOT ({_HUMIDITY_IN_RANGE}) THEN 'humidity_out_of_range'
-        END
-        """
+    return (
+        F.when(F.isnull("read_at"), "missing_time")
+        .when(nan_to_null("temperature_c").isNull(), "missing_temperature")
+        .when(~F.col("temperature_c").between(*CELSIUS_RANGE), "temperature_out_of_range")
+        .when(nan_to_null("humidity_percent").isNull(), "missing_humidity")
+        .when(~F.col("humidity_percent").between(*HUMIDITY_RANGE), "humidity_out_of_range")
     )
 
 
 def rejected(readings: DataFrame) -> DataFrame:
     """Exactly the rows that `stage` drops, unchanged, each with its `reason`."""
-    return readings.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
+    return readings.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))

@@ -2,40 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions.measures import rounded_ratio, summable
-from hygrolake.functions.times import seconds_between
+from hygrolake.functions.times import elapsed, seconds_between
 from hygrolake.operators.ranking import top
 from hygrolake.operators.runs import Totals, runs
 from hygrolake.operators.series import Series
 from hygrolake.operators.windows import with_row_number
 from hygrolake.settings import HIGH_HUMIDITY, MAX_GAP, MIN_STREAK_MINUTES, MINUTES_PER_READING, STREAKS_PER_SENSOR
 
-LASTS_LONG_ENOUGH = f"reading_count * {MINUTES_PER_READING} >= {MIN_STREAK_MINUTES}"
-
 # In the hour that the clocks repeat, two instants share a local time.
 _TIES = ["read_at_utc", "humidity_percent"]
 
 
-def _high_runs(
-    staged: DataFrame, series: Series, keep: str, max_gap: timedelta | None = None, also: Totals | None = None
-) -> DataFrame:
-    totals = {
-        "reading_count": (F.sum, F.lit(1)),
-        "humidity_sum": (F.sum, F.expr(summable("humidity_percent"))),
-        "peak_humidity": (F.max, "humidity_percent"),
-        **(also or {}),
-    }
-    flagged = staged.withColumn("is_high", F.expr(f"humidity_percent >= {HIGH_HUMIDITY}"))
-    found = runs(flagged, series, ["is_high"], totals, _TIES, max_gap, F.expr(f"is_high AND {keep}"))
-    return found.withColumn("avg_humidity", rounded_ratio("humidity_sum", "reading_count"))
-
-
-def _streaks(staged: DataFrame, time: str, keep: str, max_gap: timedelta | None = None) -> DataFrame:
-    found = _high_runs(staged, Series.of(staged, "sensor_id", time), keep, max_gap)
-    return found.withColumnsRenamed({"run_start": "streak_start", "run_end": "streak_end"})
+def lasts_long_enough() -> Column:
+    """Whether a run's `reading_count` makes it a streak at the assumed cadence."""
+    return F.col("reading_count") * MINUTES_PER_READING >= MIN_STREAK_MINUTES
 
 
 def longest_streaks(staged: DataFrame) -> DataFrame:
@@ -43,14 +27,14 @@ def longest_streaks(staged: DataFrame) -> DataFrame:
 
     Only a lower reading ends a streak, and every reading counts as the assumed cadence.
     """
-    streaks = _streaks(staged, "read_at_local", LASTS_LONG_ENOUGH)
-    minutes = f"reading_count * {MINUTES_PER_READING}"
-    return top(streaks, ["sensor_id"], [F.desc("reading_count"), "run_order"], STREAKS_PER_SENSOR).selectExpr(
+    streaks = _streaks(staged, "read_at_local", lasts_long_enough())
+    minutes = F.col("reading_count") * MINUTES_PER_READING
+    return top(streaks, ["sensor_id"], [F.desc("reading_count"), "run_order"], STREAKS_PER_SENSOR).select(
         "sensor_id",
         "streak_start",
         "streak_end",
-        f"{minutes} AS duration_minutes",
-        f"CAST({minutes} / 60.0 AS DECIMAL(12, 1)) AS duration_hours",
+        minutes.alias("duration_minutes"),
+        (minutes / 60).cast("decimal(12,1)").alias("duration_hours"),
         "avg_humidity",
         "peak_humidity",
         "reading_count",
@@ -60,13 +44,13 @@ def longest_streaks(staged: DataFrame) -> DataFrame:
 
 def all_streaks(staged: DataFrame) -> DataFrame:
     """Every streak that is long enough for the mart, in UTC."""
-    streaks = _streaks(staged, "read_at_utc", LASTS_LONG_ENOUGH)
+    streaks = _streaks(staged, "read_at_utc", lasts_long_enough())
     return streaks.select("sensor_id", "streak_start", "streak_end", "reading_count")
 
 
 def gap_aware_streaks(staged: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Every streak by real elapsed time, in UTC. A silence longer than `max_gap` ends a streak too."""
-    long_enough = f"run_end - run_start >= INTERVAL {MIN_STREAK_MINUTES} MINUTES"
+    long_enough = elapsed("run_start", "run_end") >= timedelta(minutes=MIN_STREAK_MINUTES)
     return _streaks(staged, "read_at_utc", long_enough, max_gap).select(
         "sensor_id",
         "streak_start",
@@ -83,6 +67,26 @@ def pooled_runs(staged: DataFrame) -> DataFrame:
     rows = staged.select("read_at_local", *_TIES)
     series = Series.of(rows, None, "read_at_local")
     numbered = with_row_number(rows, series, "reading_no", _TIES)
-    return _high_runs(numbered, series, "true", also={"first_reading_no": (F.min, "reading_no")}).select(
+    return _high_runs(numbered, series, F.lit(True), also={"first_reading_no": (F.min, "reading_no")}).select(
         "first_reading_no", "run_start", "run_end", "reading_count", "avg_humidity", "peak_humidity"
     )
+
+
+def _streaks(staged: DataFrame, time: str, keep: Column, max_gap: timedelta | None = None) -> DataFrame:
+    rows = staged.select("sensor_id", "read_at_local", *_TIES)
+    found = _high_runs(rows, Series.of(rows, "sensor_id", time), keep, max_gap)
+    return found.withColumnsRenamed({"run_start": "streak_start", "run_end": "streak_end"})
+
+
+def _high_runs(
+    staged: DataFrame, series: Series, keep: Column, max_gap: timedelta | None = None, also: Totals | None = None
+) -> DataFrame:
+    totals = {
+        "reading_count": (F.sum, F.lit(1)),
+        "humidity_sum": (F.sum, summable("humidity_percent")),
+        "peak_humidity": (F.max, "humidity_percent"),
+        **(also or {}),
+    }
+    flagged = staged.withColumn("is_high", F.col("humidity_percent") >= HIGH_HUMIDITY)
+    found = runs(flagged, series, ["is_high"], totals, _TIES, max_gap, F.col("is_high") & keep)
+    return found.withColumn("avg_humidity", rounded_ratio("humidity_sum", "reading_count"))

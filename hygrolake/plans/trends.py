@@ -1,13 +1,15 @@
 """Moving means of temperature and humidity: over readings, over days and over elapsed time."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import ColumnOrName, named
 from hygrolake.functions.measures import hundredths
 from hygrolake.operators.series import Series
-from hygrolake.operators.windows import frame_sums, moving_sums, trailing_sums, with_row_number
+from hygrolake.operators.windows import frame_sums, moving_sums, position_in, trailing_sums, with_row_number
+from hygrolake.plans.marts import CHARTED
 from hygrolake.settings import DAY_FRAMES, READING_FRAMES, TIME_FRAMES
 from hygrolake.sources.tables import MEASURES
 
@@ -15,55 +17,36 @@ from hygrolake.sources.tables import MEASURES
 _AMOUNTS = ["temp_f_count", "temp_f_sum", "humidity_sum"]
 
 
-def _with_amounts(points: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return points.select(
-        *keep, hundredths("temperature_f").alias("temp_f"), hundredths("humidity_percent").alias("humidity_sum")
-    ).selectExpr(*keep, "IF(temp_f IS NULL, 0, 1) AS temp_f_count", "coalesce(temp_f, 0) AS temp_f_sum", "humidity_sum")
-
-
-def _means(row_counts: Mapping[str, str]) -> list[Column]:
-    """`temp_f_<label>` and `humidity_<label>` from the summed amounts and each frame's number of rows."""
-    temperatures = [
-        f"try_divide(temp_f_sum_{label}, 100 * temp_f_count_{label}) AS temp_f_{label}" for label in row_counts
-    ]
-    humidities = [f"humidity_sum_{label} / (100 * {rows}) AS humidity_{label}" for label, rows in row_counts.items()]
-    return [F.expr(mean) for mean in temperatures + humidities]
-
-
-def _frame_means(frames: Mapping[str, int], number: str) -> list[Column]:
-    return _means({label: f"least({number}, {length})" for label, length in frames.items()})
-
-
 def over_readings(points: DataFrame, key: str | None, time: str, number: str) -> DataFrame:
     """Means over the last 336 and 1,440 readings of each series: a week and a month at the assumed cadence.
 
-    Rows are numbered by time, then temperature with nulls last, then humidity.
+    Rows get their `number` by time, then temperature with nulls last, then humidity.
     """
     series = Series.of(points, key, time)
     ties = [F.desc("temp_f_count"), "temp_f_sum", "humidity_sum"]
-    sums = moving_sums(_with_amounts(points, [*series.keys, time]), series, _AMOUNTS, READING_FRAMES, number, ties)
+    sums = moving_sums(_with_amounts(points, *series.keys, time), series, _AMOUNTS, READING_FRAMES, number, ties)
     return sums.select(*series.keys, number, time, *_frame_means(READING_FRAMES, number))
 
 
-def daily_points(daily: DataFrame, keep: Iterable[str] = ("sensor_id", "day")) -> DataFrame:
+def daily_points(daily: DataFrame, time: ColumnOrName = "day") -> DataFrame:
     """The daily means under the names of the measures, so that a day can stand in for a reading."""
-    return daily.selectExpr(*keep, "temp_f_avg AS temperature_f", "humidity_avg AS humidity_percent")
+    return daily.select("sensor_id", time, *(F.col(f"{prefix}_avg").alias(name) for prefix, name in CHARTED.items()))
 
 
 def over_days(points: DataFrame, key: str, time: str, number: str) -> DataFrame:
     """Means over the last 7 and 30 daily points of each series. The calendar bounds a series, so none is cut."""
     window = Window.partitionBy(key).orderBy(time)
-    sums = _with_amounts(points, [key, time]).withColumns(
-        {number: F.row_number().over(window).cast("bigint"), **frame_sums(window, _AMOUNTS, DAY_FRAMES)}
+    sums = _with_amounts(points, key, time).withColumns(
+        {number: position_in(window), **frame_sums(window, _AMOUNTS, DAY_FRAMES)}
     )
     return sums.select(key, number, time, *_frame_means(DAY_FRAMES, number))
 
 
 def over_time(staged: DataFrame) -> DataFrame:
     """Means over the 7 and 30 days up to each time of a sensor, which hold whatever its cadence or gaps."""
-    series = Series.of(staged, "sensor_id", "read_at_utc")
-    amounts = _with_amounts(staged, ["sensor_id", "read_at_utc"]).withColumn("count", F.lit(1))
-    counts = {label: f"count_{label}" for label in TIME_FRAMES}
+    series = Series.of(staged, "sensor_id", "read_at_utc", TIME_FRAMES.values())
+    amounts = _with_amounts(staged, "sensor_id", "read_at_utc").withColumn("count", F.lit(1))
+    counts = {label: F.col(f"count_{label}") for label in TIME_FRAMES}
     sums = trailing_sums(amounts, series, ["count", *_AMOUNTS], TIME_FRAMES)
     return sums.select("sensor_id", "read_at_utc", *counts.values(), *_means(counts))
 
@@ -74,3 +57,28 @@ def pooled_index(staged: DataFrame) -> DataFrame:
     ties = ["sensor_id", *(F.asc_nulls_last(measure) for measure in MEASURES)]
     numbered = with_row_number(rows, Series.of(rows, None, "read_at_utc"), "reading_no", ties)
     return numbered.select("reading_no", *rows.columns)
+
+
+def _with_amounts(points: DataFrame, *keep: str) -> DataFrame:
+    return points.select(
+        *keep,
+        F.isnotnull("temperature_f").cast("int").alias("temp_f_count"),
+        F.zeroifnull(hundredths("temperature_f")).alias("temp_f_sum"),
+        hundredths("humidity_percent").alias("humidity_sum"),
+    )
+
+
+def _means(row_counts: Mapping[str, Column]) -> list[Column]:
+    """`temp_f_<label>` and `humidity_<label>` from the summed amounts and each frame's number of rows."""
+    temperatures = {
+        f"temp_f_{label}": F.try_divide(f"temp_f_sum_{label}", 100.0 * F.col(f"temp_f_count_{label}"))
+        for label in row_counts
+    }
+    humidities = {
+        f"humidity_{label}": F.col(f"humidity_sum_{label}") / (100.0 * rows) for label, rows in row_counts.items()
+    }
+    return named(temperatures | humidities)
+
+
+def _frame_means(frames: Mapping[str, int], number: str) -> list[Column]:
+    return _means({label: F.least(number, F.lit(length)) for label, length in frames.items()})

@@ -1,17 +1,18 @@
 """Building the staging view and the five marts in dependency order."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.plans import marts, staging, streaks
-from hygrolake.runtime import in_parallel
-from hygrolake.sources.storage import store
+from hygrolake.runtime import together
+from hygrolake.sources.files import exists
+from hygrolake.sources.storage import one_row, store
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,8 @@ STAGING = "stg_readings"
 
 @dataclass(frozen=True)
 class Mart:
+    """A stored model: the model that it reads, and its rows as a function of that and of today's date."""
+
     parent: str
     define: Callable[[DataFrame, date], DataFrame]
 
@@ -55,15 +58,24 @@ class Warehouse:
             return self._models[name]
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def publish(self) -> None:
+        """Make staging and the stored marts known to `spark.sql` under their names."""
+        for name in [STAGING, *(name for name in MARTS if exists(self.spark, f"{self.path}/{name}"))]:
+            self.model(name).createOrReplaceTempView(name)
+
     def build(self, today: date, names: Iterable[str] = tuple(MARTS)) -> "Warehouse":
-        """Publish the view and replace the named marts and their parents. Each reads its parent as stored."""
+        """Publish the view and replace the named marts and their parents. Each reads its parent as stored.
+
+        Marts that do not depend on each other are built at once, and the failure of one stops no other.
+        """
         wanted = {ancestor for name in names for ancestor in _lineage(name)}
         self._models = {name: rows for name, rows in self._models.items() if name not in wanted}
         self._models[STAGING].createOrReplaceTempView(STAGING)
         failed: dict[str, Exception] = {}
 
         def build_children(parent: str) -> None:
-            in_parallel(self.spark, build_mart, [name for name in sorted(wanted) if MARTS[name].parent == parent])
+            children = [name for name in sorted(wanted) if MARTS[name].parent == parent]
+            together(self.spark, *(partial(build_mart, name) for name in children))
 
         def build_mart(name: str) -> None:
             mart = MARTS[name]
@@ -73,6 +85,7 @@ class Warehouse:
                 log.exception("Mart %s failed", name)
                 failed[name] = error
             else:
+                log.info("Stored mart %s in %s", name, self.path)
                 build_children(name)
 
         build_children(STAGING)
@@ -82,36 +95,37 @@ class Warehouse:
 
     def inventory(self) -> DataFrame:
         """For each model, its rows, its sensors and the readings that it accounts for."""
-        readings = {STAGING: "1L", "extreme_days": "0L"}
+        readings = {STAGING: F.lit(1), "extreme_days": F.lit(0)}
         models = {
-            name: self.model(name).selectExpr("sensor_id", f"{readings.get(name, 'reading_count')} AS reading_total")
+            name: self.model(name).withColumn("reading_total", readings.get(name, F.col("reading_count")))
             for name in [STAGING, *MARTS]
         }
-        return table_sizes(models, "model", ["reading_total"]).selectExpr(
-            "model",
-            f"IF(model = '{STAGING}', 'view', 'table') AS materialized",
+        model = F.col("model")
+        return table_sizes(models, "model", ["reading_total"]).select(
+            model,
+            F.when(model == STAGING, "view").otherwise("table").alias("materialized"),
             "row_count",
             "sensor_count",
-            "IF(model = 'extreme_days', NULL, reading_total) AS reading_total",
+            F.when(model != "extreme_days", F.col("reading_total")).alias("reading_total"),
         )
 
 
-def _lineage(name: str) -> list[str]:
-    return [] if name == STAGING else [name, *_lineage(MARTS[name].parent)]
-
-
-def table_sizes(tables: Mapping[str | int, DataFrame], label: str, sums: Iterable[str] = ()) -> DataFrame:
+def table_sizes(tables: Mapping[str | int, DataFrame], label: str, sums: Sequence[str] = ()) -> DataFrame:
     """One row per table, even an empty one: its label, `row_count`, `sensor_count` and the sums of some columns."""
     spark = next(iter(tables.values())).sparkSession
-    labels = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias(label))
+    labels = one_row(spark).select(F.explode(F.lit(list(tables))).alias(label))
     labelled = (rows.select(F.lit(name).alias(label), "sensor_id", *sums) for name, rows in tables.items())
     return (
         reduce(DataFrame.union, labelled)
         .unionByName(labels, allowMissingColumns=True)
         .groupBy(label)
         .agg(
-            F.expr("count(sensor_id) AS row_count"),
-            F.expr("count(DISTINCT sensor_id) AS sensor_count"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums),
+            F.count("sensor_id").alias("row_count"),
+            F.count_distinct("sensor_id").alias("sensor_count"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in sums),
         )
     )
+
+
+def _lineage(name: str) -> list[str]:
+    return [] if name == STAGING else [name, *_lineage(MARTS[name].parent)]

@@ -1,15 +1,31 @@
 """Every job and report as a function of `(spark, data_dir)`, run on a snapshot of the input tables.
 
 A query starts from nothing. What it stores goes to a new folder under `spark.checkpoint.dir`, and
-its result is read back from there. Scheduled jobs call `plans`, `models` and `streaming` directly,
-with lasting locations and the real time.
+its result is read back from there. Scheduled jobs use the command line instead, or call `plans`,
+`models` and `streaming` directly, with lasting locations and the real time.
 
 The folder `sql` states in plain SQL what the queries return, and the tests compare the two.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
+from inspect import getmembers, isfunction
 from string import Template
 
+from pyspark.sql import DataFrame
+
+from hygrolake.queries import alerts, lake, marts, models, panels, quality, series, streams
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of this package's subject modules."""
+    return {
+        name: function
+        for module in (marts, quality, panels, series, alerts, lake, streams, models)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_definition(name: str) -> str:
     """DuckDB SQL over the input tables for the result `name`. In a file, `$other` stands for another file."""

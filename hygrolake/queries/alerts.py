@@ -1,54 +1,64 @@
 """The humidity alert: checked once, replayed over history, and put to the test."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.plans import alerts, streaks
+from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule
 from hygrolake.queries import snapshot
-from hygrolake.sources.storage import new_folder, store
-from hygrolake.sources.tables import read_table
+from hygrolake.queries.snapshot import NOW
+from hygrolake.runtime import together
+from hygrolake.sources.scratch import materialize, new_folder
+from hygrolake.sources.storage import store
 
 
-def humidity_check_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's present 12-hour mean against the threshold."""
-    return alerts.check_now(snapshot.readings(spark, data_dir), snapshot.NOW)
+def humidity_check_now(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Check every sensor once: its mean humidity of the last 12 hours against the threshold."""
+    return alerts.check_now(snapshot.readings(spark, data_dir), now)
 
 
 def rolling_humidity_12h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 12-hour mean at every time of every sensor."""
+    """The 12-hour mean humidity that the alert watches, at every time of every sensor."""
     return alerts.rolling_humidity(snapshot.readings(spark, data_dir))
 
 
 def pooled_rolling_humidity_12h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 12-hour mean of all sensors together at every time."""
+    """The 12-hour mean humidity of all sensors together, at every time that any of them has."""
     return alerts.rolling_humidity(snapshot.readings(spark, data_dir), key=None)
 
 
 def humidity_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods with a mean above the threshold."""
+    """The periods in which a sensor's 12-hour mean stayed above the threshold, and when each cleared."""
     return alerts.breach_episodes(snapshot.readings(spark, data_dir))
 
 
-def humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the alert rule over all history, and store the alerts."""
-    return store(alerts.humidity_alerts(snapshot.readings(spark, data_dir)), new_folder(spark, "alerts"))
+def humidity_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Replay the alert over all history and store the result: a 12-hour mean above 55, once in 24 hours."""
+    return store(alerts.humidity_alerts(snapshot.readings(spark, data_dir), rule), new_folder(spark, "alerts"))
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message for every alert."""
+    """The subject and text to send for every alert."""
     return alerts.messages(alerts.humidity_alerts(snapshot.readings(spark, data_dir)))
 
 
 def alerts_with_mail_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every attempt to send an alert, given the times when mail was down."""
-    return alerts.delivery_attempts(snapshot.readings(spark, data_dir), read_table(spark, data_dir, "mail_outages"))
+    """Every attempt to send an alert, given when mail was down; only a delivery starts the cooldown."""
+    outages = snapshot.table(spark, data_dir, "mail_outages")
+    return alerts.delivery_attempts(snapshot.readings(spark, data_dir), outages)
 
 
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches and alerts per sensor under five thresholds."""
+    """The breaches and alerts per sensor under each of five thresholds, for tuning the rule."""
     return alerts.backtest(snapshot.readings(spark, data_dir))
 
 
 def streak_alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the rule warned before or during each humidity streak."""
-    raised = alerts.humidity_alerts(snapshot.readings(spark, data_dir))
-    return alerts.streak_coverage(streaks.all_streaks(snapshot.staged(spark, data_dir)), raised)
+    """Whether the rule warned before or during each streak of high humidity, to see what it misses."""
+    found, raised = together(
+        spark,
+        lambda: materialize(streaks.all_streaks(snapshot.staged(spark, data_dir))),
+        lambda: alerts.humidity_alerts(snapshot.readings(spark, data_dir)),
+    )
+    return alerts.streak_coverage(found, raised)

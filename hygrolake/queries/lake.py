@@ -11,9 +11,11 @@ from hygrolake.plans import export, lake_audits, silver
 from hygrolake.plans.lake import Lake, archive, read_local_month
 from hygrolake.plans.silver import SENSOR_MONTH
 from hygrolake.queries import snapshot
-from hygrolake.sources import bronze
-from hygrolake.sources.storage import new_folder, store
-from hygrolake.sources.tables import MEASURES, read_table
+from hygrolake.queries.snapshot import NOW
+from hygrolake.sources import fleet_export
+from hygrolake.sources.logger_stores import LoggerStores
+from hygrolake.sources.scratch import new_folder
+from hygrolake.sources.tables import MEASURES
 
 # When the first export and the interrupted second one run in `export_restart_recovery`.
 FIRST_EXPORT_AT = datetime(2024, 10, 1)
@@ -22,46 +24,49 @@ INTERRUPTED_EXPORT_AT = datetime(2024, 11, 1)
 _FILED_READING = [*SENSOR_MONTH, "read_at", *MEASURES]
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_folder(spark, "lake"))
-
-
-def _stores(spark: SparkSession, data_dir: str) -> bronze.LoggerStores:
-    return bronze.LoggerStores.from_table(read_table(spark, data_dir, "bronze_files"))
-
-
 def export_bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export what lies beyond the saved watermarks, and read it back from the files."""
+    """Export the readings beyond the saved watermarks as gzip CSV, advance the marks, and read the files back."""
     lake = _new_lake(spark)
-    marks = lake.export_marks(initial=read_table(spark, data_dir, "export_marks"))
+    marks = lake.export_marks(initial=snapshot.table(spark, data_dir, "export_marks"))
     export.export_readings(snapshot.readings(spark, data_dir), lake.bronze_path, marks)
-    return bronze.read_export(spark, lake.bronze_path).select(*_FILED_READING)
+    return fleet_export.read(spark, lake.bronze_path).select(*_FILED_READING)
 
 
 def export_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export three times, the second time without saving watermarks, and count the rows in bronze and silver."""
+    """Recover from an export that saved no watermarks, and show that bronze gets repeats but silver does not.
+
+    Of three exports, the second stops after writing its files. The result counts both layers' rows.
+    """
     lake, readings = _new_lake(spark), snapshot.readings(spark, data_dir)
     marks = lake.export_marks()
-    first, second = (readings.where(F.col("inserted_at") < instant(at)) for at in (FIRST_EXPORT_AT, INTERRUPTED_EXPORT_AT))
-    export.export_readings(first, lake.bronze_path, marks)
-    bronze.append_export(export.pending(second, marks.read()), lake.bronze_path)
+
+    def stored_by(time: datetime) -> DataFrame:
+        return readings.where(F.col("inserted_at") < instant(time))
+
+    export.export_readings(stored_by(FIRST_EXPORT_AT), lake.bronze_path, marks)
+    fleet_export.append(export.pending(stored_by(INTERRUPTED_EXPORT_AT), marks.read()), lake.bronze_path)
     export.export_readings(readings, lake.bronze_path, marks)
     lake.merge_export()
-    return lake_audits.layer_counts(bronze.read_export(spark, lake.bronze_path), lake.silver.read())
+    return lake_audits.layer_counts(fleet_export.read(spark, lake.bronze_path), lake.silver.read())
 
 
 def export_watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's export backlog and next watermark."""
-    return export.backlog(snapshot.readings(spark, data_dir), read_table(spark, data_dir, "export_marks"))
+    """Each sensor's export backlog, the state of its mark, and the watermark that the next export will save."""
+    return export.backlog(snapshot.readings(spark, data_dir), snapshot.table(spark, data_dir, "export_marks"))
 
 
 def export_lost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late readings that a nightly export by watermark misses."""
+    """The late readings that a nightly export by watermark never picks up."""
     return export.lost_rows(snapshot.readings(spark, data_dir))
 
 
+def export_overlap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late readings each of several export overlaps would rescue, for choosing one."""
+    return export.overlap_backtest(snapshot.readings(spark, data_dir))
+
+
 def silver_build_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from all logger files."""
+    """Build silver from all logger files: parse them, quarantine bad lines and drop repeated times."""
     lake = _new_lake(spark)
     silver.build(_stores(spark, data_dir), lake.silver, lake.silver_marks(), lake.quarantine_path)
     return lake.silver.read().select(*_FILED_READING)
@@ -70,60 +75,66 @@ def silver_build_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver up to the saved marks, merge the files beyond them, and return the rebuilt sensor-months."""
     lake, stores = _new_lake(spark), _stores(spark, data_dir)
-    marks = lake.silver_marks(initial=read_table(spark, data_dir, "silver_marks"))
-    lake.silver.overwrite(silver.first_lines(silver.with_is_new(stores.files, marks.read()).where("NOT is_new")))
+    marks = lake.silver_marks(initial=snapshot.table(spark, data_dir, "silver_marks"))
+    lake.silver.overwrite(silver.first_lines(silver.with_is_new(stores.files, marks.read()).where(~F.col("is_new"))))
     rebuilt = silver.merge_new_files(stores, lake.silver, marks, lake.quarantine_path)
     return lake.silver.read().join(by_size(rebuilt), SENSOR_MONTH, "left_semi").select(*_FILED_READING)
 
 
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the logger files, and fill in what they lack from the readings table."""
+    """Build silver from the logger files, and repair it with the readings that never reached them."""
     table = _new_lake(spark).silver
     table.overwrite(silver.first_lines(_stores(spark, data_dir).files))
     silver.backfill(snapshot.readings(spark, data_dir), table)
     return table.read().select(*_FILED_READING, "origin")
 
 
-def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run export, merge, marts and tests on an empty lake, and return the daily mart."""
+def lake_end_to_end(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Run export, silver merge, marts and data tests on an empty lake, and return the daily mart."""
     lake = _new_lake(spark)
-    lake.run(snapshot.readings(spark, data_dir), snapshot.NOW)
+    lake.run(snapshot.readings(spark, data_dir), now)
     return lake.warehouse().model("daily_summary")
 
 
 def lake_local_month_scan(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 10) -> DataFrame:
-    """Store the readings by UTC month, and read one local month back."""
+    """Store the readings by UTC month, and read one local month back from just the folders that can hold it."""
     return read_local_month(archive(snapshot.readings(spark, data_dir), new_folder(spark, "archive")), year, month)
 
 
 def bronze_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that the next silver merge reads."""
-    return lake_audits.pending_files(_stores(spark, data_dir), read_table(spark, data_dir, "silver_marks"))
+    """Plan the next silver merge: the new files, and all other files of the months that they touch."""
+    return lake_audits.pending_files(_stores(spark, data_dir), snapshot.table(spark, data_dir, "silver_marks"))
 
 
 def bronze_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that a nightly merge by key overlooks."""
+    """The files that a nightly merge by key overlooks, and whether a later rebuild of their month rescued them."""
     return lake_audits.skipped_files(_stores(spark, data_dir))
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every logger file, and quarantine the bad lines."""
-    stores = _stores(spark, data_dir)
-    store(bronze.bad_lines(stores.files), _new_lake(spark).quarantine_path)
-    return lake_audits.file_audit(stores)
+    """Count every logger file's good, bad and misfiled lines, and quarantine the bad ones."""
+    return lake_audits.audit_files(_stores(spark, data_dir), _new_lake(spark).quarantine_path)
 
 
 def bronze_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated instants in bronze, and whether their values conflict."""
+    """What silver discards: the repeated instants in bronze, and whether their values conflict."""
     return lake_audits.duplicate_report(_stores(spark, data_dir))
 
 
 def source_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table against bronze, per sensor and month."""
-    marks = read_table(spark, data_dir, "export_marks")
+    """The readings table against bronze: what was delivered, is pending, went missing or has no source."""
+    marks = snapshot.table(spark, data_dir, "export_marks")
     return lake_audits.reconcile(snapshot.readings(spark, data_dir), _stores(spark, data_dir), marks)
 
 
 def approx_partition_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each month partition."""
+    """Size each month partition cheaply: its rows, and estimates of its sensors and its distinct readings."""
     return lake_audits.partition_sizes(snapshot.readings(spark, data_dir))
+
+
+def _new_lake(spark: SparkSession) -> Lake:
+    return Lake(spark, new_folder(spark, "lake"))
+
+
+def _stores(spark: SparkSession, data_dir: str) -> LoggerStores:
+    return LoggerStores.from_table(snapshot.table(spark, data_dir, "bronze_files"))

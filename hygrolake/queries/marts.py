@@ -9,19 +9,20 @@ from hygrolake.plans.incremental import IncrementalDailyMart
 from hygrolake.plans.quality import require_key
 from hygrolake.plans.warehouse import MARTS, STAGING
 from hygrolake.queries import snapshot
-from hygrolake.sources.storage import new_folder, store
+from hygrolake.queries.snapshot import NOW
+from hygrolake.sources.scratch import new_folder
+from hygrolake.sources.storage import store
 
 FIRST_LOAD_BEFORE = datetime(2024, 11, 1)
 
 
 def stg_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view of valid, typed readings with local time."""
-    snapshot.warehouse(spark, data_dir)
-    return spark.table(STAGING)
+    """Publish the view of valid, typed readings with local time, which all marts and panels read."""
+    return snapshot.warehouse(spark, data_dir).model(STAGING)
 
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the readings that staging drops, each with its reason."""
+    """Quarantine the readings that staging drops, each with its reason, so that none vanishes unexplained."""
     return store(staging.rejected(snapshot.readings(spark, data_dir)), new_folder(spark, "rejected_readings"))
 
 
@@ -39,50 +40,50 @@ def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of quartiles per sensor and local month, and check its key."""
+    """Build the mart of approximate quartiles per sensor and local month, for box plots, and check its key."""
     return require_key(snapshot.mart(spark, data_dir, "monthly_summary"), "month")
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of means per sensor, month of the year and local hour."""
+    """Build the mart of means per sensor, month of the year and local hour: the daily cycle across seasons."""
     return snapshot.mart(spark, data_dir, "hourly_profile")
 
 
-def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of each sensor's coldest, hottest and most humid days of the past year."""
-    return snapshot.mart(spark, data_dir, "extreme_days")
+def extreme_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Build the mart of each sensor's 15 coldest, hottest and most humid days of the past year."""
+    return snapshot.mart(spark, data_dir, "extreme_days", now)
 
 
 def humidity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of each sensor's longest runs of high humidity."""
+    """Build the mart of each sensor's 50 longest runs of humidity at or above 60 percent."""
     return snapshot.mart(spark, data_dir, "humidity_streaks").drop("rank")
 
 
 def humidity_streaks_gap_aware(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs of high humidity by real elapsed time; a silence ends a run."""
+    """All runs of high humidity by real elapsed time, for sensors of any cadence; a silence ends a run."""
     return streaks.gap_aware_streaks(snapshot.staged(spark, data_dir))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the view and all marts, and report what each holds."""
-    return snapshot.warehouse(spark, data_dir, *MARTS).inventory()
+def warehouse_build(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Build the view and all marts in dependency order, and report the rows, sensors and readings of each."""
+    return snapshot.warehouse(spark, data_dir, *MARTS, now=now).inventory()
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary of the whole fleet."""
+    """The daily summary of the whole fleet, with how many sensors reported and how many were damp."""
     return marts.fleet_daily_summary(snapshot.staged(spark, data_dir))
 
 
-def fleet_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's coldest, hottest and most humid sensor-days of the past year."""
-    return marts.fleet_extreme_days(snapshot.daily(spark, data_dir), snapshot.TODAY)
+def fleet_extreme_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The fleet's 15 coldest, hottest and most humid sensor-days of the past year."""
+    return marts.fleet_extreme_days(snapshot.daily(spark, data_dir), now.date())
 
 
 def monthly_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact box plots per sensor, local month and measure."""
+    """Exact quartiles, whiskers and outlier counts per sensor, local month and measure."""
     return distributions.monthly_box_plots(snapshot.staged(spark, data_dir))
 
 
 def fleet_quartiles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's quartiles per month, per year and for all time."""
+    """The fleet's quartiles of temperature and humidity per month, per year and for all time."""
     return distributions.fleet_quartiles(snapshot.staged(spark, data_dir))

@@ -1,51 +1,58 @@
 """Baselines, calibration, forecasts and clusters."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.models import baselines, calibration, clusters, forecast
 from hygrolake.queries import snapshot
-from hygrolake.sources.storage import new_folder, store
+from hygrolake.queries.snapshot import NOW
+from hygrolake.sources.scratch import new_folder
+from hygrolake.sources.storage import store
 
 # Anomalies are sought in the last week, and forecasts are judged on the last two weeks of whole days.
-SCORED_SINCE = snapshot.NOW - timedelta(days=7)
-HELD_OUT = (snapshot.TODAY - timedelta(days=14), snapshot.TODAY - timedelta(days=1))
+SCORED_PERIOD = timedelta(days=7)
+HELD_OUT_DAYS = 14
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's normal humidity per month, without its spikes."""
+    """Each sensor's normal humidity per month, without the spikes that the fixed range filter lets through."""
     return baselines.clipped_baselines(snapshot.staged(spark, data_dir))
 
 
-def daily_cycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store each sensor's daily humidity cycle, and list the recent readings that break it."""
-    staged = snapshot.staged(spark, data_dir)
-    cycles = store(baselines.learn_daily_cycles(staged, SCORED_SINCE), new_folder(spark, "daily_cycles"))
-    return baselines.cycle_anomalies(staged, cycles, SCORED_SINCE)
+def daily_cycle_anomalies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Learn and store each sensor's usual humidity by hour, and list the last week's readings that depart from it."""
+    staged, since = snapshot.staged(spark, data_dir), now - SCORED_PERIOD
+    cycles = store(baselines.learn_daily_cycles(staged, since), new_folder(spark, "daily_cycles"))
+    return baselines.cycle_anomalies(staged, cycles, since)
 
 
 def sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How damp each sensor is, whatever seasons it covers."""
+    """How damp each sensor is, made comparable between sensors that cover different seasons."""
     return calibration.sensor_offsets(snapshot.daily(spark, data_dir))
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sensors drift, since when and how fast."""
+    """Which sensors drift, since when and how fast, so that they can be replaced before they raise false alerts."""
     return calibration.sensor_drift(snapshot.daily(spark, data_dir))
 
 
-def humidity_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and store the forecast of the next day's mean humidity."""
-    return forecast.forecast_humidity(snapshot.staged(spark, data_dir), HELD_OUT, new_folder(spark, "model")).forecasts
+def humidity_forecast_next_day(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Train and store a forecast of the next day's mean humidity, and try it on the last two weeks."""
+    staged = snapshot.staged(spark, data_dir)
+    return forecast.forecast_humidity(staged, _held_out(now), new_folder(spark, "model")).forecasts
 
 
-def humid_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and store the forecast of a humid next day."""
+def humid_day_risk(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Train and store a forecast of whether the next day reaches high humidity, and try it on the last two weeks."""
     staged = snapshot.staged(spark, data_dir)
-    return forecast.forecast_humid_days(staged, HELD_OUT, new_folder(spark, "model")).forecasts
+    return forecast.forecast_humid_days(staged, _held_out(now), new_folder(spark, "model")).forecasts
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of sensors with similar daily temperature cycles."""
+    """Four groups of sensors with similar daily temperature cycles, such as heated, sunny or sheltered rooms."""
     return clusters.profile_clusters(snapshot.staged(spark, data_dir))
+
+
+def _held_out(now: datetime) -> tuple[date, date]:
+    return now.date() - timedelta(days=HELD_OUT_DAYS), now.date() - timedelta(days=1)

@@ -1,80 +1,82 @@
 """The dashboard, panel by panel and as a whole."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hygrolake.plans import coverage, dashboard, panels
+from hygrolake.plans import coverage, dashboard, panel_requests, panels
 from hygrolake.queries import snapshot
-from hygrolake.sources.storage import new_folder
-from hygrolake.sources.tables import read_table
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "panel_requests")
+from hygrolake.queries.snapshot import NOW
+from hygrolake.sources.scratch import new_folder
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all panels for every sensor over the default range, and report their sizes."""
-    warehouse = snapshot.warehouse(spark, data_dir, *dashboard.MARTS_SHOWN)
-    return dashboard.refresh(warehouse, snapshot.NOW, new_folder(spark, "dashboard"))
+def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Store all 13 panels for every sensor over the last 90 days, and report their sizes."""
+    warehouse = snapshot.warehouse(spark, data_dir, *dashboard.MARTS_SHOWN, now=now)
+    return dashboard.refresh(warehouse, now, new_folder(spark, "dashboard"))
 
 
 def panel_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's latest valid reading with its colours."""
+    """Each sensor's latest valid temperature and humidity, with the colours that the dashboard gives them."""
     return panels.with_colours(panels.latest_readings(snapshot.staged(spark, data_dir)))
 
 
-def panel_freshness_and_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's number of valid readings and the age of the last."""
-    return panels.freshness_and_total(snapshot.readings(spark, data_dir), snapshot.NOW)
+def panel_freshness_and_total(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each sensor's number of valid readings and the minutes since the last."""
+    return panels.freshness_and_total(snapshot.readings(spark, data_dir), now)
 
 
 def last_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's last reported value of every measure."""
+    """Each sensor's last reported value of every measure, even if later rows lack that measure."""
     return panels.last_known_values(snapshot.readings(spark, data_dir))
 
 
 def panel_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature and humidity over each requested range."""
+    """Temperature and humidity over each requested range: single readings up to 30 days, daily means beyond."""
     staged, daily = snapshot.staged(spark, data_dir), snapshot.daily(spark, data_dir)
-    return panels.timeseries(staged, daily, _requests(spark, data_dir))
+    return panel_requests.timeseries(staged, daily, _requests(spark, data_dir))
 
 
 def panel_timeseries_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum and mean of the points drawn for each request."""
-    return panels.timeseries_legend(snapshot.staged(spark, data_dir), _requests(spark, data_dir))
+    return panel_requests.timeseries_legend(snapshot.staged(spark, data_dir), _requests(spark, data_dir))
 
 
 def panel_rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 7-day and 30-day moving means over each requested range."""
+    """The 7-day and 30-day moving means of the points drawn for each request."""
     staged, daily = snapshot.staged(spark, data_dir), snapshot.daily(spark, data_dir)
-    return panels.rolling_averages(staged, daily, _requests(spark, data_dir))
+    return panel_requests.rolling_averages(staged, daily, _requests(spark, data_dir))
 
 
 def panel_daily_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily minimum, mean and maximum over each requested range, from the daily mart."""
-    return panels.daily_ranges(snapshot.mart(spark, data_dir, "daily_summary"), _requests(spark, data_dir))
+    return panel_requests.daily_ranges(snapshot.mart(spark, data_dir, "daily_summary"), _requests(spark, data_dir))
 
 
 def panel_hour_month_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of both heatmaps, from the hourly mart."""
+    """The cells of the temperature and humidity heatmaps by month and hour, from the hourly mart."""
     return panels.hour_month_heatmaps(snapshot.mart(spark, data_dir, "hourly_profile"))
 
 
-def panel_ranked_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables of coldest and most humid days, from the mart of extreme days."""
-    return panels.ranked_days(snapshot.mart(spark, data_dir, "extreme_days"))
+def panel_ranked_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The tables of each sensor's coldest and most humid days, from the mart of extreme days."""
+    return panels.ranked_days(snapshot.mart(spark, data_dir, "extreme_days", now))
 
 
 def panel_longest_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of longest streaks, from the streak mart."""
+    """The table of each sensor's 20 longest streaks of high humidity, from the streak mart."""
     return panels.longest_streaks(snapshot.mart(spark, data_dir, "humidity_streaks"))
 
 
 def time_in_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time that each sensor spent in each colour per month."""
+    """The time that each sensor spent per month in each of the dashboard's colours."""
     return coverage.time_in_bands(snapshot.staged(spark, data_dir))
 
 
-def calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's past year as a calendar of means and coverage."""
-    return coverage.calendar_heatmap(snapshot.staged(spark, data_dir), snapshot.TODAY)
+def calendar_heatmap(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each sensor's past year as a calendar of daily means and data coverage, empty days included."""
+    return coverage.calendar_heatmap(snapshot.staged(spark, data_dir), now.date())
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot.table(spark, data_dir, "panel_requests")

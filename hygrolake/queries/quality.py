@@ -1,48 +1,56 @@
 """Whether the data can be trusted: tests, freshness, gaps, cadence and delays."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.plans import coverage, distributions, quality
 from hygrolake.queries import snapshot
-from hygrolake.sources.storage import new_folder
+from hygrolake.queries.snapshot import NOW
+from hygrolake.sources.scratch import new_folder
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tested models, and count the failures of every data test."""
-    warehouse = snapshot.warehouse(spark, data_dir, *(test.model for test in quality.DATA_TESTS))
-    return quality.run_data_tests(warehouse, snapshot.NOW).rows
+def warehouse_tests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Build the tested models, and count the failures of all ten data tests: nulls, repeated keys and gaps."""
+    warehouse = snapshot.warehouse(spark, data_dir, *(test.model for test in quality.DATA_TESTS), now=now)
+    return quality.run_data_tests(warehouse, now).rows
 
 
-def value_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the documented ranges on the built models."""
-    return quality.value_domain_checks(snapshot.warehouse(spark, data_dir, "hourly_profile", "extreme_days"))
+def value_domain_checks(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Check the built models for values outside their documented ranges, and that °F agrees with °C."""
+    return quality.value_domain_checks(snapshot.warehouse(spark, data_dir, "hourly_profile", "extreme_days", now=now))
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How stale each sensor's raw data is."""
-    return quality.source_freshness(snapshot.readings(spark, data_dir), snapshot.NOW)
+def source_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """How stale each sensor's raw data is: a warning after two hours and an error after six."""
+    return quality.source_freshness(snapshot.readings(spark, data_dir), now)
 
 
-def recent_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the downtime test, and list the past week's long silences."""
-    return quality.check_downtime(snapshot.staged(spark, data_dir), snapshot.NOW, new_folder(spark, "recent_gaps")).rows
+def recent_gaps(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Run the downtime test, and list the past week's silences of more than two hours that make it fail."""
+    return quality.check_downtime(snapshot.staged(spark, data_dir), now, new_folder(spark, "recent_gaps")).rows
 
 
 def pooled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages of the whole fleet."""
+    """Outages of the whole system: more than two hours without a valid reading from any sensor."""
     return coverage.fleet_outages(snapshot.staged(spark, data_dir))
 
 
 def reading_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intervals between each sensor's readings."""
+    """The intervals between each sensor's readings, to see where the marts' assumption of 30 minutes holds."""
     return coverage.reading_cadence(snapshot.staged(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of frozen values."""
+    """Stretches of frozen values, a failure that the range, gap and freshness tests all miss."""
     return coverage.stuck_runs(snapshot.readings(spark, data_dir))
 
 
+def poll_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of consecutive failed polls and when they ended, to tell a failing logger from a stray error."""
+    return coverage.poll_failure_runs(snapshot.table(spark, data_dir, "sensor_polls"))
+
+
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late readings arrived on each day."""
+    """How late readings arrived on each day, for choosing export overlaps and lateness limits."""
     return distributions.arrival_delays(snapshot.readings(spark, data_dir))

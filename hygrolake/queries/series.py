@@ -7,36 +7,36 @@ from hygrolake.queries import snapshot
 
 
 def moving_averages_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means over each sensor's last 336 and 1,440 readings."""
+    """The dashboard's means over the last 336 and 1,440 readings, at every reading of each sensor."""
     return trends.over_readings(snapshot.staged(spark, data_dir), "sensor_id", "read_at_utc", "reading_no")
 
 
 def moving_averages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means over each sensor's last 7 and 30 daily means."""
+    """Means over the last 7 and 30 daily means, on every day of each sensor."""
     points = trends.daily_points(snapshot.daily(spark, data_dir))
     return trends.over_days(points, "sensor_id", "day", "day_no").drop("day_no")
 
 
 def moving_averages_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means over each sensor's last 7 and 30 days of elapsed time."""
+    """Means over each sensor's last 7 and 30 days of elapsed time, which stay right whatever its cadence."""
     return trends.over_time(snapshot.staged(spark, data_dir))
 
 
 def resample_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor on a half-hour grid, with short gaps filled."""
+    """Every sensor on the half-hour grid that the marts assume, with gaps of up to two hours interpolated."""
     return coverage.resample(snapshot.staged(spark, data_dir))
 
 
 def pooled_reading_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless number for every valid reading of the fleet."""
+    """A gapless number for every valid reading, in one time order across the fleet."""
     return trends.pooled_index(snapshot.staged(spark, data_dir))
 
 
 def pooled_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means over the last 336 and 1,440 readings of the pooled series."""
+    """Means over the last 336 and 1,440 readings when all sensors form one series."""
     return trends.over_readings(snapshot.staged(spark, data_dir), None, "read_at_utc", "reading_no")
 
 
 def pooled_humidity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of high humidity in the pooled series."""
+    """Every run of high humidity when all sensors form one series."""
     return streaks.pooled_runs(snapshot.staged(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The snapshot that the queries read: when it was taken, and its tables."""
+"""The snapshot that the queries read: a folder with `<table>.parquet` for each input table."""
 
 from datetime import datetime
 
@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.plans import marts, staging
 from hygrolake.plans.warehouse import Warehouse
-from hygrolake.sources.storage import new_folder
-from hygrolake.sources.tables import read_table
+from hygrolake.sources.scratch import new_folder
+from hygrolake.sources.tables import read_table, stream_table
 
+# What counts as now unless a query is told otherwise. It is fixed so that results can be repeated.
 NOW = datetime(2024, 11, 8, 12)
-TODAY = NOW.date()
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, which is a file or a folder of files."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream. That takes a folder or a pattern but no file, so braces make it a pattern."""
+    return stream_table(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "readings")
+    """The raw readings."""
+    return table(spark, data_dir, "readings")
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid readings, typed and with local time."""
     return staging.stage(readings(spark, data_dir))
 
 
@@ -26,11 +38,11 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_summary(staged(spark, data_dir))
 
 
-def warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+def warehouse(spark: SparkSession, data_dir: str, *names: str, now: datetime = NOW) -> Warehouse:
     """A new warehouse with the named marts built."""
-    return Warehouse(readings(spark, data_dir), new_folder(spark, "marts")).build(TODAY, names)
+    return Warehouse(readings(spark, data_dir), new_folder(spark, "marts")).build(now.date(), names)
 
 
-def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def mart(spark: SparkSession, data_dir: str, name: str, now: datetime = NOW) -> DataFrame:
     """One mart, built and read back."""
-    return warehouse(spark, data_dir, name).model(name)
+    return warehouse(spark, data_dir, name, now=now).model(name)

@@ -7,70 +7,71 @@ each job orders rows itself. `sources.replay` feeds a table in several.
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.plans import lake_audits
-from hygrolake.sources.storage import new_folder
-from hygrolake.sources.tables import stream_table
+from hygrolake.queries import snapshot
+from hygrolake.sources.scratch import new_folder
 from hygrolake.streaming.alerts import ArrivalAlerts
 from hygrolake.streaming.job import StreamJob
 from hygrolake.streaming.lake import BronzeExport, Router, SilverMerge
 from hygrolake.streaming.logger import Ingest, Logger
 from hygrolake.streaming.marts import CurrentConditions, DailySummary, SlidingHumidity
-from hygrolake.streaming.monitors import GapMonitor, StreakTracker
-
-
-def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return job(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, table))
+from hygrolake.streaming.silences import GapMonitor
+from hygrolake.streaming.streaks import StreakTracker
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each successful poll once."""
-    return _caught_up(Ingest, spark, data_dir, "sensor_polls")
+    """Run the logger: store each successful poll once as a reading, and record the failed ones."""
+    return _caught_up(Ingest, spark, data_dir)
 
 
 def logger_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the polls, and return the alerts that they raise."""
-    return _caught_up(Logger, spark, data_dir, "sensor_polls")
+    """Run the logger with its alert: store the polls, check the 12-hour mean at each, and return the alerts."""
+    return _caught_up(Logger, spark, data_dir)
 
 
 def stream_humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on every insert by what was known at that moment."""
-    return _caught_up(ArrivalAlerts, spark, data_dir, "readings")
+    """Alert on every insert by what was known at that moment, so that late rows revise no decision."""
+    return _caught_up(ArrivalAlerts, spark, data_dir)
 
 
 def stream_bronze_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every reading exactly once, and report what the month folders hold."""
-    return lake_audits.folder_contents(_caught_up(BronzeExport, spark, data_dir, "readings"))
+    """Export every reading exactly once however late it comes, and report what the month folders hold."""
+    return lake_audits.folder_contents(_caught_up(BronzeExport, spark, data_dir))
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge logger files into silver as they come."""
-    return _caught_up(SilverMerge, spark, data_dir, "bronze_files")
+    """Merge logger files into silver as they come, including the late ones that a merge by key would miss."""
+    return _caught_up(SilverMerge, spark, data_dir)
 
 
 def stream_dedup_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the readings, and count the accepted, repeated, late and invalid ones."""
-    return _caught_up(Router, spark, data_dir, "readings")
+    """Route the readings, and account for each as accepted, repeated, late or invalid."""
+    return _caught_up(Router, spark, data_dir)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily mart from the stream."""
-    return _caught_up(DailySummary, spark, data_dir, "readings")
+    """Keep the daily mart current from the stream, letting late rows correct past days."""
+    return _caught_up(DailySummary, spark, data_dir)
 
 
 def stream_sliding_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the 12-hour means that start on every hour."""
-    return _caught_up(SlidingHumidity, spark, data_dir, "readings")
+    """Keep the 12-hour humidity means that start on every hour, flagged against the alert threshold."""
+    return _caught_up(SlidingHumidity, spark, data_dir)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each sensor's latest reading and total."""
-    return _caught_up(CurrentConditions, spark, data_dir, "readings")
+    """Keep each sensor's latest valid reading and running total, for the dashboard's headline panels."""
+    return _caught_up(CurrentConditions, spark, data_dir)
 
 
 def stream_gap_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the list of silences, ended or not."""
-    return _caught_up(GapMonitor, spark, data_dir, "readings")
+    """Keep the list of silences of more than two hours, including those of sensors that never came back."""
+    return _caught_up(GapMonitor, spark, data_dir)
 
 
 def stream_humidity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the list of humidity streaks, ended or not."""
-    return _caught_up(StreakTracker, spark, data_dir, "sensor_polls")
+    """Keep the list of high-humidity streaks from the polls, both finished and still running."""
+    return _caught_up(StreakTracker, spark, data_dir)
+
+
+def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return job(spark, new_folder(spark, "stream")).catch_up(snapshot.stream(spark, data_dir, job.input_table))

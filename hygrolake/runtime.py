@@ -1,33 +1,51 @@
-"""The Spark session, the size limits that are tuned through it, and running jobs side by side."""
+"""The Spark session, the size limits that are tuned through it, and running jobs side by side.
 
-from collections.abc import Callable, Iterable
+The limits only decide how work is spread. No result depends on them.
+"""
+
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 BLOCK_ROWS = "spark.hygrolake.blockRows"
 BROADCAST_ROWS = "spark.hygrolake.broadcastRows"
 COOLDOWN_ROWS = "spark.hygrolake.cooldownRows"
 
-_BLOCKS_PER_TASK = 4
-_MIN_BLOCK_ROWS = 2048
+# Blocks are hashed to tasks, so it takes several per task to load the tasks evenly.
+_BLOCKS_PER_TASK = 8
+_MAX_BLOCKS = 32_768
+_MIN_BLOCK_ROWS = 12_500
 
 
 def session(app_name: str = "hygrolake") -> SparkSession:
-    """A session for the jobs. Master, memory and parallelism come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """A session for unattended jobs. Master, memory and parallelism come from `spark-submit`."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that share the work after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def block_count(spark: SparkSession) -> int:
+    """The number of blocks in which a large table is spread evenly over the tasks."""
+    return min(_BLOCKS_PER_TASK * shuffle_tasks(spark), _MAX_BLOCKS)
 
 
 def block_rows(spark: SparkSession, row_count: int) -> int:
-    """Rows of one key that a task may take on; by default a quarter of its fair share of `row_count`."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    default = max(_MIN_BLOCK_ROWS, row_count // (tasks * _BLOCKS_PER_TASK))
-    return int(spark.conf.get(BLOCK_ROWS, str(default)))
+    """The size of the blocks into which a busy key of a table with `row_count` rows is cut."""
+    return int(spark.conf.get(BLOCK_ROWS, str(max(_MIN_BLOCK_ROWS, row_count // block_count(spark)))))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -40,13 +58,11 @@ def cooldown_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(COOLDOWN_ROWS, "250000"))
 
 
-def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark jobs at once, so that one job's tail does not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
-
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark jobs at once, so that one job's tail does not leave the cluster idle.
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """`in_parallel` for jobs that differ."""
-    return in_parallel(spark, lambda job: job(), jobs)
+    All of them run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

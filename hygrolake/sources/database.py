@@ -5,10 +5,6 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from hygrolake.sources.tables import SCHEMAS
 
 _ROWS_PER_EXCHANGE = "10000"
 
@@ -19,6 +15,7 @@ class Database:
 
     url: str
     table: str = "readings"
+    time_column: str = "read_at"
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -29,17 +26,16 @@ class Database:
         """
         return {
             **self._options,
-            "partitionColumn": "read_at",
+            "partitionColumn": self.time_column,
             "lowerBound": since.isoformat(" "),
             "upperBound": until.isoformat(" "),
             "fetchsize": _ROWS_PER_EXCHANGE,
-            "customSchema": "read_at timestamp_ntz, inserted_at timestamp_ntz",
+            "customSchema": f"`{self.time_column}` timestamp_ntz, inserted_at timestamp_ntz",
         }
 
     def read(self, spark: SparkSession, since: datetime, until: datetime) -> DataFrame:
-        """The table in the declared schema. Filters and column choices run in the database."""
-        rows = spark.read.load(format="jdbc", **self.scan_options(since, until))
-        return rows.select(*(F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(SCHEMAS["readings"])))
+        """The table. Filters and column choices run in the database."""
+        return spark.read.load(format="jdbc", **self.scan_options(since, until))
 
     def append(self, readings: DataFrame) -> None:
         """Insert rows, at least once: a task that is retried after its commit inserts its rows again."""

@@ -1,18 +1,23 @@
 """Saved progress of the incremental jobs, as JSON."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.sources.bronze import DATE_AND_TIME, ISO_FORMAT
-from hygrolake.sources.storage import empty, matching_paths
+from hygrolake.sources.files import exists, names_in, touch
+from hygrolake.sources.fleet_export import ISO_FORMAT
+from hygrolake.sources.logger_stores import DATE_AND_TIME
+from hygrolake.sources.storage import column_names, empty, one_row
 from hygrolake.sources.tables import SCHEMAS
 
 # The field that holds the progress in a sensor's export mark and in its silver mark.
 EXPORT_FIELD = "last_exported_timestamp"
 SILVER_FIELD = "last_key"
 
+_VERSION = "version="
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -29,23 +34,33 @@ class Progress:
 
     def version(self) -> int:
         """Number of the last complete save; 0 before the first."""
-        complete = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return max((int(path.split("/")[-2].removeprefix("version=")) for path in complete), default=0)
+        names = names_in(self.spark, self.path)
+        begun = sorted((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), reverse=True)
+        return next((version for version in begun if exists(self.spark, f"{self._folder(version)}/_COMPLETE")), 0)
 
     def read(self) -> DataFrame:
+        """The rows of the last complete save."""
         if version := self.version():
-            return self.spark.read.schema(self.schema).json(f"{self.path}/version={version}", mode="FAILFAST")
+            return self.spark.read.schema(self.schema).json(self._folder(version), mode="FAILFAST")
         return empty(self.spark, self.schema) if self.initial is None else self.initial
 
-    def value(self):
+    def save(self, rows: DataFrame) -> None:
+        """Make `rows` the progress."""
+        folder = self._folder(self.version() + 1)
+        rows.write.mode("overwrite").option("timestampNTZFormat", ISO_FORMAT).json(folder)
+        touch(self.spark, f"{folder}/_COMPLETE")
+
+    def value(self) -> Any:
         """For progress that is a single value: that value, or None before the first save."""
         row = self.read().first()
-        return row and row[0]
+        return None if row is None else row[0]
 
-    def save(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("timestampNTZFormat", ISO_FORMAT)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.json(f"{self.path}/version={self.version() + 1}")
+    def save_value(self, value: Column) -> None:
+        """Make a single constant the progress."""
+        self.save(one_row(self.spark).select(value).toDF(*column_names(self.schema)))
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION}{version}"
 
 
 def sensor_marks(spark: SparkSession, path: str, initial: DataFrame | None = None) -> Progress:
@@ -55,15 +70,9 @@ def sensor_marks(spark: SparkSession, path: str, initial: DataFrame | None = Non
 
 def advance(marks: Progress, reached: DataFrame, field: str, value: Column) -> None:
     """Save a new mark for each sensor in `reached`. The marks of all others stay, readable or not."""
-    moved = reached.select("sensor_id", F.to_json(F.struct(value.alias(field))).alias("body"))
-    marks.save(marks.read().join(moved.hint("merge"), "sensor_id", "left_anti").union(moved).hint("rebalance"))
-
-
-def _string_field(field: str) -> Column:
-    """The field of `body`, or null unless that is exactly one JSON object and the field a string."""
-    value = f"from_json(body, '{field} VARIANT', map('allowSingleQuotes', 'false')).{field}"
-    is_one_value = "json_array_length(concat('[', body, ']')) = 1"
-    return F.expr(f"CASE WHEN {is_one_value} AND schema_of_variant({value}) = 'STRING' THEN string({value}) END")
+    moved = reached.select("sensor_id", F.to_json(F.struct(value.alias(field))).alias("new_body"))
+    both = marks.read().join(moved, "sensor_id", "full")
+    marks.save(both.select("sensor_id", F.coalesce("new_body", "body").alias("body")))
 
 
 def watermarks(export_marks: DataFrame) -> DataFrame:
@@ -75,3 +84,13 @@ def watermarks(export_marks: DataFrame) -> DataFrame:
 def last_keys(silver_marks: DataFrame) -> DataFrame:
     """`sensor_id` and `last_key`, which is null if the mark is unreadable."""
     return silver_marks.select("sensor_id", _string_field(SILVER_FIELD).alias("last_key"))
+
+
+def _string_field(field: str) -> Column:
+    """The field of `body`, or null unless that is exactly one JSON object and the field a string.
+
+    `from_json` alone would overlook text after the object, and would turn a number into a string.
+    """
+    value = F.from_json("body", f"{field} variant", {"allowSingleQuotes": "false"})[field]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    return F.when(is_one_value & (F.schema_of_variant(value) == "STRING"), value.cast("string"))

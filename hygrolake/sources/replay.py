@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,7 @@ def replay(rows: DataFrame, time: str, cuts: Sequence[datetime], path: str) -> I
 
     Yields the folder as a stream after each delivery, so that a job can catch up on it before the next.
     """
-    bounds = [None, *sorted(cuts), None]
-    for start, end in zip(bounds, bounds[1:]):
+    for start, end in pairwise([None, *sorted(cuts), None]):
         delivery = rows if start is None else rows.where(F.col(time) >= instant(start))
         appending(delivery if end is None else delivery.where(F.col(time) < instant(end))).parquet(path)
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(path)

@@ -1,80 +1,41 @@
-"""Parquet tables on any file system that Spark can reach."""
+"""Plain Parquet tables."""
 
 import random
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-MONTH_FOLDERS = ("year", "month")
+from hygrolake.sources.files import exists
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def column_names(schema: str) -> list[str]:
+    """The names in a schema that is given as text."""
+    return StructType.fromDDL(schema).names
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.create(location).close()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hygrolake-"))
-    return context.getCheckpointDir()
-
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows. The limit tells the optimizer so, which then removes them from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_folder(spark)}/hygrolake/{purpose}-{uuid.uuid4().hex}"
 
-
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer removes from unions and joins."""
-    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) WHERE false")
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
 
 
 def load(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at `path`, or no rows if nothing was stored there yet."""
+    """The table at `path`, or no rows if nothing was stored there yet."""
     if not exists(spark, path):
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as stored."""
+    """Replace the table at `path` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers. They outlive any executor and go when the application ends."""
-    path = new_folder(rows.sparkSession, "scratch")
-    stored = store(rows, path)
-    file_system, location = _locate(rows.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return stored
-
-
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files to a folder.
 
@@ -83,104 +44,3 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     """
     attempt = random.SystemRandom().randrange(1, 2**31)
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A Parquet table in calendar folders, which jobs update folder by folder, one job at a time.
-
-    Files are sorted by `sort_by`. With `clustered` they also cover disjoint ranges of it, which
-    lets readers skip files and costs the writer a sampling pass.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: Sequence[str] = MONTH_FOLDERS
-    sort_by: Sequence[str] = ()
-    clustered: bool = False
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The folders that `rows` belong in. The calendar bounds their number."""
-        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
-
-    def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. Other folders are then not even listed."""
-        if partitions is None:
-            return load(self.spark, self.path, self.schema)
-        return self._read_folders(self._existing_folders(partitions))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._replace(self._arranged(rows), self.path, "static")
-
-    def insert_missing(self, touched: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not yet in their partition, which must be named in `touched`.
-
-        Stored files stay as they are, and doing it again adds nothing.
-        """
-        match_on = [*key, *self.partition_by]
-        stored = self._read_folders(self._folders_to_update(touched)).select(*match_on)
-        self._save(appending(self._arranged(rows.join(stored.hint("merge"), match_on, "left_anti"))), self.path)
-
-    def rewrite(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions named in `touched` by `merge` of their stored rows.
-
-        Spark replaces a folder by deleting it and then moving the new one in. A stop between the
-        two would lose stored rows, so the new content is first saved beside the table, and the
-        next update finishes an interrupted replacement from there.
-        """
-        folders = self._folders_to_update(touched)
-        merged = self._arranged(merge(self._read_folders(folders)))
-        if folders:
-            self._replace(merged, self._pending, "static")
-            _touch(self.spark, f"{self._pending}/_READY")
-            self._publish_pending()
-        else:
-            self._replace(merged, self.path, "dynamic")
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/_rewrite/rows"
-
-    def _publish_pending(self) -> None:
-        if exists(self.spark, f"{self._pending}/_READY") and not exists(self.spark, f"{self._pending}/_PUBLISHED"):
-            rows = load(self.spark, self._pending, self.schema)
-            self._replace(rows.sortWithinPartitions(*self.partition_by, *self.sort_by), self.path, "dynamic")
-            _touch(self.spark, f"{self._pending}/_PUBLISHED")
-
-    def _folders_to_update(self, rows: DataFrame) -> list[str]:
-        if not exists(self.spark, self.path):
-            return []
-        self._publish_pending()
-        return self._existing_folders(self.partitions_of(rows))
-
-    def _existing_folders(self, partitions: Iterable[tuple]) -> list[str]:
-        folders = (
-            "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
-            for values in partitions
-        )
-        return [folder for folder in folders if exists(self.spark, folder)]
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Either way a large partition is shared by many tasks, and a small one becomes one file."""
-        order = [*self.partition_by, *self.sort_by]
-        rows = rows.select(*self.columns)
-        spread = rows.repartitionByRange(*order) if self.clustered else rows.hint("rebalance", *self.partition_by)
-        return spread.sortWithinPartitions(*order)
-
-    def _replace(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        self._save(rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode), path)
-
-    def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.partitionBy(*self.partition_by).option("compression", "snappy").parquet(path)

@@ -1,6 +1,8 @@
 """The input tables and their declared schemas. All times are zoneless and mean UTC."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MEASURES = ("temperature_c", "temperature_f", "humidity_percent")
 
@@ -21,15 +23,28 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which is one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder, read with the schema of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream of its files, oldest first. By default a batch takes all that are waiting."""
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files in a folder or under a pattern as a stream, oldest first.
+
+    By default a batch takes all the files that are waiting.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream accepts a folder or a pattern but no single file; the braces make the name a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(path)
+
+
+def as_readings(rows: DataFrame) -> DataFrame:
+    """The columns of the readings table in their declared types, from a source that has types of its own."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS["readings"])))
+
+
+def of_one_logger(rows: DataFrame, sensor_id: int) -> DataFrame:
+    """Readings from the table of a single logger, which has just `timestamp` and the measures."""
+    time = F.col("timestamp")
+    return as_readings(rows.withColumns({"sensor_id": F.lit(sensor_id), "read_at": time, "inserted_at": time}))

@@ -10,13 +10,14 @@ from hygrolake.functions.measures import finite
 from hygrolake.functions.times import instant
 from hygrolake.operators.cooldown import with_cooldown
 from hygrolake.operators.joins import look_up
-from hygrolake.operators.ranking import top
+from hygrolake.operators.ranking import first_per_key
 from hygrolake.operators.series import Series
 from hygrolake.operators.windows import running_sums
 from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule
 from hygrolake.runtime import together
-from hygrolake.sources.storage import materialize
-from hygrolake.streaming.job import Log, MicroBatchJob, State
+from hygrolake.sources.scratch import materialize
+from hygrolake.streaming.job import MicroBatchJob
+from hygrolake.streaming.tables import Log, State
 
 
 class AlertLog:
@@ -34,33 +35,37 @@ class AlertLog:
         self.latest = State(spark, f"{path}/state/latest_alerts", f"{schema}, is_final boolean")
 
     def read(self) -> DataFrame:
+        """All alerts so far."""
         return self.table.read()
 
     def skip(self, batch_id: int) -> None:
+        """For a batch in which nothing was checked."""
         self.latest.hand_on(batch_id)
 
     def record(self, breaches: DataFrame, first: datetime, last: datetime, batch_id: int) -> None:
         """Raise the alerts among the breaches from `first` to `last`, the span of the batch."""
-        in_span = F.col("detected_at").between(instant(first), instant(last))
+        detected_at, is_final = F.col("detected_at"), F.col("is_final")
+        in_span = detected_at.between(instant(first), instant(last))
         known = self.latest.before(batch_id)
-        alerted = known.where("is_final").selectExpr("sensor_id", "detected_at AS alerted_at")
+        alerted = known.where(is_final).select("sensor_id", detected_at.alias("alerted_at"))
+        # A sensor's last final alert goes first among its candidates, and so starts the cooldown.
         candidates = (
             look_up(materialize(breaches.where(in_span)), alerted, "sensor_id")
-            .where("alerted_at IS NULL OR detected_at > alerted_at")
+            .where(F.isnull("alerted_at") | (detected_at > F.col("alerted_at")))
             .drop("alerted_at")
             .withColumn("is_final", F.lit(False))
-            .unionByName(known.where(F.col("is_final") | ~in_span))
+            .unionByName(known.where(is_final | ~in_span))
         )
         alerts = materialize(with_cooldown(candidates, ["sensor_id"], "detected_at", self.rule.cooldown))
-        settles = F.expr("NOT is_final") & (F.col("detected_at") < instant(last))
-        judged = alerts.withColumn("is_final", F.col("is_final") | settles)
-        latest = top(judged, ["sensor_id", "is_final"], [F.desc("detected_at")], 1).where("is_final").drop("rank")
-        still_open = judged.where("NOT is_final")
+        settles = ~is_final & (detected_at < instant(last))
+        judged = alerts.withColumn("is_final", is_final | settles)
+        last_final = first_per_key(judged.where(is_final), ["sensor_id"], [detected_at.desc()])
+        still_open = judged.where(~is_final)
         together(
             self.spark,
             lambda: self.table.append(alerts.where(settles), batch_id),
             lambda: self.table.replace_open(still_open),
-            lambda: self.latest.save(latest.union(still_open), batch_id),
+            lambda: self.latest.save(last_final.union(still_open), batch_id),
         )
 
 
@@ -82,43 +87,46 @@ class ArrivalAlerts(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        expires_at = F.col("read_at") + F.lit(self.rule.window)
+        expires_at = F.col("read_at") + self.rule.window
         return stream.select(
             "sensor_id", "inserted_at", expires_at.alias("expires_at"), finite("humidity_percent").alias("humidity")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        inserted_at = F.col("inserted_at")
         held = self.window.before(batch_id)
-        clock = instant(held.selectExpr("max(inserted_at)").first()[0] or datetime.min)
-        arrived = batch.withColumns({"inserted_at": F.greatest("inserted_at", clock), "is_new": F.lit(True)})
+        clock = instant(held.agg(F.max(inserted_at)).first()[0] or datetime.min)
+        arrived = batch.withColumns({"inserted_at": F.greatest(inserted_at, clock), "is_new": F.lit(True)})
         rows = arrived.unionByName(held, allowMissingColumns=True)
-        row_count, largest, first, last = rows.selectExpr(
-            "count(*)", "coalesce(max(abs(humidity)), 0D)", "min(inserted_at) FILTER (WHERE is_new)", "max(inserted_at)"
+        row_count, largest, first, last = rows.agg(
+            F.count("*"), F.max(F.abs("humidity")), F.min(F.when(F.col("is_new"), inserted_at)), F.max(inserted_at)
         ).first()
         if first is None:
             self.alerts.skip(batch_id)
             self.window.hand_on(batch_id)
             return
-        live = rows.where((F.col("expires_at") > instant(last)) | (F.col("inserted_at") == instant(last)))
+        breaches = self._breaches(rows, row_count, ExactMean(largest or 0))
+        live = rows.where((F.col("expires_at") > instant(last)) | (inserted_at == instant(last)))
         together(
             self.spark,
-            lambda: self.alerts.record(self._breaches(rows, row_count, ExactMean(largest)), first, last, batch_id),
-            lambda: self.window.save(live.drop("is_new"), batch_id),
+            lambda: self.alerts.record(breaches, first, last, batch_id),
+            lambda: self.window.save(live, batch_id),
         )
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
     def _breaches(self, rows: DataFrame, row_count: int, exact: ExactMean) -> DataFrame:
         """A value is added to its sensor's sums when it arrives, and taken off again when it expires."""
+        sign = F.col("sign")
         changes = (
-            rows.withColumn("humidity", F.expr("IF(expires_at > inserted_at, humidity, NULL)"))
+            rows.withColumn("humidity", F.when(F.col("expires_at") > F.col("inserted_at"), F.col("humidity")))
             .selectExpr("sensor_id", "humidity", "stack(2, inserted_at, 1, expires_at, -1) AS (detected_at, sign)")
-            .where("sign = 1 OR humidity IS NOT NULL")
-            .withColumns({name: amount * F.col("sign") for name, amount in exact.amounts("humidity").items()})
-            .withColumn("arrivals", F.expr("greatest(sign, 0)"))
+            .where((sign > 0) | F.isnotnull("humidity"))
+            .withColumns({name: amount * sign for name, amount in exact.amounts("humidity").items()})
+            .withColumn("arrivals", (sign > 0).cast("int"))
         )
-        series = Series.of(changes, "sensor_id", "detected_at", 2 * row_count)
-        sums = running_sums(changes, series, exact.columns, per_instant=["arrivals"]).where("arrivals > 0")
+        series = Series.of(changes, "sensor_id", "detected_at", row_count=2 * row_count)
+        sums = running_sums(changes, series, exact.columns, per_instant=["arrivals"]).where(F.col("arrivals") > 0)
         means = sums.select("sensor_id", "detected_at", exact.mean().alias("avg_humidity"), "value_count")
         return self.rule.judged(means).where("is_breach").drop("is_breach")
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()

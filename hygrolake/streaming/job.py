@@ -1,24 +1,19 @@
-"""What the streaming jobs share: starting and resuming, and writes that a replayed batch may repeat.
-
-Spark runs a batch again if it stopped before recording it, so every write here is idempotent.
-Most jobs keep their state in tables and not in the state store. A keyed state function passes all
-rows of the busiest sensor through one task, while a table can be joined to the batch and handled by
-the same parallel operators as history. Tables also keep every past day open to late rows without
-holding it in memory.
-"""
+"""Starting and resuming the streaming jobs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hygrolake.sources.storage import PartitionedTable, empty, load, store
+from hygrolake.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
+    """Reads a stream with the schema of `input_table`, and keeps its tables and checkpoints under `path`."""
+
+    input_table: ClassVar[str] = "readings"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -54,7 +49,7 @@ class StreamJob(ABC):
 class MicroBatchJob(StreamJob):
     """A job that handles each micro-batch with batch operators."""
 
-    output_mode = "append"
+    output_mode: ClassVar[str] = "append"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filters and projections belong here. Those made on a batch no longer reach the source."""
@@ -62,76 +57,11 @@ class MicroBatchJob(StreamJob):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. Applying it again, in part or in whole, must change nothing."""
+        """Apply a batch. Spark repeats one that it had not yet recorded, so applying it again must change nothing."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"batches": self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)}
-
-
-@dataclass(frozen=True)
-class State:
-    """Rows handed from each batch to the next. Two folders take turns, so a replay finds its input intact."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def before(self, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{(batch_id - 1) % 2}")
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        store(rows, f"{self.path}/{batch_id % 2}")
-
-    def hand_on(self, batch_id: int) -> None:
-        """For a batch that changes nothing."""
-        self.save(self.before(batch_id), batch_id)
-
-
-@dataclass(frozen=True)
-class Log:
-    """A Parquet table to which each batch appends a folder of final rows.
-
-    Rows that later input may still change lie in the folder `batch=open`, which each batch
-    replaces. So a row is updated without rewriting history, and the table reads as a whole.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def read(self) -> DataFrame:
-        return load(self.spark, self.path, self.schema)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, str(batch_id))
-
-    def replace_open(self, rows: DataFrame) -> None:
-        self._write(rows, "open")
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        store(rows.select(*empty(self.spark, self.schema).columns), f"{self.path}/batch={folder}")
-
-
-def accumulate(
-    table: PartitionedTable,
-    changes: DataFrame,
-    batch_id: int,
-    key: Sequence[str],
-    totals: Sequence[Column],
-    finish: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge a batch's partial totals into a table of totals, exactly once.
-
-    `totals` are the aggregates that merge rows of one key, and `finish` derives the other columns.
-    Each stored row notes its `last_batch`, by which a replay knows what it has already added.
-    """
-
-    def merge(stored: DataFrame) -> DataFrame:
-        applied = stored.where(f"last_batch = {batch_id}").select(*key)
-        fresh = changes.join(applied.hint("merge"), list(key), "left_anti") if not applied.isEmpty() else changes
-        rows = fresh.withColumn("last_batch", F.expr(f"{batch_id}L")).unionByName(stored, allowMissingColumns=True)
-        return finish(rows.groupBy(*key).agg(*totals, F.expr("max(last_batch) AS last_batch")))
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(batch, batch_id)
 
-    table.rewrite(finish(changes), merge)
+        return {"batches": self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)}

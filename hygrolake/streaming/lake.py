@@ -6,50 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hygrolake.functions.times import with_month_folder
-from hygrolake.operators.ranking import top
+from hygrolake.functions.times import elapsed, with_month_folder
+from hygrolake.operators.ranking import first_per_key
 from hygrolake.plans import silver, staging
 from hygrolake.plans.lake import Lake
 from hygrolake.runtime import together
-from hygrolake.sources import bronze
-from hygrolake.sources.storage import MONTH_FOLDERS, PartitionedTable
+from hygrolake.sources import fleet_export
+from hygrolake.sources.logger_stores import BAD_LINE_SCHEMA, LoggerStores, bad_lines
+from hygrolake.sources.partitioned import MONTH_FOLDERS, PartitionedTable
 from hygrolake.sources.tables import MEASURES, SCHEMAS
-from hygrolake.streaming.job import Log, MicroBatchJob, StreamJob
+from hygrolake.streaming.job import MicroBatchJob, StreamJob
+from hygrolake.streaming.tables import Log
 
 MAX_DELAY = timedelta(hours=6)
+LATE = "late"
 
 
 class BronzeExport(StreamJob):
-    """Writes every reading to the fleet export exactly once, and quarantines those without a time."""
+    """Writes every reading to the fleet export exactly once, and quarantines those without a time.
+
+    Spark's file sink lists the files that it has committed, and its readers see only those.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.bronze_path = Lake(spark, path).bronze_path
+        self.untimed_path = f"{path}/quarantine/untimed_readings"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        export = bronze.as_export(stream.where("read_at IS NOT NULL")).writeStream.format("csv")
-        export = export.options(**bronze.EXPORT_OPTIONS).partitionBy(*MONTH_FOLDERS)
-        untimed = stream.where("read_at IS NULL").writeStream.format("parquet")
+        timed = fleet_export.arranged(stream.where(F.isnotnull("read_at"))).writeStream.partitionBy(*MONTH_FOLDERS)
+        untimed = stream.where(F.isnull("read_at")).writeStream
         return {
-            "export": export.option("path", Lake(self.spark, self.path).bronze_path),
-            "quarantine": untimed.option("path", f"{self.path}/quarantine/untimed_readings"),
+            "export": timed.format("csv").options(path=self.bronze_path, **fleet_export.CSV_OPTIONS),
+            "quarantine": untimed.format("parquet").options(path=self.untimed_path),
         }
 
     def result(self) -> DataFrame:
-        return bronze.read_export(self.spark, Lake(self.spark, self.path).bronze_path).drop("written_micros")
+        return fleet_export.read(self.spark, self.bronze_path)
 
 
 class SilverMerge(MicroBatchJob):
     """Upserts logger files into silver in any order. A stored row keeps its key, so a lower key can replace it."""
 
+    input_table = "bronze_files"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         lake = Lake(spark, path)
         self.silver = lake.silver
-        self.bad_lines = Log(spark, lake.quarantine_path, "sensor_id bigint, object_key string, line_no int, line string")
+        self.bad_lines = Log(spark, lake.quarantine_path, BAD_LINE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stores = bronze.LoggerStores.from_table(batch)
+        stores = LoggerStores.from_table(batch)
         together(
             self.spark,
             lambda: self.silver.rewrite(stores.listing, lambda stored: silver.first_lines(stores.files, stored)),
-            lambda: self.bad_lines.append(bronze.bad_lines(stores.files), batch_id),
+            lambda: self.bad_lines.append(bad_lines(stores.files), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -63,41 +75,43 @@ class Router(MicroBatchJob):
     first per sensor and time is accepted and the others are only counted.
     """
 
+    _KEY = ("read_at", "sensor_id")
+
     def __init__(self, spark: SparkSession, path: str, max_delay: timedelta = MAX_DELAY):
         super().__init__(spark, path)
         self.max_delay = max_delay
         readings = SCHEMAS["readings"]
-        self.accepted = PartitionedTable(spark, f"{path}/accepted", f"{readings}, year string, month string")
+        self.accepted = PartitionedTable(
+            spark, f"{path}/accepted", f"{readings}, year string, month string", sort_by=self._KEY, clustered=True
+        )
         self.set_aside = Log(spark, f"{path}/set_aside", f"{readings}, reason string")
         self.tallies = Log(spark, f"{path}/tallies", "sensor_id bigint, timely_rows bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.when(F.expr("inserted_at - read_at") > F.lit(self.max_delay), "late")
+        late = F.when(elapsed("read_at", "inserted_at") > self.max_delay, LATE)
         judged = batch.withColumn("reason", F.coalesce(staging.rejection_reason(), late))
-        timely = judged.where("reason IS NULL").drop("reason")
-        key = ["read_at", "sensor_id"]
-        first = top(timely, key, ["inserted_at", *MEASURES], 1)
-        tallies = timely.groupBy("sensor_id").agg(F.expr("count(*) AS timely_rows"))
+        timely = judged.where(F.isnull("reason")).drop("reason")
+        first = with_month_folder(first_per_key(timely, self._KEY, ["inserted_at", *MEASURES]), "read_at")
+        tallies = timely.groupBy("sensor_id").agg(F.count("*").alias("timely_rows"))
         together(
             self.spark,
-            lambda: self.accepted.insert_missing(
-                with_month_folder(timely, "read_at"), with_month_folder(first, "read_at"), key
-            ),
-            lambda: self.set_aside.append(judged.where("reason IS NOT NULL"), batch_id),
+            lambda: self.accepted.insert_missing(with_month_folder(timely, "read_at"), first, self._KEY),
+            lambda: self.set_aside.append(judged.where(F.isnotnull("reason")), batch_id),
             lambda: self.tallies.append(tallies, batch_id),
         )
 
     def result(self) -> DataFrame:
         """The counts per sensor, from the stored tables."""
+        accepted, reason = self.accepted.read().select("sensor_id", F.lit(1).alias("accepted")), F.col("reason")
         return (
             self.tallies.read()
-            .unionByName(self.accepted.read().selectExpr("sensor_id", "1 AS accepted"), allowMissingColumns=True)
+            .unionByName(accepted, allowMissingColumns=True)
             .unionByName(self.set_aside.read().select("sensor_id", "reason"), allowMissingColumns=True)
             .groupBy("sensor_id")
             .agg(
-                F.expr("count(accepted) AS accepted_rows"),
-                F.expr("coalesce(sum(timely_rows), 0) - count(accepted) AS duplicate_rows"),
-                F.expr("count_if(reason = 'late') AS late_rows"),
-                F.expr("count_if(reason <> 'late') AS invalid_rows"),
+                F.count("accepted").alias("accepted_rows"),
+                (F.zeroifnull(F.sum("timely_rows")) - F.count("accepted")).alias("duplicate_rows"),
+                F.count_if(reason == LATE).alias("late_rows"),
+                F.count_if(reason != LATE).alias("invalid_rows"),
             )
         )

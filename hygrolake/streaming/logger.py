@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.functions.measures import fahrenheit
-from hygrolake.functions.times import instant
+from hygrolake.functions.times import day_of, instant
 from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule, breaches
 from hygrolake.runtime import together
-from hygrolake.sources.storage import PartitionedTable
+from hygrolake.sources.partitioned import PartitionedTable
 from hygrolake.sources.tables import SCHEMAS
 from hygrolake.streaming.alerts import AlertLog
 from hygrolake.streaming.job import MicroBatchJob
@@ -24,19 +24,21 @@ class Ingest(MicroBatchJob):
     """Stores each successful poll once in `readings`, and each failed one with its error in `failed_polls`.
 
     A poll that is delivered again is looked for in the folder of its own day, so it is recognised
-    however much later it comes.
+    however much later it comes. Nothing is checked or rounded here; staging does that.
     """
 
+    input_table = "sensor_polls"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.readings = PartitionedTable(spark, f"{path}/readings", _READINGS, ["day"])
         self.failures = PartitionedTable(spark, f"{path}/failed_polls", f"{SCHEMAS['sensor_polls']}, day date", ["day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        polls = batch.withColumn("day", F.expr("CAST(polled_at AS DATE)"))
-        failures = polls.where("error_text IS NOT NULL").distinct()
+        polls = batch.withColumn("day", day_of("polled_at"))
+        failures = polls.where(F.isnotnull("error_text")).distinct()
         readings = (
-            polls.where("error_text IS NULL")
+            polls.where(F.isnull("error_text"))
             .distinct()
             .withColumns({"read_at": F.col("polled_at"), "temperature_f": fahrenheit("temperature_c")})
         )
@@ -63,7 +65,7 @@ class Logger(Ingest):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        first, last = batch.where("error_text IS NULL").selectExpr("min(polled_at)", "max(polled_at)").first()
+        first, last = batch.where(F.isnull("error_text")).agg(F.min("polled_at"), F.max("polled_at")).first()
         if first is None:
             self.alerts.skip(batch_id)
             return

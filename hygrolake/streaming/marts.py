@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from hygrolake.functions.exact_mean import ExactMean
 from hygrolake.functions.measures import finite
 from hygrolake.functions.times import slot, slot_start, with_month_folder
+from hygrolake.operators.joins import shuffled
 from hygrolake.plans import marts, panels, staging
 from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule
-from hygrolake.sources.storage import PartitionedTable, materialize
-from hygrolake.streaming.job import MicroBatchJob, accumulate
+from hygrolake.sources.partitioned import PartitionedTable
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import column_names
+from hygrolake.streaming.job import MicroBatchJob
+from hygrolake.streaming.tables import accumulate
 
 _HOUR = timedelta(hours=1)
 _BOOKKEEPING = "last_batch bigint, year string, month string"
+_WINDOW = (
+    "sensor_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, value_count bigint, "
+    "avg_humidity double, is_breach boolean"
+)
+_CONDITIONS = (
+    "sensor_id bigint, read_at_utc timestamp_ntz, temperature_f decimal(5,2), humidity_percent decimal(5,2), "
+    "total_readings bigint, shard int"
+)
 
 
 class DailySummary(MicroBatchJob):
@@ -47,44 +59,43 @@ class SlidingHumidity(MicroBatchJob):
         super().__init__(spark, path)
         self.rule = rule
         self.exact = ExactMean()
-        shown = "sensor_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, value_count bigint"
-        sums = ", ".join(f"{part} double" for part in self.exact.columns[1:])
-        schema = f"{shown}, avg_humidity double, is_breach boolean, first_hour bigint, {sums}, {_BOOKKEEPING}"
+        sums = ", ".join(f"{part} double" for part in self.exact.parts)
+        schema = f"{_WINDOW}, first_hour bigint, {sums}, {_BOOKKEEPING}"
         self.windows = PartitionedTable(spark, f"{path}/windows", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.where("read_at IS NOT NULL").withColumn("humidity", finite("humidity_percent"))
-        return rows.where("humidity IS NOT NULL").select("sensor_id", slot("read_at", _HOUR).alias("hour"), "humidity")
+        values = stream.select(
+            "sensor_id", slot("read_at", _HOUR).alias("hour"), finite("humidity_percent").alias("humidity")
+        )
+        return values.dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum(name).alias(name) for name in self.exact.columns]
         hours = batch.withColumns(self.exact.amounts("humidity")).groupBy("sensor_id", "hour").agg(*sums)
+        first_hours = F.sequence(F.col("hour") - (self.rule.window_hours - 1), "hour")
         # With a sensor's hours together, which the calendar bounds, its windows are summed where they are formed.
-        changes = hours.repartition("sensor_id").withColumn(
-            "first_hour", F.expr(f"explode(sequence(hour - {self.rule.window_hours - 1}, hour))")
-        )
+        changes = hours.repartition("sensor_id").withColumn("first_hour", F.explode(first_hours))
         accumulate(self.windows, changes, batch_id, ["sensor_id", "first_hour"], sums, self._finish)
 
+    def result(self) -> DataFrame:
+        return self.windows.read().select(*column_names(_WINDOW))
+
     def _finish(self, sums: DataFrame) -> DataFrame:
         windows = sums.withColumns(
             {
                 "window_start": slot_start("first_hour", _HOUR),
-                "window_end": slot_start(f"first_hour + {self.rule.window_hours}", _HOUR),
+                "window_end": slot_start(F.col("first_hour") + self.rule.window_hours, _HOUR),
                 "avg_humidity": self.exact.mean(),
             }
         )
         return with_month_folder(self.rule.judged(windows), "window_start")
 
-    def result(self) -> DataFrame:
-        return self.windows.read().select(
-            "sensor_id", "window_start", "window_end", "value_count", "avg_humidity", "is_breach"
-        )
-
 
 class CurrentConditions(MicroBatchJob):
     """Keeps each sensor's latest valid reading and running total.
 
-    This state is one row per sensor and is pre-aggregated, so it lives in Spark's state store.
+    This state is one row per sensor and is pre-aggregated, so it lives in Spark's state store. The
+    table is divided into `shards` folders, a number that must stay the same for its lifetime.
     """
 
     output_mode = "update"
@@ -92,20 +103,16 @@ class CurrentConditions(MicroBatchJob):
     def __init__(self, spark: SparkSession, path: str, shards: int = 8):
         super().__init__(spark, path)
         self.shards = shards
-        schema = (
-            "sensor_id bigint, read_at_utc timestamp_ntz, temperature_f decimal(5,2), "
-            "humidity_percent decimal(5,2), total_readings bigint, shard int"
-        )
-        self.table = PartitionedTable(spark, f"{path}/current_conditions", schema, ["shard"], ["sensor_id"])
+        self.table = PartitionedTable(spark, f"{path}/current_conditions", _CONDITIONS, ["shard"], ["sensor_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = panels.latest_readings(staging.stage(stream))
-        return latest.withColumn("shard", F.expr(f"pmod(hash(sensor_id), {self.shards})"))
+        return latest.withColumn("shard", F.pmod(F.hash("sensor_id"), F.lit(self.shards)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         self.table.rewrite(
-            changed, lambda stored: stored.join(changed.hint("merge"), "sensor_id", "left_anti").unionByName(changed)
+            changed, lambda stored: stored.join(shuffled(changed), "sensor_id", "left_anti").unionByName(changed)
         )
 
     def result(self) -> DataFrame:
