@@ -1,43 +1,43 @@
-"""Comparing results with each other and with their SQL definitions."""
+"""Comparing results with each other and with SQL over the same tables."""
 
 import math
 from collections.abc import Iterable
-from pathlib import Path
+from dataclasses import dataclass
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hygrolake.queries import sql_definition
+from hygrolake.queries import catalog, sql_definition
 from hygrolake.sources.tables import SCHEMAS
 
+SNAPSHOTS = ["sample", "busy", "copies", "empty"]
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of DuckDB SQL over the tables in a folder."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A folder of input tables, and the session that queries it."""
 
-def defined_rows(name: str, data_dir: str) -> list[tuple]:
-    return run_sql(sql_definition(name), data_dir)[1]
+    spark: SparkSession
+    folder: str
 
+    def query(self, name: str) -> DataFrame:
+        return catalog()[name](self.spark, self.folder)
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
+    def sql(self, statement: str) -> tuple[list[str], list[tuple]]:
+        """Column names and rows of DuckDB SQL over the tables."""
+        with duckdb.connect() as connection:
+            for name in SCHEMAS:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+            result = connection.execute(statement)
+            return [column[0] for column in result.description], result.fetchall()
 
-
-def _is_close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return type(left) is type(right) and left == right
+    def over_staged(self, statement: str) -> list[tuple]:
+        """Rows of SQL over the view `staged`, in which t is the time and c, f and h are the measures."""
+        return self.sql(f"WITH staged AS ({sql_definition('staged_values')}) {statement}")[1]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    """The same rows in any order. Doubles may differ in their last digits."""
+    """The same rows in any order, with values of the same types. Doubles may differ in their last digits."""
     actual, expected = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
         for rows in (actual, expected)
@@ -47,7 +47,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_as_defined(actual: DataFrame, name: str, data_dir: str) -> None:
-    columns, rows = run_sql(sql_definition(name), data_dir)
-    assert actual.columns == columns
-    assert_same_rows(actual, rows)
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
+
+
+def _is_close(left, right) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+    return type(left) is type(right) and left == right
