@@ -5,6 +5,7 @@ Each summary is one scan and one shuffle of partial aggregates, so a busy sensor
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,18 @@ _QUARTILE_ACCURACY = 400
 
 def daily_totals(staged: DataFrame, *also: Column) -> DataFrame:
     """Per sensor and local day, the counts, sums and extremes that later readings can be merged into."""
+    return staged.groupBy("sensor_id", local_day()).agg(*_totals(), *also)
+
+
+@cache
+def _totals() -> tuple[Column, ...]:
     totals = {"reading_count": F.count("*")}
     for prefix, measure in PREFIXES.items():
         totals[f"{prefix}_min"] = F.min(measure)
         totals[f"{prefix}_max"] = F.max(measure)
         totals[f"{prefix}_sum"] = F.sum(summable(measure))
         totals[f"{prefix}_count"] = F.count(measure)
-    return staged.groupBy("sensor_id", local_day()).agg(*named(totals), *also)
+    return tuple(named(totals))
 
 
 def merged_totals(prefixes: Iterable[str] = tuple(PREFIXES)) -> list[Column]:

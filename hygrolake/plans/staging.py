@@ -1,4 +1,9 @@
-"""Cleaning raw readings into the view that all marts and panels read."""
+"""Cleaning raw readings into the view that all marts and panels read.
+
+Nearly every job starts here, and building these columns takes hundreds of calls into the JVM, so they are built once.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +19,7 @@ def has_possible_values() -> Column:
     return F.col("temperature_c").between(*CELSIUS_RANGE) & F.col("humidity_percent").between(*HUMIDITY_RANGE)
 
 
+@cache
 def is_valid() -> Column:
     """Whether a raw reading has a time and possible values. Fahrenheit is not looked at."""
     return F.isnotnull("read_at") & has_possible_values()
@@ -24,13 +30,7 @@ def stage(readings: DataFrame, *carry: str) -> DataFrame:
 
     Limits are tested before rounding, and repeated rows stay.
     """
-    return readings.where(is_valid()).select(
-        "sensor_id",
-        F.col("read_at").alias("read_at_utc"),
-        to_local("read_at").alias("read_at_local"),
-        *(two_places(measure).alias(measure) for measure in MEASURES),
-        *carry,
-    )
+    return readings.where(is_valid()).select("sensor_id", *_staged_columns(), *carry)
 
 
 def local_day() -> Column:
@@ -57,3 +57,12 @@ def rejection_reason() -> Column:
 def rejected(readings: DataFrame) -> DataFrame:
     """Exactly the rows that `stage` drops, unchanged, each with its `reason`."""
     return readings.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
+
+
+@cache
+def _staged_columns() -> tuple[Column, ...]:
+    return (
+        F.col("read_at").alias("read_at_utc"),
+        to_local("read_at").alias("read_at_local"),
+        *(two_places(measure).alias(measure) for measure in MEASURES),
+    )
