@@ -66,6 +66,7 @@ def build_parser() -> ArgumentParser:
     dashboard.add_argument("--range-to", type=_time, metavar="TIME", help="default: now")
 
     add(commands.alerts, _source, _now, _rule, _output)
+    add(commands.forecast, _source, _now, _output)
 
     stream = add(commands.stream, _rule, _output)
     stream.add_argument("job", choices=list(commands.STREAM_JOBS))
@@ -122,7 +123,7 @@ def _marts(parser: ArgumentParser) -> None:
 
 
 def _output(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", required=True, help="a folder of this command's own, whose content it replaces")
+    parser.add_argument("--output", required=True, help="folder below which the command keeps its tables")
 
 
 def _rule(parser: ArgumentParser) -> None:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake import queries
-from hygrolake.plans import quality, silver
+from hygrolake.functions.times import local_date
+from hygrolake.models.forecast import days_before, forecast_humid_days, forecast_humidity, outlook
+from hygrolake.plans import quality, silver, staging
 from hygrolake.plans.alerts import AlertRule, humidity_alerts, messages
 from hygrolake.plans.dashboard import refresh
 from hygrolake.plans.export import export_readings
@@ -80,7 +82,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the marts, or some of them with their parents."""
-    _warehouse(spark, options).build(options.now.date(), options.only or MARTS)
+    _warehouse(spark, options).build(local_date(options.now), options.only or MARTS)
 
 
 def update_daily(spark: SparkSession, options: Namespace) -> None:
@@ -98,7 +100,7 @@ def test(spark: SparkSession, options: Namespace) -> bool:
 def freshness(spark: SparkSession, options: Namespace) -> bool:
     """Store how stale each sensor is, and fail if any is past the error limit."""
     ages = quality.source_freshness(_readings(spark, options), options.now, options.warn_after, options.error_after)
-    return store(ages, options.output).where(F.col("status") == "error").isEmpty()
+    return store(ages, f"{options.output}/freshness").where(F.col("status") == "error").isEmpty()
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -112,6 +114,14 @@ def alerts(spark: SparkSession, options: Namespace) -> None:
     store(messages(raised), f"{options.output}/messages")
 
 
+def forecast(spark: SparkSession, options: Namespace) -> None:
+    """Train, evaluate and store both humidity models, and store what they expect of today."""
+    staged, today = staging.stage(_readings(spark, options)), local_date(options.now)
+    mean = forecast_humidity(staged, days_before(today), f"{options.output}/mean_humidity")
+    risk = forecast_humid_days(staged, days_before(today), f"{options.output}/humid_day")
+    store(outlook(staged, today, mean.model, risk.model), f"{options.output}/outlook")
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on a folder of Parquet files, resuming where it last stopped."""
     kind = STREAM_JOBS[options.job]
@@ -128,14 +138,14 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Store the result of Spark SQL over the staging view and the stored marts."""
     _warehouse(spark, options).publish()
-    store(spark.sql(options.statement), options.output).show(truncate=False)
+    store(spark.sql(options.statement), f"{options.output}/sql_result").show(truncate=False)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Store the result of a named query over a folder of input tables."""
     query = queries.catalog()[options.query]
     settings = {"now": options.now} if "now" in signature(query).parameters else {}
-    store(query(spark, options.data, **settings), options.output).show(truncate=False)
+    store(query(spark, options.data, **settings), f"{options.output}/{options.query}").show(truncate=False)
 
 
 def _readings(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -4,7 +4,8 @@
 which shifts times around that zone's clock changes. Nothing here does.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def local_date(time: datetime, zone: str = LOCAL_ZONE) -> date:
+    """The date on the wall calendar of `zone` at a time."""
+    return as_utc(time).replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).date()
+
+
 def to_micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
     return span // TICK

@@ -71,19 +71,21 @@ def _daily_humidity(daily: DataFrame) -> DataFrame:
 def _with_departures(means: DataFrame, passes: int) -> DataFrame:
     """Add each mean's `departure` from its day's level. Levels are fitted in turns with offsets, which start at 0.
 
-    Every pass reuses one shuffle by sensor, and only the levels, one row per date, travel.
+    The means are shuffled by sensor once. Only the levels travel between passes, and the calendar bounds them.
     """
-    date_count = means.select("day").distinct().count()
-    by_sensor = means.repartition("sensor_id")
-    fitted = means.withColumn("offset", F.lit(0.0))
-    for _ in range(passes):
-        levels = fitted.groupBy("day").agg(F.avg(F.col("humidity") - F.col("offset")).alias("level"))
-        fitted = (
-            by_sensor.join(by_size(levels, date_count), "day")
-            .withColumn("departure", F.col("humidity") - F.col("level"))
-            .withColumn("offset", F.avg("departure").over(Window.partitionBy("sensor_id")))
-        )
-    return fitted.drop("offset", "level")
+    departure = (F.col("humidity") - F.col("level")).alias("departure")
+    level = F.avg(F.col("humidity") - F.col("offset")).alias("level")
+    offset = F.avg(departure).over(Window.partitionBy("sensor_id"))
+    by_sensor = means.repartition("sensor_id").persist()
+    try:
+        fitted = by_sensor.withColumn("offset", F.lit(0.0))
+        for _ in range(passes):
+            per_date = fitted.groupBy("day").agg(level).toArrow()
+            levels = by_size(means.sparkSession.createDataFrame(per_date), len(per_date))
+            fitted = by_sensor.join(levels, "day").withColumn("offset", offset)
+    finally:
+        by_sensor.unpersist()
+    return means.join(levels, "day").select(*means.columns, departure)
 
 
 def _best_ramps(departures: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ special about a sensor enters through its own averages over earlier days.
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -27,8 +27,9 @@ from hygrolake.sources.storage import one_row, store
 log = logging.getLogger(__name__)
 
 EVENING_FROM_HOUR = 20
+HELD_OUT_DAYS = 14
 
-# Features are SQL over `day_pairs`.
+# Features are SQL over `day_features`.
 MEAN_FEATURES = {
     "above_usual": "previous_humidity - usual_humidity",
     "evening_rise": "coalesce(previous_evening_rise - usual_evening_rise, 0)",
@@ -89,10 +90,11 @@ class Evaluation:
     errors: DataFrame
 
 
-def day_pairs(staged: DataFrame) -> DataFrame:
+def day_features(staged: DataFrame) -> DataFrame:
     """One row per sensor and local day that follows a day with readings.
 
-    Only `actual_humidity` and `is_humid` come from the day itself; all else was known when it began.
+    Only `actual_humidity` and `is_humid` come from the day itself, and are null until it has readings.
+    All else was known when it began.
     """
     in_evening = F.when(F.hour("read_at_local") >= EVENING_FROM_HOUR, F.col("humidity_percent"))
     days = staged.groupBy("sensor_id", local_day()).agg(
@@ -102,18 +104,20 @@ def day_pairs(staged: DataFrame) -> DataFrame:
         (F.max("humidity_percent") >= HIGH_HUMIDITY).alias("humid"),
     )
     by_day = Window.partitionBy("sensor_id").orderBy("day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_day = F.date_add("day", 1)
+    has_outcome = F.lead("day").over(by_day) == next_day
     amounts = ["humidity", "peak", "evening_rise"]
     return days.select(
         "sensor_id",
         "day",
-        F.col("humidity").alias("actual_humidity"),
-        F.col("humid").alias("is_humid"),
-        *(F.lag(name).over(by_day).alias(f"previous_{name}") for name in ["day", "humid", *amounts]),
-        *(F.avg(name).over(earlier).alias(f"usual_{name}") for name in amounts),
-        F.lag("humidity", 2).over(by_day).alias("humidity_before_that"),
-        F.avg(F.col("humid").cast("int")).over(earlier).alias("usually_humid"),
-    ).where(F.col("previous_day") == F.date_sub("day", 1))
+        F.when(has_outcome, F.lead("humidity").over(by_day)).alias("actual_humidity"),
+        F.when(has_outcome, F.lead("humid").over(by_day)).alias("is_humid"),
+        *(F.col(name).alias(f"previous_{name}") for name in ["humid", *amounts]),
+        *(F.avg(name).over(so_far).alias(f"usual_{name}") for name in amounts),
+        F.lag("humidity").over(by_day).alias("humidity_before_that"),
+        F.avg(F.col("humid").cast("int")).over(so_far).alias("usually_humid"),
+    ).withColumn("day", next_day)
 
 
 def forecast_humidity(staged: DataFrame, held_out: tuple[date, date], path: str) -> Evaluation:
@@ -128,9 +132,7 @@ def forecast_humidity(staged: DataFrame, held_out: tuple[date, date], path: str)
     if not training.where(actual != previous).isEmpty():
         regression = LinearRegression(regParam=_RIDGE, solver="normal")
         model = LinearModel.fit(regression, training, MEAN_FEATURES, actual - previous)
-    lowest, highest = map(F.lit, HUMIDITY_RANGE)
-    predicted = F.least(F.greatest(previous + model.score(MEAN_FEATURES), lowest), highest)
-    forecasts = later.select("sensor_id", "day", previous, actual, predicted.alias("predicted_humidity"))
+    forecasts = later.select("sensor_id", "day", previous, actual, _predicted_humidity(model))
     errors = {
         "model_rmse": F.sqrt(_mean_squared_error("predicted_humidity", "actual_humidity")),
         "no_change_rmse": F.sqrt(_mean_squared_error("previous_humidity", "actual_humidity")),
@@ -147,8 +149,7 @@ def forecast_humid_days(staged: DataFrame, held_out: tuple[date, date], path: st
     model = LinearModel(-2.0, {"previous_humid": 4.0})
     if training.select("is_humid").distinct().count() > 1:
         model = LinearModel.fit(LogisticRegression(regParam=_RIDGE), training, RISK_FEATURES, F.col("is_humid"))
-    probability = 1 / (1 + F.exp(-model.score(RISK_FEATURES)))
-    forecasts = later.select("sensor_id", "day", "previous_humid", "is_humid", probability.alias("probability"))
+    forecasts = later.select("sensor_id", "day", "previous_humid", "is_humid", _probability(model))
     errors = {
         "model_mse": _mean_squared_error("probability", "is_humid"),
         "no_change_mse": _mean_squared_error("previous_humid", "is_humid"),
@@ -156,9 +157,30 @@ def forecast_humid_days(staged: DataFrame, held_out: tuple[date, date], path: st
     return _evaluate(model, forecasts, errors, path)
 
 
+def outlook(staged: DataFrame, day: date, mean_model: LinearModel, risk_model: LinearModel) -> DataFrame:
+    """Both forecasts for a local day that may have no readings yet, for every sensor that reported the day before."""
+    known = day_features(staged).where(F.col("day") == day)
+    return known.select("sensor_id", "day", _predicted_humidity(mean_model), _probability(risk_model))
+
+
+def days_before(today: date, count: int = HELD_OUT_DAYS) -> tuple[date, date]:
+    """The first and last of the latest whole days, on which a model is judged."""
+    return today - timedelta(days=count), today - timedelta(days=1)
+
+
+def _predicted_humidity(model: LinearModel) -> Column:
+    lowest, highest = map(F.lit, HUMIDITY_RANGE)
+    unbounded = F.col("previous_humidity") + model.score(MEAN_FEATURES)
+    return F.least(F.greatest(unbounded, lowest), highest).alias("predicted_humidity")
+
+
+def _probability(model: LinearModel) -> Column:
+    return (1 / (1 + F.exp(-model.score(RISK_FEATURES)))).alias("probability")
+
+
 def _split(staged: DataFrame, held_out: tuple[date, date]) -> tuple[DataFrame, DataFrame]:
-    pairs = materialize(day_pairs(staged))
-    return pairs.where(F.col("day") < held_out[0]), pairs.where(F.col("day").between(*held_out))
+    days = materialize(day_features(staged).where(F.isnotnull("actual_humidity")))
+    return days.where(F.col("day") < held_out[0]), days.where(F.col("day").between(*held_out))
 
 
 def _mean_squared_error(forecast: str, outcome: str) -> Column:

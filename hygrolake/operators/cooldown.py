@@ -23,7 +23,7 @@ from hygrolake.operators.joins import by_size
 from hygrolake.sources.scratch import materialize
 
 # The calendar bounds the first slots of a series, and each later step only divides the few that are left.
-_SLOT_WIDTHS = [timedelta(microseconds=width) for width in (60_000_000, 1_000_000, 10_000, 100, 1)]
+_SLOT_WIDTHS = [timedelta(microseconds=width) for width in (600_000_000, 60_000_000, 1_000_000, 10_000, 100, 1)]
 
 
 def with_cooldown(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta) -> DataFrame:

@@ -64,8 +64,8 @@ def join_within(
         .withColumn("_bucket", F.explode(F.sequence(slot(low, bucket), slot(high, bucket))))
         .withColumnsRenamed(own)
     )
-    # If the time could be null, Spark would compute it once more at the scan, only to test it for that.
+    # If time or bucket could be null, Spark would compute them once more at the scan, only to test for that.
     at = F.coalesce(time, instant(datetime.min))
+    bucketed = points.withColumn("_bucket", F.zeroifnull(slot(time, bucket)))
     matches = [at.between(low, high), *(F.col(name) == F.col(renamed) for name, renamed in own.items())]
-    joined = points.withColumn("_bucket", slot(at, bucket)).join(by_size(touched), matches, how)
-    return joined.drop("_bucket", *own.values())
+    return bucketed.join(by_size(touched), matches, how).drop("_bucket", *own.values())

@@ -1,14 +1,12 @@
-"""Top lists, first rows, and exact quantiles from counted values."""
+"""The first rows of each group."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.functions.columns import ColumnOrName
 
-QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
-
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `rank`.
@@ -22,23 +20,3 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], lim
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Drop repeated keys. Unlike `dropDuplicates`, it says which row stays: the first in `order`."""
     return top(rows, keys, order, 1).drop("rank")
-
-
-def with_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `last_rank` and the group's `value_count` to rows of `value` and `frequency`.
-
-    A group is as large as its number of distinct values, however many rows were counted.
-    """
-    ordered = Window.partitionBy(*keys).orderBy("value")
-    start = Window.unboundedPreceding
-    return histogram.withColumns(
-        {
-            "last_rank": F.sum("frequency").over(ordered.rowsBetween(start, Window.currentRow)),
-            "value_count": F.sum("frequency").over(ordered.rowsBetween(start, Window.unboundedFollowing)),
-        }
-    )
-
-
-def quantile(fraction: float) -> Column:
-    """Aggregate over `with_ranks`: the value at rank ceil(fraction * value_count)."""
-    return F.min(F.when(F.col("last_rank") >= fraction * F.col("value_count"), F.col("value")))

@@ -24,6 +24,7 @@ def runs(
     ties: TieOrder = (),
     max_gap: timedelta | None = None,
     keep: Column | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """One row per run of rows that are equal in `same` and, if given, at most `max_gap` apart.
 
@@ -33,9 +34,11 @@ def runs(
     results, as sum, min and max do, because runs are found block by block and then joined up.
 
     `keep` selects runs by those columns. Runs inside a block meet it before they are shuffled.
+    `only` saves more work: it holds at least for the rows of those runs, and other rows are not totalled.
     """
-    keep = F.lit(True) if keep is None else keep
-    pieces = _pieces(series.in_blocks(rows, ties), series, same, totals, ties, max_gap)
+    keep, only = (F.lit(True) if condition is None else condition for condition in (keep, only))
+    marked = _marked(series.in_blocks(rows, ties), series, same, ties, max_gap, only)
+    pieces = _pieces(marked, series, same, totals, ties)
     if not series.is_whole:
         on_edge = series.is_cut() & ((F.col("_piece") == 1) | F.isnull("next_start"))
         # Only the edge pieces of a series have to meet, at most two per block. The others stay apart.
@@ -57,15 +60,27 @@ def _opened_so_far(window: WindowSpec) -> Column:
     return F.count_if("_opens").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _pieces(
-    blocked: DataFrame, series: Series, same: Sequence[str], totals: Totals, ties: TieOrder, max_gap: timedelta | None
+def _marked(
+    blocked: DataFrame, series: Series, same: Sequence[str], ties: TieOrder, max_gap: timedelta | None, only: Column
 ) -> DataFrame:
-    """The runs within each block, numbered by `_piece`. The last of a block has no `next_start`."""
+    """The wanted rows, with whether each `_opens` a run and the `_next` time in its block.
+
+    The first and last row of a block always stay, as they decide whether a neighbour's run goes on.
+    """
     window = series.within_block(ties)
-    opens = ~_follows_on(window, same, series.time, series.time, max_gap)
+    previous, following = F.lag(series.time).over(window), F.lead(series.time).over(window)
+    marks = {
+        "_opens": ~(only & _follows_on(window, same, series.time, series.time, max_gap)),
+        "_next": following,
+        "_stays": only | previous.isNull() | following.isNull(),
+    }
+    return blocked.withColumns(marks).where("_stays")
+
+
+def _pieces(marked: DataFrame, series: Series, same: Sequence[str], totals: Totals, ties: TieOrder) -> DataFrame:
+    """The runs within each block, numbered by `_piece`. The last of a block has no `next_start`."""
     return (
-        blocked.withColumns({"_opens": opens, "_next": F.lead(series.time).over(window)})
-        .withColumn("_piece", _opened_so_far(window))
+        marked.withColumn("_piece", _opened_so_far(series.within_block(ties)))
         .groupBy(*series.block_keys, "_piece", *same)
         .agg(
             F.min(series.time).alias("run_start"),

@@ -85,7 +85,7 @@ def breach_episodes(readings: DataFrame, rule: AlertRule = DEFAULT_RULE) -> Data
     """The periods in which a sensor's mean stayed above the threshold, and when each cleared."""
     means, series = _trailing_means(readings, rule, "sensor_id")
     totals = {"breach_count": (F.sum, F.lit(1)), "peak_avg_humidity": (F.max, "avg_humidity")}
-    return runs(means, series, ["is_breach"], totals, keep=F.col("is_breach")).select(
+    return runs(means, series, ["is_breach"], totals, keep=F.col("is_breach"), only=F.col("is_breach")).select(
         "sensor_id",
         F.col("run_start").alias("started_at"),
         F.col("run_end").alias("last_breach_at"),

@@ -18,13 +18,15 @@ from hygrolake.functions.times import (
     whole_steps,
 )
 from hygrolake.operators.gaps import gaps
-from hygrolake.operators.ranking import quantile, with_ranks
+from hygrolake.operators.joins import shuffled
+from hygrolake.operators.quantiles import medians
 from hygrolake.operators.runs import runs
 from hygrolake.operators.series import Series
 from hygrolake.operators.windows import with_next_time, without_repeats
 from hygrolake.plans import staging
 from hygrolake.plans.marts import CHARTED, year_before
 from hygrolake.settings import HUMIDITY_BANDS, MAX_GAP, MINUTES_PER_READING, TEMPERATURE_BANDS
+from hygrolake.sources.scratch import materialize
 
 CADENCE = timedelta(minutes=MINUTES_PER_READING)
 CADENCE_TOLERANCE = timedelta(minutes=1)
@@ -33,13 +35,9 @@ MIN_FAILED_POLLS = 2
 
 
 def reading_cadence(staged: DataFrame) -> DataFrame:
-    """The intervals between each sensor's distinct times, and how many of them match the assumed cadence.
-
-    The median is exact. It is read from counts of equal intervals, and a sensor cannot have many
-    different ones: k distinct intervals take at least k²/2 microseconds of its history.
-    """
+    """The intervals between each sensor's distinct times, and how many of them match the assumed cadence."""
     times = staged.select("sensor_id", "read_at_utc")
-    histogram = (
+    histogram = materialize(
         with_next_time(times, Series.of(times, "sensor_id", "read_at_utc"), "next_at")
         .where(F.col("next_at") > F.col("read_at_utc"))
         .groupBy("sensor_id", micros_between("read_at_utc", "next_at").alias("value"))
@@ -47,17 +45,16 @@ def reading_cadence(staged: DataFrame) -> DataFrame:
     )
     interval, frequency = F.col("value"), F.col("frequency")
     is_on_cadence = F.abs(interval - to_micros(CADENCE)) <= to_micros(CADENCE_TOLERANCE)
-    return (
-        with_ranks(histogram, ["sensor_id"])
-        .groupBy("sensor_id")
-        .agg(
-            F.sum(frequency).alias("interval_count"),
-            (F.min(interval) / 1e6).alias("min_seconds"),
-            (quantile(0.5) / 1e6).alias("median_seconds"),
-            (F.max(interval) / 1e6).alias("max_seconds"),
-            F.sum(F.when(is_on_cadence, frequency).otherwise(0)).alias("half_hour_intervals"),
-            F.sum(F.when(interval > to_micros(MAX_GAP), frequency).otherwise(0)).alias("long_gaps"),
-        )
+    totals = histogram.groupBy("sensor_id").agg(
+        F.sum(frequency).alias("interval_count"),
+        F.min(interval).alias("min"),
+        F.max(interval).alias("max"),
+        F.sum(F.when(is_on_cadence, frequency).otherwise(0)).alias("half_hour_intervals"),
+        F.sum(F.when(interval > to_micros(MAX_GAP), frequency).otherwise(0)).alias("long_gaps"),
+    )
+    seconds = {f"{name}_seconds": F.col(name) / 1e6 for name in ("min", "median", "max")}
+    return totals.join(shuffled(medians(histogram, ["sensor_id"])), "sensor_id").select(
+        "sensor_id", "interval_count", *named(seconds), "half_hour_intervals", "long_gaps"
     )
 
 
@@ -73,7 +70,9 @@ def stuck_runs(readings: DataFrame, longer_than: timedelta = MAX_GAP) -> DataFra
     series = Series.of(valid, "sensor_id", "read_at")
     totals = {"reading_count": (F.sum, F.lit(1))}
     is_stuck = (F.col("reading_count") >= MIN_STUCK_READINGS) & (elapsed("run_start", "run_end") > longer_than)
-    found = runs(without_repeats(valid, series, values), series, values, totals, ties=values, keep=is_stuck)
+    neighbours = (F.lag("humidity_percent", offset).over(series.within_block(values)) for offset in (1, -1))
+    has_twin = F.col("humidity_percent").isin(*neighbours).eqNullSafe(True)
+    found = runs(without_repeats(valid, series, values), series, values, totals, values, keep=is_stuck, only=has_twin)
     return found.select("sensor_id", "run_start", "run_end", "reading_count", *values)
 
 

@@ -31,9 +31,8 @@ def refresh(
     """
     range_to = range_to or now
     definitions = _panels(warehouse, now, range_from or range_to - DEFAULT_RANGE, range_to)
-    writes = [
-        partial(store, rows, f"{path}/{number:02d}_{name}") for number, (name, rows) in enumerate(definitions.items(), 1)
-    ]
+    numbered = enumerate(definitions.items(), 1)
+    writes = [partial(store, rows, f"{path}/{number:02d}_{name}") for number, (name, rows) in numbered]
     return table_sizes(dict(enumerate(together(warehouse.spark, *writes), 1)), "panel_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hygrolake.functions.columns import named
 from hygrolake.functions.measures import from_hundredths, hundredths
 from hygrolake.functions.times import day_of, seconds_between
-from hygrolake.operators.ranking import QUARTILES, quantile, with_ranks
+from hygrolake.operators.quantiles import QUARTILES, quantile, with_ranks
 from hygrolake.plans.marts import CHARTED
 from hygrolake.plans.staging import local_month
 from hygrolake.settings import MAX_GAP

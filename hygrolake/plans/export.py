@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hygrolake.functions.columns import named
 from hygrolake.functions.times import EPOCH, day_of, elapsed, instant, month_of
 from hygrolake.operators.joins import by_size, look_up
 from hygrolake.sources import fleet_export
@@ -44,10 +45,12 @@ def export_readings(readings: DataFrame, bronze_path: str, marks: Progress, over
     """
     new = pending(readings, marks.read(), overlap)
     newest = F.greatest(F.max("read_at"), F.max("watermark") + overlap)
-    reached = materialize(new.groupBy("sensor_id").agg(newest.alias("newest"), F.count("*").alias("rows")))
-    row_count = reached.agg(F.sum("rows")).first()[0] or 0
+    extent = {"oldest": F.min("read_at"), "newest": newest, "rows": F.count("*")}
+    reached = materialize(new.groupBy("sensor_id").agg(*named(extent)))
+    oldest, row_count = reached.agg(F.min("oldest"), F.zeroifnull(F.sum("rows"))).first()
     if row_count:
-        fleet_export.append(new, bronze_path)
+        # That pass read two columns. Unlike the watermarks, this bound lets the source skip old rows of the others.
+        fleet_export.append(new.where(F.col("read_at") >= instant(oldest)), bronze_path)
         advance(marks, reached, EXPORT_FIELD, F.translate(F.col("newest").cast("string"), " ", "T"))
     log.info("Exported %d readings to %s", row_count, bronze_path)
     return row_count

@@ -7,7 +7,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.functions.times import TICK, as_utc, instant, to_local, with_month_folder
+from hygrolake.functions.times import TICK, as_utc, instant, local_date, to_local, with_month_folder
 from hygrolake.plans import export, quality, silver
 from hygrolake.plans.warehouse import Warehouse
 from hygrolake.settings import LOCAL_ZONE
@@ -62,13 +62,13 @@ class Lake:
         """
         export.export_readings(readings, self.bronze_path, self.export_marks(), overlap)
         self.merge_export()
-        return quality.run_data_tests(self.warehouse().build(now.date()), now)
+        return quality.run_data_tests(self.warehouse().build(local_date(now)), now)
 
 
 def archive(readings: DataFrame, path: str) -> PartitionedTable:
-    """Store every reading that has a time, uncleaned and with repeats, by its UTC month and in time order."""
+    """Store every reading that has a time in `<path>/readings`, uncleaned, by UTC month and in time order."""
     schema = f"{SCHEMAS['readings']}, year string, month string"
-    table = PartitionedTable(readings.sparkSession, path, schema, sort_by=["read_at"], clustered=True)
+    table = PartitionedTable(readings.sparkSession, f"{path}/readings", schema, sort_by=["read_at"])
     table.overwrite(with_month_folder(readings.where(F.isnotnull("read_at")), "read_at"))
     return table
 

@@ -54,7 +54,7 @@ def skipped_files(stores: LoggerStores) -> DataFrame:
 def audit_files(stores: LoggerStores, quarantine_path: str) -> DataFrame:
     """For every file, its good, bad and misfiled lines and the span of time that it covers.
 
-    The bad lines replace the table at `quarantine_path`. Only the files that have any are split again for that.
+    The bad lines go to `<quarantine_path>/run=audit`. Only the files that have any are split again for that.
     """
     file = ["sensor_id", "object_key"]
     year, month = F.col("year").cast("int"), F.col("month").cast("int")
@@ -71,7 +71,7 @@ def audit_files(stores: LoggerStores, quarantine_path: str) -> DataFrame:
         )
     )
     faulty = by_size(audit.where(F.col("bad_lines") > 0).select(*file))
-    store(bad_lines(stores.files.join(faulty, file, "left_semi")), quarantine_path)
+    store(bad_lines(stores.files.join(faulty, file, "left_semi")), f"{quarantine_path}/run=audit")
     return audit
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hygrolake.functions.columns import named
 from hygrolake.functions.measures import MEASURE_TYPE, TOTAL_TYPE, rounded_mean, rounded_ratio, summable
-from hygrolake.operators.ranking import QUARTILES, top
+from hygrolake.operators.quantiles import QUARTILES
+from hygrolake.operators.ranking import top
 from hygrolake.plans.staging import local_day, local_month
 from hygrolake.settings import EXTREME_DAYS, HIGH_HUMIDITY
 

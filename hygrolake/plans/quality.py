@@ -63,8 +63,8 @@ def recent_gaps(
 
 
 def check_downtime(staged: DataFrame, now: datetime, path: str) -> Report:
-    """Store the recent gaps; the test passes only if there are none."""
-    found = store(recent_gaps(staged, now), path)
+    """Store the gaps in `<path>/recent_gaps`; the test passes only if there are none."""
+    found = store(recent_gaps(staged, now), f"{path}/recent_gaps")
     return _logged("Downtime test", Report(found, found.isEmpty()))
 
 

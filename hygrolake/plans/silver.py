@@ -40,7 +40,7 @@ _INSTANT = ["read_at", "sensor_id"]
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Silver at `path`. Its files cover ranges of sensors, so reading one sensor skips most of them."""
-    return PartitionedTable(spark, path, SCHEMA, sort_by=("sensor_id", "read_at"), clustered=True)
+    return PartitionedTable(spark, path, SCHEMA, sort_by=("sensor_id", "read_at"))
 
 
 def first_lines(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -87,6 +87,6 @@ def _high_runs(
         "peak_humidity": (F.max, "humidity_percent"),
         **(also or {}),
     }
-    flagged = staged.withColumn("is_high", F.col("humidity_percent") >= HIGH_HUMIDITY)
-    found = runs(flagged, series, ["is_high"], totals, _TIES, max_gap, F.col("is_high") & keep)
+    flagged, is_high = staged.withColumn("is_high", F.col("humidity_percent") >= HIGH_HUMIDITY), F.col("is_high")
+    found = runs(flagged, series, ["is_high"], totals, _TIES, max_gap, keep=is_high & keep, only=is_high)
     return found.withColumn("avg_humidity", rounded_ratio("humidity_sum", "reading_count"))

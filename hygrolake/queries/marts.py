@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hygrolake.functions.times import local_date
 from hygrolake.plans import distributions, marts, staging, streaks
 from hygrolake.plans.incremental import IncrementalDailyMart
 from hygrolake.plans.quality import require_key
@@ -76,7 +77,7 @@ def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_extreme_days(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The fleet's 15 coldest, hottest and most humid sensor-days of the past year."""
-    return marts.fleet_extreme_days(snapshot.daily(spark, data_dir), now.date())
+    return marts.fleet_extreme_days(snapshot.daily(spark, data_dir), local_date(now))
 
 
 def monthly_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:

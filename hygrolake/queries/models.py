@@ -1,18 +1,18 @@
 """Baselines, calibration, forecasts and clusters."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hygrolake.functions.times import local_date
 from hygrolake.models import baselines, calibration, clusters, forecast
 from hygrolake.queries import snapshot
 from hygrolake.queries.snapshot import NOW
 from hygrolake.sources.scratch import new_folder
 from hygrolake.sources.storage import store
 
-# Anomalies are sought in the last week, and forecasts are judged on the last two weeks of whole days.
+# Anomalies are sought in the last week.
 SCORED_PERIOD = timedelta(days=7)
-HELD_OUT_DAYS = 14
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +39,16 @@ def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def humidity_forecast_next_day(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Train and store a forecast of the next day's mean humidity, and try it on the last two weeks."""
-    staged = snapshot.staged(spark, data_dir)
-    return forecast.forecast_humidity(staged, _held_out(now), new_folder(spark, "model")).forecasts
+    staged, held_out = snapshot.staged(spark, data_dir), forecast.days_before(local_date(now))
+    return forecast.forecast_humidity(staged, held_out, new_folder(spark, "model")).forecasts
 
 
 def humid_day_risk(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Train and store a forecast of whether the next day reaches high humidity, and try it on the last two weeks."""
-    staged = snapshot.staged(spark, data_dir)
-    return forecast.forecast_humid_days(staged, _held_out(now), new_folder(spark, "model")).forecasts
+    staged, held_out = snapshot.staged(spark, data_dir), forecast.days_before(local_date(now))
+    return forecast.forecast_humid_days(staged, held_out, new_folder(spark, "model")).forecasts
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of sensors with similar daily temperature cycles, such as heated, sunny or sheltered rooms."""
     return clusters.profile_clusters(snapshot.staged(spark, data_dir))
-
-
-def _held_out(now: datetime) -> tuple[date, date]:
-    return now.date() - timedelta(days=HELD_OUT_DAYS), now.date() - timedelta(days=1)

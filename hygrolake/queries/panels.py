@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hygrolake.functions.times import local_date
 from hygrolake.plans import coverage, dashboard, panel_requests, panels
 from hygrolake.queries import snapshot
 from hygrolake.queries.snapshot import NOW
@@ -75,7 +76,7 @@ def time_in_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_heatmap(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each sensor's past year as a calendar of daily means and data coverage, empty days included."""
-    return coverage.calendar_heatmap(snapshot.staged(spark, data_dir), now.date())
+    return coverage.calendar_heatmap(snapshot.staged(spark, data_dir), local_date(now))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

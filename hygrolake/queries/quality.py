@@ -28,7 +28,7 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def recent_gaps(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Run the downtime test, and list the past week's silences of more than two hours that make it fail."""
-    return quality.check_downtime(snapshot.staged(spark, data_dir), now, new_folder(spark, "recent_gaps")).rows
+    return quality.check_downtime(snapshot.staged(spark, data_dir), now, new_folder(spark, "downtime")).rows
 
 
 def pooled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

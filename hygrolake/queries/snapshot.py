@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hygrolake.functions.times import local_date
 from hygrolake.plans import marts, staging
 from hygrolake.plans.warehouse import Warehouse
 from hygrolake.sources.scratch import new_folder
@@ -40,7 +41,7 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, data_dir: str, *names: str, now: datetime = NOW) -> Warehouse:
     """A new warehouse with the named marts built."""
-    return Warehouse(readings(spark, data_dir), new_folder(spark, "marts")).build(now.date(), names)
+    return Warehouse(readings(spark, data_dir), new_folder(spark, "marts")).build(local_date(now), names)
 
 
 def mart(spark: SparkSession, data_dir: str, name: str, now: datetime = NOW) -> DataFrame:

@@ -51,8 +51,9 @@ class LoggerStores:
         search = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
         listing = spark.read.load(root, "binaryFile", **search)
         texts = spark.read.text(root, wholetext=True, **search)
+        uploaded_at = from_micros(F.unix_micros("modificationTime"))
         return cls(
-            _data_files(listing.select(owner, key, from_micros(F.unix_micros("modificationTime")).alias("uploaded_at"))),
+            _data_files(listing.select(owner, key, uploaded_at.alias("uploaded_at"))),
             _data_files(texts.select(owner, key, F.col("value").alias("body"))),
         )
 

@@ -24,16 +24,15 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
 class PartitionedTable:
     """A Parquet table in calendar folders. One job at a time may update it.
 
-    Files are sorted by `sort_by`. With `clustered` they also cover disjoint ranges of it, which
-    lets readers skip files and costs the writer a sampling pass.
+    The files of a write are sorted by `sort_by` and cover ranges of it. So a large folder is shared
+    by many tasks, a small one gets a single file, and readers can skip files.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    sort_by: Sequence[str]
     partition_by: Sequence[str] = MONTH_FOLDERS
-    sort_by: Sequence[str] = ()
-    clustered: bool = False
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         """The folders that `rows` belong in. The calendar bounds their number."""
@@ -103,11 +102,8 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*column_names(self.schema))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Either way a large partition is shared by many tasks, and a small one becomes one file."""
         order = [*self.partition_by, *self.sort_by]
-        rows = rows.select(*column_names(self.schema))
-        spread = in_ranges(rows, *order) if self.clustered else rows.hint("rebalance", *self.partition_by)
-        return spread.sortWithinPartitions(*order)
+        return in_ranges(rows.select(*column_names(self.schema)), *order).sortWithinPartitions(*order)
 
     def _replace(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._save(self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode))

@@ -20,7 +20,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hygrolake-"))
     return context.getCheckpointDir()

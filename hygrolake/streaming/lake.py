@@ -82,7 +82,7 @@ class Router(MicroBatchJob):
         self.max_delay = max_delay
         readings = SCHEMAS["readings"]
         self.accepted = PartitionedTable(
-            spark, f"{path}/accepted", f"{readings}, year string, month string", sort_by=self._KEY, clustered=True
+            spark, f"{path}/accepted", f"{readings}, year string, month string", sort_by=self._KEY
         )
         self.set_aside = Log(spark, f"{path}/set_aside", f"{readings}, reason string")
         self.tallies = Log(spark, f"{path}/tallies", "sensor_id bigint, timely_rows bigint")

@@ -18,6 +18,7 @@ _READINGS = (
     "poll_id bigint, sensor_id bigint, read_at timestamp_ntz, temperature_c double, temperature_f double, "
     "humidity_percent double, day date"
 )
+_FAILURES = f"{SCHEMAS['sensor_polls']}, day date"
 
 
 class Ingest(MicroBatchJob):
@@ -31,8 +32,8 @@ class Ingest(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.readings = PartitionedTable(spark, f"{path}/readings", _READINGS, ["day"])
-        self.failures = PartitionedTable(spark, f"{path}/failed_polls", f"{SCHEMAS['sensor_polls']}, day date", ["day"])
+        self.readings = PartitionedTable(spark, f"{path}/readings", _READINGS, ["poll_id"], partition_by=["day"])
+        self.failures = PartitionedTable(spark, f"{path}/failed_polls", _FAILURES, ["poll_id"], partition_by=["day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         polls = batch.withColumn("day", day_of("polled_at"))

@@ -6,7 +6,7 @@ import shlex
 import pytest
 
 from hygrolake.cli import DATA_FAILED, build_parser, main
-from tests.rows import HOUR, NOON, Poll, frame, logger_file, reading, write_table
+from tests.rows import DAY, HOUR, NOON, Poll, frame, logger_file, reading, write_table
 
 READINGS = [reading(NOON - 2 * HOUR, 50.0), reading(NOON - HOUR, 70.0), reading(NOON, 72.0)]
 
@@ -29,10 +29,10 @@ def test_a_night_from_export_to_dashboard(run, stored):
     assert run("run --source @/readings.parquet --lake @/lake --now 2024-06-10T08:00-04:00") == 0
     assert run(f"test {models}") == 0
     assert run(f"dashboard {models} --output @/panels") == 0
-    assert run(f"sql {models} --output @/answer 'SELECT max(humidity_avg) AS most FROM daily_summary'") == 0
+    assert run(f"sql {models} --output @ 'SELECT max(humidity_avg) AS most FROM daily_summary'") == 0
 
     assert stored("panels/04_total_readings", "total_readings") == [(3,)]
-    assert stored("answer", "most") == [(64,)]
+    assert stored("sql_result", "most") == [(64,)]
 
 
 def test_the_lake_step_by_step(run, stored, tmp_path):
@@ -62,8 +62,8 @@ def test_marts_from_the_catalog_table_of_a_single_logger(spark, run, stored):
 
 @pytest.mark.parametrize(("limits", "code", "status"), [("", 0, "warn"), ("--error-after 2.5", DATA_FAILED, "error")])
 def test_stale_data_fails_the_command(run, stored, limits, code, status):
-    assert run(f"freshness --source @/readings.parquet --output @/ages --now 2024-06-10T15:00 {limits}") == code
-    assert stored("ages", "status") == [(status,)]
+    assert run(f"freshness --source @/readings.parquet --output @ --now 2024-06-10T15:00 {limits}") == code
+    assert stored("freshness", "status") == [(status,)]
 
 
 def test_the_alert_rule_reaches_batch_and_stream(run, stored, tmp_path):
@@ -77,8 +77,13 @@ def test_the_alert_rule_reaches_batch_and_stream(run, stored, tmp_path):
 
 
 def test_a_report_takes_the_given_time_as_now(run, stored):
-    run("report panel_freshness_and_total --data @ --output @/report --now 2024-06-10T12:05")
-    assert stored("report", "age_minutes") == [(5,)]
+    run("report panel_freshness_and_total --data @ --output @ --now 2024-06-10T12:05")
+    assert stored("panel_freshness_and_total", "age_minutes") == [(5,)]
+
+
+def test_a_forecast_covers_the_local_day_before_it_has_readings(run, stored):
+    run("forecast --source @/readings.parquet --output @ --now 2024-06-12T01:00")
+    assert stored("outlook", "day", "predicted_humidity") == [(NOON.date() + DAY, 64)]
 
 
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):

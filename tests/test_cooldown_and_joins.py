@@ -91,7 +91,6 @@ def test_a_point_meets_each_range_that_holds_it_once(spark):
         ("low", "high"),
         7 * HOUR,
     )
-    expected = [
-        (key, time, low, high) for key, time in points for own, low, high in ranges if own == key and low <= time <= high
-    ]
+    pairs = [(key, time, low, high) for key, time in points for own_key, low, high in ranges if own_key == key]
+    expected = [(key, time, low, high) for key, time, low, high in pairs if low <= time <= high]
     assert_same_rows(joined, expected)

@@ -129,11 +129,13 @@ def test_moving_sums(events, side_by_side, series):
 
 @each_layout
 @pytest.mark.parametrize("max_gap", [None, HOUR], ids=["any gap", "gaps end runs"])
-def test_runs_are_joined_across_blocks_before_they_are_judged(events, side_by_side, series, max_gap):
-    def compute(series, max_gap):
+@pytest.mark.parametrize("kinds", [(True, False), (True,)], ids=["high and low", "only high"])
+def test_runs_are_joined_across_blocks_before_they_are_judged(events, side_by_side, series, max_gap, kinds):
+    def compute(series, max_gap, kinds):
         flagged = events.withColumn("is_high", F.col("amount") > 5)
         totals = {"size": (F.sum, F.lit(1)), "peak": (F.max, "amount")}
-        found = runs(flagged, series, ["is_high"], totals, ["amount"], max_gap, keep=F.col("size") >= 3)
+        only = F.col("is_high").isin(*kinds)
+        found = runs(flagged, series, ["is_high"], totals, ["amount"], max_gap, only & (F.col("size") >= 3), only)
         return found.orderBy(*series.keys, "run_order").drop("run_order").collect()
 
     expected = []
@@ -144,7 +146,7 @@ def test_runs_are_joined_across_blocks_before_they_are_judged(events, side_by_si
                 found.append([])
             found[-1].append(event)
         for run, following in pairwise([*found, None]):
-            if len(run) >= 3:
+            if len(run) >= 3 and (run[0].amount > 5) in kinds:
                 ends = (run[0].time, run[-1].time, following and following[0].time)
                 expected.append((*key, run[0].amount > 5, *ends, len(run), max(event.amount for event in run)))
     assert side_by_side(compute) == expected
