@@ -1,8 +1,8 @@
-"""Comparing sensors with the fleet: constant offsets, and offsets that creep.
+"""Comparing sensors with the fleet.
 
 A sensor's daily mean humidity is taken to be that day's level for the whole fleet, which is the
-weather, plus an offset of the sensor's own. All work is on daily means, so the calendar bounds what
-any sensor brings to a window.
+season and the common weather, plus an offset of the sensor's own. All work is on daily means, so
+the calendar bounds what any sensor brings to a window.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,23 +13,13 @@ from hygrolake.sources.scratch import materialize
 
 OFFSET_PASSES = 10
 
-# A drift is reported once it has this many days of data, lies this many standard errors from
-# zero, and has added up to more than a humidity sensor's usual tolerance in percentage points.
-MIN_DRIFT_DAYS = 14
-MIN_DRIFT_SCORE = 4.0
-MIN_TOTAL_DRIFT = 2.0
-
-_MAX_AUTOCORRELATION = 0.9
-_RAMP_PARAMETERS = 3
-_LEAST_NOISE = 1e-9
-
 
 def sensor_offsets(daily: DataFrame, passes: int = OFFSET_PASSES) -> DataFrame:
-    """Each sensor's mean humidity as measured, and as it would be had all sensors seen the same weather."""
-    means = _daily_humidity(daily)
+    """Each sensor's mean humidity as measured, and as it would be had all sensors seen the same days."""
+    means = daily_humidity(daily)
     overall = means.agg(F.avg("humidity")).first()[0]
     return (
-        _with_departures(means, passes)
+        with_departures(means, passes)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("day_count"),
@@ -39,41 +29,19 @@ def sensor_offsets(daily: DataFrame, passes: int = OFFSET_PASSES) -> DataFrame:
     )
 
 
-def sensor_drift(daily: DataFrame) -> DataFrame:
-    """For each sensor, whether its humidity creeps away from the fleet's, since when and how fast.
-
-    `status` is `drifting`, `stable` or `too_short`. The other columns describe the best-fitting
-    drift: its start, percentage points per day and in total, and its distance from zero in standard
-    errors. A damp spell lasts days, so the error allows for the likeness of consecutive days, and
-    no sensor is taken to be quieter than the fleet's median.
-    """
-    fits = materialize(_best_ramps(_with_departures(_daily_humidity(daily), OFFSET_PASSES)))
-    usual_noise = fits.agg(F.percentile_approx("noise", 0.5)).first()[0] or 0
-    noise = F.greatest("noise", F.lit(max(usual_noise, _LEAST_NOISE)))
-    score = F.col("fit.slope") * F.sqrt(F.col("fit.ramp_spread") / noise)
-    total = F.col("fit.slope") * F.date_diff("last_day", "fit.since")
-    is_drifting = (F.abs(score) >= MIN_DRIFT_SCORE) & (F.abs(total) >= MIN_TOTAL_DRIFT)
-    return fits.select(
-        "sensor_id",
-        "day_count",
-        F.when(F.isnull("fit"), "too_short").when(is_drifting, "drifting").otherwise("stable").alias("status"),
-        F.col("fit.since").alias("drift_since"),
-        F.col("fit.slope").alias("drift_per_day"),
-        total.alias("total_drift"),
-        score.alias("drift_score"),
-    )
-
-
-def _daily_humidity(daily: DataFrame) -> DataFrame:
+def daily_humidity(daily: DataFrame) -> DataFrame:
+    """`sensor_id`, `day` and the mean `humidity` from the daily summary, stored for several passes."""
     return materialize(daily.select("sensor_id", "day", F.col("humidity_avg").cast("double").alias("humidity")))
 
 
-def _with_departures(means: DataFrame, passes: int) -> DataFrame:
+def with_departures(means: DataFrame, passes: int = OFFSET_PASSES) -> DataFrame:
     """Add each mean's `departure` from its day's level. Levels are fitted in turns with offsets, which start at 0.
 
     The means are shuffled by sensor once. Only the levels travel between passes, and the calendar bounds them.
     """
-    departure = (F.col("humidity") - F.col("level")).alias("departure")
+    if passes < 1:
+        raise ValueError("Fitting the levels takes at least one pass.")
+    departure = F.col("humidity") - F.col("level")
     level = F.avg(F.col("humidity") - F.col("offset")).alias("level")
     offset = F.avg(departure).over(Window.partitionBy("sensor_id"))
     by_sensor = means.repartition("sensor_id").persist()
@@ -85,48 +53,4 @@ def _with_departures(means: DataFrame, passes: int) -> DataFrame:
             fitted = by_sensor.join(levels, "day").withColumn("offset", offset)
     finally:
         by_sensor.unpersist()
-    return means.join(levels, "day").select(*means.columns, departure)
-
-
-def _best_ramps(departures: DataFrame) -> DataFrame:
-    """Per sensor, the least-squares `fit` of a departure that is flat until some day and then changes steadily.
-
-    Every day is tried as the start. Sums over the later days give each try's fit, so all tries cost
-    one sort. `noise` is the variance left over, inflated as for a first-order autoregression.
-    """
-    t, y = F.unix_date("day").cast("double"), F.col("departure")
-    backwards = Window.partitionBy("sensor_id").orderBy(F.desc("day"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    terms = {"n": F.lit(1), "t": t, "tt": t * t, "y": y, "ty": t * y}
-    summed = departures.withColumns(
-        {
-            **{f"later_{name}": F.sum(term).over(later) for name, term in terms.items()},
-            "days": F.count("*").over(whole),
-            "mean": F.avg(y).over(whole),
-            "step": F.when(F.lag(t).over(backwards) == t + 1, F.lag(y).over(backwards) - y),
-        }
-    )
-
-    sum_n, sum_t, sum_tt, sum_y, sum_ty = (F.col(f"later_{name}") for name in terms)
-    ramp_total = sum_t - sum_n * t
-    ramp_spread = sum_tt - 2 * t * sum_t + sum_n * t * t - ramp_total**2 / F.col("days")
-    agreement = sum_ty - t * sum_y - ramp_total * F.col("mean")
-    fit = F.struct(
-        (agreement**2 / ramp_spread).alias("explained"),
-        F.col("day").alias("since"),
-        (agreement / ramp_spread).alias("slope"),
-        ramp_spread.alias("ramp_spread"),
-    )
-    best = summed.groupBy("sensor_id").agg(
-        F.count("*").alias("day_count"),
-        F.max("day").alias("last_day"),
-        F.max(F.when(sum_n >= MIN_DRIFT_DAYS, fit)).alias("fit"),
-        (F.var_pop(y) * F.count("*")).alias("spread"),
-        F.var_pop("step").alias("step_variance"),
-    )
-
-    variance = F.try_divide(F.abs(F.col("spread") - F.col("fit.explained")), F.col("day_count") - _RAMP_PARAMETERS)
-    likeness = 1 - F.try_divide("step_variance", 2 * variance)
-    likeness = F.least(F.greatest(likeness, F.lit(0)), F.lit(_MAX_AUTOCORRELATION))
-    return best.withColumn("noise", variance * (1 + likeness) / (1 - likeness))
+    return means.join(levels, "day").select(*means.columns, departure.alias("departure"))

@@ -35,7 +35,7 @@ def with_cooldown(events: DataFrame, keys: Sequence[str], time: str, cooldown: t
         return events
     keys, limit = list(keys), runtime.cooldown_rows(events.sparkSession)
     short, remaining = events.limit(0), events
-    for width in _SLOT_WIDTHS:
+    for width in (width for width in _SLOT_WIDTHS if width <= cooldown):
         long_series = remaining.groupBy(*keys).count().where(F.col("count") > limit)
         if not (count := long_series.count()):
             break
@@ -63,7 +63,7 @@ def _walk(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta
 
 
 def _contenders(events: DataFrame, keys: Sequence[str], time: str, cooldown: timedelta, width: timedelta) -> DataFrame:
-    """The events in those slots of time where the walk could stop."""
+    """The events in the slots where the walk could stop. Slots no wider than the cooldown hold one stop at most."""
     slotted = events.withColumn("_slot", slot(time, width))
     slots = slotted.groupBy(*keys, "_slot").agg(micros(F.min(time)).alias("first"), micros(F.max(time)).alias("last"))
     reachable = slots.groupBy(*keys).applyInArrow(_reachable_slots(to_micros(cooldown)), slots.schema)

@@ -102,8 +102,9 @@ class Series:
         # Ranges over the whole order and a row id split even identical rows. Ids and ranges can
         # differ between attempts, so each is written down before anything relies on it.
         labelled = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        order = [*self.keys, self.time, *ties, "_row"]
-        ranged = labelled.repartitionByRange(runtime.block_count(rows.sparkSession), *order)
+        row_count = labelled.count()
+        blocks = 1 + row_count // runtime.block_rows(rows.sparkSession, row_count)
+        ranged = labelled.repartitionByRange(blocks, *self.keys, self.time, *ties, "_row")
         return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).drop("_row"))
 
     def within_block(self, ties: TieOrder = ()) -> WindowSpec:
@@ -115,7 +116,7 @@ class Series:
         return blocked.where(self.is_cut()).groupBy(*self.block_keys).agg(*aggregates)
 
     def across_blocks(self) -> WindowSpec:
-        """The summary rows of one series, in order. There are about `runtime.block_count` at most."""
+        """The summary rows of one series, in order. They are a few per shuffle partition at most."""
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hygrolake.functions.times import local_date
-from hygrolake.models import baselines, calibration, clusters, forecast
+from hygrolake.models import baselines, calibration, clusters, drift, forecast
 from hygrolake.queries import snapshot
 from hygrolake.queries.snapshot import NOW
 from hygrolake.sources.scratch import new_folder
@@ -34,7 +34,7 @@ def sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors drift, since when and how fast, so that they can be replaced before they raise false alerts."""
-    return calibration.sensor_drift(snapshot.daily(spark, data_dir))
+    return drift.sensor_drift(snapshot.daily(spark, data_dir))
 
 
 def humidity_forecast_next_day(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -34,19 +34,10 @@ def session(app_name: str = "hygrolake") -> SparkSession:
     )
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def block_count(spark: SparkSession) -> int:
-    """The number of blocks in which a large table is spread evenly over the tasks."""
-    return min(_BLOCKS_PER_TASK * shuffle_tasks(spark), _MAX_BLOCKS)
-
-
 def block_rows(spark: SparkSession, row_count: int) -> int:
     """The size of the blocks into which a busy key of a table with `row_count` rows is cut."""
-    return int(spark.conf.get(BLOCK_ROWS, str(max(_MIN_BLOCK_ROWS, row_count // block_count(spark)))))
+    blocks = min(_BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
+    return int(spark.conf.get(BLOCK_ROWS, str(max(_MIN_BLOCK_ROWS, row_count // blocks))))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

@@ -2,7 +2,9 @@
 
 import random
 from datetime import timedelta
+from itertools import accumulate, groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,20 @@ def test_narrowing_a_long_series_changes_no_choice(session_with, side_by_side, l
     assert_same_rows(side_by_side(compute), walked(events, pause))
 
 
+def test_the_walk_over_slots_reaches_every_slot_with_a_kept_event():
+    chance = random.Random(14)
+    for _ in range(2000):
+        pause = chance.randint(1, 60)
+        width = chance.randint(1, pause)
+        times = list(accumulate(chance.choice([1, 1, 2, 3, chance.randint(1, 90)]) for _ in range(200)))
+        slots = [list(slot) for _, slot in groupby(times, width.__rfloordiv__)]
+        ends = pa.table({"first": [slot[0] for slot in slots], "last": [slot[-1] for slot in slots]})
+
+        reached = {first // width for first in cooldown._reachable_slots(pause)(ends)["first"].to_pylist()}
+
+        assert reached >= {time // width for _, time in walked([(1, time) for time in times], pause)}
+
+
 def test_no_task_walks_more_events_than_the_limit(session_with, monkeypatch):
     monkeypatch.setattr(cooldown, "_walk", lambda events, *_: events)
     spark = session_with({runtime.COOLDOWN_ROWS: "2000"})

@@ -11,7 +11,7 @@ from statistics import fmean, mean, pvariance
 import numpy as np
 import pytest
 
-from hygrolake.models import baselines, calibration, clusters, forecast
+from hygrolake.models import baselines, clusters, drift, forecast
 from hygrolake.plans import staging
 from hygrolake.queries import snapshot, sql_definition
 from tests.comparison import SNAPSHOTS, assert_same_rows
@@ -86,7 +86,7 @@ def test_planted_drifts_are_found_with_their_start_and_speed(spark):
             days.append((sensor_id, first_day + number * DAY, humidity))
     daily = frame(spark, days, "sensor_id bigint, day date, humidity_avg double")
 
-    found = sorted(calibration.sensor_drift(daily).collect())
+    found = sorted(drift.sensor_drift(daily).collect())
 
     assert [row.status for row in found] == ["drifting"] * 2 + ["stable"] * 38 + ["too_short"]
     for row, (start, speed) in zip(found, planted.values()):
@@ -94,6 +94,28 @@ def test_planted_drifts_are_found_with_their_start_and_speed(spark):
         assert abs((row.drift_since - first_day).days - start) <= 25
 
 
+def test_peers_show_drifts_that_local_weather_hides_from_the_fleet(spark):
+    chance, first_day = random.Random(13), date(2024, 1, 1)
+    towns = {town: range(10 * town, 10 * town + size) for town, size in enumerate([6, 6, 6, 6, 2, 1])}
+    planted = {0: 0.025, 15: -0.025, 40: 0.025}
+    days = []
+    for sensors in towns.values():
+        spell = 0
+        for number in range(300):
+            spell = 0.7 * spell + chance.gauss(0, 5)
+            for sensor_id in sensors:
+                error = sensor_id % 7 + planted.get(sensor_id, 0) * max(0, number - 100) + chance.gauss(0, 1.4)
+                days.append((sensor_id, first_day + number * DAY, 50 + spell + error))
+    daily = frame(spark, days, "sensor_id bigint, day date, humidity_avg double")
+
+    found = {row.sensor_id: row for row in drift.sensor_drift(daily).collect()}
+
+    flagged = {sensor_id: row.status for sensor_id, row in found.items() if row.status != "stable"}
+    assert flagged == {0: "drifting", 15: "drifting", 40: "suspect", 41: "suspect"}
+    assert [found[sensor_id].drift_per_day for sensor_id in planted] == pytest.approx(list(planted.values()), rel=0.3)
+    assert all(row.peer_count < len(towns[sensor_id // 10]) for sensor_id, row in found.items())
+
+
 @each_snapshot
 def test_every_sensor_with_readings_gets_a_drift_status(snapshots, side_by_side, tables):
     rows = side_by_side(lambda tables: snapshots[tables].query("sensor_drift_detection").collect())
