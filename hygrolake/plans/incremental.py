@@ -27,7 +27,7 @@ class IncrementalDailyMart:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, f"{path}/daily_summary", _SCHEMA, sort_by=_KEY)
+        self.table = PartitionedTable(spark, f"{path}/daily_summary", _SCHEMA)
         self.progress = Progress(spark, f"{path}/progress", "loaded_through timestamp_ntz")
 
     def load(self, readings: DataFrame, before: datetime = datetime.max) -> DataFrame:

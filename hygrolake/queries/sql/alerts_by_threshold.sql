@@ -11,4 +11,5 @@ WITH RECURSIVE breaches AS MATERIALIZED (
     WHERE later.detected_at >= alerts.detected_at + INTERVAL 24 HOURS
     GROUP BY ALL
 )
-SELECT sensor_id, detected_at, avg_humidity, threshold FROM alerts JOIN breaches USING (sensor_id, threshold, detected_at)
+SELECT sensor_id, detected_at, avg_humidity, threshold
+FROM alerts JOIN breaches USING (sensor_id, threshold, detected_at)

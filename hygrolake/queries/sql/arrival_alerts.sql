@@ -1,3 +1,4 @@
+-- The alerts raised at each insert, judged by the rows stored until then.
 WITH RECURSIVE raw AS $raw_humidity, breaches AS MATERIALIZED (
     SELECT sensor_id, detected_at, avg(h) AS avg_humidity, count(h) AS value_count
     FROM (SELECT DISTINCT sensor_id, inserted_at AS detected_at FROM readings)

@@ -1,5 +1,6 @@
 SELECT sensor_id,
-       CASE WHEN marks.sensor_id IS NULL THEN 'missing' WHEN watermark IS NULL THEN 'unreadable' ELSE 'ok' END AS mark_state,
+       CASE WHEN marks.sensor_id IS NULL THEN 'missing' WHEN watermark IS NULL THEN 'unreadable' ELSE 'ok' END
+           AS mark_state,
        coalesce(watermark, '1970-01-01') AS old_watermark, count(read_at) AS pending_rows,
        count(DISTINCT year || month) AS pending_months, coalesce(max(read_at), old_watermark) AS new_watermark
 FROM (SELECT sensor_id FROM readings UNION SELECT sensor_id FROM export_marks)

@@ -1,8 +1,10 @@
 SELECT *
 FROM (
     SELECT read_at_local::DATE AS day, count(DISTINCT sensor_id) AS sensor_count, count(*) AS reading_count,
-           min(f) AS temp_f_min, max(f) AS temp_f_max, (round(100 * sum(f) / count(f)) / 100)::DECIMAL(5, 2) AS temp_f_avg,
-           min(h) AS humidity_min, max(h) AS humidity_max, (round(100 * sum(h) / count(h)) / 100)::DECIMAL(5, 2) AS humidity_avg
+           min(f) AS temp_f_min, max(f) AS temp_f_max,
+           (round(100 * sum(f) / count(f)) / 100)::DECIMAL(5, 2) AS temp_f_avg,
+           min(h) AS humidity_min, max(h) AS humidity_max,
+           (round(100 * sum(h) / count(h)) / 100)::DECIMAL(5, 2) AS humidity_avg
     FROM $staged_values
     GROUP BY ALL
 )

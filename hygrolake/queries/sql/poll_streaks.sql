@@ -1,6 +1,8 @@
+-- Runs of two or more polls of high humidity; open if no usable poll follows.
 SELECT first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id, sensor_id, min(polled_at) AS streak_start,
        max(polled_at) AS streak_end, count(*) AS reading_count,
-       (round(100 * sum(h) / count(h)) / 100)::DECIMAL(5, 2) AS avg_humidity, max(h) AS peak_humidity, bool_or(is_last) AS is_open
+       (round(100 * sum(h) / count(h)) / 100)::DECIMAL(5, 2) AS avg_humidity, max(h) AS peak_humidity,
+       bool_or(is_last) AS is_open
 FROM (
     SELECT *, count(*) FILTER (h < 60) OVER series AS lows, lead(poll_id) OVER series IS NULL AS is_last
     FROM (

@@ -1,3 +1,4 @@
+-- Pauses of over two hours between a sensor's inserts, or from its last until the newest of any sensor.
 SELECT *, if(silent_seconds > 6 * 3600, 'error', 'warn') AS status
 FROM (
     SELECT *, epoch(coalesce(resumed_at, (SELECT max(inserted_at) FROM readings)) - silent_since) AS silent_seconds

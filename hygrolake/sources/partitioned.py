@@ -24,14 +24,14 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
 class PartitionedTable:
     """A Parquet table in calendar folders. One job at a time may update it.
 
-    The files of a write are sorted by `sort_by` and cover ranges of it. So a large folder is shared
-    by many tasks, a small one gets a single file, and readers can skip files.
+    A large folder is written by many tasks, and a small one gets a single file. With `sort_by`, the files
+    of a write are sorted and cover ranges of it, which lets readers skip files and costs a sampling pass.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    sort_by: Sequence[str]
+    sort_by: Sequence[str] = ()
     partition_by: Sequence[str] = MONTH_FOLDERS
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
@@ -103,7 +103,9 @@ class PartitionedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         order = [*self.partition_by, *self.sort_by]
-        return in_ranges(rows.select(*column_names(self.schema)), *order).sortWithinPartitions(*order)
+        rows = rows.select(*column_names(self.schema))
+        spread = in_ranges(rows, *order) if self.sort_by else rows.hint("rebalance", *self.partition_by)
+        return spread.sortWithinPartitions(*order)
 
     def _replace(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._save(self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode))

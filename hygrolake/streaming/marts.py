@@ -34,8 +34,7 @@ class DailySummary(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"{marts.DAILY_TOTALS_SCHEMA}, {_BOOKKEEPING}"
-        self.mart = PartitionedTable(spark, f"{path}/daily_summary", schema, sort_by=["sensor_id", "day"])
+        self.mart = PartitionedTable(spark, f"{path}/daily_summary", f"{marts.DAILY_TOTALS_SCHEMA}, {_BOOKKEEPING}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return staging.stage(stream)
@@ -62,7 +61,7 @@ class SlidingHumidity(MicroBatchJob):
         self.exact = ExactMean()
         sums = ", ".join(f"{part} double" for part in self.exact.parts)
         schema = f"{_WINDOW}, first_hour bigint, {sums}, {_BOOKKEEPING}"
-        self.windows = PartitionedTable(spark, f"{path}/windows", schema, sort_by=["sensor_id", "first_hour"])
+        self.windows = PartitionedTable(spark, f"{path}/windows", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         values = stream.select(
@@ -104,7 +103,7 @@ class CurrentConditions(MicroBatchJob):
     def __init__(self, spark: SparkSession, path: str, shards: int = 8):
         super().__init__(spark, path)
         self.shards = shards
-        self.table = PartitionedTable(spark, f"{path}/conditions", _CONDITIONS, ["sensor_id"], partition_by=["shard"])
+        self.table = PartitionedTable(spark, f"{path}/conditions", _CONDITIONS, partition_by=["shard"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = panels.latest_readings(staging.stage(stream))
