@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hygrolake.functions.columns import ColumnOrName
-from hygrolake.functions.times import micros, to_micros
+from hygrolake.functions.times import from_micros, micros, to_micros
 from hygrolake.operators.series import BLOCK, Series, TieOrder
 
 _START = Window.unboundedPreceding
@@ -94,7 +94,7 @@ def trailing_sums(rows: DataFrame, series: Series, amounts: Sequence[str], spans
     local = (
         sent.withColumns({**sums, "_last": _ends_instant("_at", window)})
         .where(is_home & F.col("_last"))
-        .select(*series.block_keys, series.time, *sums)
+        .select(*series.block_keys, from_micros("_at").alias(series.time), *sums)
     )
     if not series.has_block_within(max(spans.values())):
         return local

@@ -13,8 +13,9 @@ from hygrolake.operators.series import Series
 from hygrolake.operators.windows import with_row_number
 from hygrolake.settings import HIGH_HUMIDITY, MAX_GAP, MIN_STREAK_MINUTES, MINUTES_PER_READING, STREAKS_PER_SENSOR
 
-# In the hour that the clocks repeat, two instants share a local time.
-_TIES = ["read_at_utc", "humidity_percent"]
+# In the hour that the clocks repeat, two instants share a local time. How far the clock is behind UTC
+# orders them as their UTC time would, and unlike that takes next to no room in a shuffle.
+_TIES = ["behind_utc", "humidity_percent"]
 
 
 def lasts_long_enough() -> Column:
@@ -64,7 +65,7 @@ def gap_aware_streaks(staged: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFr
 
 def pooled_runs(staged: DataFrame) -> DataFrame:
     """Every run of high humidity when all readings form one series in local time, and where in it the run starts."""
-    rows = staged.select("read_at_local", *_TIES)
+    rows = _on_clock(staged, "read_at_local")
     series = Series.of(rows, None, "read_at_local")
     numbered = with_row_number(rows, series, "reading_no", _TIES)
     return _high_runs(numbered, series, F.lit(True), also={"first_reading_no": (F.min, "reading_no")}).select(
@@ -72,8 +73,12 @@ def pooled_runs(staged: DataFrame) -> DataFrame:
     )
 
 
+def _on_clock(staged: DataFrame, time: str, *keys: str) -> DataFrame:
+    return staged.select(*keys, time, elapsed(time, "read_at_utc").alias("behind_utc"), "humidity_percent")
+
+
 def _streaks(staged: DataFrame, time: str, keep: Column, max_gap: timedelta | None = None) -> DataFrame:
-    rows = staged.select("sensor_id", "read_at_local", *_TIES)
+    rows = _on_clock(staged, time, "sensor_id")
     found = _high_runs(rows, Series.of(rows, "sensor_id", time), keep, max_gap)
     return found.withColumnsRenamed({"run_start": "streak_start", "run_end": "streak_end"})
 

@@ -1,5 +1,7 @@
 """Looking at paths on any file system that Spark can reach, for which PySpark has no calls of its own."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,7 +26,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def set_flag(spark: SparkSession, path: str, is_on: bool = True) -> None:
+    """Record yes or no in a file, as one byte or none. A write that is cut short reads as no."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeBytes("1" if is_on else "")
+
+
+def has_flag(spark: SparkSession, path: str) -> bool:
+    """Whether `set_flag` last recorded yes."""
     file_system, location = locate(spark, path)
-    file_system.create(location).close()
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0

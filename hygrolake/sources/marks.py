@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.sources.files import exists, names_in, touch
+from hygrolake.sources.files import has_flag, names_in, set_flag
 from hygrolake.sources.fleet_export import ISO_FORMAT
 from hygrolake.sources.logger_stores import DATE_AND_TIME
 from hygrolake.sources.storage import column_names, empty, one_row
@@ -36,7 +36,7 @@ class Progress:
         """Number of the last complete save; 0 before the first."""
         names = names_in(self.spark, self.path)
         begun = sorted((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), reverse=True)
-        return next((version for version in begun if exists(self.spark, f"{self._folder(version)}/_COMPLETE")), 0)
+        return next((version for version in begun if has_flag(self.spark, f"{self._folder(version)}/_COMPLETE")), 0)
 
     def read(self) -> DataFrame:
         """The rows of the last complete save."""
@@ -48,7 +48,7 @@ class Progress:
         """Make `rows` the progress."""
         folder = self._folder(self.version() + 1)
         rows.write.mode("overwrite").option("timestampNTZFormat", ISO_FORMAT).json(folder)
-        touch(self.spark, f"{folder}/_COMPLETE")
+        set_flag(self.spark, f"{folder}/_COMPLETE")
 
     def value(self) -> Any:
         """For progress that is a single value: that value, or None before the first save."""

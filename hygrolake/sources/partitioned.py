@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.sources.files import exists, touch
+from hygrolake.sources.files import exists, has_flag, set_flag
 from hygrolake.sources.storage import appending, column_names, empty, load, store
 
 MONTH_FOLDERS = ("year", "month")
@@ -68,7 +68,7 @@ class PartitionedTable:
         merged = merge(self._read_folders(folders))
         if folders:
             store(merged.select(*column_names(self.schema)), self._pending)
-            touch(self.spark, f"{self._pending}/_READY")
+            set_flag(self.spark, self._unpublished)
             self._publish_pending()
         else:
             self._replace(merged, "dynamic")
@@ -77,10 +77,14 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.path}/_rewrite/rows"
 
+    @property
+    def _unpublished(self) -> str:
+        return f"{self.path}/_rewrite/unpublished"
+
     def _publish_pending(self) -> None:
-        if exists(self.spark, f"{self._pending}/_READY") and not exists(self.spark, f"{self._pending}/_PUBLISHED"):
+        if has_flag(self.spark, self._unpublished):
             self._replace(load(self.spark, self._pending, self.schema), "dynamic")
-            touch(self.spark, f"{self._pending}/_PUBLISHED")
+            set_flag(self.spark, self._unpublished, False)
 
     def _folders_to_update(self, rows: DataFrame) -> list[str]:
         if not exists(self.spark, self.path):

@@ -42,7 +42,7 @@ def test_the_downtime_test_reads_only_the_last_week(snapshots, plan_of):
 )
 def test_chained_window_operators_shuffle_the_readings_once_and_by_block(snapshots, plan_of, name):
     plan = plan_of(snapshots["busy"].query(name))
-    of_readings = re.findall(r"\) Exchange\nInput.*read_at.*\nArguments: (.*)", plan)
+    of_readings = re.findall(r"\) Exchange\nInput.*\b(?:_at|read_at\w*)#.*\nArguments: (.*)", plan)
     assert len(of_readings) == 1 and "_block" in of_readings[0]
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hygrolake.runtime import together
+from hygrolake.sources import partitioned
 from hygrolake.sources.database import Database
 from hygrolake.sources.marks import Progress
 from hygrolake.sources.partitioned import PartitionedTable, in_ranges
@@ -49,6 +50,17 @@ def test_a_folder_lost_in_the_middle_of_a_rewrite_is_restored_by_the_next_update
     assert_same_rows(table.read(), [(1, *MAY), (2, *JUNE), (3, *JUNE), (4, *MAY)])
 
 
+def test_new_content_that_was_not_saved_completely_is_never_published(spark, table):
+    added, later = frame(spark, [(3, *JUNE)], SCHEMA), frame(spark, [(4, *MAY)], SCHEMA)
+    table.rewrite(added, added.union)
+    with stopping_at(partitioned, "set_flag"):
+        table.rewrite(added, lambda stored: stored.limit(1))
+
+    table.insert_missing(later, later, ["id"])
+
+    assert_same_rows(table.read(), [(1, *MAY), (2, *JUNE), (3, *JUNE), (4, *MAY)])
+
+
 def test_an_append_does_not_commit_what_a_killed_run_left_behind(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"))
     appending(spark.range(5, 6)).parquet(str(tmp_path))
