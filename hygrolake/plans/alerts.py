@@ -64,11 +64,15 @@ DEFAULT_RULE = AlertRule()
 
 
 def check_now(readings: DataFrame, now: datetime, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """One check of every sensor, without cooldown. The window has no upper end, so fast clocks count."""
+    """One check of every sensor, without cooldown. The window has no upper end, so fast clocks count.
+
+    Of the older rows only the sensor is read.
+    """
     exact = ExactMean()
-    recent = F.when(F.col("read_at") > instant(now - rule.window), finite("humidity_percent"))
     sums = (
-        readings.select("sensor_id", recent.alias("humidity"))
+        readings.where(F.col("read_at") > instant(now - rule.window))
+        .select("sensor_id", finite("humidity_percent").alias("humidity"))
+        .unionByName(readings.select("sensor_id"), allowMissingColumns=True)
         .groupBy("sensor_id")
         .agg(*(F.sum(amount).alias(name) for name, amount in exact.amounts("humidity").items()))
     )

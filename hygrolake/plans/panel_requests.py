@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hygrolake.functions.columns import named
 from hygrolake.functions.measures import summable
-from hygrolake.functions.times import TICK, day_of, elapsed, midnight, to_local, to_utc
+from hygrolake.functions.times import EPOCH, TICK, day_of, elapsed, instant, midnight, to_local, to_utc
 from hygrolake.operators.joins import join_within
 from hygrolake.plans import marts, panels
 from hygrolake.plans.marts import CHARTED
@@ -60,9 +60,7 @@ def timeseries_legend(staged: DataFrame, requests: DataFrame) -> DataFrame:
     as_one_point = _totals_of_one({prefix: f"{prefix}_avg" for prefix in CHARTED})
     of_day = {name: F.when(F.col("is_short"), F.col(name)).otherwise(one) for name, one in as_one_point.items()}
     from_days = _requested(days, by_day, _DAY_BUCKET).select("request_id", *named(of_day))
-    from_readings = _requested(panels.raw_points(staged), edges, _READING_BUCKET).select(
-        "request_id", *named(_totals_of_one(CHARTED))
-    )
+    from_readings = _requested_readings(staged, edges).select("request_id", *named(_totals_of_one(CHARTED)))
 
     legend = {"point_count": F.zeroifnull("reading_count")}
     for prefix in CHARTED:
@@ -88,13 +86,17 @@ def _requested(points: DataFrame, requests: DataFrame, bucket: timedelta) -> Dat
     return join_within(points, requests, ["sensor_id"], "point_time", _RANGE, bucket).drop(*_RANGE)
 
 
+def _requested_readings(staged: DataFrame, requests: DataFrame) -> DataFrame:
+    """The span of all requests reaches the scan, so that recent ranges read only recent files."""
+    first, last = requests.agg(F.min("range_from"), F.max("range_to")).first()
+    in_span = staged.where(F.col("read_at_utc").between(instant(first or EPOCH), instant(last or EPOCH)))
+    return _requested(panels.raw_points(in_span), requests, _READING_BUCKET)
+
+
 def _points(staged: DataFrame, daily: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readings of the short requests, and the days of the long ones."""
     short, long = _short_and_long(requests)
-    return (
-        _requested(panels.raw_points(staged), short, _READING_BUCKET),
-        _requested(panels.day_points(daily), long, _DAY_BUCKET),
-    )
+    return _requested_readings(staged, short), _requested(panels.day_points(daily), long, _DAY_BUCKET)
 
 
 def _totals_of_one(values: Mapping[str, str]) -> dict[str, Column]:

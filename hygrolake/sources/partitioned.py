@@ -44,18 +44,29 @@ class PartitionedTable:
             return load(self.spark, self.path, self.schema)
         return self._read_folders(self._existing_folders(partitions))
 
+    def read_since(self, rows: DataFrame, column: str) -> DataFrame:
+        """The partitions of `rows` from their least `column` on, so that recent rows meet only recent files."""
+        least = {row[:-1]: row[-1] for row in rows.groupBy(*self.partition_by).agg(F.min(column)).collect()}
+        if not least:
+            return empty(self.spark, self.schema)
+        since = F.lit(str(min(least.values()))).cast(rows.schema[column].dataType)
+        return self.read(least).where(F.col(column) >= since)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._replace(rows, "static")
 
     def insert_missing(self, touched: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not yet in their partition, which must be named in `touched`.
+        """Append the rows whose key is not yet in their partition. Doing it again adds nothing.
 
-        Stored files stay as they are, and doing it again adds nothing.
+        `touched` has the partitions and keys of all `rows`, and is cheaper to compute. A key that
+        starts with a time spares reading older files. Stored files stay as they are.
         """
-        match_on = [*key, *self.partition_by]
-        stored = self._read_folders(self._folders_to_update(touched)).select(*match_on)
-        self._save(appending(self._arranged(rows.join(stored.hint("merge"), match_on, "left_anti"))))
+        if exists(self.spark, self.path):
+            self._publish_pending()
+            match_on = [*key, *self.partition_by]
+            rows = rows.join(self.read_since(touched, key[0]).select(*match_on).hint("merge"), match_on, "left_anti")
+        self._save(appending(self._arranged(rows)))
 
     def rewrite(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions named in `touched` by `merge` of their stored rows, which must empty none.
@@ -64,7 +75,8 @@ class PartitionedTable:
         two would lose stored rows, so the new content is first saved beside the table, and the
         next update finishes an interrupted replacement from there.
         """
-        folders = self._folders_to_update(touched)
+        self._publish_pending()
+        folders = self._existing_folders(self.partitions_of(touched)) if exists(self.spark, self.path) else []
         merged = merge(self._read_folders(folders))
         if folders:
             store(merged.select(*column_names(self.schema)), self._pending)
@@ -86,12 +98,6 @@ class PartitionedTable:
             self._replace(load(self.spark, self._pending, self.schema), "dynamic")
             set_flag(self.spark, self._unpublished, False)
 
-    def _folders_to_update(self, rows: DataFrame) -> list[str]:
-        if not exists(self.spark, self.path):
-            return []
-        self._publish_pending()
-        return self._existing_folders(self.partitions_of(rows))
-
     def _existing_folders(self, partitions: Iterable[tuple]) -> list[str]:
         folders = (
             "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])

@@ -32,21 +32,18 @@ class Ingest(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.readings = PartitionedTable(spark, f"{path}/readings", _READINGS, ["poll_id"], partition_by=["day"])
-        self.failures = PartitionedTable(spark, f"{path}/failed_polls", _FAILURES, ["poll_id"], partition_by=["day"])
+        self.readings = PartitionedTable(spark, f"{path}/readings", _READINGS, ["read_at"], partition_by=["day"])
+        self.failures = PartitionedTable(spark, f"{path}/failed_polls", _FAILURES, ["polled_at"], partition_by=["day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         polls = batch.withColumn("day", day_of("polled_at"))
-        failures = polls.where(F.isnotnull("error_text")).distinct()
-        readings = (
-            polls.where(F.isnull("error_text"))
-            .distinct()
-            .withColumns({"read_at": F.col("polled_at"), "temperature_f": fahrenheit("temperature_c")})
-        )
+        failed = polls.where(F.isnotnull("error_text"))
+        successful = polls.where(F.isnull("error_text")).withColumnRenamed("polled_at", "read_at")
+        readings = successful.distinct().withColumn("temperature_f", fahrenheit("temperature_c"))
         together(
             self.spark,
-            lambda: self.readings.insert_missing(polls, readings, ["poll_id"]),
-            lambda: self.failures.insert_missing(polls, failures, ["poll_id"]),
+            lambda: self.readings.insert_missing(successful, readings, ["read_at", "poll_id"]),
+            lambda: self.failures.insert_missing(failed, failed.distinct(), ["polled_at", "poll_id"]),
         )
 
     def result(self) -> DataFrame:

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from hygrolake.functions.times import with_month_folder
 from hygrolake.plans import quality, streaks
+from hygrolake.plans.lake import archive
 from hygrolake.queries import snapshot
+from tests.rows import DAY, NOON, frame, reading
 
 
 @pytest.fixture
@@ -37,6 +40,19 @@ def test_the_downtime_test_reads_only_the_last_week(snapshots, plan_of):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(read_at,2024-11-01T12:00", plan)
 
 
+@pytest.mark.parametrize("name", ["humidity_check_now", "panel_timeseries", "calendar_heatmap"])
+def test_a_span_of_time_reaches_the_scan(snapshots, plan_of, name):
+    assert re.search(r"PushedFilters:.*GreaterThan(OrEqual)?\(read_at,", plan_of(snapshots["busy"].query(name)))
+
+
+def test_new_rows_are_compared_only_with_stored_rows_since_their_time(spark, tmp_path, plan_of):
+    table = archive(frame(spark, [reading(NOON - days * DAY) for days in (0, 1, 40)]), str(tmp_path))
+    near = table.read_since(with_month_folder(frame(spark, [reading(NOON)]), "read_at"), "read_at")
+
+    assert [row.read_at for row in near.collect()] == [NOON]
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(read_at,2024-06-10T12:00", plan_of(near))
+
+
 @pytest.mark.parametrize(
     "name", ["rolling_humidity_12h", "humidity_breach_episodes", "stuck_sensor_runs", "pooled_humidity_runs"]
 )
