@@ -19,7 +19,7 @@ SMALL_BLOCKS = {runtime.BLOCK_ROWS: "16", runtime.COOLDOWN_ROWS: "100"}
 NO_BROADCAST = {runtime.BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Thousands of tiny jobs are over before the JVM's optimizing compiler could pay for itself.
-SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
