@@ -47,6 +47,7 @@ def build_parser() -> ArgumentParser:
     bronze = merge.add_mutually_exclusive_group()
     bronze.add_argument("--bronze-folder", help="gzip files at <folder>/sensor_id=<id>/raw/readings/year=/month=")
     bronze.add_argument("--bronze-table", help="Parquet table with one row per logger file")
+    merge.add_argument("--sensor-id", type=int, help="the folder is this one logger's store, without sensor_id=<id>")
     merge.add_argument("--full", action="store_true", help="replace silver by the content of all logger files")
 
     add(commands.backfill, _source, _now, _lake)
@@ -109,7 +110,7 @@ def _lake(parser: ArgumentParser) -> None:
 
 def _marks(parser: ArgumentParser) -> None:
     parser.add_argument("--marks", help="folder of the saved progress (default: inside the lake)")
-    parser.add_argument("--initial-marks", help="Parquet table of marks to start from until some are saved")
+    parser.add_argument("--initial-marks", help="marks to start from: a Parquet table, or JSON with --sensor-id")
 
 
 def _overlap(parser: ArgumentParser) -> None:

@@ -22,7 +22,7 @@ from hygrolake.plans.lake import Lake
 from hygrolake.plans.warehouse import MARTS, Warehouse
 from hygrolake.sources.database import Database
 from hygrolake.sources.logger_stores import LoggerStores
-from hygrolake.sources.marks import Progress, sensor_marks
+from hygrolake.sources.marks import Progress, mark_file, sensor_marks
 from hygrolake.sources.storage import store
 from hygrolake.sources.tables import as_readings, of_one_logger, read_table, stream_table
 from hygrolake.streaming.alerts import ArrivalAlerts
@@ -65,7 +65,7 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge new bronze files into silver: the loggers' own if given, and else those of the lake's export."""
     lake = Lake(spark, options.lake)
     if options.bronze_folder:
-        stores = LoggerStores.from_folder(spark, options.bronze_folder)
+        stores = LoggerStores.from_folder(spark, options.bronze_folder, options.sensor_id)
     elif options.bronze_table:
         stores = LoggerStores.from_table(read_table(spark, options.bronze_table, "bronze_files"))
     else:
@@ -168,7 +168,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _marks(usual: Progress, options: Namespace) -> Progress:
-    initial = read_table(usual.spark, options.initial_marks, "export_marks") if options.initial_marks else None
+    initial = None
+    if options.initial_marks and options.sensor_id is None:
+        initial = read_table(usual.spark, options.initial_marks, "export_marks")
+    elif options.initial_marks:
+        initial = mark_file(usual.spark, options.initial_marks, options.sensor_id)
     return sensor_marks(usual.spark, options.marks or usual.path, initial)
 
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.functions.columns import named
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 NO_OVERLAP = timedelta(0)
 TRIED_OVERLAP_HOURS = (0, 1, 6, 24, 72, 168, 720)
 
+_MOST_LISTED_SENSORS = 100
+
 
 def with_watermark(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
     """Add the sensor's `watermark`, set back by `overlap`. It is 1970 if the mark is missing or unreadable."""
@@ -30,7 +32,8 @@ def with_watermark(readings: DataFrame, marks: DataFrame, overlap: timedelta = N
 
 def pending(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
     """The readings that the next export writes: those strictly after their `watermark`."""
-    return with_watermark(readings, marks, overlap).where(F.col("read_at") > F.col("watermark"))
+    candidates = readings.where(_may_be_pending(marks, overlap))
+    return with_watermark(candidates, marks, overlap).where(F.col("read_at") > F.col("watermark"))
 
 
 def export_readings(readings: DataFrame, bronze_path: str, marks: Progress, overlap: timedelta = NO_OVERLAP) -> int:
@@ -112,6 +115,14 @@ def overlap_backtest(readings: DataFrame, overlap_hours: Sequence[int] = TRIED_O
     return late.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def _may_be_pending(marks: DataFrame, overlap: timedelta) -> Column:
+    """A filter that a database or Parquet can apply itself, if the marked sensors are few enough to list."""
+    known = dict(watermarks(marks).dropna().take(_MOST_LISTED_SENSORS + 1))
+    if not 0 < len(known) <= _MOST_LISTED_SENSORS:
+        return F.lit(True)
+    return (F.col("read_at") > instant(min(known.values())) - overlap) | ~F.col("sensor_id").isin(*known)
+
+
 def _meeting_nightly_watermarks(readings: DataFrame) -> DataFrame:
     """Each reading that has a time, with the `watermark` left by exports at the end of every earlier UTC date."""
     arrivals = readings.where(F.isnotnull("read_at")).select(

@@ -39,22 +39,24 @@ class LoggerStores:
     def from_table(cls, objects: DataFrame) -> "LoggerStores":
         """From rows of `sensor_id`, `object_key`, `uploaded_at` and `body`."""
         files = _data_files(objects)
-        return cls(files.drop("body"), files.drop("uploaded_at"))
+        return cls(files.drop("body"), _over_all_cores(files.drop("uploaded_at")))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str) -> "LoggerStores":
-        """From gzip files at `<root>/sensor_id=<id>/<object key>`."""
+    def from_folder(cls, spark: SparkSession, root: str, sensor_id: int | None = None) -> "LoggerStores":
+        """From gzip files at `<root>/sensor_id=<id>/<object key>`, or one given sensor's at `<root>/<object key>`."""
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        in_store = r".*/sensor_id=(-?\d+)/(.*)"
-        owner = F.regexp_extract(path, in_store, 1).try_cast("bigint").alias("sensor_id")
-        key = F.regexp_extract(path, in_store, 2).alias("object_key")
+        if sensor_id is None:
+            owner, key = (F.regexp_extract(path, r".*/sensor_id=(-?\d+)/(.*)", group) for group in (1, 2))
+        else:
+            owner, key = F.lit(sensor_id), F.regexp_extract(path, r".*/(raw/readings/.*)", 1)
+        identity = named({"sensor_id": owner.try_cast("bigint"), "object_key": key})
         search = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
         listing = spark.read.load(root, "binaryFile", **search)
         texts = spark.read.text(root, wholetext=True, **search)
         uploaded_at = from_micros(F.unix_micros("modificationTime"))
         return cls(
-            _data_files(listing.select(owner, key, uploaded_at.alias("uploaded_at"))),
-            _data_files(texts.select(owner, key, F.col("value").alias("body"))),
+            _data_files(listing.select(*identity, uploaded_at.alias("uploaded_at"))),
+            _data_files(texts.select(*identity, F.col("value").alias("body"))),
         )
 
 
@@ -108,6 +110,12 @@ def bad_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _over_all_cores(files: DataFrame) -> DataFrame:
+    """One split of compressed text holds millions of lines, so a table with few splits is spread before parsing."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "sensor_id", "object_key") if 2 * files.rdd.getNumPartitions() < cores else files
+
+
 def _data_files(objects: DataFrame) -> DataFrame:
     folder = {name: F.regexp_extract("object_key", FILE_KEY, group) for group, name in enumerate(MONTH_FOLDERS, 1)}
     return objects.where(F.col("object_key").rlike(FILE_KEY)).withColumns(folder)

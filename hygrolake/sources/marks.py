@@ -68,6 +68,12 @@ def sensor_marks(spark: SparkSession, path: str, initial: DataFrame | None = Non
     return Progress(spark, path, SCHEMAS["export_marks"], initial)
 
 
+def mark_file(spark: SparkSession, path: str, sensor_id: int) -> DataFrame:
+    """The mark that a single logger keeps as a JSON file, as a row of sensor marks."""
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.lit(sensor_id).cast("bigint").alias("sensor_id"), F.col("value").alias("body"))
+
+
 def advance(marks: Progress, reached: DataFrame, field: str, value: Column) -> None:
     """Save a new mark for each sensor in `reached`. The marks of all others stay, readable or not."""
     moved = reached.select("sensor_id", F.to_json(F.struct(value.alias(field))).alias("new_body"))

@@ -1,5 +1,6 @@
 """The subcommands, run as a scheduler would run them."""
 
+import gzip
 import json
 import shlex
 
@@ -49,10 +50,28 @@ def test_the_lake_step_by_step(run, stored, tmp_path):
     assert origins == [(50, "bronze"), (70, "backfill"), (72, "export")]
 
 
-def test_marts_from_the_catalog_table_of_a_single_logger(spark, run, stored):
+@pytest.fixture
+def shed(spark):
+    """The catalog table of a logger that has run on its own."""
     own = frame(spark, READINGS).withColumnRenamed("read_at", "timestamp").drop("sensor_id", "inserted_at")
     own.createOrReplaceTempView("shed")
 
+
+def test_a_single_logger_is_taken_over_with_its_store_and_its_mark(shed, run, stored, tmp_path):
+    uploaded = logger_file("2024-06", "a", "2024-06-10T10:00:00,,,50")
+    path = tmp_path / "store" / uploaded.object_key
+    path.parent.mkdir(parents=True)
+    path.write_bytes(gzip.compress(uploaded.body.encode()))
+    (tmp_path / "mark.json").write_text(json.dumps({"last_exported_timestamp": "2024-06-10T11:00:00"}))
+
+    run("merge --sensor-id 7 --bronze-folder @/store --lake @/lake")
+    run("export --sensor-id 7 --source table:shed --initial-marks @/mark.json --lake @/lake")
+    run("merge --lake @/lake")
+
+    assert stored("lake/silver/readings", "sensor_id", "humidity_percent") == [(7, 50), (7, 72)]
+
+
+def test_marts_from_the_catalog_table_of_a_single_logger(shed, run, stored):
     run("build --source table:shed --sensor-id 7 --marts @/marts --only daily_summary")
     run("update-daily --source table:shed --sensor-id 7 --output @/live --now 2024-06-10T11:30")
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hygrolake.functions.times import with_month_folder
-from hygrolake.plans import quality, streaks
+from hygrolake.plans import export, quality, streaks
 from hygrolake.plans.lake import archive
 from hygrolake.queries import snapshot
 from tests.rows import DAY, NOON, frame, reading
@@ -45,6 +45,12 @@ def test_a_span_of_time_reaches_the_scan(snapshots, plan_of, name):
     assert re.search(r"PushedFilters:.*GreaterThan(OrEqual)?\(read_at,", plan_of(snapshots["busy"].query(name)))
 
 
+def test_the_watermarks_of_a_small_fleet_reach_the_scan(snapshots, plan_of):
+    spark, folder = snapshots["busy"].spark, snapshots["busy"].folder
+    pending = export.pending(snapshot.readings(spark, folder), snapshot.table(spark, folder, "export_marks"))
+    assert re.search(r"PushedFilters:.*Or\(GreaterThan\(read_at,2024-03-10T07:00\),Not", plan_of(pending))
+
+
 def test_new_rows_are_compared_only_with_stored_rows_since_their_time(spark, tmp_path, plan_of):
     table = archive(frame(spark, [reading(NOON - days * DAY) for days in (0, 1, 40)]), str(tmp_path))
     near = table.read_since(with_month_folder(frame(spark, [reading(NOON)]), "read_at"), "read_at")
