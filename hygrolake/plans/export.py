@@ -25,9 +25,8 @@ _MOST_LISTED_SENSORS = 100
 def with_watermark(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
     """Add the sensor's `watermark`, set back by `overlap`. It is 1970 if the mark is missing or unreadable."""
     known = watermarks(marks).withColumn("watermark", F.col("watermark") - overlap)
-    return look_up(readings, known, "sensor_id").withColumn(
-        "watermark", F.coalesce("watermark", instant(EPOCH - overlap))
-    )
+    marked = look_up(readings, known, "sensor_id")
+    return marked.withColumn("watermark", F.coalesce("watermark", instant(EPOCH - overlap)))
 
 
 def pending(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
@@ -52,7 +51,7 @@ def export_readings(readings: DataFrame, bronze_path: str, marks: Progress, over
     reached = materialize(new.groupBy("sensor_id").agg(*named(extent)))
     oldest, row_count = reached.agg(F.min("oldest"), F.zeroifnull(F.sum("rows"))).first()
     if row_count:
-        # That pass read two columns. Unlike the watermarks, this bound lets the source skip old rows of the others.
+        # The source can apply this bound itself, so the measures of older rows are never read.
         fleet_export.append(new.where(F.col("read_at") >= instant(oldest)), bronze_path)
         advance(marks, reached, EXPORT_FIELD, F.translate(F.col("newest").cast("string"), " ", "T"))
     log.info("Exported %d readings to %s", row_count, bronze_path)

@@ -4,8 +4,11 @@ People edit these files and uploads get cut off, so every line is validated. A g
 time, in UTC unless it names an offset, and three numbers that may be empty or `nan`.
 """
 
+import gzip
+import zlib
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +46,22 @@ class LoggerStores:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, sensor_id: int | None = None) -> "LoggerStores":
-        """From gzip files at `<root>/sensor_id=<id>/<object key>`, or one given sensor's at `<root>/<object key>`."""
+        """From gzip files at `<root>/sensor_id=<id>/<object key>`, or one given sensor's at `<root>/<object key>`.
+
+        A file that cannot be unzipped reads as one bad line. So it shows up in quarantine and holds up no other.
+        """
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         if sensor_id is None:
             owner, key = (F.regexp_extract(path, r".*/sensor_id=(-?\d+)/(.*)", group) for group in (1, 2))
         else:
             owner, key = F.lit(sensor_id), F.regexp_extract(path, r".*/(raw/readings/.*)", 1)
-        identity = named({"sensor_id": owner.try_cast("bigint"), "object_key": key})
-        search = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz"}
-        listing = spark.read.load(root, "binaryFile", **search)
-        texts = spark.read.text(root, wholetext=True, **search)
-        uploaded_at = from_micros(F.unix_micros("modificationTime"))
-        return cls(
-            _data_files(listing.select(*identity, uploaded_at.alias("uploaded_at"))),
-            _data_files(texts.select(*identity, F.col("value").alias("body"))),
+        objects = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv.gz").select(
+            owner.try_cast("bigint").alias("sensor_id"),
+            key.alias("object_key"),
+            from_micros(F.unix_micros("modificationTime")).alias("uploaded_at"),
+            _unzipped("content").alias("body"),
         )
+        return cls.from_table(objects)
 
 
 def lines(files: DataFrame) -> DataFrame:
@@ -110,6 +114,22 @@ def bad_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _unzipped(content: str) -> Column:
+    """The text of gzip bytes. Spark's own readers either fail on a damaged file or skip it without a trace."""
+
+    def unzip(packed: bytes) -> str:
+        try:
+            return gzip.decompress(packed).decode(errors="replace")
+        except (OSError, EOFError, zlib.error) as error:
+            return f"\nThe file could not be unzipped: {error}"
+
+    @F.pandas_udf("string")
+    def unzip_each(files: pd.Series) -> pd.Series:
+        return files.map(unzip)
+
+    return unzip_each(content)
+
+
 def _over_all_cores(files: DataFrame) -> DataFrame:
     """One split of compressed text holds millions of lines, so a table with few splits is spread before parsing."""
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -85,6 +85,22 @@ def test_a_folder_of_gzip_files_reads_like_the_table(spark, tmp_path):
     assert_same_rows(from_folder.listing.drop("uploaded_at"), from_table.listing.drop("uploaded_at"))
 
 
+def test_a_damaged_gzip_file_is_quarantined_and_holds_up_no_other(lake, tmp_path):
+    packed = gzip.compress(logger_file("2024-06", "any", "2024-06-01T00:00:00,1,1,1").body.encode())
+    folder = tmp_path / "store" / "raw" / "readings" / "year=2024" / "month=06"
+    folder.mkdir(parents=True)
+    # The damaged uploads are made up for the test.
+    for name, content in {"cut": packed[:-12], "plain": b"no gzip", "whole": packed}.items():
+        (folder / f"{name}.csv.gz").write_bytes(content)
+    stores = LoggerStores.from_folder(lake.spark, str(tmp_path / "store"), sensor_id=1)
+
+    silver.merge_new_files(stores, lake.silver, lake.silver_marks(), lake.quarantine_path)
+
+    quarantined = lake.spark.read.parquet(lake.quarantine_path).collect()
+    assert sorted(Path(row.object_key).name for row in quarantined) == ["cut.csv.gz", "plain.csv.gz"]
+    assert [Path(row.object_key).name for row in lake.silver.read().collect()] == ["whole.csv.gz"]
+
+
 def test_full_build_sorts_silver_quarantines_bad_lines_and_marks_the_greatest_key(lake):
     # The bad line is made up for the test.
     later = logger_file("2024-06", "b", "2024-06-03T00:00:00,3,3,3", "", "1,5 °C", "2024-06-01T00:00:00,1,1,1")

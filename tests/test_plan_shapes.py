@@ -51,6 +51,14 @@ def test_the_watermarks_of_a_small_fleet_reach_the_scan(snapshots, plan_of):
     assert re.search(r"PushedFilters:.*Or\(GreaterThan\(read_at,2024-03-10T07:00\),Not", plan_of(pending))
 
 
+def test_logger_files_are_opened_neither_for_a_listing_nor_for_other_months(spark, tmp_path, plan_of):
+    stores = LoggerStores.from_folder(spark, str(tmp_path))
+
+    assert "content" not in plan_of(stores.listing)
+    plan = plan_of(stores.files.where("month = '06'"))
+    assert plan.index("= 06)") < plan.index(") ArrowEvalPython")
+
+
 def test_new_rows_are_compared_only_with_stored_rows_since_their_time(spark, tmp_path, plan_of):
     table = archive(frame(spark, [reading(NOON - days * DAY) for days in (0, 1, 40)]), str(tmp_path))
     near = table.read_since(with_month_folder(frame(spark, [reading(NOON)]), "read_at"), "read_at")
