@@ -1,5 +1,6 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import gzip
 import re
 
 import pytest
@@ -8,7 +9,8 @@ from hygrolake.functions.times import with_month_folder
 from hygrolake.plans import export, quality, streaks
 from hygrolake.plans.lake import archive
 from hygrolake.queries import snapshot
-from tests.rows import DAY, NOON, frame, reading
+from hygrolake.sources.logger_stores import LoggerStores
+from tests.rows import DAY, NOON, frame, logger_file, reading
 
 
 @pytest.fixture
@@ -52,11 +54,15 @@ def test_the_watermarks_of_a_small_fleet_reach_the_scan(snapshots, plan_of):
 
 
 def test_logger_files_are_opened_neither_for_a_listing_nor_for_other_months(spark, tmp_path, plan_of):
-    stores = LoggerStores.from_folder(spark, str(tmp_path))
+    may, june = (tmp_path / logger_file(month, "a").object_key for month in ("2024-05", "2024-06"))
+    for path in (may, june):
+        path.parent.mkdir(parents=True)
+        path.write_bytes(gzip.compress(b"text"))
+    stores = LoggerStores.from_folder(spark, str(tmp_path), sensor_id=1)
+    may.unlink()
 
     assert "content" not in plan_of(stores.listing)
-    plan = plan_of(stores.files.where("month = '06'"))
-    assert plan.index("= 06)") < plan.index(") ArrowEvalPython")
+    assert [row.body for row in stores.files.where("month = '06'").collect()] == ["text"]
 
 
 def test_new_rows_are_compared_only_with_stored_rows_since_their_time(spark, tmp_path, plan_of):
