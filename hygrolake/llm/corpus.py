@@ -54,12 +54,11 @@ def whole_row() -> Column:
 
 def unwrapped(rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns of `row` again, in their order. The `added` ones replace their namesakes or follow."""
-    pending = dict(added or {})
-    own = [
-        pending.pop(name.lower()).alias(name.lower()) if name.lower() in pending else F.col("row")[name].alias(name)
-        for name in rows.schema["row"].dataType.names
-    ]
-    return rows.select(*own, *named(pending))
+    added = added or {}
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    columns |= {name: F.col("added")[name].alias(name) for name in added}
+    # In a single projection, Spark could resolve a working column to a caller's column of the same name.
+    return rows.select("row", F.struct(*named(added)).alias("added")).select(*columns.values())
 
 
 def with_new_text(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:

@@ -23,8 +23,8 @@ _PLACES = ["length", "first_number", "end_number", "per_sequence", "first_sequen
 def pack(
     pieces: DataFrame,
     capacity: int = 2048,
-    groups: int = 256,
-    small_share: float = 1 / 16,
+    groups: int = 512,
+    small_share: float = 1 / 3,
     ties: Sequence[str] = ("doc_id", "piece"),
 ) -> DataFrame:
     """Add to rows with a `length` their `sequence_id` and their `offset` there, both gapless from 0.
@@ -32,7 +32,9 @@ def pack(
     Every row is placed, repeated ones too, and no sequence exceeds `capacity`. Rows of one length are
     dealt in the order of a hash of `ties`, so the result does not depend on partitioning. A length
     that is null or not from 1 to `capacity` raises a ValueError; `tokens.token_pieces` gives none.
-    Rounding within `groups` costs at most one sequence for every so many large pieces.
+
+    Lengths above `small_share` of the capacity are large, and are rounded within so many `groups`.
+    A lower share lets the plan combine more pieces, which pays when few short ones can fill gaps.
     """
     if groups < 1 or not 0 <= small_share <= 1:
         raise ValueError("Give at least one group, and a small_share from 0 to 1.")

@@ -68,7 +68,7 @@ class PieceModel:
         surfaces |= {at: bytes([value]) for value, at in enumerate(byte_ids)}
         surfaces[source.unk_id()] = source.decode([source.unk_id()]).encode()
         return cls(
-            letters={ord(piece): at for piece, at in pieces.items() if len(piece) == 1},
+            letters={ord(piece.replace(_SPACE, " ")): at for piece, at in pieces.items() if len(piece) == 1},
             pairs=pd.Index(list(merges), dtype=np.int64),
             pair_ranks=np.append(ranks[list(merges.values())], _NO_MERGE).astype(np.int32),
             pair_results=np.array(list(merges.values()), np.int32),

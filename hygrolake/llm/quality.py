@@ -77,7 +77,7 @@ class QualityModel:
 
     @classmethod
     def from_preferences(
-        cls, docs: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 0.01
+        cls, docs: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 0.0002
     ) -> "QualityModel":
         """Fit on at most `max_pairs` distinct rows of `winner_id` and `loser_id`, chosen by a hash.
 
@@ -100,7 +100,7 @@ class QualityModel:
         label: str = "quality",
         max_rows: int = 50_000,
         opponents: int = 8,
-        penalty: float = 0.01,
+        penalty: float = 0.0002,
     ) -> "QualityModel":
         """Fit on a `training.labelled_sample` of at most `max_rows` texts.
 

@@ -50,7 +50,7 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, room: np.ndarr
     """
     previous = np.empty(len(text), np.int32)
     previous[order] = np.roll(order, 1)
-    starts = np.flatnonzero((np.roll(text, 1) != text.take(previous - 1)) | (np.roll(room, 1) == 0))
+    starts = np.flatnonzero((np.roll(text, 1) != text.take(previous - 1)) | (np.roll(room, 1) <= 1))
     words = words_at_every_item(np.append(text, [0, 0, 0]).astype("<u2")).copy()
     reach = np.zeros(len(text), np.int64)
     own, other, limits = starts, previous[starts], starts + room[starts]

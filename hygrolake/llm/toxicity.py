@@ -6,6 +6,7 @@ occurs and are not divided by length, so one insult weighs as much in a long tex
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.llm.arrays import SPREAD, begins_run, binaries, offsets_of, portions, text_portions
+from hygrolake.llm.arrays import SPREAD, begins_run, binaries, mixed, offsets_of, portions, text_portions
 from hygrolake.llm.corpus import valid_text
 from hygrolake.llm.resources import in_small_batches
 from hygrolake.llm.training import labelled_sample, logistic, logistic_loss, minimise
 from hygrolake.sources.scratch import scratch_scope
 
-_NGRAM_SIZES = range(3, 6)
+_NGRAM_SIZES = range(3, 9)
 _SLOT_BITS = 22
 _PORTION_BYTES = 1 << 16
+# White space and sentence punctuation part words. Other signs may be meant to disguise a word, and stay in it.
+_TO_SPACES = bytes.maketrans(b'\t\n\r.,;:!?"()', b" " * 12)
+# N-grams with a smaller ratio are mostly signs of a text's length or language.
+_LEAST_RATIO = 1.5
 # A likelihood-ratio statistic that an unrelated n-gram reaches once in a thousand times.
 _SIGNIFICANT = 10.83
 # Texts without features that every fit includes, one toxic and four clean. They keep the bias finite.
@@ -43,19 +48,21 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_rows: int = 50_000,
-        max_features: int = 4096,
+        max_features: int = 8192,
         penalty: float = 1.0,
     ) -> "ToxicityModel":
         """Fit on a `training.labelled_sample` of at most `max_rows` texts.
 
         Spark counts the texts of each class in which every n-gram occurs, and keeps the `max_features`
-        that tell the classes apart best. The fit then holds one bit for each text and feature.
+        that tell the classes apart best. The fit holds two bytes for each of these in each sampled text.
         Without labels of both classes, all texts get the smoothed share of toxic labels, or else 0.2.
         """
+        if max_features >= 1 << 16:
+            raise ValueError("There can be at most 65,535 features.")
         with scratch_scope(docs.sparkSession):
             sample = in_small_batches(labelled_sample(docs, labels, label, max_rows))
             slots, ratios = _log_count_ratios(sample, max_features)
-            rows = sorted(sample.select("doc_id", "label", _feature_bits(slots)).collect())
+            rows = sorted(sample.select("doc_id", "label", _feature_lists(slots)).collect())
         signs = np.array([2 * row[1] - 1 for row in rows])
         weights, bias = _fit([row[2] for row in rows], signs, ratios, penalty)
         return cls(slots, weights, bias)
@@ -78,21 +85,20 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _ngram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """In portions: the rows in which n-grams begin, those in which they end, and their slots.
-
-    Texts are in lower case, with line breaks as spaces and a space at each end.
-    """
+def _ngram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions: the rows and slots of the n-grams of every word, in lower case and with a space at each end."""
     for start, stop in text_portions(texts, _PORTION_BYTES):
         padded = [f" {text} " for text in pc.utf8_lower(texts[start:stop]).to_pylist()]
-        points = np.frombuffer("".join(padded).replace("\n", " ").encode("utf-32-le"), "<u4").astype(np.uint64)
+        spaced = "".join(padded).encode().translate(_TO_SPACES).decode()
+        points = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
         rows = np.repeat(np.arange(start, stop), list(map(len, padded)))
-        hashes = (points + np.uint64(1)) * SPREAD
-        for size in range(2, _NGRAM_SIZES.stop):
-            hashes = hashes[:-1] ^ points[size - 1 :]
-            hashes *= SPREAD
+        ends, hashes = np.arange(1, len(points)), (mixed(points[:-1]) ^ points[1:]) * SPREAD
+        for size in range(3, _NGRAM_SIZES.stop):
+            unfinished = np.flatnonzero(points.take(ends) != ord(" "))
+            ends = ends.take(unfinished) + 1
+            hashes = (hashes.take(unfinished) ^ points.take(ends)) * SPREAD
             if size in _NGRAM_SIZES:
-                yield rows[: len(hashes)], rows[size - 1 :], (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+                yield rows.take(ends), (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +109,7 @@ def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _feature_numbers(slots: np.ndarray) -> np.ndarray:
     """For every slot, the number of its feature counted from 1, or 0."""
-    numbers = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(slots)))
+    numbers = np.zeros(1 << _SLOT_BITS, np.uint16)
     numbers[slots] = np.arange(1, len(slots) + 1)
     return numbers
 
@@ -111,24 +117,23 @@ def _feature_numbers(slots: np.ndarray) -> np.ndarray:
 def _features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a feature that it has."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for rows, last_rows, slots in _ngram_slots(texts):
+    for rows, slots in _ngram_slots(texts):
         hits = np.flatnonzero(numbers.take(slots) > 0)
-        hits = hits[rows[hits] == last_rows[hits]]
         found.append(_distinct(rows[hits], numbers[slots[hits]] - 1))
     return _distinct(*map(np.concatenate, zip(*found)))
 
 
-def _feature_bits(slots: np.ndarray) -> Column:
+def _feature_lists(slots: np.ndarray) -> Column:
+    """The features of `text`, as 16-bit numbers in a binary."""
+
     @F.arrow_udf("binary")
-    def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers, width = _feature_numbers(slots), len(slots) // 8 + 1
+    def lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = _feature_numbers(slots)
         for texts in batches:
             rows, features = _features(texts, numbers)
-            packed = np.zeros((len(texts), width), np.uint8)
-            np.bitwise_or.at(packed, (rows, features // 8), (128 >> features % 8).astype(np.uint8))
-            yield binaries(packed, width * np.arange(len(texts) + 1))
+            yield binaries(features.astype("<u2"), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    return bits("text")
+    return lists("text")
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +141,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 << _SLOT_BITS, np.int32)
     for batch in batches:
         labels = batch["label"].to_numpy()
-        for rows, last_rows, slots in _ngram_slots(batch["text"]):
-            rows, slots = _distinct(rows[rows == last_rows], slots[rows == last_rows])
+        for rows, slots in starmap(_distinct, _ngram_slots(batch["text"])):
             np.add.at(counts, 2 * slots + labels[rows], np.int32(1))
     seen = np.flatnonzero(counts[::2] | counts[1::2])
     yield pa.record_batch({"slot": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
@@ -160,17 +164,15 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     evidence = deviance(toxic, clean) + deviance(n_toxic - toxic, n_clean - clean)
     # Two further texts, shared out like the classes, draw the ratios of rare n-grams towards one.
     ratio = F.log(((toxic + 2 * share) / n_toxic) / ((clean + 2 * (1 - share)) / n_clean))
-    best = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "slot").limit(max_features)
-    rows = sorted(best.select("slot", ratio).collect())
+    telling = counts.where((evidence >= _SIGNIFICANT) & (F.abs(ratio) >= _LEAST_RATIO))
+    rows = sorted(telling.orderBy(evidence.desc(), "slot").limit(max_features).select("slot", ratio).collect())
     return np.array([row[0] for row in rows], np.int64), np.array([row[1] for row in rows])
 
 
-def _fit(bits: list[bytes], signs: np.ndarray, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _fit(lists: list[bytes], signs: np.ndarray, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Logistic regression on the features times their ratios. Returns weights that include the ratios."""
-    number_type = np.min_scalar_type(len(ratios))
-    own = [np.flatnonzero(np.unpackbits(np.frombuffer(row, np.uint8))).astype(number_type) for row in bits]
-    counts = np.array(list(map(len, own)), np.int64)
-    features, offsets = np.concatenate([np.empty(0, number_type), *own]), offsets_of(counts)
+    counts = np.array([len(own) // 2 for own in lists], np.int64)
+    features, offsets = np.frombuffer(b"".join(lists), "<u2"), offsets_of(counts)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]

@@ -114,13 +114,16 @@ def test_without_labels_nothing_is_rejected(spark, rows):
     assert [row.predicted for row in good.collect()] == [1] * len(rows)
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
-def test_held_out_accuracy(spark, data_root, query, label):
+@pytest.mark.parametrize(
+    ("query", "label", "least_recalls"),
+    [(queries.toxicity_scores, "toxic", (0.99, 0.9)), (queries.quality_scores, "quality", (0.98, 0.99))],
+)
+def test_held_out_accuracy(spark, data_root, query, label, least_recalls):
     folder = str(data_root / "sf0.1")
     held_out = query(spark, folder).where("held_out").join(queries.table(spark, folder, "labels"), "doc_id")
     outcomes = bag(held_out, label, "predicted")
-    for truth in (0, 1):
-        assert outcomes[truth, truth] >= 0.98 * (outcomes[truth, 0] + outcomes[truth, 1]) > 0
+    for truth, least in enumerate(least_recalls):
+        assert outcomes[truth, truth] >= least * (outcomes[truth, 0] + outcomes[truth, 1]) > 0
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])

@@ -88,10 +88,11 @@ def test_pieces_match_the_tokenizer(spark, name):
 def test_repeated_rows_and_a_crowded_length_are_placed_alike_under_any_partitioning(scattered):
     rows = [(1, "x" * 30)] * 200 + [(at or None, "x" * (1 + at * 7 % 100)) for at in range(400)]
     pieces = documents(scattered, rows).selectExpr("*", "length(text) AS length", "0 AS piece", "'old' AS offset")
-    placed = pack(pieces, capacity=100).collect()
+    placed, counts = pack(pieces, capacity=100).collect(), Counter(len(text) for _, text in rows)
+    fewest = sum(amount for _, amount in optimal_configurations(list(counts), list(counts.values()), 100))
 
     assert Counter(row[:2] for row in placed) == Counter(rows) and all(map(keeps_other_columns, placed))
-    assert count_sequences(placed, 100) <= 1.01 * sum(row.length for row in placed) / 100
+    assert count_sequences(placed, 100) <= 1.01 * fewest
     assert Counter(pack(pieces.repartition(5), capacity=100).collect()) == Counter(placed)
 
 

@@ -33,7 +33,7 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
 
 
 def test_odd_rows_and_a_mass_of_copies_are_dealt_evenly_under_any_partitioning(scattered):
-    rows = [(1, "same")] * 100 + [(at, "x" * (at % 17)) for at in range(2, 200)] + odd_rows()
+    rows = [(1, "same")] * 100 + [(at, "x" * (at % 17)) for at in range(2, 203)] + odd_rows()
     docs = documents(scattered, rows).selectExpr("*", "length(text) AS n", "string(NULL) AS lang", "'old' AS shard")
     placed = hilbert_shards(docs, ["n", "lang", "doc_id"], shards=7).collect()
 
