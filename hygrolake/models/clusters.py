@@ -1,8 +1,8 @@
 """Grouping sensors by the shape of their daily temperature cycle.
 
 This is k-means, with one Spark job per step. MLlib's picks its first centres per partition, so its
-result depends on how the input happens to be split. Here they come from a fixed number of profiles
-chosen by hash, and the same readings always give the same groups.
+result depends on how the input happens to be split. Here they are drawn from all profiles by a
+hash, and the same readings always give the same groups.
 """
 
 import numpy as np
@@ -17,9 +17,7 @@ HOURS = 24
 # Done once no centre moves further than this many °C. No other mean is then nearer by twice that.
 TOLERANCE = 0.004
 
-_SEED_PROFILES = 2000
 _SEED_STARTS = 8
-_SEED_STEPS = 25
 # Profiles that agree to this many places differ only by the noise of subtraction.
 _PLACES = 10
 
@@ -57,7 +55,7 @@ def profile_clusters(staged: DataFrame, clusters: int = 4) -> DataFrame:
             deserted = min(set(range(len(centres))) - found.keys())
             means[deserted] = assigned.orderBy(F.array_min("distances").desc(), "sensor_id").first()["profile"]
         elif np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
-            distance = F.get(_distances(means), "cluster_id")
+            distance = F.get(_distances(_literal(means)), "cluster_id")
             return assigned.select("sensor_id", "daily_swing", "cluster_id", distance.alias("distance"))
         centres = means
 
@@ -66,43 +64,50 @@ def _sum_of(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _distances(centres: np.ndarray) -> Column:
+def _literal(centres: np.ndarray) -> Column:
+    """Nested arrays as one piece of SQL, which is much quicker to send than a column for each number."""
+
+    def sql(values: list | float) -> str:
+        return f"array({', '.join(map(sql, values))})" if isinstance(values, list) else f"{values!r}D"
+
+    return F.expr(sql(centres.round(_PLACES).tolist()))
+
+
+def _distances(centres: Column) -> Column:
     """The distance from `profile` to each of the centres."""
 
     def distance(centre: Column) -> Column:
         return F.sqrt(_sum_of(F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)))
 
-    return F.transform(F.array(*map(F.lit, centres.round(_PLACES))), distance)
+    return F.transform(centres, distance)
 
 
 def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return profiles.withColumn("distances", _distances(centres)).withColumn("cluster_id", nearest.cast("int"))
+    measured = profiles.withColumn("distances", _distances(_literal(centres)))
+    return measured.withColumn("cluster_id", nearest.cast("int"))
 
 
 def _first_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """Good centres for a bounded sample, flattest first. They leave few passes over all profiles."""
-    sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(_SEED_PROFILES).collect()
-    if not sample:
+    """The best of several k-means++ seedings (Arthur and Vassilvitskii, 2007), flattest centre first.
+
+    One pass draws the next centre for all seedings. The profile with the least exponential number
+    over its squared distance wins, which it does with a chance in proportion to that.
+    """
+    seedings = np.empty((_SEED_STARTS, 0, HOURS))
+    starts = F.explode(F.lit(list(range(_SEED_STARTS))))
+    weighed = profiles.select("profile", starts.alias("start"), F.lit(1.0).alias("weight"))
+    for turn in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("profile", "start", F.lit(turn)), 12) + 0.5) / 2**52
+        winner = F.min(F.struct(-F.log(uniform) / F.col("weight"), "profile"))["profile"]
+        drawn = sorted(weighed.where(F.col("weight") > 0).groupBy("start").agg(winner).collect())
+        if len(drawn) < _SEED_STARTS:
+            break
+        seedings = np.hstack([seedings, [[profile] for _, profile in drawn]])
+        tried = profiles.select("profile", F.posexplode(_literal(seedings)).alias("start", "centres"))
+        weighed = tried.withColumn("weight", F.round(F.array_min(_distances(F.col("centres"))), _PLACES) ** 2)
+    costs = weighed.groupBy("start").agg(F.sum(F.col("weight").cast("decimal(18,6)")).alias("cost")).collect()
+    if not costs:
         return np.zeros((1, HOURS))
-    points, generator = np.array([row["profile"] for row in sample]), np.random.default_rng(0)
-    tries = [_settled(points, min(clusters, len(points)), generator) for _ in range(_SEED_STARTS)]
-    best = min(tries, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+    best = seedings[min((row.cost, row.start) for row in costs)[1]]
     return best[np.argsort(np.ptp(best, axis=1), kind="stable")]
-
-
-def _settled(points: np.ndarray, clusters: int, generator: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007), followed by Lloyd's steps."""
-    centres = points[[generator.integers(len(points))]]
-    while len(centres) < clusters:
-        weights = _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, generator.choice(points, p=weights / weights.sum())])
-    for _ in range(_SEED_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        for index in np.unique(nearest):
-            centres[index] = points[nearest == index].mean(axis=0)
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

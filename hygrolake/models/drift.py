@@ -21,6 +21,11 @@ MIN_DRIFT_DAYS = 14
 MIN_DRIFT_SCORE = 4.0
 MIN_TOTAL_DRIFT = 2.0
 
+# A sensor is only called stable if a drift of this many points, in all or per year, is ruled out
+# by this many standard errors.
+RELEVANT_DRIFT = 5.0
+STABLE_SCORE = 2.0
+
 _MAX_AUTOCORRELATION = 0.9
 _RAMP_PARAMETERS = 3
 _LEAST_NOISE = 1e-9
@@ -32,10 +37,12 @@ def sensor_drift(daily: DataFrame) -> DataFrame:
 
     - `drifting`: most of the evidence shows a drift, and the fleet or at least two peers see it.
     - `suspect`: it departs from a single peer, and either of the two may be at fault.
-    - `stable`: no drift stands out from the noise.
-    - `too_short`: it has too few days to tell.
+    - `stable`: the data rule out a relevant drift.
+    - `inconclusive`: no drift stands out, but one could hide in the noise.
+    - `too_short`: it has too few days to fit a ramp.
 
-    `peer_id` is the peer that it is best compared with, or null for the fleet. The other columns average
+    `peer_id` is the peer that it is best compared with, or null for the fleet. `drift_limit` is the
+    most drift in points that the data allow. For the first two statuses, the other columns average
     its ramps: their start, percentage points per day and in total, and standard errors from zero.
     """
     means = daily_humidity(daily)
@@ -51,14 +58,17 @@ def sensor_drift(daily: DataFrame) -> DataFrame:
 
     is_drifting = F.col("departs") & F.col("is_confirmed")
     culprits = verdicts.where(is_drifting).select(F.col("sensor_id").alias("other"), F.lit(True).alias("other_drifts"))
+    has_finding = is_drifting | (F.col("departs") & F.isnull("other_drifts"))
     status = (
         F.when(F.isnull("drift_score"), "too_short")
         .when(is_drifting, "drifting")
-        .when(F.col("departs") & F.isnull("other_drifts"), "suspect")
-        .otherwise("stable")
+        .when(has_finding, "suspect")
+        .when(F.col("drift_limit") < RELEVANT_DRIFT, "stable")
+        .otherwise("inconclusive")
     )
+    estimates = [F.when(has_finding, F.col(name)).alias(name) for name in ["drift_since", *_SIGNED]]
     return look_up(verdicts.withColumn("other", F.coalesce("peer_id", "sensor_id")), culprits, "other").select(
-        "sensor_id", "day_count", "peer_count", status.alias("status"), "peer_id", "drift_since", *_SIGNED
+        "sensor_id", "day_count", "peer_count", status.alias("status"), "peer_id", "drift_limit", *estimates
     )
 
 
@@ -70,12 +80,16 @@ def _weighed(comparisons: DataFrame) -> DataFrame:
 
     counts = (F.abs("drift_score") >= MIN_DRIFT_SCORE) & (F.abs("total_drift") >= MIN_TOTAL_DRIFT)
     direction = F.when(counts, F.signum("drift_score")).otherwise(0)
+    so_far = F.abs(weighted(F.col("total_drift"))) + STABLE_SCORE * weighted(F.col("total_error"))
+    # The variance of a straight line's slope is twelve over the precision.
+    per_year = STABLE_SCORE * 365 * F.sqrt(12 / F.max("precision"))
     return comparisons.groupBy("sensor_id").agg(
         F.max("day_count").alias("day_count"),
         F.count("peer_id").alias("peer_count"),
         (F.abs(weighted(direction)) > 0.5).alias("departs"),
         ((F.count_if(counts) > 1) | F.some(counts & F.isnull("peer_id"))).alias("is_confirmed"),
         F.max(F.struct("precision", "peer_id"))["peer_id"].alias("peer_id"),
+        F.greatest(so_far, per_year).alias("drift_limit"),
         F.date_from_unix_date(F.round(weighted(F.unix_date("drift_since"))).cast("int")).alias("drift_since"),
         *(weighted(F.col(name)).alias(name) for name in _SIGNED),
     )
@@ -93,6 +107,7 @@ def _scored(ramps: DataFrame) -> DataFrame:
         slope.alias("drift_per_day"),
         (slope * F.date_diff("last_day", "fit.since")).alias("total_drift"),
         (slope * F.sqrt(F.col("fit.ramp_spread") / noise)).alias("drift_score"),
+        (F.sqrt(noise / F.col("fit.ramp_spread")) * F.date_diff("last_day", "fit.since")).alias("total_error"),
         (F.col("day_count") ** 3 / noise).alias("precision"),
     )
 

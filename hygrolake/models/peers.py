@@ -1,21 +1,35 @@
 """Finding the sensors that share their weather, from their readings alone.
 
 Nothing says where a sensor hangs, but the humidity of neighbours rises and falls on the same days.
-So sensors are hashed by the pattern of their recent rises, and each is tried only against the
-longest-serving sensor with the same pattern. That is at most one candidate per sensor and day,
-however many sensors look alike.
+Each day is therefore one band of a locality-sensitive hash: sensors share a bucket if they agree on
+whether some of the last days, drawn anew for each band, brought a rise. A larger fleet starts with
+more of those bits, and a crowded bucket is split by further ones, so buckets stay small at any size.
 """
 
-from pyspark.sql import DataFrame, Window
+import random
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.operators.joins import shuffled
+from hygrolake.operators.joins import by_size, shuffled
+from hygrolake.operators.ranking import top
+from hygrolake.sources.scratch import materialize
 
 PAIR = ["sensor_id", "peer_id"]
 
-# Candidates had the same rises over PATTERN_DAYS days on MIN_MATCHES occasions.
-PATTERN_DAYS = 8
-MIN_MATCHES = 3
+# Bands draw their bits from this many days, and buckets hold about BUCKET_SIZE sensors at most.
+PATTERN_DAYS = 27
+BUCKET_SIZE = 16
+
+# Sensors of one bucket are candidates if they agree on this share of the rises that both had data for
+# in the last COMPARED_DAYS. Each sensor is then tried against its BEST_CANDIDATES.
+COMPARED_DAYS = 63
+MIN_AGREEMENT = 0.72
+BEST_CANDIDATES = 8
+
+_BAND_DRAWS = 101
+_BITS_PER_SPLIT = 4
 
 # Peers have this many days in common, and their daily changes correlate about this well.
 MIN_COMMON_DAYS = 28
@@ -42,22 +56,64 @@ def peer_departures(means: DataFrame) -> DataFrame:
 
 
 def _candidates(means: DataFrame) -> DataFrame:
-    sensor = Window.partitionBy("sensor_id")
-    by_day = sensor.orderBy("day")
-    rose = F.col("humidity") > F.lag("humidity").over(by_day)
-    pattern = sum(F.lag("rose", back).over(by_day) * 2**back for back in range(PATTERN_DAYS))
-    has_every_day = F.date_diff("day", F.lag("day", PATTERN_DAYS).over(by_day)) == PATTERN_DAYS
-    hashed = (
-        means.withColumns({"rose": rose.cast("int"), "service": F.count("*").over(sensor)})
-        .select("sensor_id", "service", "day", F.when(has_every_day, pattern).alias("pattern"))
-        .where(F.isnotnull("pattern"))
+    """The pairs in which one sensor is among those that the other agrees with most often and best."""
+    patterns = materialize(_patterns(means))
+    members = F.collect_list(F.struct("sensor_id", "rises", "known")).alias("members")
+    buckets = _in_buckets(patterns).groupBy("bucket").agg(members).where(F.size("members") > 1)
+    met = buckets.withColumn("one", F.explode("members")).select("one", F.explode("members").alias("other"))
+
+    both_known = F.col("one.known").bitwiseAND(F.col("other.known"))
+    differing = F.col("one.rises").bitwiseXOR(F.col("other.rises")).bitwiseAND(both_known)
+    compared, against = F.bit_count(both_known), F.bit_count(differing)
+    own, other = F.col("one.sensor_id"), F.col("other.sensor_id")
+    scored = (
+        met.where((own != other) & (against <= (1 - MIN_AGREEMENT) * compared))
+        .groupBy(own.alias("sensor_id"), other.alias("peer_id"))
+        .agg(F.sum(compared - 2 * against).alias("evidence"))
     )
-    eldest = F.max(F.struct("service", "sensor_id"))["sensor_id"].alias("peer_id")
-    return (
-        hashed.join(shuffled(hashed.groupBy("day", "pattern").agg(eldest)), ["day", "pattern"])
-        .where(F.col("sensor_id") != F.col("peer_id"))
-        .groupBy(*PAIR)
-        .count()
-        .where(F.col("count") >= MIN_MATCHES)
-        .select(*PAIR)
+    best = top(scored, ["sensor_id"], [F.desc("evidence"), F.xxhash64(*PAIR)], BEST_CANDIDATES)
+    return best.select(F.greatest(*PAIR).alias("sensor_id"), F.least(*PAIR).alias("peer_id")).distinct()
+
+
+def _patterns(means: DataFrame) -> DataFrame:
+    """For each day on which a sensor has enough history, bit sets of the recent days with data and with a rise."""
+    by_day, number = Window.partitionBy("sensor_id").orderBy("number"), F.col("number")
+
+    def recent(flag: Column, days: int) -> Column:
+        bit = F.when(flag, F.expr(f"shiftleft(1L, pmod(number, {days}))"))
+        frames = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (0, days))
+        so_far, earlier = map(F.bit_xor(bit).over, frames)
+        return F.zeroifnull(so_far).bitwiseXOR(F.zeroifnull(earlier))
+
+    rose = F.when(F.lag(number).over(by_day) == number - 1, F.col("humidity") > F.lag("humidity").over(by_day))
+    days = means.withColumn("number", F.unix_date("day")).withColumn("rose", rose)
+    patterns = days.select(
+        "sensor_id",
+        "number",
+        recent(F.col("rose"), PATTERN_DAYS).alias("pattern"),
+        recent(F.col("rose"), COMPARED_DAYS).alias("rises"),
+        recent(F.isnotnull("rose"), COMPARED_DAYS).alias("known"),
     )
+    return patterns.where(F.bit_count("known") >= PATTERN_DAYS)
+
+
+def _in_buckets(patterns: DataFrame) -> DataFrame:
+    """Add the `bucket` with the fewest bits that is not crowded. A crowd that agrees in all is dealt out evenly."""
+    fleet_size = patterns.groupBy("number").count().agg(F.max("count")).first()[0] or 0
+    fewest_bits = max(6, fleet_size.bit_length() - 1)
+    shuffles = [random.Random(draw).sample(range(PATTERN_DAYS), PATTERN_DAYS) for draw in range(_BAND_DRAWS)]
+    widths = [*range(fewest_bits, PATTERN_DAYS, _BITS_PER_SPLIT), PATTERN_DAYS]
+    placed, rows = [], patterns
+    for bits in widths:
+        masks = F.lit([sum(1 << day for day in days[:bits]) for days in shuffles])
+        band = F.col("pattern").bitwiseAND(F.get(masks, F.pmod("number", F.lit(_BAND_DRAWS))))
+        rows = rows.drop("count").withColumn("bucket", F.xxhash64("number", F.lit(bits), band))
+        crowded = materialize(rows.groupBy("bucket").count().where(F.col("count") > BUCKET_SIZE))
+        crowded_count = crowded.count()
+        sized = rows.join(by_size(crowded, crowded_count), "bucket", "left")
+        placed.append(sized.where(F.isnull("count")))
+        if not crowded_count:
+            return reduce(DataFrame.unionByName, placed)
+        rows = materialize(sized.where(F.isnotnull("count")))
+    part = F.pmod(F.xxhash64("sensor_id", "number"), F.ceil(2 * F.col("count") / BUCKET_SIZE))
+    return reduce(DataFrame.unionByName, placed, rows.withColumn("bucket", F.xxhash64("bucket", part)))

@@ -9,10 +9,13 @@ from fractions import Fraction
 from statistics import fmean, mean, pvariance
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from hygrolake.models import baselines, clusters, drift, forecast
-from hygrolake.plans import staging
+from hygrolake.models import baselines, clusters, drift, forecast, peers
+from hygrolake.plans import marts, staging
 from hygrolake.queries import snapshot, sql_definition
 from tests.comparison import SNAPSHOTS, assert_same_rows
 from tests.rows import DAY, HOUR, NOON, frame, reading
@@ -78,9 +81,9 @@ def test_planted_drifts_are_found_with_their_start_and_speed(spark):
     chance, first_day = random.Random(6), date(2024, 1, 1)
     planted = {0: (80, 0.10), 1: (30, -0.06)}
     days = []
-    for sensor_id in range(41):
+    for sensor_id in range(42):
         (start, speed), offset, spell = planted.get(sensor_id, (0, 0)), chance.uniform(-10, 10), 0
-        for number in range(5 if sensor_id == 40 else 200):
+        for number in range({40: 5, 41: 20}.get(sensor_id, 200)):
             spell = 0.6 * spell + chance.gauss(0, 1)
             humidity = 50 + 12 * math.sin(number / 40) + offset + spell + speed * max(0, number - start)
             days.append((sensor_id, first_day + number * DAY, humidity))
@@ -88,7 +91,8 @@ def test_planted_drifts_are_found_with_their_start_and_speed(spark):
 
     found = sorted(drift.sensor_drift(daily).collect())
 
-    assert [row.status for row in found] == ["drifting"] * 2 + ["stable"] * 38 + ["too_short"]
+    assert [row.status for row in found] == ["drifting"] * 2 + ["stable"] * 38 + ["too_short", "inconclusive"]
+    assert all(row.drift_since is row.total_drift is row.drift_per_day is None for row in found[2:])
     for row, (start, speed) in zip(found, planted.values()):
         assert row.drift_per_day == pytest.approx(speed, rel=0.25)
         assert abs((row.drift_since - first_day).days - start) <= 25
@@ -110,12 +114,44 @@ def test_peers_show_drifts_that_local_weather_hides_from_the_fleet(spark):
 
     found = {row.sensor_id: row for row in drift.sensor_drift(daily).collect()}
 
-    flagged = {sensor_id: row.status for sensor_id, row in found.items() if row.status != "stable"}
+    flagged = {sensor_id: row.status for sensor_id, row in found.items() if row.status in ("drifting", "suspect")}
     assert flagged == {0: "drifting", 15: "drifting", 40: "suspect", 41: "suspect"}
     assert [found[sensor_id].drift_per_day for sensor_id in planted] == pytest.approx(list(planted.values()), rel=0.3)
     assert all(row.peer_count < len(towns[sensor_id // 10]) for sensor_id, row in found.items())
 
 
+@pytest.mark.parametrize(("sensors", "per_town"), [(90, 3), (18_000, 3), (600, 200)])
+def test_nearly_every_sensor_finds_a_true_peer_in_a_fleet_of_any_size(spark, tmp_path, sensors, per_town):
+    chance, days = np.random.default_rng(0), np.datetime64("2024-01-01") + np.arange(90)
+    weather = chance.normal(50, 5, (sensors // per_town, len(days))).repeat(per_town, axis=0)
+    means = {"sensor_id": np.arange(sensors).repeat(len(days)), "day": np.tile(days, sensors)}
+    pq.write_table(pa.table(means | {"humidity": chance.normal(weather, 1.2).ravel()}), tmp_path / "means", 200_000)
+
+    departures = peers.peer_departures(spark.read.parquet(str(tmp_path / "means")))
+
+    pairs = np.array(departures.select(*peers.PAIR).distinct().collect())
+    true_pairs = pairs[pairs[:, 0] // per_town == pairs[:, 1] // per_town]
+    assert len(np.unique(true_pairs)) >= 0.99 * sensors
+    assert 0.99 * len(pairs) <= len(true_pairs) <= peers.BEST_CANDIDATES * sensors
+
+
+def test_recall_and_precision_for_drifts_planted_in_the_sample_readings(spark, data_root):
+    readings = snapshot.readings(spark, str(data_root / "sf0.1"))
+    histories = marts.daily_summary(staging.stage(readings)).groupBy("sensor_id")
+    long = histories.agg(F.count("*").alias("days"), F.percentile_approx("day", 0.3).alias("since"))
+    long = long.where("days >= 120")
+    planted = long.orderBy(F.xxhash64("sensor_id")).limit(3)
+    creep = F.greatest(F.date_diff("read_at", "since"), F.lit(0)) * 25 / (0.7 * F.col("days"))
+    drifting = readings.join(planted, "sensor_id", "left")
+    drifting = drifting.withColumn("humidity_percent", F.col("humidity_percent") + F.zeroifnull(creep))
+
+    found = drift.sensor_drift(marts.daily_summary(staging.stage(drifting))).where("status IN ('drifting', 'suspect')")
+
+    flagged, truth = ({row.sensor_id for row in rows.collect()} for rows in (found, planted))
+    assert len(truth) == 3 < long.count() / 3
+    assert truth <= flagged and len(truth) >= 0.75 * len(flagged)
+
+
 @each_snapshot
 def test_every_sensor_with_readings_gets_a_drift_status(snapshots, side_by_side, tables):
     rows = side_by_side(lambda tables: snapshots[tables].query("sensor_drift_detection").collect())
@@ -220,6 +256,13 @@ def test_kinds_of_room_are_told_apart_however_the_input_is_split(spark):
     assert len({(row.sensor_id % 4, row.cluster_id) for row in first}) == len({row.cluster_id for row in first}) == 4
 
 
+def test_a_lone_odd_room_among_thousands_gets_a_first_centre(spark):
+    swing = F.when(F.col("id") == 4321, 40.0).otherwise(F.col("id") / 1e6)
+    profiles = spark.range(8000).select(F.array(swing, -swing, *[F.lit(0.0)] * 22).alias("profile"))
+    centres = clusters._first_centres(profiles, 4)
+    assert centres[-1][0] == 40 and np.array_equal(centres, clusters._first_centres(profiles.repartition(5), 4))
+
+
 def test_poor_first_centres_still_end_in_a_stable_split(spark, monkeypatch):
     monkeypatch.setattr(clusters, "_first_centres", lambda *_: np.outer([0, 100, 200, 300], np.ones(24)))
     rooms = {sensor_id: room(sensor_id, 1.5**sensor_id / 3, 15) for sensor_id in range(9)}
