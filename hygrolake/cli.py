@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from hygrolake import commands, queries, runtime
 from hygrolake.functions.times import as_utc
@@ -40,15 +41,12 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    add(commands.run, _source, _now, _lake, _overlap)
+    add(commands.run, _source, _now, _lake, _schema, _overlap)
     add(commands.export, _source, _now, _lake, _marks, _overlap)
 
-    merge = add(commands.merge, _lake, _marks)
-    bronze = merge.add_mutually_exclusive_group()
-    bronze.add_argument("--bronze-folder", help="gzip files at <folder>/sensor_id=<id>/raw/readings/year=/month=")
-    bronze.add_argument("--bronze-table", help="Parquet table with one row per logger file")
-    merge.add_argument("--sensor-id", type=int, help="the folder is this one logger's store, without sensor_id=<id>")
-    merge.add_argument("--full", action="store_true", help="replace silver by the content of all logger files")
+    merge = add(commands.merge, _lake, _marks, _bronze)
+    merge.add_argument("--full", action="store_true", help="build silver anew from all logger files and the export")
+    add(commands.compact, partial(_bronze, required=True), _output)
 
     add(commands.backfill, _source, _now, _lake)
 
@@ -62,10 +60,8 @@ def build_parser() -> ArgumentParser:
     freshness.add_argument("--warn-after", type=_hours, default=MAX_GAP, metavar="HOURS")
     freshness.add_argument("--error-after", type=_hours, default=MAX_SILENCE, metavar="HOURS")
 
-    dashboard = add(commands.dashboard, _source, _now, _marts, _output)
-    dashboard.add_argument("--range-from", type=_time, metavar="TIME", help="default: 90 days before its end")
-    dashboard.add_argument("--range-to", type=_time, metavar="TIME", help="default: now")
-
+    add(commands.dashboard, _source, _now, _marts, _range, _output)
+    add(commands.charts, _source, _now, _marts, _range, _output)
     add(commands.alerts, _source, _now, _rule, _output)
     add(commands.forecast, _source, _now, _output)
 
@@ -75,6 +71,11 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
 
+    replay = add(commands.replay, _rule, _output)
+    replay.add_argument("job", choices=list(commands.STREAM_JOBS))
+    replay.add_argument("--input", required=True, help="the stored Parquet table")
+    replay.add_argument("--cuts", type=_time, nargs="+", required=True, metavar="TIME", help="where batches end")
+
     sql = add(commands.sql, _source, _now, _marts, _output)
     sql.add_argument("statement")
 
@@ -121,6 +122,23 @@ def _overlap(parser: ArgumentParser) -> None:
 
 def _marts(parser: ArgumentParser) -> None:
     parser.add_argument("--marts", required=True, help="folder of the mart tables")
+    _schema(parser)
+
+
+def _schema(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema", help="keep the marts as tables in this schema of Spark's catalog")
+
+
+def _bronze(parser: ArgumentParser, required: bool = False) -> None:
+    bronze = parser.add_mutually_exclusive_group(required=required)
+    bronze.add_argument("--bronze-folder", help="gzip files at <folder>/sensor_id=<id>/raw/readings/year=/month=")
+    bronze.add_argument("--bronze-table", help="Parquet table with one row per logger file")
+    parser.add_argument("--sensor-id", type=int, help="the folder is this one logger's store, without sensor_id=<id>")
+
+
+def _range(parser: ArgumentParser) -> None:
+    parser.add_argument("--range-from", type=_time, metavar="TIME", help="default: 90 days before its end")
+    parser.add_argument("--range-to", type=_time, metavar="TIME", help="default: now")
 
 
 def _output(parser: ArgumentParser) -> None:

@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from hygrolake import queries
 from hygrolake.functions.times import local_date
 from hygrolake.models.forecast import days_before, forecast_humid_days, forecast_humidity, outlook
-from hygrolake.plans import quality, silver, staging
+from hygrolake.plans import compaction, quality, silver, staging
 from hygrolake.plans.alerts import AlertRule, humidity_alerts, messages
-from hygrolake.plans.dashboard import refresh
+from hygrolake.plans.dashboard import DEFAULT_RANGE, labelled_charts, refresh
 from hygrolake.plans.export import export_readings
 from hygrolake.plans.incremental import IncrementalDailyMart
 from hygrolake.plans.lake import Lake
 from hygrolake.plans.warehouse import MARTS, Warehouse
+from hygrolake.queries.quality import FAILING_ROWS
 from hygrolake.sources.database import Database
+from hygrolake.sources.files import exists
 from hygrolake.sources.logger_stores import LoggerStores
 from hygrolake.sources.marks import Progress, mark_file, sensor_marks
-from hygrolake.sources.storage import store
-from hygrolake.sources.tables import as_readings, of_one_logger, read_table, stream_table
+from hygrolake.sources.publishing import replace_table
+from hygrolake.sources.replay import replay as deliveries
+from hygrolake.sources.storage import empty
+from hygrolake.sources.tables import ARRIVAL_TIMES, SCHEMAS, as_readings, of_one_logger, read_table, stream_table
 from hygrolake.streaming.alerts import ArrivalAlerts
+from hygrolake.streaming.job import StreamJob
 from hygrolake.streaming.lake import BronzeExport, Router, SilverMerge
 from hygrolake.streaming.logger import Ingest, Logger
 from hygrolake.streaming.marts import CurrentConditions, DailySummary, SlidingHumidity
@@ -52,7 +57,8 @@ STREAM_JOBS = {
 
 def run(spark: SparkSession, options: Namespace) -> bool:
     """Export to bronze, merge into silver, rebuild the marts and test them."""
-    return Lake(spark, options.lake).run(_readings(spark, options), options.now, options.overlap).passed
+    lake = Lake(spark, options.lake, options.schema)
+    return lake.run(_readings(spark, options), options.now, options.overlap).passed
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -63,16 +69,21 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge new bronze files into silver: the loggers' own if given, and else those of the lake's export."""
-    lake = Lake(spark, options.lake)
-    if options.bronze_folder:
-        stores = LoggerStores.from_folder(spark, options.bronze_folder, options.sensor_id)
-    elif options.bronze_table:
-        stores = LoggerStores.from_table(read_table(spark, options.bronze_table, "bronze_files"))
+    lake, stores = Lake(spark, options.lake), _stores(spark, options)
+    marks = _marks(lake.silver_marks(), options)
+    if options.full:
+        lake.rebuild_silver(stores, marks, options.sensor_id)
+    elif options.bronze_folder or options.bronze_table:
+        if marks.initial is not None and not marks.version():
+            silver.build_up_to_marks(stores, lake.silver, marks, lake.quarantine_path)
+        silver.merge_new_files(stores, lake.silver, marks, lake.quarantine_path)
     else:
         lake.merge_export()
-        return
-    update = silver.build if options.full else silver.merge_new_files
-    update(stores, lake.silver, _marks(lake.silver_marks(), options), lake.quarantine_path)
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Copy the good lines of the loggers' files into new stores, with one file for each sensor and month."""
+    compaction.compact(_stores(spark, options), f"{options.output}/stores", f"{options.output}/quarantine")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -100,7 +111,7 @@ def test(spark: SparkSession, options: Namespace) -> bool:
 def freshness(spark: SparkSession, options: Namespace) -> bool:
     """Store how stale each sensor is, and fail if any is past the error limit."""
     ages = quality.source_freshness(_readings(spark, options), options.now, options.warn_after, options.error_after)
-    return store(ages, f"{options.output}/freshness").where(F.col("status") == "error").isEmpty()
+    return replace_table(ages, f"{options.output}/freshness").where(F.col("status") == "error").isEmpty()
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -108,10 +119,17 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     refresh(_warehouse(spark, options), options.now, options.output, options.range_from, options.range_to).show()
 
 
+def charts(spark: SparkSession, options: Namespace) -> None:
+    """Store the four time charts for every sensor, with their display labels as column names."""
+    range_to = options.range_to or options.now
+    range_from = options.range_from or range_to - DEFAULT_RANGE
+    labelled_charts(_warehouse(spark, options), range_from, range_to, options.output)
+
+
 def alerts(spark: SparkSession, options: Namespace) -> None:
     """Replay the humidity alert over all history, and store the alerts and their messages."""
-    raised = store(humidity_alerts(_readings(spark, options), _rule(options)), f"{options.output}/alerts")
-    store(messages(raised), f"{options.output}/messages")
+    raised = replace_table(humidity_alerts(_readings(spark, options), _rule(options)), f"{options.output}/alerts")
+    replace_table(messages(raised), f"{options.output}/messages")
 
 
 def forecast(spark: SparkSession, options: Namespace) -> None:
@@ -119,15 +137,13 @@ def forecast(spark: SparkSession, options: Namespace) -> None:
     staged, today = staging.stage(_readings(spark, options)), local_date(options.now)
     mean = forecast_humidity(staged, days_before(today), f"{options.output}/mean_humidity")
     risk = forecast_humid_days(staged, days_before(today), f"{options.output}/humid_day")
-    store(outlook(staged, today, mean.model, risk.model), f"{options.output}/outlook")
+    replace_table(outlook(staged, today, mean.model, risk.model), f"{options.output}/outlook")
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on a folder of Parquet files, resuming where it last stopped."""
-    kind = STREAM_JOBS[options.job]
-    settings = {"rule": _rule(options)} if "rule" in signature(kind).parameters else {}
-    job = kind(spark, options.output, **settings)
-    rows = stream_table(spark, options.input, kind.input_table, options.files_per_batch)
+    job = _job(spark, options)
+    rows = stream_table(spark, options.input, job.input_table, options.files_per_batch)
     if options.every:
         job.start(rows, options.every)
         spark.streams.awaitAnyTermination()
@@ -135,17 +151,44 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         job.catch_up(rows)
 
 
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Try a streaming job on history: feed it a stored table in the order of arrival, one batch up to each cut."""
+    job, feed = _job(spark, options), f"{options.output}/feed"
+    if exists(spark, feed):
+        raise FileExistsError(f"{options.output} holds an earlier replay. Name a new folder.")
+    history = read_table(spark, options.input, job.input_table)
+    for rows in deliveries(history, ARRIVAL_TIMES[job.input_table], options.cuts, feed):
+        job.catch_up(rows)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Store the result of Spark SQL over the staging view and the stored marts."""
-    _warehouse(spark, options).publish()
-    store(spark.sql(options.statement), f"{options.output}/sql_result").show(truncate=False)
+    _warehouse(spark, options).create_views()
+    replace_table(spark.sql(options.statement), f"{options.output}/sql_result").show(truncate=False)
 
 
-def report(spark: SparkSession, options: Namespace) -> None:
-    """Store the result of a named query over a folder of input tables."""
+def report(spark: SparkSession, options: Namespace) -> bool:
+    """Store the result of a named query over a folder of input tables. One that tests the data can fail."""
     query = queries.catalog()[options.query]
     settings = {"now": options.now} if "now" in signature(query).parameters else {}
-    store(query(spark, options.data, **settings), f"{options.output}/{options.query}").show(truncate=False)
+    result = replace_table(query(spark, options.data, **settings), f"{options.output}/{options.query}")
+    result.show(truncate=False)
+    return result.where(FAILING_ROWS.get(options.query, "false")).isEmpty()
+
+
+def _stores(spark: SparkSession, options: Namespace) -> LoggerStores:
+    """The loggers' files in a folder or a table, or none."""
+    if options.bronze_folder:
+        return LoggerStores.from_folder(spark, options.bronze_folder, options.sensor_id)
+    if options.bronze_table:
+        return LoggerStores.from_table(read_table(spark, options.bronze_table, "bronze_files"))
+    return LoggerStores.from_table(empty(spark, SCHEMAS["bronze_files"]))
+
+
+def _job(spark: SparkSession, options: Namespace) -> StreamJob:
+    kind = STREAM_JOBS[options.job]
+    settings = {"rule": _rule(options)} if "rule" in signature(kind).parameters else {}
+    return kind(spark, options.output, **settings)
 
 
 def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -164,7 +207,7 @@ def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(_readings(spark, options), options.marts)
+    return Warehouse.at(_readings(spark, options), options.marts, options.schema)
 
 
 def _marks(usual: Progress, options: Namespace) -> Progress:

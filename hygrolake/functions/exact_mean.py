@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hygrolake.functions.columns import ColumnOrName
+from hygrolake.functions.columns import ColumnOrName, column
 
 _FINEST_STEP = 2.0**-16
 _STEP_RATIO = 2.0**26
@@ -55,7 +55,23 @@ class ExactMean:
         parts = [(upper - lower) * _SCALE for lower, upper in pairwise(remainders)]
         return dict(zip(self.columns, [F.isnotnull(value).cast("bigint"), *parts]))
 
-    def mean(self, suffix: str = "") -> Column:
-        """The mean from the summed amounts, whose names end in `suffix`; null without values."""
-        total = reduce(add, (F.col(part + suffix) for part in self.parts))
-        return F.try_divide(total, f"value_count{suffix}") / _SCALE
+    def total(self) -> Column:
+        """The sum from the summed parts, still scaled down."""
+        return reduce(add, map(F.col, self.parts))
+
+    def mean(self, other_total: Column | float = 0.0) -> Column:
+        """The mean from the summed amounts and the `total` of any values summed apart; null without values."""
+        return F.try_divide(self.total() + other_total, "value_count") / _SCALE
+
+
+ORDINARY = ExactMean()
+
+
+def is_outlier(value: ColumnOrName) -> Column:
+    """Whether a finite value is too large for the parts of ORDINARY."""
+    return F.abs(value) > ORDINARY.largest
+
+
+def ordinary_amounts(value: ColumnOrName) -> dict[str, Column]:
+    """The amounts of ORDINARY, in which an outlier is counted but adds nothing."""
+    return ORDINARY.amounts(F.when(is_outlier(value), 0.0).otherwise(column(value)))

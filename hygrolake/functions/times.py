@@ -37,6 +37,11 @@ def instant(time: datetime) -> Column:
     return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
+def is_within(time: ColumnOrName, after: datetime, until: datetime) -> Column:
+    """Whether a time is later than `after` and no later than `until`."""
+    return (column(time) > instant(after)) & (column(time) <= instant(until))
+
+
 def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The interval from one time to another. It compares with a `timedelta`."""
     return column(end) - column(start)

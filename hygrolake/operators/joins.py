@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hygrolake import runtime
 from hygrolake.functions.times import instant, slot
-from hygrolake.operators.skew import Sample
+from hygrolake.operators.skew import sampled
 
 
 def _is_small(rows: DataFrame, most_rows: float | None = None) -> bool:
@@ -28,16 +28,16 @@ def by_size(rows: DataFrame, most_rows: float | None = None) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows, most_rows) else shuffled(rows)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, most_rows: float | None = None) -> DataFrame:
     """Left join with a narrow `table` that has one row per key. No key is null.
 
     If it is too large to broadcast, only its rows for the few most frequent keys are, and the
     shuffled join is left with evenly spread keys.
     """
-    if _is_small(table):
+    if _is_small(table, most_rows):
         return rows.join(F.broadcast(table), key, "left")
-    sample = Sample.of(rows.select(key))
-    is_frequent = F.col(key).isin(*sample.frequent(row[key] for row in sample.rows))
+    with sampled(rows.select(key)) as sample:
+        is_frequent = F.col(key).isin([row[key] for row in sample.frequent(key)])
     frequent = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, "left")
     return frequent.unionByName(rows.where(~is_frequent).join(shuffled(table), key, "left"))
 

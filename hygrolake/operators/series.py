@@ -7,20 +7,22 @@ summary with one row per block. A series that is short enough is one block and n
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hygrolake import runtime
 from hygrolake.functions.columns import ColumnOrName
-from hygrolake.functions.times import micros, to_micros
+from hygrolake.functions.times import from_micros, micros, to_micros
 from hygrolake.operators.joins import by_size
-from hygrolake.operators.skew import Sample
+from hygrolake.operators.skew import sampled
 from hygrolake.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -33,15 +35,15 @@ class Series:
     """Says which rows form a series, what orders them, and where long series are cut.
 
     `key` names the series; with None all rows are one series. Neither it nor `time` may be null.
-    The series in `long_keys` are cut at the times `cuts` (microseconds). `has_crowded_instant`
-    means that cuts in time are not enough, because too many rows of a series share one time.
+    The series in `long_keys` are cut at the times `cuts` (microseconds). At the
+    `crowded_instants` that is not enough, because too many rows of a series share one time.
     """
 
     key: str | None
     time: str
     long_keys: tuple = ()
     cuts: tuple[float, ...] = ()
-    has_crowded_instant: bool = False
+    crowded_instants: tuple[int, ...] = ()
 
     @classmethod
     def of(
@@ -52,12 +54,18 @@ class Series:
         Trailing windows also send each row to the block in which it leaves the window. Pass their
         `spans`, or the quiet days after a burst would receive the whole burst in one block.
         """
-        sample = Sample.of(rows.select(key or F.lit(0), micros(time)), row_count)
-        long_keys = sample.frequent(name for name, _ in sample.rows) if key else {0}
         delays = [0, *map(to_micros, spans)]
-        times = sorted(at + delay for name, at in sample.rows if name in long_keys for delay in delays)
-        cuts = {float(at) for at in times[:: sample.per_block * len(delays)]}
-        return cls(key, time, tuple(sorted(long_keys)), tuple(sorted(cuts)), bool(sample.frequent(sample.rows)))
+        narrow = rows.select((F.col(key) if key else F.lit(0)).alias("key"), micros(time).alias("at"))
+        with sampled(narrow, row_count) as sample:
+            times = F.sort_array(F.collect_list("at"))
+            visits = F.sort_array(F.concat(*(F.collect_list(F.col("at") + delay) for delay in delays)))
+            cuts = F.filter(visits, lambda _, place: place % (sample.per_block * len(delays)) == 0)
+            later = F.slice(times, sample.crowd + 1, F.size(times))
+            crowded = F.array_compact(F.array_distinct(F.zip_with(times, later, lambda at, on: F.when(at == on, at))))
+            long = sample.frequent("key", cuts.alias("cuts"), crowded.alias("crowded"))
+        found = ({at for row in long for at in row[name]} for name in ("cuts", "crowded"))
+        cuts, crowded = (tuple(sorted(set(map(kind, values)))) for kind, values in zip((float, int), found))
+        return cls(key, time, tuple(sorted(row.key for row in long)), cuts, crowded)
 
     @property
     def keys(self) -> list[str]:
@@ -72,7 +80,7 @@ class Series:
     @property
     def is_whole(self) -> bool:
         """Whether every series is a single block, so that a plain window does all the work."""
-        return not (self.cuts or self.has_crowded_instant)
+        return not (self.cuts or self.crowded_instants)
 
     def has_block_within(self, span: timedelta) -> bool:
         """Whether a stretch of that length can cover an entire block of time."""
@@ -80,9 +88,11 @@ class Series:
 
     def is_cut(self) -> Column:
         """Whether a row's series may have several blocks."""
-        if self.key is None or self.has_crowded_instant:
-            return F.lit(True)
-        return F.col(self.key).isin(*self.long_keys)
+        return F.col(self.key).isin(*self.long_keys) if self.key else F.lit(True)
+
+    def is_crowded(self) -> Column:
+        """Whether a row is at one of the crowded instants. A source can apply this itself."""
+        return self.is_cut() & F.col(self.time).isin([from_micros(F.lit(at)) for at in self.crowded_instants])
 
     def with_block_at(self, rows: DataFrame, name: str, delay: timedelta = timedelta(0)) -> DataFrame:
         """Add the number of the block of time that covers each row's time plus `delay`."""
@@ -97,15 +107,23 @@ class Series:
         """Add BLOCK, which never decreases along a series ordered by time and then by `ties`."""
         if BLOCK in rows.columns:
             return rows
-        if not self.has_crowded_instant:
-            return self.with_block_at(rows, BLOCK)
+        timed = self.with_block_at(rows, BLOCK)
+        if not self.crowded_instants:
+            return timed
+        block = F.col(BLOCK)
+        is_crowded = self.is_cut() & block.isin([bisect_right(self.cuts, float(at)) for at in self.crowded_instants])
         # Ranges over the whole order and a row id split even identical rows. Ids and ranges can
         # differ between attempts, so each is written down before anything relies on it.
-        labelled = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        labelled = materialize(timed.where(is_crowded).withColumn("_row", F.monotonically_increasing_id()))
         row_count = labelled.count()
-        blocks = 1 + row_count // runtime.block_rows(rows.sparkSession, row_count)
-        ranged = labelled.repartitionByRange(blocks, *self.keys, self.time, *ties, "_row")
-        return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).drop("_row"))
+        parts = 1 + row_count // runtime.block_rows(rows.sparkSession, row_count)
+        ranged = labelled.repartitionByRange(parts, BLOCK, *self.keys, self.time, *ties, "_row")
+        split = materialize(ranged.withColumn("_part", F.spark_partition_id()).drop("_row"))
+        # The other blocks move up by the parts before them.
+        last_parts = dict(split.groupBy(BLOCK).agg(F.max("_part")).collect())
+        shifts = np.fromiter(accumulate((last_parts.get(at, 0) for at in range(len(self.cuts) + 1)), max), np.int32)
+        others = timed.where(~is_crowded).withColumn(BLOCK, block + F.get(F.lit(shifts), block))
+        return others.unionByName(split.withColumn(BLOCK, block + F.col("_part")).drop("_part"))
 
     def within_block(self, ties: TieOrder = ()) -> WindowSpec:
         """The rows of one block, in order."""
@@ -121,5 +139,5 @@ class Series:
 
     def with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Join each row with the summary of its block; rows of uncut series get nulls."""
-        most_rows = math.inf if self.has_crowded_instant else len(self.long_keys) * (len(self.cuts) + 1)
+        most_rows = len(self.long_keys) * (len(self.cuts) + 1) + runtime.MAX_BLOCKS * bool(self.crowded_instants)
         return rows.join(by_size(summary, most_rows), self.block_keys, "left")

@@ -1,10 +1,11 @@
 """Finding, from a sample, the values that are too frequent for one task."""
 
-from collections import Counter
-from collections.abc import Hashable, Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from hygrolake import runtime
 
@@ -16,21 +17,39 @@ _BLOCKS_OF_A_FREQUENT_VALUE = 4
 class Sample:
     """A sample in which `per_block` rows stand for one block of the table.
 
-    Its size follows the number of shuffle partitions and not the data, up to a million rows. It
-    only ever decides how work is spread, so results do not depend on it.
+    `runtime.block_rows` bounds the blocks under any setting, and so the sample, to a million rows.
+    It stays in Spark, and only ever decides how work is spread, so results do not depend on it.
     """
 
-    rows: list[Row]
+    rows: DataFrame
     per_block: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, row_count: int | None = None) -> "Sample":
-        """Draw from a table of a few narrow columns. A known `row_count` saves a pass."""
-        block_rows = runtime.block_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
-        per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-        return cls(rows.sample(per_block / block_rows, seed=0).collect(), per_block)
+    @property
+    def crowd(self) -> int:
+        """A value that was drawn more often than this would fill several blocks."""
+        return _BLOCKS_OF_A_FREQUENT_VALUE * self.per_block
+
+    def frequent(self, key: str, *summaries: Column) -> list[Row]:
+        """The values of `key` that form a crowd, each with some aggregates of its sampled rows."""
+        totals = self.rows.groupBy(key).agg(F.count("*").alias("_drawn"), *summaries)
+        return totals.where(F.col("_drawn") > self.crowd).drop("_drawn").collect()
+
 
-    def frequent(self, values: Iterable[Hashable]) -> set:
-        """Those of the sampled `values` that would fill several blocks."""
-        limit = _BLOCKS_OF_A_FREQUENT_VALUE * self.per_block
-        return {value for value, count in Counter(values).items() if count > limit}
+@contextmanager
+def sampled(rows: DataFrame, row_count: int | None = None) -> Iterator[Sample]:
+    """Draw from a table of a few narrow columns, in one pass over it.
+
+    Without a `row_count`, a first draw that would do for the smallest blocks estimates it, and is
+    cached to draw from again.
+    """
+    spark, share = rows.sparkSession, 1.0
+    if row_count is None:
+        share = min(1.0, _SAMPLES_PER_BLOCK / runtime.block_rows(spark, 0))
+        rows = rows.sample(share, seed=1).persist()
+    try:
+        block_rows = runtime.block_rows(spark, int(rows.count() / share) if row_count is None else row_count)
+        per_block = min(_SAMPLES_PER_BLOCK, block_rows)
+        yield Sample(rows.sample(min(1.0, per_block / block_rows / share), seed=1 << 32), per_block)
+    finally:
+        if row_count is None:
+            rows.unpersist()

@@ -44,7 +44,7 @@ def with_row_number(rows: DataFrame, series: Series, name: str, ties: TieOrder =
 
 def without_repeats(rows: DataFrame, series: Series, values: Sequence[str]) -> DataFrame:
     """`distinct` for rows that key, time and `values` identify, sharing its shuffle with the next operator."""
-    if series.has_crowded_instant:
+    if series.crowded_instants:
         return rows.distinct()
     content = F.struct(series.time, *values)
     is_repeat = F.lag(content).over(series.within_block(values)).eqNullSafe(content)
@@ -156,9 +156,11 @@ def _ends_instant(time: str, window: WindowSpec) -> Column:
 
 def _amounts_in_time(rows: DataFrame, series: Series, amounts: Sequence[str]) -> DataFrame:
     """Just what sums over time need. A crowded instant is summed first, as no cut in time can split it."""
-    if series.has_crowded_instant:
-        return rows.groupBy(*series.keys, series.time).agg(*_sums(amounts))
-    return rows.select(*series.keys, series.time, *amounts)
+    rows = rows.select(*series.keys, series.time, *amounts)
+    if not series.crowded_instants:
+        return rows
+    summed = rows.where(series.is_crowded()).groupBy(*series.keys, series.time).agg(*_sums(amounts))
+    return rows.where(~series.is_crowded()).union(summed)
 
 
 def _plus_earlier_blocks(local: DataFrame, changes: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:

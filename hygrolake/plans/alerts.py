@@ -11,11 +11,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.functions.exact_mean import ExactMean
+from hygrolake.functions.exact_mean import ORDINARY, is_outlier, ordinary_amounts
 from hygrolake.functions.measures import finite
 from hygrolake.functions.times import EPOCH, TICK, instant
 from hygrolake.operators.cooldown import with_cooldown
 from hygrolake.operators.joins import join_within
+from hygrolake.operators.means import with_mean
 from hygrolake.operators.runs import runs
 from hygrolake.operators.series import BLOCK, Series
 from hygrolake.operators.windows import trailing_sums
@@ -68,15 +69,14 @@ def check_now(readings: DataFrame, now: datetime, rule: AlertRule = DEFAULT_RULE
 
     Of the older rows only the sensor is read.
     """
-    exact = ExactMean()
     sums = (
         readings.where(F.col("read_at") > instant(now - rule.window))
         .select("sensor_id", finite("humidity_percent").alias("humidity"))
         .unionByName(readings.select("sensor_id"), allowMissingColumns=True)
         .groupBy("sensor_id")
-        .agg(*(F.sum(amount).alias(name) for name, amount in exact.amounts("humidity").items()))
+        .agg(*(F.sum(amount).alias(name) for name, amount in ORDINARY.amounts("humidity").items()))
     )
-    return rule.judged(sums.select("sensor_id", "value_count", exact.mean().alias("avg_humidity")))
+    return rule.judged(sums.select("sensor_id", "value_count", ORDINARY.mean().alias("avg_humidity")))
 
 
 def rolling_humidity(readings: DataFrame, rule: AlertRule = DEFAULT_RULE, key: str | None = "sensor_id") -> DataFrame:
@@ -192,15 +192,18 @@ def streak_coverage(streaks: DataFrame, alerts: DataFrame, lead_time: timedelta
     )
 
 
+def outliers_in_windows(readings: DataFrame, rule: AlertRule) -> DataFrame:
+    """The readings whose `humidity` is absurd, as `means.with_mean` takes them."""
+    span = {"value": F.col("humidity"), "enters_at": F.col("read_at"), "leaves_at": F.col("read_at") + rule.window}
+    return readings.where(is_outlier("humidity")).withColumns(span)
+
+
 def _trailing_means(readings: DataFrame, rule: AlertRule, key: str | None) -> tuple[DataFrame, Series]:
     timed = readings.where(F.isnotnull("read_at")).withColumn("humidity", finite("humidity_percent"))
     row_count, largest = timed.agg(F.count("*"), F.max(F.abs("humidity"))).first()
-    exact, series = ExactMean(largest or 0), Series.of(timed, key, "read_at", [rule.window], row_count)
-    sums = trailing_sums(timed.withColumns(exact.amounts("humidity")), series, exact.columns, {"window": rule.window})
-    means = sums.select(
-        *series.block_keys,
-        "read_at",
-        F.col("value_count_window").alias("value_count"),
-        exact.mean("_window").alias("avg_humidity"),
-    )
-    return rule.judged(means), series
+    series = Series.of(timed, key, "read_at", [rule.window], row_count)
+    amounts = timed.withColumns(ordinary_amounts("humidity"))
+    sums = trailing_sums(amounts, series, ORDINARY.columns, {"window": rule.window})
+    sums = sums.withColumnsRenamed({f"{name}_window": name for name in ORDINARY.columns})
+    means = with_mean(sums, series, "avg_humidity", outliers_in_windows(timed, rule), largest or 0)
+    return rule.judged(means.select(*series.block_keys, "read_at", "value_count", "avg_humidity")), series

@@ -1,7 +1,8 @@
 """Computing and storing all thirteen panels for every sensor."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,42 @@ from hygrolake.plans import panels
 from hygrolake.plans.panels import Resolution
 from hygrolake.plans.warehouse import STAGING, Warehouse, table_sizes
 from hygrolake.runtime import together
+from hygrolake.sources.publishing import replace_table
 from hygrolake.sources.scratch import materialize
-from hygrolake.sources.storage import store
 
 DEFAULT_RANGE = timedelta(days=90)
 MARTS_SHOWN = ("daily_summary", "hourly_profile", "extreme_days", "humidity_streaks")
 
+# The panels in the order of their numbers, each with the order of a sensor's rows.
+PANELS = {
+    "current_temperature": [],
+    "current_humidity": [],
+    "freshness": [],
+    "total_readings": [],
+    "timeseries": ["point_time"],
+    "rolling_averages": ["point_time"],
+    "daily_temperature": ["point_time"],
+    "daily_humidity": ["point_time"],
+    "temperature_heatmap": ["cell_time"],
+    "humidity_heatmap": ["cell_time"],
+    "coldest_days": ["rank"],
+    "most_humid_days": ["rank"],
+    "longest_streaks": ["rank"],
+}
+
+# What the legend of each time chart calls its columns.
+LABELS = {
+    "timeseries": {"temperature_f": "Temperature (°F)", "humidity_percent": "Humidity (%)"},
+    "rolling_averages": {
+        "temp_f_7d": "7-day avg temp (°F)",
+        "temp_f_30d": "30-day avg temp (°F)",
+        "humidity_7d": "7-day avg humidity (%)",
+        "humidity_30d": "30-day avg humidity (%)",
+    },
+    "daily_temperature": {"temp_f_min": "Min Temp", "temp_f_avg": "Avg Temp", "temp_f_max": "Max Temp"},
+    "daily_humidity": {"humidity_min": "Min Humidity", "humidity_avg": "Avg Humidity", "humidity_max": "Max Humidity"},
+}
+
 
 def refresh(
     warehouse: Warehouse,
@@ -31,24 +62,54 @@ def refresh(
     """
     range_to = range_to or now
     definitions = _panels(warehouse, now, range_from or range_to - DEFAULT_RANGE, range_to)
-    numbered = enumerate(definitions.items(), 1)
-    writes = [partial(store, rows, f"{path}/{number:02d}_{name}") for number, (name, rows) in numbered]
-    return table_sizes(dict(enumerate(together(warehouse.spark, *writes), 1)), "panel_id")
+    return table_sizes(_stored(definitions, path), "panel_id")
 
 
-def _panels(warehouse: Warehouse, now: datetime, range_from: datetime, range_to: datetime) -> dict[str, DataFrame]:
-    """The panels by name, in the order of their numbers. The first four share one scan of the readings."""
-    staged, daily = warehouse.model(STAGING), warehouse.model("daily_summary")
+def labelled_charts(warehouse: Warehouse, range_from: datetime, range_to: datetime, path: str) -> DataFrame:
+    """Store the four time charts with their display labels as column names, and return them as named series."""
+    charts = {
+        name: rows.select("sensor_id", "point_time", *(F.col(key).alias(label) for key, label in LABELS[name].items()))
+        for name, rows in _charts(warehouse, range_from, range_to).items()
+    }
+    series = (
+        rows.unpivot(["sensor_id", "point_time"], None, "label", "value").withColumn("panel_id", F.lit(number))
+        for number, rows in _stored(charts, path).items()
+    )
+    return reduce(DataFrame.union, series).select("sensor_id", "panel_id", "label", "point_time", "value")
+
+
+def _stored(tables: Mapping[str, DataFrame], path: str) -> dict[int, DataFrame]:
+    """Replace the tables of some panels, each in its order, and return them by number."""
+    writes = {
+        number: partial(replace_table, tables[name], f"{path}/{number:02d}_{name}", ["sensor_id", *order])
+        for number, (name, order) in enumerate(PANELS.items(), 1)
+        if name in tables
+    }
+    return dict(zip(writes, together(next(iter(tables.values())).sparkSession, *writes.values())))
+
+
+def _charts(warehouse: Warehouse, range_from: datetime, range_to: datetime) -> dict[str, DataFrame]:
+    """The panels that follow the range of time."""
+    daily = warehouse.model("daily_summary")
     in_range = F.col("point_time").between(instant(range_from), instant(range_to))
     if range_to - range_from <= panels.LONGEST_RAW_RANGE:
-        resolution, points = Resolution.RAW, panels.raw_points(staged).where(in_range)
+        resolution, points = Resolution.RAW, panels.raw_points(warehouse.model(STAGING)).where(in_range)
     else:
         resolution, points = Resolution.DAILY, panels.day_points(daily).where(in_range)
+    bands = panels.day_bands(daily).where(in_range)
+    return {
+        "timeseries": panels.plotted(points, resolution, "sensor_id"),
+        "rolling_averages": panels.smoothed(points, resolution, "sensor_id"),
+        "daily_temperature": bands.drop(*LABELS["daily_humidity"]),
+        "daily_humidity": bands.drop(*LABELS["daily_temperature"]),
+    }
+
 
-    latest = materialize(panels.latest_readings(staged))
+def _panels(warehouse: Warehouse, now: datetime, range_from: datetime, range_to: datetime) -> dict[str, DataFrame]:
+    """All panels by name. The first four share one scan of the readings."""
+    latest = materialize(panels.latest_readings(warehouse.model(STAGING)))
     conditions = panels.with_colours(latest)
     freshness = panels.with_freshness(latest.select("sensor_id", F.col("read_at_utc").alias("last_read_at")), now)
-    bands = panels.day_bands(daily).where(in_range)
     heatmaps = panels.hour_month_heatmaps(warehouse.model("hourly_profile"))
     extreme_days = warehouse.model("extreme_days")
     return {
@@ -56,10 +117,7 @@ def _panels(warehouse: Warehouse, now: datetime, range_from: datetime, range_to:
         "current_humidity": conditions.select("sensor_id", "read_at_utc", "humidity_percent", "humidity_band"),
         "freshness": freshness,
         "total_readings": latest.select("sensor_id", "total_readings"),
-        "timeseries": panels.plotted(points, resolution, "sensor_id"),
-        "rolling_averages": panels.smoothed(points, resolution, "sensor_id"),
-        "daily_temperature": bands.select("sensor_id", "day", "temp_f_min", "temp_f_avg", "temp_f_max"),
-        "daily_humidity": bands.select("sensor_id", "day", "humidity_min", "humidity_avg", "humidity_max"),
+        **_charts(warehouse, range_from, range_to),
         "temperature_heatmap": heatmaps.drop("humidity_avg"),
         "humidity_heatmap": heatmaps.drop("temp_f_avg"),
         "coldest_days": panels.ranked_days(extreme_days, ("coldest",)),

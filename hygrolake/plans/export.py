@@ -7,53 +7,76 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.functions.columns import named
 from hygrolake.functions.times import EPOCH, day_of, elapsed, instant, month_of
 from hygrolake.operators.joins import by_size, look_up
 from hygrolake.sources import fleet_export
 from hygrolake.sources.marks import EXPORT_FIELD, Progress, advance, watermarks
-from hygrolake.sources.scratch import materialize
+from hygrolake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 NO_OVERLAP = timedelta(0)
 TRIED_OVERLAP_HOURS = (0, 1, 6, 24, 72, 168, 720)
 
-_MOST_LISTED_SENSORS = 100
+# A sensor is current unless its watermark lies this much before the fleet's median.
+_USUAL_LAG = timedelta(days=2)
+# So many runs of current ids are named in a filter, the longest first. Runs are sought within blocks of ids.
+_NAMED_RUNS = 100
+_ID_BLOCK_BITS = 20
 
 
-def with_watermark(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
+def with_watermark(
+    readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP, mark_count: int | None = None
+) -> DataFrame:
     """Add the sensor's `watermark`, set back by `overlap`. It is 1970 if the mark is missing or unreadable."""
     known = watermarks(marks).withColumn("watermark", F.col("watermark") - overlap)
-    marked = look_up(readings, known, "sensor_id")
+    marked = look_up(readings, known, "sensor_id", mark_count)
     return marked.withColumn("watermark", F.coalesce("watermark", instant(EPOCH - overlap)))
 
 
 def pending(readings: DataFrame, marks: DataFrame, overlap: timedelta = NO_OVERLAP) -> DataFrame:
-    """The readings that the next export writes: those strictly after their `watermark`."""
-    candidates = readings.where(_may_be_pending(marks, overlap))
-    return with_watermark(candidates, marks, overlap).where(F.col("read_at") > F.col("watermark"))
+    """The readings that the next export writes: those strictly after their `watermark`.
+
+    The source gets one bound in time for all current sensors. Before that bound, a look at just
+    sensors and times shows whether a lagging or unmarked sensor has anything, and only then are
+    older measures read.
+    """
+    read_at, sensor_id = F.col("read_at"), F.col("sensor_id")
+    known = watermarks(marks)
+    mark_count, median = known.agg(F.count("*"), F.percentile_approx("watermark", 0.5)).first()
+
+    def beyond_marks(rows: DataFrame) -> DataFrame:
+        return with_watermark(rows, marks, overlap, mark_count).where(read_at > F.col("watermark"))
+
+    if median is None:
+        return beyond_marks(readings)
+    least_current = instant(median) - _USUAL_LAG
+    is_current, bound = _in_runs(known.where(F.col("watermark") >= least_current)), least_current - overlap
+    recent, older = readings.where(read_at > bound), readings.where((read_at <= bound) & ~is_current)
+    oldest, lowest, highest = beyond_marks(older).agg(F.min(read_at), F.min(sensor_id), F.max(sensor_id)).first()
+    if oldest is None:
+        return beyond_marks(recent)
+    return beyond_marks(recent.union(older.where((read_at >= instant(oldest)) & sensor_id.between(lowest, highest))))
 
 
 def export_readings(readings: DataFrame, bronze_path: str, marks: Progress, overlap: timedelta = NO_OVERLAP) -> int:
     """Append the pending readings to bronze, then advance the watermarks. Returns the number of rows.
 
     A stop between the two steps makes the next run write the same rows again. Silver drops such
-    repeats, whereas the other order would lose rows. For the same reason the new watermarks are
-    taken before the write, while a live table may still grow.
+    repeats, whereas the other order would lose rows. Files and watermarks come from one stored
+    copy of the pending rows, so a live table may grow meanwhile.
 
     A reading that arrives after the watermark has passed its time is never exported. An `overlap`
     exports that much before each watermark again, and so catches those that are not later than that.
     """
-    new = pending(readings, marks.read(), overlap)
-    newest = F.greatest(F.max("read_at"), F.max("watermark") + overlap)
-    extent = {"oldest": F.min("read_at"), "newest": newest, "rows": F.count("*")}
-    reached = materialize(new.groupBy("sensor_id").agg(*named(extent)))
-    oldest, row_count = reached.agg(F.min("oldest"), F.zeroifnull(F.sum("rows"))).first()
-    if row_count:
-        # The source can apply this bound itself, so the measures of older rows are never read.
-        fleet_export.append(new.where(F.col("read_at") >= instant(oldest)), bronze_path)
-        advance(marks, reached, EXPORT_FIELD, F.translate(F.col("newest").cast("string"), " ", "T"))
+    fleet_export.require_writer(readings.sparkSession, bronze_path, is_stream=False)
+    with scratch_scope(readings.sparkSession):
+        new = materialize(pending(readings, marks.read(), overlap))
+        if row_count := new.count():
+            fleet_export.append(new, bronze_path)
+            newest = F.greatest(F.max("read_at"), F.max("watermark") + overlap)
+            reached = new.groupBy("sensor_id").agg(newest.alias("newest"))
+            advance(marks, reached, EXPORT_FIELD, F.translate(F.col("newest").cast("string"), " ", "T"))
     log.info("Exported %d readings to %s", row_count, bronze_path)
     return row_count
 
@@ -100,8 +123,11 @@ def lost_rows(readings: DataFrame) -> DataFrame:
 
 
 def overlap_backtest(readings: DataFrame, overlap_hours: Sequence[int] = TRIED_OVERLAP_HOURS) -> DataFrame:
-    """For each overlap, the late readings that a nightly export would rescue with it and those it would still lose."""
-    behind = elapsed("read_at", "watermark")
+    """For each overlap, the late readings that a nightly export would rescue with it and those it would still lose.
+
+    As in silver, a sensor's instant counts once, and not at all if another row for it went out in time.
+    """
+    behind = F.col("behind")
     counts = [
         F.struct(
             F.lit(hours).alias("overlap_hours"),
@@ -110,16 +136,19 @@ def overlap_backtest(readings: DataFrame, overlap_hours: Sequence[int] = TRIED_O
         )
         for hours in overlap_hours
     ]
-    late = _meeting_nightly_watermarks(readings).where(F.col("read_at") <= F.col("watermark"))
+    missing = lost_rows(readings).where(~F.col("has_exported_twin"))
+    late = missing.groupBy("sensor_id", "read_at").agg(F.min(elapsed("read_at", "watermark")).alias("behind"))
     return late.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def _may_be_pending(marks: DataFrame, overlap: timedelta) -> Column:
-    """A filter that a database or Parquet can apply itself, if the marked sensors are few enough to list."""
-    known = dict(watermarks(marks).dropna().take(_MOST_LISTED_SENSORS + 1))
-    if not 0 < len(known) <= _MOST_LISTED_SENSORS:
-        return F.lit(True)
-    return (F.col("read_at") > instant(min(known.values())) - overlap) | ~F.col("sensor_id").isin(*known)
+def _in_runs(sensors: DataFrame) -> Column:
+    """A filter for the longest runs of consecutive ids among `sensors`, which a source can apply itself."""
+    block = F.shiftright("sensor_id", _ID_BLOCK_BITS)
+    run = F.col("sensor_id") - (F.row_number().over(Window.partitionBy("block").orderBy("sensor_id")) - 1)
+    runs = sensors.withColumn("block", block).withColumn("run", run).groupBy("block", "run")
+    longest = runs.agg(F.min("sensor_id").alias("first"), F.count("*").alias("size")).orderBy(F.desc("size"), "first")
+    ranges = [f"sensor_id BETWEEN {row.first} AND {row.first + row.size - 1}" for row in longest.take(_NAMED_RUNS)]
+    return F.expr(" OR ".join(["false", *ranges]))
 
 
 def _meeting_nightly_watermarks(readings: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ class IncrementalDailyMart:
     """The daily mart in `<path>/daily_summary`, stored with the sums behind its means.
 
     A load reads only the readings that arrived since the last one, however old their own time, and
-    rewrites only the months that they touch.
+    rewrites only the buckets of days that they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, f"{path}/daily_summary", _SCHEMA)
+        self.table = PartitionedTable(spark, f"{path}/daily_summary", _SCHEMA, bucket_by="dayofmonth(day)")
         self.progress = Progress(spark, f"{path}/progress", "loaded_through timestamp_ntz")
 
     def load(self, readings: DataFrame, before: datetime = datetime.max) -> DataFrame:

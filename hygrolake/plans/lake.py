@@ -11,6 +11,8 @@ from hygrolake.functions.times import TICK, as_utc, instant, local_date, to_loca
 from hygrolake.plans import export, quality, silver
 from hygrolake.plans.warehouse import Warehouse
 from hygrolake.settings import LOCAL_ZONE
+from hygrolake.sources import fleet_export
+from hygrolake.sources.logger_stores import LoggerStores
 from hygrolake.sources.marks import Progress, sensor_marks
 from hygrolake.sources.partitioned import PartitionedTable
 from hygrolake.sources.tables import MEASURES, SCHEMAS
@@ -18,10 +20,11 @@ from hygrolake.sources.tables import MEASURES, SCHEMAS
 
 @dataclass(frozen=True)
 class Lake:
-    """The usual places of all layers and marks under one `root`."""
+    """The usual places of all layers and marks under one `root`. With a `schema`, marts are tables in that."""
 
     spark: SparkSession
     root: str
+    schema: str | None = None
 
     @property
     def bronze_path(self) -> str:
@@ -48,12 +51,23 @@ class Lake:
 
     def warehouse(self) -> Warehouse:
         """The models over silver as it is now."""
-        return Warehouse(self.silver.read(), f"{self.root}/marts")
+        return Warehouse.at(self.silver.read(), f"{self.root}/marts", self.schema)
 
     def merge_export(self) -> None:
         """Bring silver up to date with the fleet export."""
         silver.merge_export(self.bronze_path, self.silver, f"{self.root}/marks/merged_export")
 
+    def merge(self, stores: LoggerStores, marks: Progress) -> None:
+        """Bring silver up to date with the loggers' own files and with the fleet export."""
+        silver.merge_new_files(stores, self.silver, marks, self.quarantine_path)
+        self.merge_export()
+
+    def rebuild_silver(self, stores: LoggerStores, marks: Progress, sensor_id: int | None = None) -> None:
+        """Build silver anew from both kinds of bronze, for all sensors or for one. Other rows stay."""
+        is_wanted = F.lit(True) if sensor_id is None else F.col("sensor_id") == sensor_id
+        exported = fleet_export.read(self.spark, self.bronze_path).where(is_wanted)
+        silver.build(stores.where(is_wanted), self.silver, marks, self.quarantine_path, exported)
+
     def run(self, readings: DataFrame, now: datetime, overlap: timedelta = export.NO_OVERLAP) -> quality.Report:
         """Export new readings, merge them into silver, rebuild the marts and test them.
 

@@ -5,22 +5,23 @@ line number wins. Rows from the readings table or its export only fill instants
 """
 
 import logging
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.functions.measures import nan_to_null
 from hygrolake.functions.times import with_month_folder
-from hygrolake.operators.joins import by_size, look_up
+from hygrolake.operators.joins import by_size, look_up, shuffled
 from hygrolake.operators.ranking import first_per_key
 from hygrolake.runtime import together
 from hygrolake.sources import fleet_export
-from hygrolake.sources.logger_stores import LoggerStores, bad_lines, good_lines
+from hygrolake.sources.files import exists
+from hygrolake.sources.logger_stores import LoggerStores, parsed_once, quarantine
 from hygrolake.sources.marks import SILVER_FIELD, Progress, advance, last_keys
 from hygrolake.sources.partitioned import MONTH_FOLDERS, PartitionedTable
-from hygrolake.sources.scratch import materialize
-from hygrolake.sources.storage import store
+from hygrolake.sources.scratch import materialize, scratch_scope
+from hygrolake.sources.storage import column_names, empty
 from hygrolake.sources.tables import MEASURES
 
 log = logging.getLogger(__name__)
@@ -39,23 +40,50 @@ _INSTANT = ["read_at", "sensor_id"]
 
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Silver at `path`. Its files cover ranges of sensors, so reading one sensor skips most of them."""
-    return PartitionedTable(spark, path, SCHEMA, sort_by=("sensor_id", "read_at"))
+    """Silver at `path`. Each month is divided into buckets of sensors, whose files cover ranges of them."""
+    return PartitionedTable(spark, path, SCHEMA, sort_by=("sensor_id", "read_at"), bucket_by="hash(sensor_id)")
 
 
-def first_lines(files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Silver rows from logger files, competing with the `stored` rows if there are any."""
-    rows = good_lines(files).withColumn("origin", F.lit(FROM_BRONZE))
-    if stored is not None:
-        rows = rows.unionByName(stored, allowMissingColumns=True)
+def first_lines(good: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Silver rows from the good lines of logger files, competing with `others` if there are any."""
+    rows = good.withColumn("origin", F.lit(FROM_BRONZE))
+    if others is not None:
+        rows = rows.unionByName(others, allowMissingColumns=True)
     order = [F.asc_nulls_last("object_key"), "line_no"]
     return first_per_key(rows, [*_INSTANT, *MONTH_FOLDERS], order).drop("line_no")
 
 
-def build(stores: LoggerStores, silver: PartitionedTable, marks: Progress, quarantine_path: str) -> None:
-    """Replace silver by the content of all logger files, quarantine their bad lines and mark them as merged."""
-    rows = first_lines(stores.files)
-    _write_then_mark(lambda: silver.overwrite(rows), stores.files, stores.listing, marks, quarantine_path)
+def first_arrivals(readings: DataFrame, origin: str) -> DataFrame:
+    """Silver rows from readings with an `inserted_at`; of several for one instant, the first to arrive."""
+    filed = _filed(readings).withColumns({name: nan_to_null(name) for name in MEASURES})
+    first = first_per_key(filed, [*_INSTANT, *MONTH_FOLDERS], ["inserted_at", *map(F.asc_nulls_last, MEASURES)])
+    rows = first.withColumns({"object_key": F.lit(None).cast("string"), "origin": F.lit(origin)})
+    return rows.select(*column_names(SCHEMA))
+
+
+def build(
+    stores: LoggerStores,
+    silver: PartitionedTable,
+    marks: Progress,
+    quarantine_path: str,
+    exported: DataFrame | None = None,
+) -> None:
+    """Build silver anew from all logger files and any `exported` readings, and mark the files as merged.
+
+    It replaces only what it reads again: the logger rows of the sensors that have a store here, and
+    the instants that were exported. All other stored rows stay, so a build never loses any.
+    """
+    with scratch_scope(silver.spark):
+        _rebuild(stores, silver, marks, quarantine_path, exported)
+        _mark(stores.listing, marks)
+
+
+def build_up_to_marks(stores: LoggerStores, silver: PartitionedTable, marks: Progress, quarantine_path: str) -> None:
+    """Start silver from the files that the marks count as merged, as when a lake is taken over. No mark moves."""
+    saved = marks.read()
+    listing, files = (with_is_new(rows, saved).where(~F.col("is_new")) for rows in (stores.listing, stores.files))
+    with scratch_scope(silver.spark):
+        _rebuild(LoggerStores(listing, files), silver, marks, quarantine_path)
 
 
 def with_is_new(files: DataFrame, marks: DataFrame) -> DataFrame:
@@ -73,7 +101,7 @@ def affected_months(stores: LoggerStores, marks: DataFrame) -> DataFrame:
 def merge_new_files(stores: LoggerStores, silver: PartitionedTable, marks: Progress, quarantine_path: str) -> DataFrame:
     """Rebuild each sensor-month that has a new file from all its files. Returns those sensor-months.
 
-    Other sensors' rows in the same folders are carried over, and other folders are not touched.
+    Other sensors' rows in the same buckets are carried over, and other buckets are not touched.
     """
     affected = materialize(affected_months(stores, marks.read()))
     months = silver.partitions_of(affected)
@@ -81,44 +109,82 @@ def merge_new_files(stores: LoggerStores, silver: PartitionedTable, marks: Progr
     if not months:
         return affected.select(*SENSOR_MONTH)
 
-    rebuilt = by_size(affected.drop("object_key"))
+    rebuilt = by_size(affected.select(*SENSOR_MONTH))
     in_months = F.concat(*MONTH_FOLDERS).isin([year + month for year, month in months])
-    files = stores.files.where(in_months).join(rebuilt, SENSOR_MONTH)
-    is_from_bronze = F.col("origin") == FROM_BRONZE
+    with scratch_scope(silver.spark):
+        good, bad = parsed_once(stores.files.where(in_months).join(rebuilt, SENSOR_MONTH))
 
-    def merge(stored: DataFrame) -> DataFrame:
-        of_other_sensors = stored.where(is_from_bronze).join(rebuilt, SENSOR_MONTH, "left_anti")
-        return first_lines(files, stored.where(~is_from_bronze)).unionByName(of_other_sensors)
+        def merge(stored: DataFrame) -> DataFrame:
+            rivals = stored.where(F.col("origin") != FROM_BRONZE).join(rebuilt, SENSOR_MONTH, "left_semi")
+            return first_lines(good, rivals).unionByName(stored.join(rebuilt, SENSOR_MONTH, "left_anti"))
 
-    new_files = files.where(F.col("object_key") > F.col("last_key"))
-    _write_then_mark(lambda: silver.rewrite(affected, merge), new_files, affected, marks, quarantine_path)
+        run = marks.version() + 1
+        together(silver.spark, lambda: silver.rewrite(affected, merge), lambda: quarantine(bad, quarantine_path, run))
+    _mark(affected, marks)
     return affected.select(*SENSOR_MONTH)
 
 
+def add_lines(good: DataFrame, silver: PartitionedTable) -> None:
+    """Merge stored good lines into silver, in any order. Only a bucket in which they beat a row is written anew."""
+    wins = F.isnull("stored.object_key") | (F.col("object_key") < F.col("stored.object_key"))
+    silver.upsert(good, first_lines(good), _INSTANT, wins)
+
+
 def backfill(readings: DataFrame, silver: PartitionedTable, origin: str = FROM_BACKFILL) -> None:
     """Add the readings whose instant silver lacks; of several, the first to arrive. No stored file changes."""
-    timed = readings.where(F.isnotnull("read_at")).withColumns({name: nan_to_null(name) for name in MEASURES})
-    filed = with_month_folder(timed, "read_at")
-    first = first_per_key(filed, [*_INSTANT, *MONTH_FOLDERS], ["inserted_at", *map(F.asc_nulls_last, MEASURES)])
-    rows = first.withColumns({"object_key": F.lit(None).cast("string"), "origin": F.lit(origin)})
-    silver.insert_missing(filed, rows, _INSTANT)
+    silver.insert_missing(_filed(readings), first_arrivals(readings, origin), _INSTANT)
 
 
 def merge_export(bronze_path: str, silver: PartitionedTable, mark_path: str) -> None:
-    """Add the fleet export's new files to silver. The watermark is when the last merged file was written."""
+    """Add the fleet export's new files to silver.
+
+    The mark lists the files that were merged, so one that turns up late is found whatever its name
+    or time. The names of the new ones are collected, as Spark does for any files that it reads.
+    """
     spark = silver.spark
-    mark = Progress(spark, mark_path, "last_written_micros bigint")
-    merged, newest = mark.value() or 0, fleet_export.last_written(spark, bronze_path) or 0
-    if newest > merged:
-        backfill(fleet_export.read(spark, bronze_path, written_after=merged), silver, FROM_EXPORT)
-        mark.save_value(F.lit(newest))
+    merged = Progress(spark, mark_path, fleet_export.LISTING_SCHEMA)
+    present = fleet_export.listing(spark, bronze_path)
+    if new := [row.file for row in present.join(shuffled(merged.read()), present.columns, "left_anti").collect()]:
+        backfill(fleet_export.read(spark, bronze_path, new), silver, FROM_EXPORT)
+        merged.save(present)
 
 
-def _write_then_mark(
-    write: Callable[[], None], new_files: DataFrame, new_keys: DataFrame, marks: Progress, quarantine_path: str
+def _filed(readings: DataFrame) -> DataFrame:
+    return with_month_folder(readings.where(F.isnotnull("read_at")), "read_at")
+
+
+def _rebuild(
+    stores: LoggerStores,
+    silver: PartitionedTable,
+    marks: Progress,
+    quarantine_path: str,
+    exported: DataFrame | None = None,
 ) -> None:
-    """Marks move last. A rerun before that repeats the same writes, down to the quarantine folder."""
-    quarantine = f"{quarantine_path}/run={marks.version() + 1}"
-    together(marks.spark, write, lambda: store(bad_lines(new_files), quarantine))
-    greatest = new_keys.groupBy("sensor_id").agg(F.max("object_key").alias("object_key"))
+    good, bad = parsed_once(stores.files)
+    filling = empty(silver.spark, SCHEMA) if exported is None else materialize(first_arrivals(exported, FROM_EXPORT))
+    owners = stores.listing.select("sensor_id", F.lit(True).alias("has_store")).distinct()
+
+    def with_is_owned(stored: DataFrame) -> DataFrame:
+        is_owned = F.isnotnull("has_store") & (F.col("origin") == FROM_BRONZE)
+        return look_up(stored, owners, "sensor_id").withColumn("is_owned", is_owned).drop("has_store")
+
+    def merge(stored: DataFrame) -> DataFrame:
+        # With a line number, a stored row comes after one that was read from the export again.
+        kept = with_is_owned(stored).where(~F.col("is_owned")).drop("is_owned").withColumn("line_no", F.lit(0))
+        return first_lines(good, kept.unionByName(filling, allowMissingColumns=True))
+
+    def write() -> None:
+        if not exists(silver.spark, silver.path):
+            silver.overwrite(first_lines(good, filling))
+            return
+        silver.recover()
+        sources = (good, filling, with_is_owned(silver.read()).where("is_owned"))
+        silver.rewrite(reduce(DataFrame.union, (rows.select(*SENSOR_MONTH) for rows in sources)), merge)
+
+    together(silver.spark, write, lambda: quarantine(bad, quarantine_path, marks.version() + 1))
+
+
+def _mark(files: DataFrame, marks: Progress) -> None:
+    """Marks move last. A rerun before that repeats the same writes."""
+    greatest = files.groupBy("sensor_id").agg(F.max("object_key").alias("object_key"))
     advance(marks, greatest, SILVER_FIELD, F.col("object_key"))

@@ -1,6 +1,7 @@
 """Building the staging view and the five marts in dependency order."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from hygrolake.plans import marts, staging, streaks
 from hygrolake.runtime import together
 from hygrolake.sources.files import exists
-from hygrolake.sources.storage import one_row, store
+from hygrolake.sources.publishing import Catalog, replace_table
+from hygrolake.sources.storage import one_row
 
 log = logging.getLogger(__name__)
 
@@ -21,18 +23,19 @@ STAGING = "stg_readings"
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored model: the model that it reads, and its rows as a function of that and of today's date."""
+    """A stored model: the model that it reads, its rows from that and today's date, and their order per sensor."""
 
     parent: str
     define: Callable[[DataFrame, date], DataFrame]
+    order: Sequence[str] = ()
 
 
 MARTS = {
-    "daily_summary": Mart(STAGING, lambda staged, _: marts.daily_summary(staged)),
-    "monthly_summary": Mart(STAGING, lambda staged, _: marts.monthly_summary(staged)),
-    "hourly_profile": Mart(STAGING, lambda staged, _: marts.hourly_profile(staged)),
-    "extreme_days": Mart("daily_summary", marts.extreme_days),
-    "humidity_streaks": Mart(STAGING, lambda staged, _: streaks.longest_streaks(staged)),
+    "daily_summary": Mart(STAGING, lambda staged, _: marts.daily_summary(staged), ["day"]),
+    "monthly_summary": Mart(STAGING, lambda staged, _: marts.monthly_summary(staged), ["month"]),
+    "hourly_profile": Mart(STAGING, lambda staged, _: marts.hourly_profile(staged), ["month_num", "hour_of_day"]),
+    "extreme_days": Mart("daily_summary", marts.extreme_days, ["category", "rank"]),
+    "humidity_streaks": Mart(STAGING, lambda staged, _: streaks.longest_streaks(staged), ["rank"]),
 }
 
 
@@ -45,28 +48,35 @@ class BuildError(RuntimeError):
 
 
 class Warehouse:
-    """The staging view over `readings`, and the marts as Parquet tables in `<path>/<name>`."""
+    """The staging view over `readings`, and the marts: tables of a `catalog`, or else Parquet in `<path>/<name>`."""
 
-    def __init__(self, readings: DataFrame, path: str):
+    def __init__(self, readings: DataFrame, path: str, catalog: Catalog | None = None):
         self.spark = readings.sparkSession
         self.path = path
+        self.catalog = catalog
         self._models = {STAGING: staging.stage(readings)}
 
+    @classmethod
+    def at(cls, readings: DataFrame, path: str, schema: str | None) -> "Warehouse":
+        """A warehouse whose marts, if a `schema` is named, are published there from `<path>/published`."""
+        return cls(readings, path, Catalog(readings.sparkSession, schema, f"{path}/published") if schema else None)
+
     def model(self, name: str) -> DataFrame:
         """The staging view, or a mart as it is stored."""
         if name in self._models:
             return self._models[name]
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        return self.catalog.read(name) if self.catalog else self.spark.read.parquet(f"{self.path}/{name}")
 
-    def publish(self) -> None:
-        """Make staging and the stored marts known to `spark.sql` under their names."""
-        for name in [STAGING, *(name for name in MARTS if exists(self.spark, f"{self.path}/{name}"))]:
+    def create_views(self) -> None:
+        """Make staging and the stored marts known to this session's `spark.sql` under their names."""
+        for name in [STAGING, *filter(self._is_stored, MARTS)]:
             self.model(name).createOrReplaceTempView(name)
 
     def build(self, today: date, names: Iterable[str] = tuple(MARTS)) -> "Warehouse":
         """Publish the view and replace the named marts and their parents. Each reads its parent as stored.
 
-        Marts that do not depend on each other are built at once, and the failure of one stops no other.
+        Marts that do not depend on each other are built at once, and the failure of one stops no
+        other. A mart that fails keeps its earlier rows.
         """
         wanted = {ancestor for name in names for ancestor in _lineage(name)}
         self._models = {name: rows for name, rows in self._models.items() if name not in wanted}
@@ -80,7 +90,7 @@ class Warehouse:
         def build_mart(name: str) -> None:
             mart = MARTS[name]
             try:
-                self._models[name] = store(mart.define(self.model(mart.parent), today), f"{self.path}/{name}")
+                self._models[name] = self._replace(name, mart.define(self.model(mart.parent), today))
             except Exception as error:
                 log.exception("Mart %s failed", name)
                 failed[name] = error
@@ -95,19 +105,26 @@ class Warehouse:
 
     def inventory(self) -> DataFrame:
         """For each model, its rows, its sensors and the readings that it accounts for."""
-        readings = {STAGING: F.lit(1), "extreme_days": F.lit(0)}
-        models = {
-            name: self.model(name).withColumn("reading_total", readings.get(name, F.col("reading_count")))
-            for name in [STAGING, *MARTS]
-        }
-        model = F.col("model")
-        return table_sizes(models, "model", ["reading_total"]).select(
-            model,
-            F.when(model == STAGING, "view").otherwise("table").alias("materialized"),
-            "row_count",
-            "sensor_count",
-            F.when(model != "extreme_days", F.col("reading_total")).alias("reading_total"),
-        )
+        sizes = model_sizes({name: self.model(name) for name in [STAGING, *MARTS]})
+        materialized = F.when(F.col("model") == STAGING, "view").otherwise("table")
+        return sizes.select("model", materialized.alias("materialized"), *sizes.columns[1:])
+
+    def _is_stored(self, name: str) -> bool:
+        return self.catalog.has(name) if self.catalog else exists(self.spark, f"{self.path}/{name}")
+
+    def _replace(self, name: str, rows: DataFrame) -> DataFrame:
+        order = ["sensor_id", *MARTS[name].order]
+        if self.catalog:
+            return self.catalog.publish(name, rows.orderBy(*order))
+        return replace_table(rows, f"{self.path}/{name}", order)
+
+
+def model_sizes(models: Mapping[str, DataFrame]) -> DataFrame:
+    """For each `model`, its rows, its sensors and its `reading_total`, which the extreme days do not have."""
+    readings = defaultdict(lambda: F.col("reading_count"), {STAGING: F.lit(1), "extreme_days": F.lit(0)})
+    counted = {name: rows.withColumn("reading_total", readings[name]) for name, rows in models.items()}
+    sizes = table_sizes(counted, "model", ["reading_total"])
+    return sizes.withColumn("reading_total", F.when(F.col("model") != "extreme_days", F.col("reading_total")))
 
 
 def table_sizes(tables: Mapping[str | int, DataFrame], label: str, sums: Sequence[str] = ()) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hygrolake.functions.times import instant
 from hygrolake.operators.joins import by_size
-from hygrolake.plans import export, lake_audits, silver
+from hygrolake.plans import compaction, export, lake_audits, silver
 from hygrolake.plans.lake import Lake, archive, read_local_month
 from hygrolake.plans.silver import SENSOR_MONTH
 from hygrolake.queries import snapshot
 from hygrolake.queries.snapshot import NOW
 from hygrolake.sources import fleet_export
-from hygrolake.sources.logger_stores import LoggerStores
+from hygrolake.sources.logger_stores import LoggerStores, good_lines
 from hygrolake.sources.scratch import new_folder
 from hygrolake.sources.tables import MEASURES
 
@@ -76,7 +76,7 @@ def silver_merge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver up to the saved marks, merge the files beyond them, and return the rebuilt sensor-months."""
     lake, stores = _new_lake(spark), _stores(spark, data_dir)
     marks = lake.silver_marks(initial=snapshot.table(spark, data_dir, "silver_marks"))
-    lake.silver.overwrite(silver.first_lines(silver.with_is_new(stores.files, marks.read()).where(~F.col("is_new"))))
+    silver.build_up_to_marks(stores, lake.silver, marks, lake.quarantine_path)
     rebuilt = silver.merge_new_files(stores, lake.silver, marks, lake.quarantine_path)
     return lake.silver.read().join(by_size(rebuilt), SENSOR_MONTH, "left_semi").select(*_FILED_READING)
 
@@ -84,7 +84,7 @@ def silver_merge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the logger files, and repair it with the readings that never reached them."""
     table = _new_lake(spark).silver
-    table.overwrite(silver.first_lines(_stores(spark, data_dir).files))
+    table.overwrite(silver.first_lines(good_lines(_stores(spark, data_dir).files)))
     silver.backfill(snapshot.readings(spark, data_dir), table)
     return table.read().select(*_FILED_READING, "origin")
 
@@ -96,6 +96,30 @@ def lake_end_to_end(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return lake.warehouse().model("daily_summary")
 
 
+def lake_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue a lake in use from its marks, rebuild silver from both kinds of bronze, and continue once more."""
+    lake, stores, readings = _new_lake(spark), _stores(spark, data_dir), snapshot.readings(spark, data_dir)
+    export_marks = lake.export_marks(initial=snapshot.table(spark, data_dir, "export_marks"))
+    silver_marks = lake.silver_marks(initial=snapshot.table(spark, data_dir, "silver_marks"))
+
+    def catch_up() -> None:
+        export.export_readings(readings, lake.bronze_path, export_marks)
+        lake.merge(stores, silver_marks)
+
+    silver.build_up_to_marks(stores, lake.silver, silver_marks, lake.quarantine_path)
+    catch_up()
+    lake.rebuild_silver(stores, silver_marks)
+    catch_up()
+    return lake.silver.read().select(*_FILED_READING)
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the logger files into one for each sensor and month, and read their lines back in order."""
+    lake = _new_lake(spark)
+    compacted = compaction.compact(_stores(spark, data_dir), f"{lake.root}/compacted", lake.quarantine_path)
+    return compaction.numbered_readings(compacted).select(*SENSOR_MONTH, "line_no", "object_key", "read_at", *MEASURES)
+
+
 def lake_local_month_scan(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 10) -> DataFrame:
     """Store the readings by UTC month, and read one local month back from just the folders that can hold it."""
     return read_local_month(archive(snapshot.readings(spark, data_dir), new_folder(spark, "archive")), year, month)

@@ -1,18 +1,22 @@
 """Staging, the marts and their fleet-wide counterparts."""
 
+import uuid
+from contextlib import nullcontext, suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hygrolake.functions.times import local_date
+from hygrolake.functions.times import instant, local_date
 from hygrolake.plans import distributions, marts, staging, streaks
 from hygrolake.plans.incremental import IncrementalDailyMart
 from hygrolake.plans.quality import require_key
-from hygrolake.plans.warehouse import MARTS, STAGING
+from hygrolake.plans.warehouse import MARTS, STAGING, BuildError, Warehouse, model_sizes
 from hygrolake.queries import snapshot
 from hygrolake.queries.snapshot import NOW
+from hygrolake.sources.publishing import Catalog
 from hygrolake.sources.scratch import new_folder
-from hygrolake.sources.storage import store
+from hygrolake.sources.storage import one_row, store
 
 FIRST_LOAD_BEFORE = datetime(2024, 11, 1)
 
@@ -70,6 +74,35 @@ def warehouse_build(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return snapshot.warehouse(spark, data_dir, *MARTS, now=now).inventory()
 
 
+def warehouse_publish(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Publish the marts as catalog tables three times, and report what a new session finds after each run.
+
+    The first run has the earlier readings only. The second is a drill in which every write breaks
+    off, and must change nothing.
+    """
+    readings, path = snapshot.readings(spark, data_dir), new_folder(spark, "marts")
+    schema = f"marts_{uuid.uuid4().hex}"
+
+    def found_after(run_no: int, source: DataFrame, kind: type[Catalog]) -> DataFrame:
+        with suppress(BuildError) if kind is _BreakingCatalog else nullcontext():
+            Warehouse(source, path, kind(spark, schema, path)).build(local_date(now))
+        reader, counts = spark.newSession(), f"{path}/found/run_no={run_no}"
+        return store(model_sizes({name: reader.table(f"{schema}.{name}") for name in MARTS}), counts)
+
+    columns = found_after(1, readings.where(F.col("inserted_at") < instant(FIRST_LOAD_BEFORE)), Catalog).columns
+    found_after(2, readings, _BreakingCatalog)
+    found_after(3, readings, Catalog)
+    return spark.read.parquet(f"{path}/found").select(F.col("run_no").cast("int"), *columns)
+
+
+class _BreakingCatalog(Catalog):
+    """A catalog whose writes fail in their last task, after the others have written their files."""
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        failure = F.raise_error(F.lit("The write was broken off as a drill.")).cast("bigint").alias("sensor_id")
+        return super().publish(name, rows.unionByName(one_row(self.spark).select(failure), allowMissingColumns=True))
+
+
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the whole fleet, with how many sensors reported and how many were damp."""
     return marts.fleet_daily_summary(snapshot.staged(spark, data_dir))

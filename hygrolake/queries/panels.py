@@ -17,6 +17,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -
     return dashboard.refresh(warehouse, now, new_folder(spark, "dashboard"))
 
 
+def dashboard_labelled_charts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Store the four time charts of the last 90 days under their display labels, and return them as named series."""
+    warehouse = snapshot.warehouse(spark, data_dir, "daily_summary", now=now)
+    return dashboard.labelled_charts(warehouse, now - dashboard.DEFAULT_RANGE, now, new_folder(spark, "charts"))
+
+
 def panel_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest valid temperature and humidity, with the colours that the dashboard gives them."""
     return panels.with_colours(panels.latest_readings(snapshot.staged(spark, data_dir)))

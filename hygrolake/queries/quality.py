@@ -9,6 +9,14 @@ from hygrolake.queries import snapshot
 from hygrolake.queries.snapshot import NOW
 from hygrolake.sources.scratch import new_folder
 
+# The queries that judge the data, each with the rows of its result that make it fail.
+FAILING_ROWS = {
+    "warehouse_tests": "status <> 'pass'",
+    "value_domain_checks": "failures > 0",
+    "source_freshness": "status = 'error'",
+    "recent_gaps": "true",
+}
+
 
 def warehouse_tests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Build the tested models, and count the failures of all ten data tests: nulls, repeated keys and gaps."""

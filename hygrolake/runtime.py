@@ -16,10 +16,11 @@ Result = TypeVar("Result")
 BLOCK_ROWS = "spark.hygrolake.blockRows"
 BROADCAST_ROWS = "spark.hygrolake.broadcastRows"
 COOLDOWN_ROWS = "spark.hygrolake.cooldownRows"
+TABLE_BUCKETS = "spark.hygrolake.tableBuckets"
 
 # Blocks are hashed to tasks, so it takes several per task to load the tasks evenly.
 _BLOCKS_PER_TASK = 8
-_MAX_BLOCKS = 32_768
+MAX_BLOCKS = 32_768
 _MIN_BLOCK_ROWS = 12_500
 
 
@@ -35,9 +36,13 @@ def session(app_name: str = "hygrolake") -> SparkSession:
 
 
 def block_rows(spark: SparkSession, row_count: int) -> int:
-    """The size of the blocks into which a busy key of a table with `row_count` rows is cut."""
-    blocks = min(_BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
-    return int(spark.conf.get(BLOCK_ROWS, str(max(_MIN_BLOCK_ROWS, row_count // blocks))))
+    """The size of the blocks into which a busy key of a table with `row_count` rows is cut.
+
+    No setting gives a table more than 32,768 blocks, which bounds all that is collected about them.
+    """
+    blocks = min(_BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+    wanted = int(spark.conf.get(BLOCK_ROWS, str(max(_MIN_BLOCK_ROWS, row_count // blocks))))
+    return max(wanted, -(-row_count // MAX_BLOCKS))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -50,6 +55,11 @@ def cooldown_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(COOLDOWN_ROWS, "250000"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many folders a new table divides each month."""
+    return int(spark.conf.get(TABLE_BUCKETS, str(max(8, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16))))
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at once, so that one job's tail does not leave the cluster idle.
 

@@ -4,11 +4,14 @@ The sensor is a column and not a folder, so that the number of files follows the
 not the size of the fleet. Nothing is cleaned; NaN, infinities and repeats survive the round trip.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.functions.times import with_month_folder
-from hygrolake.sources.files import exists
+from hygrolake.sources.files import exists, names_in
 from hygrolake.sources.partitioned import MONTH_FOLDERS, in_ranges
 from hygrolake.sources.storage import appending, empty
 from hygrolake.sources.tables import MEASURES, SCHEMAS
@@ -25,6 +28,10 @@ CSV_OPTIONS = {
 }
 
 _SCHEMA = f"{SCHEMAS['readings']}, year string, month string"
+LISTING_SCHEMA = "file string, length bigint"
+
+_STREAM_LOG = "_spark_metadata"
+_GLOB_SIGN, _ESCAPED = re.compile(r"[\\*?{}\[\]]"), r"\\\g<0>"
 
 
 def arranged(readings: DataFrame) -> DataFrame:
@@ -36,24 +43,33 @@ def arranged(readings: DataFrame) -> DataFrame:
     return with_month_folder(in_ranges(rows, "timestamp"), "timestamp")
 
 
+def require_writer(spark: SparkSession, path: str, is_stream: bool) -> None:
+    """Refuse to mix a stream's files with others. Readers of a stream's folder see only the files that it lists."""
+    names = names_in(spark, path)
+    is_streamed = _STREAM_LOG in names
+    if is_streamed != is_stream and (is_streamed or any("=" in name for name in names)):
+        raise FileExistsError(f"{path} is fed by a {'stream' if is_streamed else 'batch'} export. Use another lake.")
+
+
 def append(readings: DataFrame, path: str) -> None:
-    """Add readings that have a time as new files. Those of earlier runs stay untouched."""
-    appending(arranged(readings)).options(**CSV_OPTIONS).partitionBy(*MONTH_FOLDERS).csv(path)
+    """Add readings that have a time as new files, each in time order. Those of earlier runs stay untouched."""
+    require_writer(readings.sparkSession, path, is_stream=False)
+    ordered = arranged(readings).sortWithinPartitions(*MONTH_FOLDERS, "timestamp")
+    appending(ordered).options(**CSV_OPTIONS).partitionBy(*MONTH_FOLDERS).csv(path)
 
 
-def read(spark: SparkSession, path: str, written_after: int | None = None) -> DataFrame:
-    """The exported readings with their folder. With `written_after`, older files are not opened."""
+def read(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """The exported readings with their folder: all of them, or those in some `files` of the `listing`."""
     if not exists(spark, path):
         return empty(spark, _SCHEMA)
-    reader = spark.read.schema(_SCHEMA.replace("read_at", "timestamp"))
-    rows = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
-    if written_after is not None:
-        rows = rows.where(F.unix_micros("_metadata.file_modification_time") > written_after)
+    paths = path if files is None else [f"{path}/{_GLOB_SIGN.sub(_ESCAPED, file)}" for file in files]
+    reader = spark.read.schema(_SCHEMA.replace("read_at", "timestamp")).option("basePath", path)
+    rows = reader.csv(paths, header=True, enforceSchema=False, mode="FAILFAST")
     return rows.withColumnRenamed("timestamp", "read_at")
 
 
-def last_written(spark: SparkSession, path: str) -> int | None:
-    """When the newest file was written, in microseconds since 1970. No file is opened."""
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """Every committed `file`, by its path within the export, with its `length`. No file is opened."""
     if not exists(spark, path):
-        return None
-    return spark.read.load(path, "binaryFile").agg(F.max(F.unix_micros("modificationTime"))).first()[0]
+        return empty(spark, LISTING_SCHEMA)
+    return spark.read.load(path, "binaryFile").select(F.substring_index("path", "/", -3).alias("file"), "length")

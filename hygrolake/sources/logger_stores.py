@@ -16,9 +16,12 @@ from hygrolake.functions.columns import named
 from hygrolake.functions.measures import nan_to_null
 from hygrolake.functions.times import from_micros
 from hygrolake.sources.partitioned import MONTH_FOLDERS
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import appending, load_tree
 from hygrolake.sources.tables import MEASURES
 
-# The key of a data file in a logger's store, and the parts of a line in it.
+# The header of a data file in a logger's store, its key, and the parts of a line in it.
+HEADER = "timestamp,temperature_c,temperature_f,humidity_percent"
 FILE_KEY = r"\Araw/readings/year=(\d{4})/month=(\d{2})/[^/]+\.csv\.gz\z"
 DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
@@ -26,6 +29,7 @@ _NUMBER = r"(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|nan|)"
 _GOOD_LINE = rf"\A{DATE_AND_TIME}(?:\.\d{{1,6}})?{_ZONE}?,{_NUMBER},{_NUMBER},{_NUMBER}\r?\z"
 
 BAD_LINE_SCHEMA = "sensor_id bigint, object_key string, line_no int, line string"
+_BAD_LINE = ["sensor_id", "object_key", "line_no", "line"]
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,10 @@ class LoggerStores:
         )
         return cls.from_table(objects)
 
+    def where(self, condition: Column) -> "LoggerStores":
+        """The files that meet a condition on their sensor, key or folder."""
+        return LoggerStores(self.listing.where(condition), self.files.where(condition))
+
 
 def lines(files: DataFrame) -> DataFrame:
     """One row per `line` of each file, with its `line_no` from 1, whether it `is_data` and whether it `is_good`.
@@ -94,24 +102,40 @@ def line_time() -> Column:
     return F.when(sign.isin("+", "-"), with_offset).otherwise(stamp.try_cast("timestamp_ntz"))
 
 
+def line_text() -> Column:
+    """A `line` without its carriage return."""
+    return F.regexp_replace("line", r"\r\z", "")
+
+
 def good_lines(files: DataFrame) -> DataFrame:
     """The readings in `files`, with where each was found. An empty field and `nan` both become null."""
-    values = {name: nan_to_null(F.get("fields", index).try_cast("double")) for index, name in enumerate(MEASURES, 1)}
-    return (
-        lines(files)
-        .where("is_good")
-        .withColumns({"read_at": line_time(), "fields": F.split("line", ",")})
-        .select("sensor_id", *MONTH_FOLDERS, "read_at", *named(values), "object_key", "line_no")
-    )
+    return _readings(lines(files).where("is_good"))
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
     """The lines to quarantine, whole, with where each was found."""
-    return (
-        lines(files)
-        .where(F.col("is_data") & ~F.col("is_good"))
-        .select("sensor_id", "object_key", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
-    )
+    return lines(files).where(F.col("is_data") & ~F.col("is_good")).withColumn("line", line_text()).select(*_BAD_LINE)
+
+
+def parsed_once(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both the `good_lines` and the `bad_lines`, stored by a single pass over the files."""
+    is_good = F.col("is_good")
+    texts = {"bad_line": F.when(~is_good, line_text()), "line": F.when(is_good, F.col("line"))}
+    parsed = materialize(_readings(lines(files).where("is_data").withColumns(texts), "bad_line"))
+    bad = parsed.where(F.isnotnull("bad_line")).withColumnRenamed("bad_line", "line")
+    return parsed.where(F.isnotnull("read_at")).drop("bad_line"), bad.select(*_BAD_LINE)
+
+
+def quarantine(bad: DataFrame, path: str, run: int | str) -> None:
+    """Add to `<path>/run=<run>` those of the bad lines that are nowhere below `path` yet."""
+    known = load_tree(bad.sparkSession, path, BAD_LINE_SCHEMA)
+    appending(bad.select(*_BAD_LINE).join(known.hint("merge"), _BAD_LINE, "left_anti")).parquet(f"{path}/run={run}")
+
+
+def _readings(good: DataFrame, *also: str) -> DataFrame:
+    values = {name: nan_to_null(F.get("fields", index).try_cast("double")) for index, name in enumerate(MEASURES, 1)}
+    split = good.withColumns({"read_at": line_time(), "fields": F.split("line", ",")})
+    return split.select("sensor_id", *MONTH_FOLDERS, "read_at", *named(values), "object_key", "line_no", *also)
 
 
 def _unzipped(content: str) -> Column:

@@ -17,6 +17,8 @@ EXPORT_FIELD = "last_exported_timestamp"
 SILVER_FIELD = "last_key"
 
 _VERSION = "version="
+_NUMBER = "_NUMBER_"
+KEPT_VERSIONS = 10
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,8 @@ class Progress:
     """Rows saved as JSON lines in `<path>/version=<n>`.
 
     Every save is a new version that counts only once it is complete, so a stop at any moment leaves
-    either the old progress or the new. `initial` stands in until the first save.
+    either the old progress or the new. `initial` stands in until the first save. The folders of
+    KEPT_VERSIONS take turns, and a file in each is named after the number of its save.
     """
 
     spark: SparkSession
@@ -34,20 +37,20 @@ class Progress:
 
     def version(self) -> int:
         """Number of the last complete save; 0 before the first."""
-        names = names_in(self.spark, self.path)
-        begun = sorted((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), reverse=True)
-        return next((version for version in begun if has_flag(self.spark, f"{self._folder(version)}/_COMPLETE")), 0)
+        return self._latest()[0]
 
     def read(self) -> DataFrame:
         """The rows of the last complete save."""
-        if version := self.version():
-            return self.spark.read.schema(self.schema).json(self._folder(version), mode="FAILFAST")
+        if folder := self._latest()[1]:
+            return self.spark.read.schema(self.schema).json(folder, mode="FAILFAST")
         return empty(self.spark, self.schema) if self.initial is None else self.initial
 
     def save(self, rows: DataFrame) -> None:
         """Make `rows` the progress."""
-        folder = self._folder(self.version() + 1)
+        number = self.version() + 1
+        folder = f"{self.path}/{_VERSION}{(number - 1) % KEPT_VERSIONS + 1}"
         rows.write.mode("overwrite").option("timestampNTZFormat", ISO_FORMAT).json(folder)
+        set_flag(self.spark, f"{folder}/{_NUMBER}{number}")
         set_flag(self.spark, f"{folder}/_COMPLETE")
 
     def value(self) -> Any:
@@ -59,8 +62,14 @@ class Progress:
         """Make a single constant the progress."""
         self.save(one_row(self.spark).select(value).toDF(*column_names(self.schema)))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}{version}"
+    def _latest(self) -> tuple[int, str]:
+        folders = (f"{self.path}/{name}" for name in names_in(self.spark, self.path) if name.startswith(_VERSION))
+        complete = (folder for folder in folders if has_flag(self.spark, f"{folder}/_COMPLETE"))
+        return max(((self._number_of(folder), folder) for folder in complete), default=(0, ""))
+
+    def _number_of(self, folder: str) -> int:
+        numbers = (name.removeprefix(_NUMBER) for name in names_in(self.spark, folder) if name.startswith(_NUMBER))
+        return int(next(numbers, folder.rpartition(_VERSION)[2]))
 
 
 def sensor_marks(spark: SparkSession, path: str, initial: DataFrame | None = None) -> Progress:

@@ -2,15 +2,20 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.sources.files import exists, has_flag, set_flag
+from hygrolake import runtime
+from hygrolake.sources.files import exists, has_flag, names_in, set_flag
+from hygrolake.sources.scratch import materialize
 from hygrolake.sources.storage import appending, column_names, empty, load, store
 
 MONTH_FOLDERS = ("year", "month")
 
+_BUCKET = "bucket"
+
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Spread rows evenly over tasks that each take one range of `order`.
@@ -26,6 +31,10 @@ class PartitionedTable:
 
     A large folder is written by many tasks, and a small one gets a single file. With `sort_by`, the files
     of a write are sorted and cover ranges of it, which lets readers skip files and costs a sampling pass.
+
+    `bucket_by` is SQL for an integer whose remainder divides each partition into folders such as
+    `bucket=3of8`. An update then reads and writes only the buckets that it touches. A table keeps
+    the number of buckets that it was first written with, or none if it had none.
     """
 
     spark: SparkSession
@@ -33,9 +42,10 @@ class PartitionedTable:
     schema: str
     sort_by: Sequence[str] = ()
     partition_by: Sequence[str] = MONTH_FOLDERS
+    bucket_by: str | None = None
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The folders that `rows` belong in. The calendar bounds their number."""
+        """The partitions that `rows` belong in. The calendar bounds their number."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
     def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
@@ -45,8 +55,9 @@ class PartitionedTable:
         return self._read_folders(self._existing_folders(partitions))
 
     def read_since(self, rows: DataFrame, column: str) -> DataFrame:
-        """The partitions of `rows` from their least `column` on, so that recent rows meet only recent files."""
-        least = {row[:-1]: row[-1] for row in rows.groupBy(*self.partition_by).agg(F.min(column)).collect()}
+        """The folders of `rows` from their least `column` on, so that recent rows meet only recent files."""
+        filed, levels = self._filed(rows)
+        least = {row[:-1]: row[-1] for row in filed.groupBy(*levels).agg(F.min(column)).collect()}
         if not least:
             return empty(self.spark, self.schema)
         since = F.lit(str(min(least.values()))).cast(rows.schema[column].dataType)
@@ -54,7 +65,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._replace(rows, "static")
+        self._save(rows, lambda arranged: _overwriting(arranged, "static"), self.path)
 
     def insert_missing(self, touched: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet in their partition. Doing it again adds nothing.
@@ -63,27 +74,55 @@ class PartitionedTable:
         starts with a time spares reading older files. Stored files stay as they are.
         """
         if exists(self.spark, self.path):
-            self._publish_pending()
+            self.recover()
             match_on = [*key, *self.partition_by]
             rows = rows.join(self.read_since(touched, key[0]).select(*match_on).hint("merge"), match_on, "left_anti")
-        self._save(appending(self._arranged(rows)))
+        self._save(rows, appending, self.path)
+
+    def upsert(self, touched: DataFrame, rows: DataFrame, key: Sequence[str], wins: Column) -> None:
+        """Like `insert_missing`, but a row also replaces the `stored` one of its key if it `wins`.
+
+        New keys are appended. Only a folder in which a row is replaced is written anew.
+        """
+        if exists(self.spark, self.path):
+            self.recover()
+            match_on = [*key, *self.partition_by]
+            rivals = self.read_since(touched, key[0]).select(*match_on, F.struct("*").alias("stored"))
+            changes = materialize(rows.join(rivals.hint("merge"), match_on, "left").where(F.isnull("stored") | wins))
+            winners = changes.where(F.isnotnull("stored")).drop("stored")
+            beaten = winners.select(*match_on).hint("merge")
+            self.rewrite(winners, lambda old: old.join(beaten, match_on, "left_anti").unionByName(winners))
+            rows = changes.where(F.isnull("stored"))
+        self._save(rows, appending, self.path)
 
     def rewrite(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions named in `touched` by `merge` of their stored rows, which must empty none.
+        """Replace the folders that the `touched` rows belong in by `merge` of their stored rows.
 
         Spark replaces a folder by deleting it and then moving the new one in. A stop between the
         two would lose stored rows, so the new content is first saved beside the table, and the
         next update finishes an interrupted replacement from there.
         """
-        self._publish_pending()
-        folders = self._existing_folders(self.partitions_of(touched)) if exists(self.spark, self.path) else []
+        self.recover()
+        folders = []
+        if exists(self.spark, self.path):
+            filed, levels = self._filed(touched)
+            folders = self._existing_folders(filed.select(*levels).distinct().collect())
         merged = merge(self._read_folders(folders))
-        if folders:
-            store(merged.select(*column_names(self.schema)), self._pending)
-            set_flag(self.spark, self._unpublished)
-            self._publish_pending()
-        else:
-            self._replace(merged, "dynamic")
+        if not folders:
+            self._save(merged, lambda arranged: _overwriting(arranged, "dynamic"), self.path)
+            return
+        self._save(merged, lambda arranged: _overwriting(arranged, "static"), self._pending)
+        refilled = [folder for folder in folders if exists(self.spark, f"{self._pending}/{folder}")]
+        set_flag(self.spark, self._unpublished, bool(_folders_in(self.spark, self._pending)))
+        self.recover()
+        for folder in set(folders).difference(refilled):
+            store(empty(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
+
+    def recover(self) -> None:
+        """Finish a replacement that was interrupted. Every update begins with this."""
+        if has_flag(self.spark, self._unpublished):
+            self._replace(self.spark.read.schema(self.schema).parquet(self._pending))
+            set_flag(self.spark, self._unpublished, False)
 
     @property
     def _pending(self) -> str:
@@ -93,32 +132,53 @@ class PartitionedTable:
     def _unpublished(self) -> str:
         return f"{self.path}/_rewrite/unpublished"
 
-    def _publish_pending(self) -> None:
-        if has_flag(self.spark, self._unpublished):
-            self._replace(load(self.spark, self._pending, self.schema), "dynamic")
-            set_flag(self.spark, self._unpublished, False)
+    def _replace(self, staged: DataFrame) -> None:
+        """Copy folders into the table. Their files are arranged already, so nothing is shuffled."""
+        levels = [name for name in (*self.partition_by, _BUCKET) if name in staged.columns]
+        writer = _overwriting(staged.sortWithinPartitions(*levels, *self.sort_by), "dynamic")
+        writer.partitionBy(*levels).parquet(self.path, compression="snappy")
+
+    def _bucket_count(self) -> int:
+        folders = [self.path]
+        for _ in self.partition_by:
+            folders = (f"{folder}/{name}" for folder in folders for name in _folders_in(self.spark, folder))
+        for name in (name for folder in folders for name in names_in(self.spark, folder)):
+            if name.startswith(f"{_BUCKET}="):
+                return int(name.rpartition("of")[2])
+            if name.endswith(".parquet"):
+                return 0
+        return runtime.table_buckets(self.spark)
+
+    def _filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with all columns that name their folder, and those columns."""
+        if not (count := self.bucket_by and self._bucket_count()):
+            return rows, list(self.partition_by)
+        bucket = F.expr(f"concat(pmod({self.bucket_by}, {count}), 'of{count}')")
+        return rows.withColumn(_BUCKET, bucket), [*self.partition_by, _BUCKET]
 
     def _existing_folders(self, partitions: Iterable[tuple]) -> list[str]:
-        folders = (
-            "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
-            for values in partitions
-        )
-        return [folder for folder in folders if exists(self.spark, folder)]
+        """The paths within the table of those partitions or buckets that it has."""
+        levels = [*self.partition_by, _BUCKET]
+        folders = ["/".join(f"{name}={value}" for name, value in zip(levels, values)) for values in partitions]
+        names = {parent: set(names_in(self.spark, f"{self.path}/{parent}")) for parent in set(map(dirname, folders))}
+        return [folder for folder in folders if basename(folder) in names[dirname(folder)]]
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*column_names(self.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*column_names(self.schema))
+
+    def _save(self, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter], path: str) -> None:
+        filed, levels = self._filed(rows.select(*column_names(self.schema)))
+        order = [*levels, *self.sort_by]
+        spread = in_ranges(filed, *order) if self.sort_by else filed.hint("rebalance", *levels)
+        writer(spread.sortWithinPartitions(*order)).partitionBy(*levels).parquet(path, compression="snappy")
+
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        order = [*self.partition_by, *self.sort_by]
-        rows = rows.select(*column_names(self.schema))
-        spread = in_ranges(rows, *order) if self.sort_by else rows.hint("rebalance", *self.partition_by)
-        return spread.sortWithinPartitions(*order)
+def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
 
-    def _replace(self, rows: DataFrame, overwrite_mode: str) -> None:
-        self._save(self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode))
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.partitionBy(*self.partition_by).option("compression", "snappy").parquet(self.path)
+def _folders_in(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in names_in(spark, path) if "=" in name]

@@ -30,17 +30,28 @@ def load(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
+def load_tree(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like `load`, from all files below `path`, however their folders are named."""
+    if not exists(spark, path):
+        return empty(spark, schema)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    _own_attempt(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:
-    """A writer that adds files to a folder.
+    """A writer that adds files to a folder."""
+    return _own_attempt(rows).mode("append")
+
+
+def _own_attempt(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits only its own files.
 
-    Hadoop stages all appends under one attempt number by default, so that the finished tasks of a
+    Hadoop stages all writes under one attempt number by default, so that the finished tasks of a
     killed run would be committed along with the next run. A number of its own prevents that.
     """
-    attempt = random.SystemRandom().randrange(1, 2**31)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    return rows.write.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))

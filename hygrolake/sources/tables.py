@@ -22,6 +22,9 @@ SCHEMAS = {
     "mail_outages": "outage_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, reason string",
 }
 
+# The column that says when a row came, for the tables that are read as streams.
+ARRIVAL_TIMES = {"readings": "inserted_at", "sensor_polls": "polled_at", "bronze_files": "uploaded_at"}
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet file or folder, read with the schema of the table `name`."""

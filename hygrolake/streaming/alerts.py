@@ -1,24 +1,33 @@
 """Raising humidity alerts as rows arrive."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.functions.exact_mean import ExactMean
+from hygrolake.functions.columns import named
+from hygrolake.functions.exact_mean import ORDINARY, is_outlier, ordinary_amounts
 from hygrolake.functions.measures import finite
-from hygrolake.functions.times import instant
+from hygrolake.functions.times import TICK, instant, is_within
 from hygrolake.operators.cooldown import with_cooldown
-from hygrolake.operators.joins import look_up
+from hygrolake.operators.joins import by_size, look_up
+from hygrolake.operators.means import with_mean
 from hygrolake.operators.ranking import first_per_key
 from hygrolake.operators.series import Series
 from hygrolake.operators.windows import running_sums
 from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule
 from hygrolake.runtime import together
 from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import column_names, empty, store
 from hygrolake.streaming.job import MicroBatchJob
 from hygrolake.streaming.tables import Log, State
 
+_VALUES = "sensor_id bigint, expires_at timestamp_ntz, humidity double"
+# A value from a clock that is further ahead than this would keep its batch's folder in use for too long.
+_FAST_CLOCK = timedelta(hours=1)
+
 
 class AlertLog:
     """The table `alerts`, and each sensor's last alert, which carries its cooldown from batch to batch.
@@ -40,21 +49,25 @@ class AlertLog:
 
     def skip(self, batch_id: int) -> None:
         """For a batch in which nothing was checked."""
+        self.table.compact(batch_id)
         self.latest.hand_on(batch_id)
 
-    def record(self, breaches: DataFrame, first: datetime, last: datetime, batch_id: int) -> None:
-        """Raise the alerts among the breaches from `first` to `last`, the span of the batch."""
-        detected_at, is_final = F.col("detected_at"), F.col("is_final")
-        in_span = detected_at.between(instant(first), instant(last))
+    def record(self, breaches: DataFrame, checks: DataFrame, last: datetime, batch_id: int) -> None:
+        """Raise the alerts among the breaches. `checks` has every `sensor_id` and `detected_at` of the batch."""
+        detected_at, is_final, check = F.col("detected_at"), F.col("is_final"), ["sensor_id", "detected_at"]
         known = self.latest.before(batch_id)
-        alerted = known.where(is_final).select("sensor_id", detected_at.alias("alerted_at"))
+        was_open = known.where(~is_final)
+        open_count = was_open.count()
+        checked_again = checks.join(by_size(was_open, open_count), check, "left_semi").select(*check).distinct()
         # A sensor's last final alert goes first among its candidates, and so starts the cooldown.
-        candidates = (
-            look_up(materialize(breaches.where(in_span)), alerted, "sensor_id")
+        alerted = known.where(is_final).select("sensor_id", detected_at.alias("alerted_at"))
+        candidates = materialize(
+            look_up(materialize(breaches), alerted, "sensor_id")
             .where(F.isnull("alerted_at") | (detected_at > F.col("alerted_at")))
             .drop("alerted_at")
             .withColumn("is_final", F.lit(False))
-            .unionByName(known.where(is_final | ~in_span))
+            .unionByName(known.where(is_final))
+            .unionByName(was_open.join(by_size(checked_again, open_count), check, "left_anti"))
         )
         alerts = materialize(with_cooldown(candidates, ["sensor_id"], "detected_at", self.rule.cooldown))
         settles = ~is_final & (detected_at < instant(last))
@@ -69,22 +82,84 @@ class AlertLog:
         )
 
 
+class WindowSums:
+    """Each sensor's exact sums over its window, so that a batch handles only the values that enter and leave."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: AlertRule):
+        parts = ", ".join(f"{part} double" for part in ORDINARY.parts)
+        self.rule = rule
+        self.state = State(spark, f"{path}/state/window_sums", f"sensor_id bigint, value_count bigint, {parts}")
+
+    @staticmethod
+    def changes(values: DataFrame, at: Column, sign: int, is_check: Column | bool = False) -> DataFrame:
+        """Rows whose `humidity` enters or leaves a window, and whether the rule is checked at that time."""
+        amounts = {name: amount * sign for name, amount in ordinary_amounts("humidity").items()}
+        return values.select("sensor_id", *named({"detected_at": at, "checks": F.lit(is_check).cast("int"), **amounts}))
+
+    def carried(self, batch_id: int, clock: datetime) -> DataFrame:
+        """The sums that the previous batch saved for the time `clock`, as changes."""
+        return self.state.before(batch_id).withColumns({"detected_at": instant(clock), "checks": F.lit(0)})
+
+    def save(self, changes: DataFrame, clock: datetime, batch_id: int) -> None:
+        """Keep the sums of the changes up to `clock`."""
+        sums = (F.sum(name).alias(name) for name in ORDINARY.columns)
+        totals = changes.where(F.col("detected_at") <= instant(clock)).groupBy("sensor_id").agg(*sums)
+        self.state.save(totals.where(F.col("value_count") > 0), batch_id)
+
+    def breaches(self, changes: DataFrame, outliers: DataFrame, largest: float) -> DataFrame:
+        """The checks at which the mean is too high. The outliers are as `means.with_mean` takes them."""
+        series = Series.of(changes, "sensor_id", "detected_at")
+        sums = running_sums(changes, series, ORDINARY.columns, per_instant=["checks"]).where(F.col("checks") > 0)
+        judged = self.rule.judged(with_mean(sums, series, "avg_humidity", outliers, largest))
+        return judged.where("is_breach").select("sensor_id", "detected_at", "avg_humidity", "value_count")
+
+
+class Expiries:
+    """The values that are in a window, and the clock, as the batch `batch_id` finds them.
+
+    Each batch writes its own values once, sorted by when they expire, to a folder whose earlier
+    values have all expired. An index with one row for each folder in use says which to open.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batch_id: int):
+        schema = "clock timestamp_ntz, folder int, first timestamp_ntz, last timestamp_ntz"
+        self.spark, self.path, self.batch_id = spark, f"{path}/state/expiries", batch_id
+        self.index = State(spark, f"{path}/state/expiry_index", schema)
+        entries = self.index.before(batch_id).collect()
+        self.clock = entries[0].clock if entries else datetime.min
+        self.in_use = [entry for entry in entries if entry.last and entry.last > self.clock]
+
+    def due(self, now: datetime) -> DataFrame:
+        """The values that expire after the clock and up to `now`."""
+        folders = [f"{self.path}/{entry.folder}" for entry in self.in_use if entry.first <= now]
+        values = self.spark.read.schema(_VALUES).parquet(*folders) if folders else empty(self.spark, _VALUES)
+        return values.where(is_within("expires_at", self.clock, now))
+
+    def advance(self, now: datetime, values: DataFrame) -> None:
+        """Move the clock, and add values that expire later. Every batch must do so."""
+        taken = {entry.folder for entry in self.in_use}
+        folder = next(number for number in count() if number not in taken)
+        ordered = values.select(*column_names(_VALUES)).sortWithinPartitions("expires_at")
+        first, last = store(ordered, f"{self.path}/{folder}").agg(F.min("expires_at"), F.max("expires_at")).first()
+        entries = [*((now, *entry[1:]) for entry in self.in_use), (now, folder, first, last)]
+        table = pa.table(list(zip(*entries)), column_names(self.index.schema))
+        self.index.save(self.spark.createDataFrame(table, self.index.schema).coalesce(1), self.batch_id)
+
+
 class ArrivalAlerts(MicroBatchJob):
     """Checks the rule whenever a row of a sensor is inserted, by what the table held at that moment.
 
     Rows come in the order of `inserted_at`. One that comes too late is taken to arrive now, so that
-    no earlier decision changes. The state is the rows that can still fall in a window.
+    no earlier decision changes. A value is handled when it arrives and when it expires. Only the
+    rare ones that are absurd or from a fast clock are handed from batch to batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = DEFAULT_RULE):
         super().__init__(spark, path)
         self.rule = rule
         self.alerts = AlertLog(spark, path, rule, "value_count bigint")
-        self.window = State(
-            spark,
-            f"{path}/state/window",
-            "sensor_id bigint, inserted_at timestamp_ntz, expires_at timestamp_ntz, humidity double",
-        )
+        self.sums = WindowSums(spark, path, rule)
+        self.rare = State(spark, f"{path}/state/rare_values", _VALUES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         expires_at = F.col("read_at") + self.rule.window
@@ -93,40 +168,36 @@ class ArrivalAlerts(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        inserted_at = F.col("inserted_at")
-        held = self.window.before(batch_id)
-        clock = instant(held.agg(F.max(inserted_at)).first()[0] or datetime.min)
-        arrived = batch.withColumns({"inserted_at": F.greatest(inserted_at, clock), "is_new": F.lit(True)})
-        rows = arrived.unionByName(held, allowMissingColumns=True)
-        row_count, largest, first, last = rows.agg(
-            F.count("*"), F.max(F.abs("humidity")), F.min(F.when(F.col("is_new"), inserted_at)), F.max(inserted_at)
-        ).first()
-        if first is None:
-            self.alerts.skip(batch_id)
-            self.window.hand_on(batch_id)
-            return
-        breaches = self._breaches(rows, row_count, ExactMean(largest or 0))
-        live = rows.where((F.col("expires_at") > instant(last)) | (inserted_at == instant(last)))
+        inserted_at, expires_at, humidity = F.col("inserted_at"), F.col("expires_at"), F.col("humidity")
+        expiries, held = Expiries(self.spark, self.path, batch_id), self.rare.before(batch_id)
+        arrived = batch.withColumn("inserted_at", F.greatest(inserted_at, instant(expiries.clock)))
+        arrived = arrived.withColumn("humidity", F.when(expires_at > inserted_at, humidity))
+        in_hand = arrived.unionByName(held, allowMissingColumns=True)
+        first, last, largest = in_hand.agg(F.min(inserted_at), F.max(inserted_at), F.max(F.abs(humidity))).first()
+        first, last, values = first or expiries.clock, last or expiries.clock, in_hand.where(humidity.isNotNull())
+
+        leaving = values.where(expires_at <= instant(last)).drop("inserted_at").unionByName(expiries.due(last))
+        changes = (
+            self.sums.carried(batch_id, expiries.clock)
+            .unionByName(self.sums.changes(arrived, inserted_at, 1, is_check=True))
+            .unionByName(self.sums.changes(leaving, expires_at, -1))
+        )
+        outliers = values.where(is_outlier(humidity) & (expires_at > instant(first))).select(
+            "sensor_id",
+            humidity.alias("value"),
+            F.coalesce(inserted_at, instant(first)).alias("enters_at"),
+            F.least(expires_at, instant(last + TICK)).alias("leaves_at"),
+        )
+        breaches = self.sums.breaches(changes, outliers, largest or 0)
+        staying = values.where(expires_at > instant(last))
+        is_rare = is_outlier(humidity) | (expires_at > instant(last + self.rule.window + _FAST_CLOCK))
         together(
             self.spark,
-            lambda: self.alerts.record(breaches, first, last, batch_id),
-            lambda: self.window.save(live, batch_id),
+            lambda: self.alerts.record(breaches, arrived.withColumn("detected_at", inserted_at), last, batch_id),
+            lambda: self.sums.save(changes, last, batch_id),
+            lambda: self.rare.save(staying.where(is_rare), batch_id),
+            lambda: expiries.advance(last, staying.where(~is_rare)),
         )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
-
-    def _breaches(self, rows: DataFrame, row_count: int, exact: ExactMean) -> DataFrame:
-        """A value is added to its sensor's sums when it arrives, and taken off again when it expires."""
-        sign = F.col("sign")
-        changes = (
-            rows.withColumn("humidity", F.when(F.col("expires_at") > F.col("inserted_at"), F.col("humidity")))
-            .selectExpr("sensor_id", "humidity", "stack(2, inserted_at, 1, expires_at, -1) AS (detected_at, sign)")
-            .where((sign > 0) | F.isnotnull("humidity"))
-            .withColumns({name: amount * sign for name, amount in exact.amounts("humidity").items()})
-            .withColumn("arrivals", (sign > 0).cast("int"))
-        )
-        series = Series.of(changes, "sensor_id", "detected_at", row_count=2 * row_count)
-        sums = running_sums(changes, series, exact.columns, per_instant=["arrivals"]).where(F.col("arrivals") > 0)
-        means = sums.select("sensor_id", "detected_at", exact.mean().alias("avg_humidity"), "value_count")
-        return self.rule.judged(means).where("is_breach").drop("is_breach")

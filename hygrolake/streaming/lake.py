@@ -12,7 +12,7 @@ from hygrolake.plans import silver, staging
 from hygrolake.plans.lake import Lake
 from hygrolake.runtime import together
 from hygrolake.sources import fleet_export
-from hygrolake.sources.logger_stores import BAD_LINE_SCHEMA, LoggerStores, bad_lines
+from hygrolake.sources.logger_stores import BAD_LINE_SCHEMA, LoggerStores, parsed_once
 from hygrolake.sources.partitioned import MONTH_FOLDERS, PartitionedTable
 from hygrolake.sources.tables import MEASURES, SCHEMAS
 from hygrolake.streaming.job import MicroBatchJob, StreamJob
@@ -25,7 +25,8 @@ LATE = "late"
 class BronzeExport(StreamJob):
     """Writes every reading to the fleet export exactly once, and quarantines those without a time.
 
-    Spark's file sink lists the files that it has committed, and its readers see only those.
+    Spark's file sink lists the files that it has committed, and its readers see only those. It
+    therefore refuses a folder that holds a batch export.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,6 +35,7 @@ class BronzeExport(StreamJob):
         self.untimed_path = f"{path}/quarantine/untimed_readings"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        fleet_export.require_writer(self.spark, self.bronze_path, is_stream=True)
         timed = fleet_export.arranged(stream.where(F.isnotnull("read_at"))).writeStream.partitionBy(*MONTH_FOLDERS)
         untimed = stream.where(F.isnull("read_at")).writeStream
         return {
@@ -58,10 +60,11 @@ class SilverMerge(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stores = LoggerStores.from_table(batch)
+        good, bad = parsed_once(stores.files)
         together(
             self.spark,
-            lambda: self.silver.rewrite(stores.listing, lambda stored: silver.first_lines(stores.files, stored)),
-            lambda: self.bad_lines.append(bad_lines(stores.files), batch_id),
+            lambda: silver.add_lines(good, self.silver),
+            lambda: self.bad_lines.append(bad, batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -1,24 +1,30 @@
 """The logger: sensor polls in, stored readings and alerts out."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrolake.functions.measures import fahrenheit
-from hygrolake.functions.times import day_of, instant
-from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule, breaches
+from hygrolake.functions.exact_mean import is_outlier
+from hygrolake.functions.measures import fahrenheit, finite
+from hygrolake.functions.times import day_of, instant, is_within
+from hygrolake.operators.joins import by_size, shuffled
+from hygrolake.plans.alerts import DEFAULT_RULE, AlertRule, breaches, outliers_in_windows
 from hygrolake.runtime import together
 from hygrolake.sources.partitioned import PartitionedTable
+from hygrolake.sources.scratch import materialize
+from hygrolake.sources.storage import one_row
 from hygrolake.sources.tables import SCHEMAS
-from hygrolake.streaming.alerts import AlertLog
+from hygrolake.streaming.alerts import AlertLog, WindowSums
 from hygrolake.streaming.job import MicroBatchJob
+from hygrolake.streaming.tables import State
 
 _READINGS = (
     "poll_id bigint, sensor_id bigint, read_at timestamp_ntz, temperature_c double, temperature_f double, "
-    "humidity_percent double, day date"
+    "humidity_percent double, batch_id bigint, day date"
 )
 _FAILURES = f"{SCHEMAS['sensor_polls']}, day date"
+_OUTLIERS = "sensor_id bigint, read_at timestamp_ntz, humidity double"
 
 
 class Ingest(MicroBatchJob):
@@ -36,10 +42,11 @@ class Ingest(MicroBatchJob):
         self.failures = PartitionedTable(spark, f"{path}/failed_polls", _FAILURES, ["polled_at"], partition_by=["day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        polls = batch.withColumn("day", day_of("polled_at"))
-        failed = polls.where(F.isnotnull("error_text"))
-        successful = polls.where(F.isnull("error_text")).withColumnRenamed("polled_at", "read_at")
-        readings = successful.distinct().withColumn("temperature_f", fahrenheit("temperature_c"))
+        failed = batch.where(F.isnotnull("error_text")).withColumn("day", day_of("polled_at"))
+        successful = _successful(batch)
+        readings = successful.distinct().withColumns(
+            {"temperature_f": fahrenheit("temperature_c"), "batch_id": F.lit(batch_id).cast("bigint")}
+        )
         together(
             self.spark,
             lambda: self.readings.insert_missing(successful, readings, ["read_at", "poll_id"]),
@@ -47,30 +54,95 @@ class Ingest(MicroBatchJob):
         )
 
     def result(self) -> DataFrame:
-        return self.readings.read().drop("day")
+        return self.readings.read().drop("batch_id", "day")
 
 
 class Logger(Ingest):
     """Stores polls, and checks the alert rule at each of their times. Polls come in the order of `polled_at`.
 
-    The stored readings are the window's state.
+    Each batch leaves every sensor's window sums for the time of its middle poll, which no wrong clock
+    can move far. The next batch goes on from those, and reads only the stored readings that enter or
+    leave since. A poll that is out of step, like all polls after a pause, is checked against the
+    stored days that its own window reaches.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = DEFAULT_RULE):
         super().__init__(spark, path)
         self.rule = rule
         self.alerts = AlertLog(spark, path, rule, "threshold double, window_hours int")
+        self.sums = WindowSums(spark, path, rule)
+        self.outliers = State(spark, f"{path}/state/outliers", _OUTLIERS)
+        self.clock = State(spark, f"{path}/state/clock", "clock timestamp_ntz, window_hours int")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        first, last = batch.where(F.isnull("error_text")).agg(F.min("polled_at"), F.max("polled_at")).first()
-        if first is None:
+        read_at, window = F.col("read_at"), self.rule.window
+        new = self.readings.read_since(_successful(batch), "read_at").where(F.col("batch_id") == batch_id)
+        saved = self.clock.before(batch_id).where(F.col("window_hours") == self.rule.window_hours).first()
+        clock = saved.clock if saved else datetime.min
+        in_step = read_at.between(instant(clock), instant(clock + window))
+        times = [F.percentile_approx(read_at, 0.5, 100), F.max(read_at), F.max(F.when(in_step, read_at))]
+        middle, last, last_in_step, stray_count = new.agg(*times, F.count_if(~in_step)).first()
+        if last is None:
             self.alerts.skip(batch_id)
+            for state in (self.sums.state, self.outliers, self.clock):
+                state.hand_on(batch_id)
             return
-        start = first - self.rule.window
-        days = [(start.date() + timedelta(days=ahead),) for ahead in range((last.date() - start.date()).days + 1)]
-        context = self.readings.read(days).where(F.col("read_at").between(instant(start), instant(last)))
-        self.alerts.record(self.rule.described(breaches(context, self.rule)), first, last, batch_id)
+
+        if clock <= middle <= clock + window:
+            changes, outliers = self._changes(clock, last_in_step, new, batch_id)
+            largest = outliers.agg(F.max(F.abs("humidity"))).first()[0] or 0
+            found = self.sums.breaches(changes, outliers_in_windows(outliers, self.rule), largest).drop("value_count")
+            if stray_count:
+                found = found.unionByName(self._breaches_from_days(new.where(~in_step)))
+        else:
+            in_window = self._values(middle - window, middle)
+            changes, outliers = self.sums.changes(in_window, read_at, 1), in_window.where(is_outlier("humidity"))
+            found = self._breaches_from_days(new)
+        is_held = is_within(read_at, middle - window, middle)
+        now = one_row(self.spark).select(instant(middle).alias("clock"))
+        checks = new.withColumn("detected_at", read_at)
+        together(
+            self.spark,
+            lambda: self.alerts.record(self.rule.described(found), checks, last, batch_id),
+            lambda: self.sums.save(changes, middle, batch_id),
+            lambda: self.outliers.save(outliers.where(is_held), batch_id),
+            lambda: self.clock.save(self.rule.described(now), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _values(self, after: datetime, until: datetime) -> DataFrame:
+        """The stored readings of a span that is no longer than the window, with their finite `humidity`."""
+        days = [(after.date() + timedelta(days=ahead),) for ahead in range((until.date() - after.date()).days + 1)]
+        rows = self.readings.read(days).where(is_within("read_at", after, until))
+        return rows.withColumn("humidity", finite("humidity_percent"))
+
+    def _changes(self, clock: datetime, until: datetime, new: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """How the window sums go on from `clock`, and the readings that are too large for them meanwhile."""
+        read_at, window = F.col("read_at"), self.rule.window
+        missed = new.where(is_within(read_at, clock - window, clock))
+        entering = self._values(clock, until).union(missed.withColumn("humidity", finite("humidity_percent")))
+        is_check = (F.col("batch_id") == batch_id) & (read_at >= instant(clock))
+        changes = (
+            self.sums.carried(batch_id, clock)
+            .unionByName(self.sums.changes(entering, F.greatest(read_at, instant(clock)), 1, is_check))
+            .unionByName(self.sums.changes(self._values(clock - window, until - window), read_at + window, -1))
+        )
+        held = self.outliers.before(batch_id)
+        return changes, held.unionByName(entering.where(is_outlier("humidity")).select(*held.columns))
+
+    def _breaches_from_days(self, polls: DataFrame) -> DataFrame:
+        """The breaches at the times of some stored polls, from their sensors' readings on the days that matter."""
+        days = F.sequence(day_of(F.col("read_at") - self.rule.window), "day")
+        reached = materialize(polls.select("sensor_id", F.explode(days).alias("day")).distinct())
+        stored = self.readings.read(self.readings.partitions_of(reached))
+        found = breaches(stored.join(by_size(reached), ["sensor_id", "day"], "left_semi"), self.rule)
+        times = polls.select("sensor_id", F.col("read_at").alias("detected_at")).distinct()
+        return found.join(shuffled(times), ["sensor_id", "detected_at"], "left_semi")
+
+
+def _successful(polls: DataFrame) -> DataFrame:
+    readings = polls.where(F.isnull("error_text")).withColumnRenamed("polled_at", "read_at")
+    return readings.withColumn("day", day_of("read_at"))

@@ -34,7 +34,8 @@ class DailySummary(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.mart = PartitionedTable(spark, f"{path}/daily_summary", f"{marts.DAILY_TOTALS_SCHEMA}, {_BOOKKEEPING}")
+        schema = f"{marts.DAILY_TOTALS_SCHEMA}, {_BOOKKEEPING}"
+        self.mart = PartitionedTable(spark, f"{path}/daily_summary", schema, bucket_by="dayofmonth(day)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return staging.stage(stream)
@@ -61,7 +62,7 @@ class SlidingHumidity(MicroBatchJob):
         self.exact = ExactMean()
         sums = ", ".join(f"{part} double" for part in self.exact.parts)
         schema = f"{_WINDOW}, first_hour bigint, {sums}, {_BOOKKEEPING}"
-        self.windows = PartitionedTable(spark, f"{path}/windows", schema)
+        self.windows = PartitionedTable(spark, f"{path}/windows", schema, bucket_by="dayofmonth(window_start)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         values = stream.select(

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.operators.joins import shuffled
+from hygrolake.sources.files import exists, has_flag, set_flag
 from hygrolake.sources.partitioned import PartitionedTable
-from hygrolake.sources.storage import column_names, empty, load, store
+from hygrolake.sources.storage import column_names, empty, load_tree, store
 
 
 @dataclass(frozen=True)
@@ -46,26 +47,43 @@ class Log:
 
     Rows that later input may still change lie in the folder `batch=open`, which each batch
     replaces. So a row is updated without rewriting history, and the table reads as a whole.
+
+    Batches lie in spans of `span_batches`. When a span is over, its folders are compacted into one.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    span_batches: int = 500
 
     def read(self) -> DataFrame:
         """The final and the open rows."""
-        return load(self.spark, self.path, self.schema)
+        return load_tree(self.spark, self.path, self.schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's final rows, in place of those from an earlier try of that batch."""
-        self._write(rows, str(batch_id))
+        self.compact(batch_id)
+        self._write(rows, f"span={batch_id // self.span_batches}/batch={batch_id}")
 
     def replace_open(self, rows: DataFrame) -> None:
         """Make `rows` the open rows."""
-        self._write(rows, "open")
+        self._write(rows, "span=open/batch=open")
+
+    def compact(self, batch_id: int) -> None:
+        """If a batch begins a span, compact the one before. A replay finishes that from a copy."""
+        span = f"{self.path}/span={batch_id // self.span_batches - 1}"
+        copy, is_copied = f"{self.path}/_compaction/rows", f"{self.path}/_compaction/unpublished"
+        if batch_id % self.span_batches or not (has_flag(self.spark, is_copied) or exists(self.spark, span)):
+            return
+        if not has_flag(self.spark, is_copied):
+            store(load_tree(self.spark, span, self.schema).hint("rebalance"), copy)
+            set_flag(self.spark, is_copied)
+        writer = load_tree(self.spark, copy, self.schema).withColumn("batch", F.lit("all")).write.partitionBy("batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(span)
+        set_flag(self.spark, is_copied, False)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        store(rows.select(*column_names(self.schema)), f"{self.path}/batch={folder}")
+        store(rows.select(*column_names(self.schema)), f"{self.path}/{folder}")
 
 
 def accumulate(

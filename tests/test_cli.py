@@ -45,6 +45,7 @@ def test_the_lake_step_by_step(run, stored, tmp_path):
     run("export --source @/readings.parquet --lake @/lake --marks @/progress --initial-marks @/marks.parquet")
     run("merge --lake @/lake")
     run("backfill --source @/readings.parquet --lake @/lake")
+    run("merge --full --bronze-table @/files.parquet --lake @/lake")
 
     origins = stored("lake/silver/readings", "humidity_percent", "origin")
     assert origins == [(50, "bronze"), (70, "backfill"), (72, "export")]
@@ -100,6 +101,38 @@ def test_a_report_takes_the_given_time_as_now(run, stored):
     assert stored("panel_freshness_and_total", "age_minutes") == [(5,)]
 
 
+def test_a_report_that_tests_the_data_can_fail(run, tmp_path):
+    command = "report warehouse_tests --data @ --output @ --now 2024-06-10T12:00"
+    assert run(command) == 0
+    write_table(tmp_path / "readings.parquet", [*READINGS, reading(NOON - DAY)], "readings")
+    assert run(command) == DATA_FAILED
+
+
+def test_charts_from_marts_in_the_catalog(spark, run, stored):
+    models = "--source @/readings.parquet --marts @/marts --schema nightly --now 2024-06-10T12:00"
+    run(f"build {models} --only daily_summary")
+    run(f"charts {models} --output @/charts")
+
+    assert spark.newSession().table("nightly.daily_summary").count() == 1
+    assert stored("charts/08_daily_humidity", "Max Humidity") == [(72,)]
+
+
+def test_compacted_stores_can_be_merged(run, stored, tmp_path):
+    files = [logger_file("2024-06", name, f"2024-06-10T10:00:00,,,{value}") for name, value in [("b", 1), ("a", 2)]]
+    write_table(tmp_path / "files.parquet", files, "bronze_files")
+    run("compact --bronze-table @/files.parquet --output @/compact")
+    run("merge --bronze-folder @/compact/stores --lake @/lake")
+    assert stored("lake/silver/readings", "humidity_percent") == [(2,)]
+
+
+def test_history_is_replayed_once(run, stored):
+    command = "replay daily --input @/readings.parquet --output @/tried --cuts 2024-06-10T11:30"
+    run(command)
+    with pytest.raises(FileExistsError):
+        run(command)
+    assert stored("tried/daily_summary", "reading_count", "last_batch") == [(3, 1)]
+
+
 def test_a_forecast_covers_the_local_day_before_it_has_readings(run, stored):
     run("forecast --source @/readings.parquet --output @ --now 2024-06-12T01:00")
     assert stored("outlook", "day", "predicted_humidity") == [(NOON.date() + DAY, 64)]

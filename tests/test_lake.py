@@ -3,22 +3,24 @@
 import gzip
 import json
 import math
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from hygrolake import runtime
 from hygrolake.functions.times import TICK
-from hygrolake.plans import export, silver, warehouse
+from hygrolake.plans import compaction, export, silver, warehouse
 from hygrolake.plans.lake import Lake, archive, read_local_month
 from hygrolake.sources import fleet_export
-from hygrolake.sources.logger_stores import LoggerStores
+from hygrolake.sources.logger_stores import LoggerStores, good_lines
 from hygrolake.sources.marks import Progress
 from hygrolake.sources.partitioned import PartitionedTable
 from tests import fleet
 from tests.comparison import assert_same_rows
-from tests.rows import DAY, HOUR, NOON, data_files, frame, logger_file, reading
+from tests.rows import DAY, HEADER, HOUR, NOON, data_files, frame, logger_file, reading
 from tests.stops import stopping_at
 
 
@@ -101,7 +103,8 @@ def test_a_damaged_gzip_file_is_quarantined_and_holds_up_no_other(lake, tmp_path
     assert [Path(row.object_key).name for row in lake.silver.read().collect()] == ["whole.csv.gz"]
 
 
-def test_full_build_sorts_silver_quarantines_bad_lines_and_marks_the_greatest_key(lake):
+def test_full_build_sorts_silver_quarantines_bad_lines_and_marks_the_greatest_key(session_with, tmp_path):
+    lake = Lake(session_with({runtime.TABLE_BUCKETS: "1"}), str(tmp_path))
     # The bad line is made up for the test.
     later = logger_file("2024-06", "b", "2024-06-03T00:00:00,3,3,3", "", "1,5 °C", "2024-06-01T00:00:00,1,1,1")
     earlier = logger_file("2024-06", "a", "2024-06-03T02:00:00+02:00,2,2,2")
@@ -148,8 +151,8 @@ def test_the_whole_flow_gives_the_same_marts_after_a_stop_at_each_stage(lake):
     stops = [
         (Progress, "save"),
         (PartitionedTable, "insert_missing"),
-        (Progress, "save_value"),
-        (warehouse, "store", warehouse.BuildError),
+        (Progress, "save"),
+        (warehouse, "replace_table", warehouse.BuildError),
     ]
     for point in stops:
         with stopping_at(*point):
@@ -168,3 +171,91 @@ def test_a_local_month_is_read_from_two_folders_only(spark, tmp_path):
 
     assert sorted(row.read_at for row in december.collect()) == [start, end - TICK]
     assert {Path(path).parent.name for path in december.inputFiles()} == {"month=12", "month=01"}
+
+
+def test_exported_files_are_in_time_order(lake):
+    exported(lake, [reading(NOON + hours * HOUR, sensor_id=hours % 2) for hours in (5, 1, 4, 0, 3, 2)])
+    (content,) = data_files(lake.bronze_path).values()
+    times = [line.split(",")[1] for line in gzip.decompress(content).decode().splitlines()[1:]]
+    assert times == sorted(times) and len(times) == 6
+
+
+def test_an_exported_file_is_merged_whatever_its_name_and_time(lake):
+    exported(lake, [reading(NOON)])
+    lake.merge_export()
+    ((name, content),) = data_files(lake.bronze_path).items()
+    copied_in = Path(lake.bronze_path, name).with_name("part-0 [restored].csv.gz")
+    copied_in.write_bytes(gzip.compress(gzip.decompress(content).replace(b"\n1,", b"\n2,")))
+    os.utime(copied_in, (0, 0))
+
+    lake.merge_export()
+
+    assert sorted(row.sensor_id for row in lake.silver.read().collect()) == [1, 2]
+
+
+def test_a_full_build_replaces_only_the_logger_rows_of_the_sensors_that_it_reads(lake):
+    may = logger_file("2024-05", "a", "2024-05-01T00:00:00,1,1,1")
+    june = logger_file("2024-06", "a", "2024-06-01T00:00:00,2,2,2")
+    merged(lake, [may, june, june._replace(sensor_id=2)])
+    exported(lake, [reading(NOON, celsius=3.0)])
+    lake.merge_export()
+    silver.backfill(frame(lake.spark, [reading(NOON + HOUR, celsius=4.0)]), lake.silver)
+
+    merged(lake, [june._replace(body=june.body.replace("2,2,2", "5,5,5"))], silver.build)
+
+    assert_same_rows(lake.silver.read().select("sensor_id", "temperature_c"), [(1, 3.0), (1, 4.0), (1, 5.0), (2, 2.0)])
+
+
+def test_a_lake_that_is_taken_over_keeps_its_rows_through_a_rebuild_and_then_writes_nothing(lake):
+    # The bad lines are made up for the test.
+    old = logger_file("2024-06", "a", "2024-06-10T12:00:00,1,1,1", "old junk")
+    new = logger_file("2024-06", "b", "2024-06-10T13:00:00,2,2,2", "new junk")
+    stores = LoggerStores.from_table(frame(lake.spark, [old, new, old._replace(sensor_id=2)], "bronze_files"))
+    initial = [(sensor_id, json.dumps({"last_key": old.object_key})) for sensor_id in (1, 2)]
+    marks = lake.silver_marks(frame(lake.spark, initial, "silver_marks"))
+    rows = [reading(NOON + HOUR, celsius=9.0), reading(NOON + 2 * HOUR, celsius=3.0)]
+    expected = [(1, 1.0), (1, 2.0), (1, 3.0), (2, 1.0)]
+
+    silver.build_up_to_marks(stores, lake.silver, marks, lake.quarantine_path)
+    exported(lake, rows)
+    lake.merge(stores, marks)
+    assert_same_rows(lake.silver.read().select("sensor_id", "temperature_c"), expected)
+
+    lake.silver.rewrite(lake.silver.read(), lambda stored: stored.where("sensor_id = 2"))
+    lake.rebuild_silver(stores, marks, sensor_id=1)
+    assert_same_rows(lake.silver.read().select("sensor_id", "temperature_c"), expected)
+    quarantined = lake.spark.read.parquet(lake.quarantine_path).select("sensor_id", "line")
+    assert_same_rows(quarantined, [(1, "old junk"), (1, "new junk"), (2, "old junk")])
+
+    before = data_files(lake.root)
+    exported(lake, rows)
+    lake.merge(stores, marks)
+    assert data_files(lake.root) == before
+
+
+def test_one_new_file_changes_one_bucket_under_any_later_setting(lake, session_with):
+    fleet_files = [logger_file("2024-06", "a", "2024-06-01T00:00:00,1,1,1", sensor_id=at) for at in range(60)]
+    merged(lake, fleet_files)
+    before = data_files(lake.silver.path)
+
+    resized = Lake(session_with({runtime.TABLE_BUCKETS: "3"}), lake.root)
+    merged(resized, [*fleet_files, logger_file("2024-06", "b", "2024-06-02T00:00:00,2,2,2")])
+
+    changed = before.items() ^ data_files(lake.silver.path).items()
+    assert len({Path(name).parent for name in before}) == 8 and len({Path(name).parent for name, _ in changed}) == 1
+    assert lake.silver.read().count() == 61
+
+
+def test_compaction_splits_a_long_month_and_gives_the_same_silver(spark, tmp_path):
+    stores = LoggerStores.from_table(frame(spark, fleet.logger_files(), "bronze_files"))
+    target, quarantine = str(tmp_path / "new stores"), str(tmp_path / "quarantine")
+
+    compacted = compaction.compact(stores, target, quarantine, lines_per_file=60)
+
+    month = Path(target, f"sensor_id={fleet.BUSY}", "raw", "readings", "year=2024", "month=10")
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in sorted(month.iterdir())]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [(HEADER, 60), (HEADER, 60), (HEADER, 37)]
+    assert_same_rows(*(silver.first_lines(good_lines(one.files)).drop("object_key") for one in (stores, compacted)))
+    assert spark.read.parquet(quarantine).count() == 15
+    with pytest.raises(FileExistsError):
+        compaction.compact(compacted, target, quarantine)

@@ -1,16 +1,17 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import gzip
+import json
 import re
 
 import pytest
 
 from hygrolake.functions.times import with_month_folder
-from hygrolake.plans import export, quality, streaks
+from hygrolake.plans import alerts, export, quality, streaks
 from hygrolake.plans.lake import archive
 from hygrolake.queries import snapshot
 from hygrolake.sources.logger_stores import LoggerStores
-from tests.rows import DAY, NOON, frame, logger_file, reading
+from tests.rows import DAY, HOUR, NOON, frame, logger_file, reading, write_table
 
 
 @pytest.fixture
@@ -47,10 +48,27 @@ def test_a_span_of_time_reaches_the_scan(snapshots, plan_of, name):
     assert re.search(r"PushedFilters:.*GreaterThan(OrEqual)?\(read_at,", plan_of(snapshots["busy"].query(name)))
 
 
-def test_the_watermarks_of_a_small_fleet_reach_the_scan(snapshots, plan_of):
-    spark, folder = snapshots["busy"].spark, snapshots["busy"].folder
-    pending = export.pending(snapshot.readings(spark, folder), snapshot.table(spark, folder, "export_marks"))
-    assert re.search(r"PushedFilters:.*Or\(GreaterThan\(read_at,2024-03-10T07:00\),Not", plan_of(pending))
+def test_an_export_of_a_large_fleet_reads_history_only_for_sensors_that_are_behind(spark, tmp_path, plan_of):
+    def marks(sensor_ids):
+        body = json.dumps({"last_exported_timestamp": NOON.isoformat()})
+        return frame(spark, [(sensor_id, body) for sensor_id in sensor_ids], "export_marks")
+
+    rows = [reading(NOON + days * DAY, sensor_id=sensor_id) for sensor_id in range(1000) for days in (-90, 0, 1)]
+    readings = spark.read.parquet(write_table(tmp_path / "readings.parquet", rows, "readings"))
+
+    current = export.pending(readings, marks(range(1000)))
+    (pushed,) = re.findall("PushedFilters:.*", plan_of(current))
+    assert "GreaterThan(read_at,2024-06-08T12:00)" in pushed and current.count() == 1000
+
+    one_unmarked = export.pending(readings, marks(set(range(1000)) - {500}))
+    assert "GreaterThanOrEqual(sensor_id,500), LessThanOrEqual(sensor_id,500)" in plan_of(one_unmarked)
+    assert (one_unmarked.count(), one_unmarked.where("sensor_id = 500").count()) == (1002, 3)
+
+
+def test_an_absurd_humidity_widens_no_other_row(spark, plan_of):
+    means = alerts.rolling_humidity(frame(spark, [reading(NOON, 1e300), reading(NOON + HOUR), reading(NOON + DAY)]))
+    assert "sum_part2" not in plan_of(means)
+    assert [row.avg_humidity for row in sorted(means.collect())] == [1e300, 5e299, 50]
 
 
 def test_logger_files_are_opened_neither_for_a_listing_nor_for_other_months(spark, tmp_path, plan_of):

@@ -36,11 +36,12 @@ def cuts_every(step):
 
 
 EVENTS = made_up_events()
+CROWDED_INSTANTS = tuple((event.time - EPOCH) // TICK for event in EVENTS[:300:25])
 LAYOUTS = {
     "whole": Series("key", "time"),
     "wide blocks": Series("key", "time", (1,), cuts_every(2 * DAY)),
     "narrow and empty blocks": Series("key", "time", (1, 3), cuts_every(HOUR)),
-    "crowded": Series("key", "time", (1,), cuts_every(5 * HOUR), has_crowded_instant=True),
+    "crowded": Series("key", "time", (1,), cuts_every(5 * HOUR), CROWDED_INSTANTS),
     "pooled": Series(None, "time", (0,), cuts_every(3 * HOUR)),
 }
 each_layout = pytest.mark.parametrize("series", LAYOUTS.values(), ids=LAYOUTS)
@@ -194,3 +195,14 @@ def test_a_burst_also_leaves_a_trailing_window_through_many_blocks(session_with)
 
 def test_short_series_are_not_cut(events):
     assert Series.of(events, "key", "time").is_whole
+
+
+def test_only_the_block_of_a_crowded_instant_is_written_aside(session_with):
+    rows = skewed(session_with, "IF(id % 12 = 0, 0, id)")
+    blocked = Series.of(rows, "key", "time").in_blocks(rows)
+    assert rows.sparkSession.read.parquet(*blocked.inputFiles()).count() < rows.count() / 8 < blocked.count()
+
+
+def test_no_setting_lets_the_cuts_grow_with_the_table(session_with, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BLOCKS", 20)
+    assert 10 < len(Series.of(skewed(session_with, "id"), None, "time").cuts) < 30

@@ -1,6 +1,7 @@
 """Stored tables, saved progress and the shared folder, in particular after a stop."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from hygrolake.runtime import together
 from hygrolake.sources import partitioned
 from hygrolake.sources.database import Database
-from hygrolake.sources.marks import Progress
+from hygrolake.sources.files import set_flag
+from hygrolake.sources.marks import KEPT_VERSIONS, Progress
 from hygrolake.sources.partitioned import PartitionedTable, in_ranges
 from hygrolake.sources.scratch import SHARED_FOLDER, materialize, new_folder, scratch_scope
 from hygrolake.sources.storage import appending
+from hygrolake.streaming.tables import Log
 from tests.comparison import assert_same_rows
 from tests.rows import DAY, NOON, data_files, frame
 from tests.stops import stopping_at
@@ -87,6 +90,34 @@ def test_an_incomplete_save_leaves_the_old_progress(spark, tmp_path):
     assert (progress.version(), progress.value()) == (2, 2)
 
 
+def test_saved_progress_reuses_a_few_folders(spark, tmp_path):
+    progress = Progress(spark, str(tmp_path), "count bigint")
+    for count in range(1, KEPT_VERSIONS + 3):
+        progress.save_value(F.lit(count))
+    assert (progress.version(), progress.value(), len(list(tmp_path.iterdir()))) == (count, count, KEPT_VERSIONS)
+
+
+def test_a_log_compacts_each_span_of_batches_even_after_a_stop(spark, tmp_path):
+    log = Log(spark, str(tmp_path), "id bigint", span_batches=2)
+    for batch_id in (0, 1, 2):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+    shutil.rmtree(tmp_path / "span=0")
+    set_flag(spark, str(tmp_path / "_compaction" / "unpublished"))
+
+    log.append(spark.range(2, 3), 2)
+
+    assert sorted(log.read().collect()) == [(0,), (1,), (2,)]
+    assert {str(Path(name).parent) for name in data_files(tmp_path)} == {"span=0/batch=all", "span=1/batch=2"}
+
+
+def test_a_table_that_was_written_without_buckets_stays_so(spark, table):
+    rows = frame(spark, [(2, *JUNE), (3, *JUNE)], SCHEMA)
+    replace(table, bucket_by="id").insert_missing(rows, rows, ["id"])
+
+    assert_same_rows(table.read(), [(1, *MAY), (2, *JUNE), (3, *JUNE)])
+    assert not any("bucket" in name for name in data_files(table.path))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def stored_file():
         return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))

@@ -10,12 +10,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hygrolake.plans import lake_audits
+from hygrolake.functions.times import EPOCH
+from hygrolake.plans import alerts, lake_audits
+from hygrolake.plans.alerts import AlertRule
+from hygrolake.plans.export import export_readings
+from hygrolake.plans.lake import Lake
 from hygrolake.queries import sql_definition
+from hygrolake.sources.partitioned import PartitionedTable
 from hygrolake.sources.replay import replay
 from hygrolake.sources.scratch import materialize
 from hygrolake.sources.tables import stream_table
-from hygrolake.streaming.alerts import ArrivalAlerts
+from hygrolake.streaming.alerts import ArrivalAlerts, WindowSums
 from hygrolake.streaming.job import StreamJob
 from hygrolake.streaming.lake import BronzeExport, Router, SilverMerge
 from hygrolake.streaming.logger import Ingest, Logger
@@ -45,13 +50,13 @@ JOBS = {
 class Feed:
     """Delivers rows to a job's input folder, and starts the job anew for each delivery."""
 
-    def __init__(self, spark, kind: type[StreamJob], folder: Path):
-        self.spark, self.kind, self.folder = spark, kind, folder
+    def __init__(self, spark, kind: type[StreamJob], folder: Path, **settings):
+        self.spark, self.kind, self.folder, self.settings = spark, kind, folder, settings
         self.deliveries = 0
 
     @property
     def job(self):
-        return self.kind(self.spark, str(self.folder / "job"))
+        return self.kind(self.spark, str(self.folder / "job"), **self.settings)
 
     def deliver(self, *rows):
         write_table(self.folder / "input" / f"{self.deliveries}.parquet", rows, self.kind.input_table)
@@ -201,3 +206,77 @@ def test_replay_delivers_a_table_in_time_order(spark, tmp_path):
     job = DailySummary(spark, str(tmp_path / "job"))
     streams = replay(rows, "inserted_at", [NOON + HOUR], str(tmp_path / "input"))
     assert [job.catch_up(stream).first().reading_count for stream in streams] == [1, 4]
+
+
+def test_new_instants_are_appended_to_silver_without_rewriting_any_file(spark, tmp_path):
+    feed = Feed(spark, SilverMerge, tmp_path)
+    feed.deliver(logger_file("2024-06", "a", "2024-06-01T00:00:00,1,1,1"))
+    before = data_files(feed.job.silver.path)
+
+    silver = feed.deliver(logger_file("2024-06", "b", "2024-06-01T00:00:00,9,9,9", "2024-06-02T00:00:00,2,2,2"))
+
+    assert sorted(row.temperature_c for row in silver.collect()) == [1, 2]
+    assert before.items() < data_files(feed.job.silver.path).items()
+
+
+def test_a_late_row_rewrites_only_the_bucket_of_its_day(spark, tmp_path):
+    feed = Feed(spark, DailySummary, tmp_path)
+    feed.deliver(*(reading(NOON + days * DAY) for days in range(4)))
+    before = data_files(feed.job.mart.path)
+    feed.deliver(reading(NOON))
+    assert (len(before), len(before.items() & data_files(feed.job.mart.path).items())) == (4, 3)
+
+
+def test_a_stream_and_a_batch_export_refuse_each_others_folder(spark, tmp_path):
+    streamed, batched = (Feed(spark, BronzeExport, tmp_path / name) for name in ("streamed", "batched"))
+
+    def export_to(lake):
+        export_readings(frame(spark, [reading(NOON + HOUR)]), lake.bronze_path, lake.export_marks())
+
+    streamed.deliver(reading(NOON))
+    with pytest.raises(FileExistsError, match="stream export"):
+        export_to(Lake(spark, streamed.job.path))
+    assert Lake(spark, streamed.job.path).export_marks().version() == 0
+
+    export_to(Lake(spark, batched.job.path))
+    with pytest.raises(FileExistsError, match="batch export"):
+        batched.deliver(reading(NOON))
+
+
+def as_input(kind, sensor_id, time, humidity):
+    """A poll or a reading, whichever the job takes."""
+    if kind is Logger:
+        return Poll((time - EPOCH) // MINUTE * 100 + sensor_id, sensor_id, time, 20.0, humidity)
+    return reading(time, humidity, sensor_id=sensor_id)
+
+
+@pytest.mark.parametrize("kind", [ArrivalAlerts, Logger])
+def test_a_small_batch_sums_only_what_arrives_and_what_expires(spark, tmp_path, monkeypatch, kind):
+    def rows(start, stop):
+        humidities = {(1, 6): 1e300, (2, 75): 1e6}
+        steps = [(sensor_id, step) for sensor_id in (1, 2, 3) for step in range(start, stop)]
+        return [as_input(kind, at[0], NOON + at[1] * 10 * MINUTE, humidities.get(at, at[1] / 8)) for at in steps]
+
+    every_check, sizes, breaches = AlertRule(threshold=-1, cooldown_hours=0), [], WindowSums.breaches
+    feed = Feed(spark, kind, tmp_path, rule=every_check)
+    feed.deliver(*rows(0, 75))
+    feed.deliver(*rows(75, 77))
+    monkeypatch.setattr(WindowSums, "breaches", lambda *given: sizes.append(given[1].count()) or breaches(*given))
+
+    found = feed.deliver(*rows(77, 79))
+
+    history = [reading(row[2], row[4], sensor_id=row.sensor_id) if kind is Logger else row for row in rows(0, 79)]
+    assert_same_rows(found.select(found.columns[:3]), alerts.breaches(frame(spark, history), every_check))
+    assert 0 < sum(sizes) <= 3 * (1 + 3 + 3)
+
+
+def test_a_poll_from_1970_opens_only_its_own_days(spark, tmp_path, monkeypatch):
+    feed, opened, read = Feed(spark, Logger, tmp_path), set(), PartitionedTable.read
+    feed.deliver(*(as_input(Logger, 1, NOON - age, 40.0) for age in (30 * DAY, MINUTE, 0 * MINUTE)))
+    monkeypatch.setattr(PartitionedTable, "read", lambda table, days: opened.update(days) or read(table, days))
+
+    late = [(1, NOON + HOUR, 100.0), (2, NOON + HOUR, 50.0), (3, EPOCH + DAY, 70.0)]
+    found = feed.deliver(*(as_input(Logger, *row) for row in late))
+
+    assert sorted(row[:3] for row in found.collect()) == [(1, NOON + HOUR, 60.0), (3, EPOCH + DAY, 70.0)]
+    assert {day for (day,) in opened} == {time.date() for time in (EPOCH, EPOCH + DAY, NOON - DAY, NOON)}

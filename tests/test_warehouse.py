@@ -1,9 +1,10 @@
 """Building, testing and serving the marts, on rows whose results can be worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from hygrolake.plans import dashboard, marts, quality, staging, streaks
 from hygrolake.plans.incremental import IncrementalDailyMart
 from hygrolake.plans.warehouse import MARTS, STAGING, BuildError, Mart, Warehouse
 from hygrolake.sources.marks import Progress
+from hygrolake.sources.publishing import Catalog
 from hygrolake.sources.storage import store
 from tests import fleet
 from tests.comparison import assert_same_rows
@@ -64,6 +66,52 @@ def test_a_failed_mart_stops_only_its_children_and_its_own_tests(spark, tmp_path
     assert not report.passed
 
 
+@pytest.mark.parametrize("schema", [None, "rebuilt_marts"])
+def test_a_rebuild_that_fails_while_it_runs_leaves_the_old_mart(spark, tmp_path, schema):
+    def build(readings):
+        Warehouse.at(readings, str(tmp_path), schema).build(TODAY, ["daily_summary"])
+
+    def found():
+        other = spark.newSession()
+        mart = other.table(f"{schema}.daily_summary") if schema else other.read.parquet(str(tmp_path / "daily_summary"))
+        return [row.humidity_avg for row in mart.collect()]
+
+    build(frame(spark, [reading(NOON, 40.0)]))
+    newer = frame(spark, [reading(NOON, 45.0)])
+    with pytest.raises(BuildError):
+        build(newer.repartition(2).withColumn("temperature_f", F.raise_error("sensor_id").cast("double")))
+    assert found() == [40]
+    build(newer)
+    assert found() == [45]
+
+
+def test_a_published_table_may_change_its_columns_and_keeps_two_folders(spark, tmp_path):
+    catalog = Catalog(spark, "changing_marts", str(tmp_path))
+    for name in ("first", "second", "third"):
+        catalog.publish("numbers", spark.range(2).toDF(name))
+    assert sorted(row.third for row in spark.newSession().table("changing_marts.numbers").collect()) == [0, 1]
+    assert sorted(path.name for path in (tmp_path / "numbers").iterdir()) == ["0", "1"]
+
+
+def test_the_files_of_a_mart_follow_each_other_by_sensor_and_key(session_with, tmp_path):
+    spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    Warehouse(frame(spark, fleet.readings()), str(tmp_path)).build(TODAY, ["daily_summary"])
+    files = sorted(tmp_path.glob("daily_summary/part-*"))
+    keys = [(row["sensor_id"], row["day"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert keys == sorted(keys) and len(files) > 1
+
+
+def test_charts_are_stored_under_their_labels(spark, tmp_path):
+    warehouse = Warehouse(frame(spark, [reading(NOON, 60.0), reading(NOON - HOUR, 40.0)]), str(tmp_path / "marts"))
+    dashboard.labelled_charts(warehouse.build(TODAY, ["daily_summary"]), NOON - DAY, NOON, str(tmp_path))
+    assert pq.read_table(tmp_path / "05_timeseries").to_pydict() == {
+        "sensor_id": [1, 1],
+        "point_time": [NOON - HOUR, NOON],
+        "Temperature (°F)": [68, 68],
+        "Humidity (%)": [40, 60],
+    }
+
+
 def test_data_tests_count_what_is_wrong_in_the_stored_tables(spark, tmp_path):
     keys = [(1, TODAY), (1, TODAY), (1, TODAY), (2, TODAY), (2, None), (2, None)]
     daily = store(frame(spark, keys, "sensor_id bigint, day date"), str(tmp_path / "daily_summary"))
@@ -132,6 +180,10 @@ def test_a_dashboard_refresh_replaces_every_panel_and_follows_the_range(spark, t
     assert panel("05_timeseries", "resolution", "humidity_percent") == [("daily", 40), ("daily", 70)]
     assert panel("06_rolling_averages", "humidity_7d") == [(40,), (55,)]
     assert panel("07_daily_temperature", "temp_f_min", "temp_f_max") == [(50, 50), (68, 86)]
+    assert panel("08_daily_humidity", "humidity_min", "humidity_avg", "humidity_max") == [(40, 40, 40), (60, 70, 80)]
+    seven, eight = datetime(2024, 6, 1, 7), datetime(2024, 6, 1, 8)
+    assert panel("09_temperature_heatmap", "cell_time", "temp_f_avg") == [(seven, 68), (eight, 68)]
+    assert panel("10_humidity_heatmap", "cell_time", "humidity_avg") == [(seven, 60), (eight, 60)]
     assert panel("11_coldest_days", "rank", "day") == [(1, TODAY - DAY), (2, TODAY)]
     assert panel("12_most_humid_days", "rank", "day") == [(1, TODAY), (2, TODAY - DAY)]
     assert panel("13_longest_streaks", "duration_hours", "avg_humidity") == [(1, 70)]

@@ -97,7 +97,8 @@ def test_a_reading_that_arrives_behind_last_nights_watermark_is_lost(spark):
     readings = frame(spark, [reading(NOON), reading(NOON - HOUR, inserted_at=NOON + HOUR), resent, late])
 
     assert values(export.lost_rows(readings), "read_at", "has_exported_twin") == [(late.read_at, False), (NOON, True)]
-    assert export.overlap_backtest(readings, [0, 6, 7]).collect() == [(0, 0, 2), (6, 1, 1), (7, 2, 0)]
+    with_a_repeat = readings.union(frame(spark, [late]))
+    assert export.overlap_backtest(with_a_repeat, [0, 6, 7]).collect() == [(0, 0, 1), (6, 0, 1), (7, 1, 0)]
 
 
 def test_a_skipped_file_is_recovered_only_by_a_rebuild_of_its_own_month(spark):
