@@ -6,6 +6,7 @@ A table of documents has an integer `doc_id` and a `text`. Unless an operator sa
 - Rows with one `doc_id` and different texts are different documents, ordered by a hash of the text.
 - Other columns may have any name. A column that an operator adds replaces one of the same name.
 - A table without rows gives a result without rows.
+- The documents are read more than once, so they should be a stored table.
 - Texts are read whole. A task holds a few megabytes of them at a time, or one text if that is longer.
 """
 

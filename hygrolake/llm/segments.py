@@ -19,18 +19,17 @@ from hygrolake.llm.resources import in_small_batches, stored_result
 
 _PLACE = [*KEY, "start"]
 _COLUMNS = [*_PLACE, "stop", "anchor", "digest"]
-_SCHEMA = ", ".join(f"{name} long" for name in _COLUMNS) + ", leads boolean, is_copy boolean, contested boolean"
+_SCHEMA = ", ".join(f"{name} long" for name in _COLUMNS) + ", leads boolean, is_copy boolean, is_shared boolean"
 _PORTION_BYTES = 1 << 16
 _SEGMENTS_PER_BATCH = 1 << 18
 
 
 @stored_result
-def shared_segments(stretches: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def shared_segments(stretches: DataFrame, window: int, anchor_bytes: int, examined: int) -> DataFrame:
     """The spans and `anchor` of all segments that may hold a repeated window.
 
-    `stretches` has KEY, `start` and `content`. A segment `is_copy` if an earlier one has the same
-    anchor and the same 64-bit digest. The others that are returned share their anchor with a
-    different segment, or have it twice, so that only their bytes can tell.
+    Those share their anchor with another segment, or have it twice. Of segments with one anchor and
+    one 64-bit digest, each after the first `examined` `is_copy`. `stretches` has KEY, `start` and `content`.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,22 +38,20 @@ def shared_segments(stretches: DataFrame, window: int, anchor_bytes: int) -> Dat
             for start, stop in text_portions(batch["content"], _PORTION_BYTES):
                 held.append(_segments(batch[start:stop], window, anchor_bytes))
                 if (count := count + len(held[-1][0])) >= _SEGMENTS_PER_BATCH:
-                    yield _compared(*map(np.concatenate, zip(*held)))
+                    yield _compared(examined, *map(np.concatenate, zip(*held)))
                     held, count = [], 0
         if count:
-            yield _compared(*map(np.concatenate, zip(*held)))
+            yield _compared(examined, *map(np.concatenate, zip(*held)))
 
     segments = in_small_batches(stretches.select(*_PLACE, "content")).mapInArrow(cut, _SCHEMA)
-    # One row speaks for all that a batch knows of an anchor or a segment. The others are settled
-    # already and go their own ways, so a passage that is everywhere does not gather in one task.
+    # A batch sends one row to meet its anchor's others, and only its first segments to meet their
+    # equals. The rest go their own ways, so a passage that is everywhere does not gather in one task.
     apart = F.xxhash64(*_PLACE)
-    anchor = Window.partitionBy(F.when(F.col("leads"), F.col("anchor")).otherwise(apart))
-    is_mixed = F.bool_or("contested").over(anchor) | (F.min("digest").over(anchor) < F.max("digest").over(anchor))
-    met = segments.withColumns({"contested": is_mixed, "meetings": F.count("*").over(anchor)})
-    shared = met.where(F.col("is_copy") | F.col("contested") | (F.col("meetings") > 1))
+    meetings = F.count("*").over(Window.partitionBy(F.when(F.col("leads"), F.col("anchor")).otherwise(apart)))
+    shared = segments.withColumn("is_shared", F.col("is_shared") | (meetings > 1)).where("is_shared")
     identical = Window.partitionBy("anchor", "digest", F.when(F.col("is_copy"), apart)).orderBy(*_PLACE)
-    judged = shared.withColumn("is_copy", F.col("is_copy") | (F.rank().over(identical) > 1))
-    return judged.where(F.col("is_copy") | F.col("contested")).select(*_PLACE, "stop", "anchor", "is_copy")
+    is_copy = F.col("is_copy") | (F.dense_rank().over(identical) > examined)
+    return shared.select(*_PLACE, "stop", "anchor", is_copy.alias("is_copy"))
 
 
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -104,7 +101,7 @@ def _segments(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> tuple[np
     return *keys, starts + shift, stops + shift, anchors[starts].view(np.int64), digests.view(np.int64), recurs[runs]
 
 
-def _compared(*columns: np.ndarray) -> pa.RecordBatch:
+def _compared(examined: int, *columns: np.ndarray) -> pa.RecordBatch:
     """Mark what the segments of one batch show about each other. Of repeated rows, one is enough."""
     ids, text_hashes, starts, _, anchors, digests, _ = columns
     order = np.argsort(anchors)
@@ -112,10 +109,11 @@ def _compared(*columns: np.ndarray) -> pa.RecordBatch:
     has_company = ~(leads & np.roll(leads, -1))
     tied = order[has_company]
     order[has_company] = tied[np.lexsort([key[tied] for key in (starts, text_hashes, ids, digests, anchors)])]
-    ids, text_hashes, starts, stops, anchors, digests, recurs = (column[order] for column in columns)
-
-    is_new = begins_run(anchors, digests)
-    contested = np.logical_or.reduceat(recurs | is_new & ~leads, np.flatnonzero(leads))[np.cumsum(leads) - 1]
-    values = [ids, text_hashes, starts, stops, anchors, digests, leads, ~is_new, contested]
-    marked = pa.record_batch(values, [*_COLUMNS, "leads", "is_copy", "contested"])
-    return marked.filter(is_new | begins_run(ids, text_hashes, starts))
+    order = order[begins_run(ids[order], text_hashes[order], starts[order])]
+    *places, anchors, digests, recurs = (column[order] for column in columns)
+
+    leads, rows = begins_run(anchors), np.arange(len(order))
+    is_copy = rows - np.maximum.accumulate(rows * begins_run(anchors, digests)) >= examined
+    is_shared = recurs | ~(leads & np.roll(leads, -1))
+    marks = {"leads": leads, "is_copy": is_copy, "is_shared": is_shared}
+    return pa.record_batch(dict(zip(_COLUMNS, [*places, anchors, digests])) | marks)

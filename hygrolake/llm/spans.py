@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from hygrolake.llm.corpus import KEY, keyed, text_bytes, texts, whole_row, with_new_text
 from hygrolake.operators.joins import shuffled
+from hygrolake.sources.scratch import materialize
 
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
 def with_content(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """The distinct spans with their bytes as `content`. A text moves once, however many spans it has."""
-    own = [name for name in spans.columns if name not in KEY]
-    wanted = spans.groupBy(*KEY).agg(F.collect_set(F.struct(*own)).alias("spans"))
+    own = ["start", *spans.drop(*KEY, "start").columns]
+    wanted = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*own))).alias("spans"))
 
-    def filled(span: Column) -> Column:
-        return span.withField("content", _between(F.col("text"), span["start"], span["stop"]))
+    def filled(text: Column) -> Column:
+        return F.transform("spans", lambda span: span.withField("content", _between(text, span["start"], span["stop"])))
 
     joined = texts(docs).dropDuplicates(KEY).join(shuffled(wanted), KEY)
-    return joined.select(*KEY, F.inline(F.transform("spans", filled)))
+    return joined.select(*KEY, F.inline(_read_once(F.col("text"), filled)))
 
 
 def merged(spans: DataFrame) -> DataFrame:
@@ -54,25 +55,31 @@ def trimmed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _with_runs(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each whole `row`, its text as `data`, the `runs` to remove from that, and the `new_text`."""
+    """Each whole `row`, the `runs` to remove from its text, and the `new_text`."""
     runs = merged(spans).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
-    clipped = F.transform("runs", lambda run: F.struct(run["start"], F.least(run["stop"], F.octet_length("data"))))
+    clipped = F.transform("runs", lambda run: F.struct(run["start"], F.least(run["stop"], F.octet_length("row.text"))))
     text = F.when(F.size("runs") > 0, _outside_runs(_characters_between)).otherwise(F.col("row.text"))
     return (
         keyed(docs, whole_row())
-        .join(shuffled(runs), KEY, "left")
-        .withColumn("data", text_bytes("row.text"))
+        .join(shuffled(materialize(runs)), KEY, "left")
         .withColumn("runs", F.coalesce(clipped.cast(_SPANS), F.array().cast(_SPANS)))
         .withColumn("new_text", text)
     )
 
 
 def _outside_runs(piece: Callable[[Column, Column, Column], Column]) -> Column:
-    """The pieces of `data` before, between and after its `runs`, joined as a string."""
-    starts = F.array_prepend(F.col("runs.stop"), 0)
-    stops = F.array_append(F.col("runs.start"), F.octet_length("data"))
-    pieces = F.zip_with(starts, stops, lambda start, stop: piece(F.col("data"), start, stop).cast("string"))
-    return F.array_join(pieces, "")
+    """The pieces of a row's text before, between and after its `runs`, joined as a string."""
+
+    def pieces(data: Column) -> Column:
+        starts, stops = F.array_prepend(F.col("runs.stop"), 0), F.array_append(F.col("runs.start"), F.length(data))
+        return F.zip_with(starts, stops, lambda start, stop: piece(data, start, stop).cast("string"))
+
+    return F.array_join(_read_once(text_bytes("row.text"), pieces), "")
+
+
+def _read_once(data: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(data)`. Spark copies a binary column each time that it is read, but not the variable of a function."""
+    return F.transform(F.array(data), use)[0]
 
 
 def _between(data: Column, start: Column, stop: Column) -> Column:

@@ -2,8 +2,9 @@
 
 No task can hold a suffix array of the corpus. Texts are cut into segments such that equal windows
 share an anchor (see `segments`), and shards are made of whole anchors, so every match lies within
-one shard. Identical segments are collapsed first, and those that are alone under their anchor
-cannot match and never move.
+one shard. A segment that is alone under its anchor cannot match and never moves. Of identical
+segments the first two go to the shard, which finds the second repeated; any further copies go with
+it unseen, so that a mass of them does not fill a shard.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,11 @@ from hygrolake.llm.resources import in_small_batches, stored_result
 from hygrolake.llm.segments import shared_segments
 from hygrolake.llm.spans import merged, remove_spans, with_content
 from hygrolake.llm.suffix_array import permuted_common_prefixes, suffix_array
-from hygrolake.operators.joins import shuffled
+from hygrolake.operators.joins import by_size
 from hygrolake.sources.scratch import materialize
 
 _SPAN = [*KEY, "start", "stop"]
+_STRETCH_WINDOWS = 1 << 18
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -45,13 +47,13 @@ def repeated_spans(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 1
     """
     if window < 1:
         raise ValueError("A window must have at least one byte.")
-    whole = texts(docs).select(*KEY, F.lit(0).alias("start"), F.col("text").alias("content"))
-    segments = shared_segments(whole, window, anchor_bytes=min(32, window // 3 + 1))
-    contested = segments.where(~F.col("is_copy")).drop("is_copy")
-    loads = contested.groupBy("anchor").agg((F.sum(F.col("stop") - F.col("start")) > shard_bytes).alias("crowded"))
-    filled = materialize(with_content(contested.join(shuffled(loads.where("crowded")), "anchor", "left"), docs))
+    segments = shared_segments(_stretches(docs, window), window, anchor_bytes=min(32, window // 3 + 1), examined=2)
+    examined = segments.where(~F.col("is_copy")).drop("is_copy")
+    loads = examined.groupBy("anchor").agg((F.sum(F.col("stop") - F.col("start")) > shard_bytes).alias("crowded"))
+    marked = examined.join(by_size(materialize(loads.where("crowded"))), "anchor", "left")
+    filled = materialize(with_content(marked, docs))
 
-    windows = shared_segments(filled.where("crowded"), window, anchor_bytes=window)
+    windows = shared_segments(filled.where("crowded"), window, anchor_bytes=window, examined=1)
     by_anchor = filled.where(F.isnull("crowded")).repartition("anchor").sortWithinPartitions("anchor")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +63,13 @@ def repeated_spans(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 1
     return merged(found.unionByName(segments.unionByName(windows).where("is_copy").select(*_SPAN)))
 
 
+def _stretches(docs: DataFrame, window: int) -> DataFrame:
+    """The texts, with very long ones in overlapping stretches that have no window in common."""
+    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - window, F.lit(0)), F.lit(_STRETCH_WINDOWS))
+    content = F.substring("text", F.col("start") + 1, F.lit(_STRETCH_WINDOWS + window - 1))
+    return texts(docs).withColumn("start", F.explode(starts)).select(*KEY, "start", content.alias("content"))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Segments that are sorted by anchor, in shards of whole anchors."""
     for batch in whole_groups(batches, "anchor"):

@@ -9,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hygrolake.llm import queries
+from hygrolake.llm.corpus import keyed
+from hygrolake.llm.spans import trimmed_documents, with_content
 from hygrolake.llm.substring_dedup import remove_repeated_substrings
 from hygrolake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.samples import bag, documents, keeps_other_columns, nulls_last, odd_rows, prose
@@ -25,7 +27,8 @@ def brute_force(rows, window):
                 removed[start : start + window] = True
             seen.add(data[start : start + window])
         runs = (np.diff(removed.astype(int), prepend=0) == 1).sum()
-        results[doc_id, text] = doc_id, len(data), removed.sum(), runs, np.frombuffer(data, np.uint8)[~removed].tobytes()
+        left = np.frombuffer(data, np.uint8)[~removed].tobytes()
+        results[doc_id, text] = doc_id, len(data), removed.sum(), runs, left
     return [results[row] for row in rows]
 
 
@@ -89,6 +92,15 @@ def test_matches_do_not_cross_documents_and_cut_characters_go_whole(spark):
     assert bag(cleaned, "doc_id", "text", "n_removed", "n_chars") == Counter(expected)
 
 
+def test_very_many_spans_of_one_very_long_text_take_linear_time(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('keep' || repeat('x', 96), int(100000 + id)) AS text")
+    spans = keyed(docs).selectExpr("*", "explode(sequence(4, 9999999, 100)) AS start")
+    spans = spans.withColumn("stop", spans.start + 96)
+
+    assert with_content(spans, docs).groupBy("content").count().collect() == [(b"x" * 96, 100_000)]
+    assert trimmed_documents(docs, spans).collect() == [(0, "keep" * 100_000)]
+
+
 def test_query_matches_brute_force(spark, corpus_dir, corpus_texts):
     expected = Counter((*sizes, sha256(left).hexdigest()) for *sizes, left in brute_force(corpus_texts, 100))
     assert bag(queries.repeated_substring_removal(spark, corpus_dir), "*") == expected
