@@ -59,7 +59,8 @@ class Similarity:
         """The test of whether the `registers` and `n_shingles` of two rows allow a link."""
         sizes = batch["n_shingles"].to_numpy()
         sketches = Sketches(flat_bytes(batch["registers"])[0].view("<u2").reshape(-1, BUCKETS), sizes)
-        least = self.threshold - _ESTIMATE_ERRORS * math.sqrt(max(self.threshold * (1 - self.threshold), 0.05) / BUCKETS)
+        variance = max(self.threshold * (1 - self.threshold), 0.05) / BUCKETS
+        least = self.threshold - _ESTIMATE_ERRORS * math.sqrt(variance)
         return lambda one, others: others[sketches.jaccard(one, others) >= least]
 
     def confirmed(self, batch: pa.RecordBatch) -> Test:
@@ -99,9 +100,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     this. A task holds two blocks of `block_bytes`, which changes no result.
     """
     sketched = with_serial(_sketches(docs, similarity.shingle_words))
-    has_words = F.col("n_shingles") > 0
-    copies = sketched.where(has_words).groupBy("fingerprint").agg(F.min("serial").alias("node"), F.count("*").alias("n"))
-    repeated = materialize(copies.where(F.col("n") > 1).drop("n"))
+    has_words, size = F.col("n_shingles") > 0, F.count("*").alias("size")
+    copies = sketched.where(has_words).groupBy("fingerprint").agg(F.min("serial").alias("node"), size)
+    repeated = materialize(copies.where(F.col("size") > 1).drop("size"))
     rows = sketched.join(shuffled(repeated), "fingerprint", "left").withColumn("node", F.coalesce("node", "serial"))
 
     # A set is at best like one that has one more shingle, so the smallest sets link only with their equals.
@@ -168,7 +169,8 @@ def _buckets(nodes: DataFrame, band_width: int, certain_bands: int, crowd: int =
     )
     everywhere = F.concat("quiet", "crowded")
     needed = F.when(F.size("crowded") < certain_bands, F.col("quiet")).otherwise(everywhere)
-    placed = materialize(own.where(F.size(everywhere) >= certain_bands).select("node", F.explode(needed).alias("group")))
+    in_company = own.where(F.size(everywhere) >= certain_bands)
+    placed = materialize(in_company.select("node", F.explode(needed).alias("group")))
 
     rosters = placed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
     distinct = rosters.where(F.col("size") > 1).groupBy("size", "roster").agg(F.min("group").alias("group"))

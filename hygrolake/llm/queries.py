@@ -137,3 +137,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        embedding_neighbours,
+        toxicity_scores,
+        repeated_line_removal,
+        packed_pieces,
+        document_shards,
+        quality_scores,
+        near_duplicate_groups,
+        exact_duplicate_groups,
+        repeated_substring_removal,
+        piece_round_trip,
+    )
+}

@@ -20,7 +20,8 @@ from hygrolake.llm.resources import in_small_batches
 from hygrolake.llm.training import labelled_sample, logistic, logistic_loss, minimise
 from hygrolake.sources.scratch import scratch_scope
 
-_NGRAM_SIZES = range(3, 9)
+# N-grams have from three to this many characters.
+_LONGEST_NGRAM = 8
 _SLOT_BITS = 22
 _PORTION_BYTES = 1 << 16
 # White space and sentence punctuation part words. Other signs may be meant to disguise a word, and stay in it.
@@ -90,15 +91,16 @@ def _ngram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start, stop in text_portions(texts, _PORTION_BYTES):
         padded = [f" {text} " for text in pc.utf8_lower(texts[start:stop]).to_pylist()]
         spaced = "".join(padded).encode().translate(_TO_SPACES).decode()
-        points = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
-        rows = np.repeat(np.arange(start, stop), list(map(len, padded)))
-        ends, hashes = np.arange(1, len(points)), (mixed(points[:-1]) ^ points[1:]) * SPREAD
-        for size in range(3, _NGRAM_SIZES.stop):
-            unfinished = np.flatnonzero(points.take(ends) != ord(" "))
-            ends = ends.take(unfinished) + 1
-            hashes = (hashes.take(unfinished) ^ points.take(ends)) * SPREAD
-            if size in _NGRAM_SIZES:
-                yield rows.take(ends), (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        points, offsets = np.frombuffer(spaced.encode("utf-32-le"), "<u4"), offsets_of(list(map(len, padded)))
+        for first in range(0, len(points) - 1, _PORTION_BYTES):
+            begins = np.arange(first, min(first + _PORTION_BYTES, len(points) - 1))
+            rows = np.repeat(np.arange(start, stop), np.diff(offsets.clip(first, first + len(begins))))
+            hashes = (mixed(points[begins]) ^ points[begins + 1]) * SPREAD
+            for size in range(3, _LONGEST_NGRAM + 1):
+                unfinished = np.flatnonzero(points[size - 2 :].take(begins) != ord(" "))
+                begins, rows = begins.take(unfinished), rows.take(unfinished)
+                hashes = (hashes.take(unfinished) ^ points[size - 1 :].take(begins)) * SPREAD
+                yield rows, (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

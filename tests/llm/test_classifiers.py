@@ -129,7 +129,7 @@ def test_held_out_accuracy(spark, data_root, query, label, least_recalls):
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
 def test_scores_ignore_held_out_labels_and_metadata(spark, corpus_dir, tmp_path, query):
     labels = queries.table(spark, corpus_dir, "labels")
-    flipped = {name: F.when(queries.is_held_out(), 1 - labels[name]).otherwise(labels[name]) for name in labels.columns[1:]}
+    flipped = {name: labels[name].bitwiseXOR(queries.is_held_out().cast("int")) for name in ("quality", "toxic")}
     labels.withColumns(flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs = queries.table(spark, corpus_dir, "documents").select("doc_id", "text")
     docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))

@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 
 from hygrolake.llm import queries
+from hygrolake.llm.__main__ import main
 from hygrolake.llm.corpus import kept_documents
 from hygrolake.llm.exact_dedup import Chunking, exact_duplicates
 from tests.llm.samples import bag, documents, keeps_other_columns, nulls_last, odd_rows, prose
@@ -64,3 +65,9 @@ def test_one_row_of_each_group_is_kept_with_all_its_columns(spark):
 def test_query_matches_its_sql(spark, corpus_dir, corpus):
     expected = corpus.sql(queries.sql_definition("exact_duplicate_groups"))
     assert bag(queries.exact_duplicate_groups(spark, corpus_dir), *expected.columns) == Counter(expected.fetchall())
+
+
+def test_the_command_line_stores_a_query(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["exact_duplicate_groups", "--data", str(tmp_path), "--output", str(tmp_path / "groups")])
+    assert bag(spark.read.parquet(str(tmp_path / "groups")), "doc_id", "kept") == {(1, True): 1, (2, False): 1}
