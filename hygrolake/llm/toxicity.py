@@ -88,19 +88,18 @@ class ToxicityModel:
 
 def _ngram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions: the rows and slots of the n-grams of every word, in lower case and with a space at each end."""
-    for start, stop in text_portions(texts, _PORTION_BYTES):
-        padded = [f" {text} " for text in pc.utf8_lower(texts[start:stop]).to_pylist()]
-        spaced = "".join(padded).encode().translate(_TO_SPACES).decode()
-        points, offsets = np.frombuffer(spaced.encode("utf-32-le"), "<u4"), offsets_of(list(map(len, padded)))
-        for first in range(0, len(points) - 1, _PORTION_BYTES):
-            begins = np.arange(first, min(first + _PORTION_BYTES, len(points) - 1))
-            rows = np.repeat(np.arange(start, stop), np.diff(offsets.clip(first, first + len(begins))))
-            hashes = (mixed(points[begins]) ^ points[begins + 1]) * SPREAD
-            for size in range(3, _LONGEST_NGRAM + 1):
-                unfinished = np.flatnonzero(points[size - 2 :].take(begins) != ord(" "))
-                begins, rows = begins.take(unfinished), rows.take(unfinished)
-                hashes = (hashes.take(unfinished) ^ points[size - 1 :].take(begins)) * SPREAD
-                yield rows, (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    spaced = "".join(padded).encode().translate(_TO_SPACES).decode()
+    points, offsets = np.frombuffer(spaced.encode("utf-32-le"), "<u4"), offsets_of(list(map(len, padded)))
+    for first in range(0, len(points) - 1, 2 * _PORTION_BYTES):
+        begins = np.arange(first, min(first + 2 * _PORTION_BYTES, len(points) - 1))
+        rows = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(first, first + len(begins))))
+        hashes = (mixed(points[begins]) ^ points[begins + 1]) * SPREAD
+        for size in range(3, _LONGEST_NGRAM + 1):
+            unfinished = np.flatnonzero(points[size - 2 :].take(begins) != ord(" "))
+            begins, rows = begins.take(unfinished), rows.take(unfinished)
+            hashes = (hashes.take(unfinished) ^ points[size - 1 :].take(begins)) * SPREAD
+            yield rows, (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +118,10 @@ def _feature_numbers(slots: np.ndarray) -> np.ndarray:
 def _features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a feature that it has."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for rows, slots in _ngram_slots(texts):
-        hits = np.flatnonzero(numbers.take(slots) > 0)
-        found.append(_distinct(rows[hits], numbers[slots[hits]] - 1))
+    for start, stop in text_portions(texts, _PORTION_BYTES):
+        for rows, slots in _ngram_slots(texts[start:stop]):
+            hits = np.flatnonzero(numbers.take(slots) > 0)
+            found.append(_distinct(start + rows[hits], numbers[slots[hits]] - 1))
     return _distinct(*map(np.concatenate, zip(*found)))
 
 
@@ -143,8 +143,10 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 << _SLOT_BITS, np.int32)
     for batch in batches:
         labels = batch["label"].to_numpy()
-        for rows, slots in starmap(_distinct, _ngram_slots(batch["text"])):
-            np.add.at(counts, 2 * slots + labels[rows], np.int32(1))
+        for start, stop in text_portions(batch["text"], _PORTION_BYTES):
+            found = starmap(_distinct, _ngram_slots(batch["text"][start:stop]))
+            rows, slots = _distinct(*map(np.concatenate, zip(*found)))
+            np.add.at(counts, 2 * slots + labels[start + rows], np.int32(1))
     seen = np.flatnonzero(counts[::2] | counts[1::2])
     yield pa.record_batch({"slot": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hygrolake.llm import queries
 from hygrolake.llm.quality import QualityModel, good_documents, judge
-from hygrolake.llm.toxicity import ToxicityModel
+from hygrolake.llm.toxicity import ToxicityModel, _count_texts
 from hygrolake.llm.training import labelled_sample, minimise
 from tests.llm.samples import bag, documents, frame, keeps_other_columns, odd_rows, prose
 
@@ -73,6 +73,11 @@ def test_one_insult_is_found_at_the_end_of_a_very_long_text(spark, toxicity):
     assert len({row.score for row in scored if not row.text}) == 1
 
 
+def test_a_very_long_text_counts_once_for_each_of_its_ngrams():
+    (counts,) = _count_texts([pa.record_batch({"label": [1, 1, 0], "text": ["Ab " * 200_000, "ab.", "ab"]})])
+    assert counts.drop_columns("slot").to_pydict() == {"clean": [1] * 3, "toxic": [2] * 3}
+
+
 def test_junk_without_labels_is_rejected_and_prose_stays(quality, mixed_docs):
     judged = judge(quality.with_merit(mixed_docs)).collect()
     kept = good_documents(mixed_docs, quality)
