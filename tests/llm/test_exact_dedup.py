@@ -40,8 +40,8 @@ def brute_force(rows):
         pytest.param([], Chunking(), id="no rows"),
     ],
 )
-def test_matches_brute_force(spark, rows, chunking):
-    found = exact_duplicates(documents(spark, rows), chunking)
+def test_matches_brute_force(spark, side_by_side, rows, chunking):
+    found = side_by_side(lambda rows, chunking: exact_duplicates(documents(spark, rows), chunking))
     assert bag(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == brute_force(rows)
 
 

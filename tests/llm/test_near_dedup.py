@@ -42,15 +42,11 @@ def brute_force(rows, percent=75):
     return Counter((rows[at][0], len(sets[at]), rows[root][0], at == root) for at, root in enumerate(roots))
 
 
-def found_in(spark, rows, *options):
-    return bag(near_duplicates(documents(spark, rows), *options), "doc_id", "n_shingles", "component_id", "kept")
-
-
 def numbered_words(name, start, stop):
     return " ".join(f"{name}w{number}" for number in range(start, stop))
 
 
-def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
+def chains_and_pairs_at_the_threshold():
     rows = [(1, "A b"), (2, "a\tB"), (3, "É b"), (4, "é b"), (5, "a\xa0b"), (6, "a b c d e"), (7, "a b c d")]
     rows += [(100 - step, numbered_words("chain", 10 * step, 10 * step + 104)) for step in range(30)]
     for shared in range(3, 150, 3):
@@ -58,24 +54,33 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
             name = f"s{shared}e{extra}"
             rows.append((first_id + shared, numbered_words(name, 0, shared + 4)))
             rows.append((first_id + shared + 1, numbered_words(name, 0, shared * 4 // 3 + 4 + extra)))
-    assert found_in(spark, rows + odd_rows()) == brute_force(rows + odd_rows())
+    return rows
 
 
-def test_masses_of_copies_and_a_common_passage_in_small_blocks(scattered):
+def masses_of_copies_and_a_common_passage():
     base, passage = prose(1, 150), prose(2, 60)
     rows = [(at, edited(base, at, 1 + at % 9)) for at in range(500)]
     rows += [(at, prose(3, 50)) for at in range(500, 800)]
-    rows += [(at, f"{passage} {prose(at, 4 + at % 60)}") for at in range(800, 1100)]
-    assert found_in(scattered, rows, Similarity(), 60_000) == brute_force(rows)
+    return rows + [(at, f"{passage} {prose(at, 4 + at % 60)}") for at in range(800, 1100)]
+
 
+# The rows, the threshold in percent, and the bytes of a block.
+CASES = {
+    "odd rows, chains and the threshold": (odd_rows() + chains_and_pairs_at_the_threshold(), 75, 1 << 21),
+    "masses in small blocks": (masses_of_copies_and_a_common_passage(), 75, 60_000),
+    "another threshold": ([(at, edited(prose(at % 20, 100), at, at % 7)) for at in range(80)], 50, 1 << 21),
+    "no rows": ([], 75, 1 << 21),
+}
 
-def test_another_threshold(spark):
-    rows = [(at, edited(prose(at % 20, 100), at, at % 7)) for at in range(80)]
-    assert found_in(spark, rows, Similarity(threshold=0.5)) == brute_force(rows, 50)
 
+@pytest.mark.parametrize("case", CASES)
+def test_matches_brute_force(scattered, side_by_side, case):
+    def search(case):
+        rows, percent, block_bytes = CASES[case]
+        found = near_duplicates(documents(scattered, rows), Similarity(percent / 100), block_bytes)
+        return bag(found, "doc_id", "n_shingles", "component_id", "kept")
 
-def test_no_rows(spark):
-    assert not found_in(spark, [])
+    assert side_by_side(search) == brute_force(*CASES[case][:2])
 
 
 @pytest.mark.parametrize(("size", "shared"), [(40, 30), (700, 600), (50_000, 20_000), (50_000, 0)])

@@ -32,14 +32,6 @@ def brute_force(rows, window):
     return [results[row] for row in rows]
 
 
-def assert_matches_brute_force(spark, rows, window, **options):
-    cleaned = remove_repeated_substrings(documents(spark, rows), window, **options).collect()
-    found = Counter((row.doc_id, row.n_removed, len(row.removed_spans), bytes(row.kept_bytes)) for row in cleaned)
-
-    assert found == Counter((doc_id, *rest) for doc_id, _, *rest in brute_force(rows, window))
-    assert all(map(keeps_other_columns, cleaned))
-
-
 def assert_sorts_suffixes(symbols):
     symbols = [*symbols, 0]
     text = np.array(symbols, np.uint16)
@@ -66,23 +58,38 @@ def test_long_texts_with_repeats_and_runs_are_sorted(alphabet):
     assert_sorts_suffixes(symbols + [2] * 300 + symbols[500:2500] + [3, 2, 4] * 100)
 
 
-def test_odd_rows_shared_passages_and_periodic_texts(scattered):
-    passage = prose(0, 70)
-    rows = [(at, f"{prose(at, 20)} {passage} {prose(100 + at, at)}") for at in range(1, 60)]
-    rows += [(70, "a" * 5000), (71, "abc" * 34), (72, "word " * 21), (73, "b" * 100), (74, "c" * 101), (75, "a" * 99)]
-    assert_matches_brute_force(scattered, rows + odd_rows(), 100)
+def shared_passages_and_periodic_texts():
+    rows = [(at, f"{prose(at, 20)} {prose(0, 70)} {prose(100 + at, at)}") for at in range(1, 60)]
+    return [*rows, *enumerate(["a" * 5000, "abc" * 34, "word " * 21, "b" * 100, "c" * 101, "a" * 99], 70)]
+
 
+def texts_of_two_letters(seed):
+    draw = random.Random(seed)
+    return [(at, "".join(draw.choices("ab", [1, 6], k=draw.randrange(200)))) for at in range(150)]
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(1, 1000), (12, 1 << 19), (12, 200), (40, 1000)])
-def test_texts_of_two_letters_with_any_shard_size(scattered, window, shard_bytes):
-    draw = random.Random(window)
-    rows = [(at, "".join(draw.choices("ab", [1, 6], k=draw.randrange(200)))) for at in range(150)]
-    assert_matches_brute_force(scattered, rows, window, shard_bytes=shard_bytes)
 
+# The rows, the window, and the bytes of a shard.
+CASES = {
+    "odd rows, passages and periods": (odd_rows() + shared_passages_and_periodic_texts(), 100, 1 << 19),
+    "single bytes": (texts_of_two_letters(1), 1, 1000),
+    "large shards": (texts_of_two_letters(12), 12, 1 << 19),
+    "crowded anchors": (texts_of_two_letters(12), 12, 200),
+    "small shards": (texts_of_two_letters(40), 40, 1000),
+    "no windows": ([(1, None), (2, "short")], 100, 1 << 19),
+    "no rows": ([], 100, 1 << 19),
+}
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]], ids=["no rows", "no windows"])
-def test_nothing_to_compare(spark, rows):
-    assert_matches_brute_force(spark, rows, 100)
+
+@pytest.mark.parametrize("case", CASES)
+def test_matches_brute_force(scattered, side_by_side, case):
+    def clean(case):
+        return remove_repeated_substrings(documents(scattered, CASES[case][0]), *CASES[case][1:]).collect()
+
+    cleaned = side_by_side(clean)
+    found = Counter((row.doc_id, row.n_removed, len(row.removed_spans), bytes(row.kept_bytes)) for row in cleaned)
+
+    assert found == Counter((doc_id, *rest) for doc_id, _, *rest in brute_force(*CASES[case][:2]))
+    assert all(map(keeps_other_columns, cleaned))
 
 
 def test_matches_do_not_cross_documents_and_cut_characters_go_whole(spark):
