@@ -47,6 +47,7 @@ def build_parser() -> ArgumentParser:
     merge = add(commands.merge, _lake, _marks, _bronze)
     merge.add_argument("--full", action="store_true", help="build silver anew from all logger files and the export")
     add(commands.compact, partial(_bronze, required=True), _output)
+    add(commands.compact_silver, _lake)
 
     add(commands.backfill, _source, _now, _lake)
 

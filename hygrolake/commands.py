@@ -86,6 +86,11 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     compaction.compact(_stores(spark, options), f"{options.output}/stores", f"{options.output}/quarantine")
 
 
+def compact_silver(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that appends have left in silver. No other job may write to it meanwhile."""
+    Lake(spark, options.lake).silver.compact()
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Repair silver with the readings that it lacks; rows already there win."""
     silver.backfill(_readings(spark, options), Lake(spark, options.lake).silver)

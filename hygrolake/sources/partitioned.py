@@ -15,6 +15,7 @@ from hygrolake.sources.storage import appending, column_names, empty, load, stor
 MONTH_FOLDERS = ("year", "month")
 
 _BUCKET = "bucket"
+_SMALL_FILE_BYTES = 4 << 20
 
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
@@ -108,15 +109,23 @@ class PartitionedTable:
             filed, levels = self._filed(touched)
             folders = self._existing_folders(filed.select(*levels).distinct().collect())
         merged = merge(self._read_folders(folders))
-        if not folders:
+        if folders:
+            self._exchange(folders, merged)
+        else:
             self._save(merged, lambda arranged: _overwriting(arranged, "dynamic"), self.path)
-            return
-        self._save(merged, lambda arranged: _overwriting(arranged, "static"), self._pending)
-        refilled = [folder for folder in folders if exists(self.spark, f"{self._pending}/{folder}")]
-        set_flag(self.spark, self._unpublished, bool(_folders_in(self.spark, self._pending)))
+
+    def compact(self, most_small_files: int = 16) -> int:
+        """Rewrite the folders in which appends have left more than so many small files, and count them."""
         self.recover()
-        for folder in set(folders).difference(refilled):
-            store(empty(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
+        if not exists(self.spark, self.path):
+            return 0
+        depth = len(self._filed(empty(self.spark, self.schema))[1])
+        folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth).alias("folder")
+        small = self.spark.read.load(self.path, "binaryFile").where(F.col("length") < _SMALL_FILE_BYTES)
+        folders = [row.folder for row in small.groupBy(folder).count().where(f"count > {most_small_files}").collect()]
+        if folders:
+            self._exchange(folders, self._read_folders(folders))
+        return len(folders)
 
     def recover(self) -> None:
         """Finish a replacement that was interrupted. Every update begins with this."""
@@ -132,6 +141,15 @@ class PartitionedTable:
     def _unpublished(self) -> str:
         return f"{self.path}/_rewrite/unpublished"
 
+    def _exchange(self, folders: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of those in some folders, by way of a copy beside the table."""
+        self._save(rows, lambda arranged: _overwriting(arranged, "static"), self._pending)
+        emptied = [folder for folder in folders if not exists(self.spark, f"{self._pending}/{folder}")]
+        set_flag(self.spark, self._unpublished, bool(_folders_in(self.spark, self._pending)))
+        self.recover()
+        for folder in emptied:
+            store(empty(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
+
     def _replace(self, staged: DataFrame) -> None:
         """Copy folders into the table. Their files are arranged already, so nothing is shuffled."""
         levels = [name for name in (*self.partition_by, _BUCKET) if name in staged.columns]

@@ -110,6 +110,19 @@ def test_a_log_compacts_each_span_of_batches_even_after_a_stop(spark, tmp_path):
     assert {str(Path(name).parent) for name in data_files(tmp_path)} == {"span=0/batch=all", "span=1/batch=2"}
 
 
+def test_compaction_rewrites_only_the_folders_with_many_small_files(spark, table):
+    for number in (3, 4):
+        rows = frame(spark, [(number, *JUNE)], SCHEMA)
+        table.insert_missing(rows, rows, ["id"])
+    before = data_files(table.path)
+
+    assert table.compact(most_small_files=2) == 1
+
+    after = data_files(table.path)
+    assert (len(before), len(after), len(before.items() & after.items())) == (4, 2, 1)
+    assert_same_rows(table.read(), [(1, *MAY), (2, *JUNE), (3, *JUNE), (4, *JUNE)])
+
+
 def test_a_table_that_was_written_without_buckets_stays_so(spark, table):
     rows = frame(spark, [(2, *JUNE), (3, *JUNE)], SCHEMA)
     replace(table, bucket_by="id").insert_missing(rows, rows, ["id"])
