@@ -1,4 +1,4 @@
-"""Exact means over sliding windows, in which an absurd value is a cost only to itself."""
+"""Exact means over sliding windows, in which an absurd value slows only the windows that hold it."""
 
 from datetime import timedelta
 
@@ -6,30 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrolake.functions.exact_mean import ORDINARY, ExactMean
-from hygrolake.functions.times import TICK
-from hygrolake.operators.joins import join_within
+from hygrolake.functions.times import slot
+from hygrolake.operators.joins import by_size
 from hygrolake.operators.series import Series
-from hygrolake.operators.windows import running_sums, with_next_time
+from hygrolake.operators.windows import running_sums
 from hygrolake.sources.scratch import materialize
 
-_BUCKET = timedelta(hours=1)
+_HOUR = timedelta(hours=1)
 
 
-def with_mean(sums: DataFrame, series: Series, name: str, outliers: DataFrame, largest: float) -> DataFrame:
-    """Add the mean to rows that hold the summed `ordinary_amounts` of a window.
+def with_mean(
+    sums: DataFrame, rows: DataFrame, series: Series, name: str, outliers: DataFrame, largest: float
+) -> DataFrame:
+    """Add the mean to the `sums` of the `ordinary_amounts` in windows that end at the times of some `rows`.
 
     `outliers` are the values left out of those sums: the series' key, the `value`, and when it
     `enters_at` and `leaves_at` the window. None is beyond `largest`. They are summed apart, in as
-    many parts as they need, and each window looks up their total.
+    many parts as they need, at the times in the hours that they reach.
     """
     if largest <= ORDINARY.largest:
         return sums.withColumn(name, ORDINARY.mean())
-    wide, sign = ExactMean(largest), F.col("sign")
-    both_ways = F.expr("stack(2, enters_at, 1, leaves_at, -1) AS (_from, sign)")
-    moves = materialize(outliers.select(*series.keys, "value", both_ways))
-    changes = moves.withColumns({part: amount * sign for part, amount in wide.amounts("value").items()})
-    own = Series.of(moves, series.key, "_from")
-    steps = with_next_time(running_sums(changes, own, wide.columns), own, "_next").where(F.col("value_count") > 0)
-    totals = steps.select(*series.keys, "_from", (F.col("_next") - TICK).alias("_to"), wide.total().alias("_total"))
-    joined = join_within(sums, materialize(totals), series.keys, series.time, ("_from", "_to"), _BUCKET, "left")
-    return joined.select(*sums.columns, ORDINARY.mean(F.zeroifnull("_total")).alias(name))
+    keys, time, wide = series.keys, series.time, ExactMean(largest)
+    outliers = materialize(outliers.select(*keys, "value", "enters_at", "leaves_at"))
+    hours = F.explode(F.sequence(slot("enters_at", _HOUR), slot("leaves_at", _HOUR)))
+    reach = by_size(outliers.select(*keys, hours.alias("hour")).distinct())
+    reached = rows.select(*keys, time, slot(time, _HOUR).alias("hour")).join(reach, [*keys, "hour"], "left_semi")
+    moves = outliers.selectExpr(*keys, "value", f"stack(2, enters_at, 1, leaves_at, -1) AS ({time}, sign)")
+    events = materialize(moves.unionByName(reached.drop("hour"), allowMissingColumns=True))
+
+    changes = events.withColumns({part: size * F.zeroifnull("sign") for part, size in wide.amounts("value").items()})
+    held = running_sums(changes, Series.of(events, series.key, time), wide.columns).where(F.col("value_count") > 0)
+    totals = by_size(materialize(held.select(*keys, time, wide.total().alias("_total"))))
+    mean = ORDINARY.mean(F.zeroifnull("_total"))
+    return sums.join(totals, [*keys, time], "left").select(*sums.columns, mean.alias(name))

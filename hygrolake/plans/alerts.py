@@ -205,5 +205,5 @@ def _trailing_means(readings: DataFrame, rule: AlertRule, key: str | None) -> tu
     amounts = timed.withColumns(ordinary_amounts("humidity"))
     sums = trailing_sums(amounts, series, ORDINARY.columns, {"window": rule.window})
     sums = sums.withColumnsRenamed({f"{name}_window": name for name in ORDINARY.columns})
-    means = with_mean(sums, series, "avg_humidity", outliers_in_windows(timed, rule), largest or 0)
+    means = with_mean(sums, timed, series, "avg_humidity", outliers_in_windows(timed, rule), largest or 0)
     return rule.judged(means.select(*series.block_keys, "read_at", "value_count", "avg_humidity")), series

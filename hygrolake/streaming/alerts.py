@@ -110,7 +110,7 @@ class WindowSums:
         """The checks at which the mean is too high. The outliers are as `means.with_mean` takes them."""
         series = Series.of(changes, "sensor_id", "detected_at")
         sums = running_sums(changes, series, ORDINARY.columns, per_instant=["checks"]).where(F.col("checks") > 0)
-        judged = self.rule.judged(with_mean(sums, series, "avg_humidity", outliers, largest))
+        judged = self.rule.judged(with_mean(sums, changes, series, "avg_humidity", outliers, largest))
         return judged.where("is_breach").select("sensor_id", "detected_at", "avg_humidity", "value_count")
 
 
