@@ -21,7 +21,7 @@ TRIED_OVERLAP_HOURS = (0, 1, 6, 24, 72, 168, 720)
 # A sensor is current unless its watermark lies this much before the fleet's median.
 _USUAL_LAG = timedelta(days=2)
 # So many runs of current ids are named in a filter, the longest first. Runs are sought within blocks of ids.
-_NAMED_RUNS = 100
+_NAMED_RUNS = 16
 _ID_BLOCK_BITS = 20
 
 
