@@ -1,6 +1,12 @@
-"""Turning documents into pieces of token ids that fit a sequence."""
+"""Turning documents into pieces of token ids that fit a sequence.
 
-from collections.abc import Iterator
+The tokenizer is by far the slowest step. If a probe shows that it treats words apart, each worker
+encodes a word once and remembers it. Any other tokenizer gets whole texts.
+"""
+
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,11 +22,14 @@ from hygrolake.llm.resources import in_small_batches
 
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 40
-_WORDS_PER_CALL = 4096
 _WORD_PORTION_BYTES = 1 << 22
 _TEXT_PORTION_BYTES = 1 << 18
 # Text on which a tokenizer shows whether white space, or what lies across it, changes its ids.
-_PROBE = " It's  the 12 th\tÉnd,\r\n\ńof a\x0bline.\x0cNew York of the "
+_SPACED_PROBE = " It's  the 12 th\tÉnd,\r\n\u0301of a\x0bline.\x0cNew York of the "
+# Most words are Latin letters and perhaps a mark. On these a tokenizer shows whether it just respells and parts them.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,]?)")
+_PLAIN_SIGNS = [sign for sign in map(chr, range(256)) if _PLAIN_WORD.fullmatch(sign)]
+_PLAIN_PROBE = ["a", "I,", "The", "QUICK.", "brownFox", "Éléphant,", "größer", ".", "".join(_PLAIN_SIGNS[2:])]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -31,7 +40,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     repeated or its id is null. Only the caller's machine needs the tokenizer's file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _ignores_white_space(_tokenizer(definition))
+    probed = _tokenizer(definition)
+    by_words = _ignores_white_space(probed)
+    spelling = _plain_spelling(probed)
     # A worker keeps the value of a broadcast between tasks, and with it the words that it has seen.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "words": {}})
 
@@ -39,11 +50,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         state = shared.value
         if "tokenizer" not in state:
             state["tokenizer"] = _tokenizer(state["definition"])
+        encode_word = partial(_encode_word, state["tokenizer"], spelling)
         for batch in batches:
             for start, stop in text_portions(batch["text"], _WORD_PORTION_BYTES if by_words else _TEXT_PORTION_BYTES):
                 texts = batch["text"][start:stop]
                 if by_words:
-                    ids, offsets = _encode_by_words(state["tokenizer"], texts, state["words"])
+                    ids, offsets = _encode_by_words(encode_word, texts, state["words"])
                 else:
                     ids, offsets = _encode(state["tokenizer"], texts.to_pylist())
                 yield _pieces(batch["doc_id"][start:stop], np.insert(ids, offsets[1:], end_id), offsets, capacity)
@@ -61,30 +73,51 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    is_alike = np.array_equal(_encode(tokenizer, [_PROBE])[0], _encode(tokenizer, _PROBE.split())[0])
+    is_alike = np.array_equal(_encode(tokenizer, [_SPACED_PROBE])[0], _encode(tokenizer, _SPACED_PROBE.split())[0])
     return is_alike and all(token.split() == [token] for token in added)
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells each sign of a plain word for its model, or nothing if it does more than that."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(map(_PLAIN_WORD.fullmatch, added)):
+        return {}
+    parts = map(tokenizer.pre_tokenizer.pre_tokenize_str, map(tokenizer.normalizer.normalize_str, _PLAIN_SIGNS))
+    spelling = {ord(sign): "".join(part for part, _ in own) for sign, own in zip(_PLAIN_SIGNS, parts)}
+    is_alike = all(_encode_word(tokenizer, spelling, word) == _encode_text(tokenizer, word) for word in _PLAIN_PROBE)
+    return spelling if is_alike else {}
+
+
+def _encode_text(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encode_word(tokenizer: Tokenizer, spelling: dict[int, str], word: str) -> list[int]:
+    """Hand a plain word straight to the tokenizer's model, which takes a fraction of the time of all its steps."""
+    if plain := spelling and _PLAIN_WORD.fullmatch(word):
+        parts = [part.translate(spelling) for part in plain.groups() if part]
+        return [token.id for part in parts for token in tokenizer.model.tokenize(part)]
+    return _encode_text(tokenizer, word)
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the texts end to end, and their offsets."""
-    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    lists = [_encode_text(tokenizer, text) for text in texts]
     return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(list(map(len, lists)))
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_by_words(
+    encode_word: Callable[[str], list[int]], texts: pa.Array, known: dict[bytes, bytes]
+) -> tuple[np.ndarray, np.ndarray]:
     """The same as `_encode`, but the tokenizer only sees the words that are not `known` yet."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
     encoded = list(map(known.get, distinct))
-    new = [at for at, ids in enumerate(encoded) if ids is None]
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        places = new[start : start + _WORDS_PER_CALL]
-        found = binaries(*_encode(tokenizer, [distinct[at].decode() for at in places]))
-        for at, ids in zip(places, found.to_numpy(zero_copy_only=False)):
-            encoded[at] = ids
-            if len(distinct[at]) <= _LONGEST_REMEMBERED_WORD:
-                known[distinct[at]] = ids
+    for at in [at for at, ids in enumerate(encoded) if ids is None]:
+        encoded[at] = np.array(encode_word(distinct[at].decode()), "<u4").tobytes()
+        if len(distinct[at]) <= _LONGEST_REMEMBERED_WORD:
+            known[distinct[at]] = encoded[at]
     # Frequent words turn up early, so the latest are the ones to forget.
     while len(known) > _REMEMBERED_WORDS:
         known.popitem()
@@ -98,5 +131,5 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: i
     counts = -(-sizes // capacity)
     rows, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(sizes[rows] - numbers * capacity, capacity)
-    columns = [doc_ids.take(rows), numbers.astype(np.int32), numbers * capacity, lengths]
-    return pa.record_batch([*columns, binaries(ids, offsets_of(lengths))], ["doc_id", "piece", "start", "length", "ids"])
+    places = {"doc_id": doc_ids.take(rows), "piece": numbers.astype(np.int32), "start": numbers * capacity}
+    return pa.record_batch(places | {"length": lengths, "ids": binaries(ids, offsets_of(lengths))})
