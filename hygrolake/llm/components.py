@@ -36,8 +36,10 @@ def connected_components(links: DataFrame, links_in_memory: int = 1_000_000) ->
     while True:
         links = materialize(links.hint("rebalance", "node").mapInArrow(contract, LINKS))
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
-        known = links.join(shuffled(parents), "node").join(shuffled(above), "root", "left")
+        # Under a key of its own, the aggregate ends before this join, and Spark can split a hub's links.
+        above = parents.select(F.bitwise_not("node").alias("key"), F.col("parent").alias("above"))
+        with_parent = links.join(shuffled(parents), "node").withColumn("key", F.bitwise_not("root"))
+        known = with_parent.join(shuffled(above), "key", "left")
         is_to_parent = F.col("root") == F.col("parent")
         if known.where(~is_to_parent | F.col("above").isNotNull()).isEmpty():
             return links.distinct()
