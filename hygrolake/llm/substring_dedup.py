@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrolake.llm.arrays import begins_run, flat_bytes, portions, whole_groups
@@ -25,6 +25,9 @@ from hygrolake.sources.scratch import materialize
 
 _SPAN = [*KEY, "start", "stop"]
 _STRETCH_WINDOWS = 1 << 18
+# Anchors that first occur within so many bytes of a text share a shard, if each fills less than a part of it.
+_PASSAGE_BYTES = 4096
+_LIGHT_ANCHORS_PER_SHARD = 128
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -51,15 +54,15 @@ def repeated_spans(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 1
     examined = segments.where(~F.col("is_copy")).drop("is_copy")
     loads = examined.groupBy("anchor").agg((F.sum(F.col("stop") - F.col("start")) > shard_bytes).alias("crowded"))
     marked = examined.join(by_size(materialize(loads.where("crowded"))), "anchor", "left")
-    filled = materialize(with_content(marked, docs))
+    filled = materialize(with_content(_passages(marked, window, shard_bytes), docs))
 
     windows = shared_segments(filled.where("crowded"), window, anchor_bytes=window, examined=1)
-    by_anchor = filled.where(F.isnull("crowded")).repartition("anchor").sortWithinPartitions("anchor")
+    by_route = filled.where(F.isnull("crowded")).repartition("route").sortWithinPartitions("route")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_in_shard(shard, window) for shard in _shards(batches, shard_bytes))
 
-    found = in_small_batches(by_anchor).mapInArrow(search, ", ".join(f"{name} long" for name in _SPAN))
+    found = in_small_batches(by_route).mapInArrow(search, ", ".join(f"{name} long" for name in _SPAN))
     return merged(found.unionByName(segments.unionByName(windows).where("is_copy").select(*_SPAN)))
 
 
@@ -70,10 +73,29 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
     return texts(docs).withColumn("start", F.explode(starts)).select(*KEY, "start", content.alias("content"))
 
 
+def _passages(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Give all segments of an anchor one `route` to a shard, and join neighbours that have the same.
+
+    A light anchor is routed by where it first occurs. A passage and its copy then reach one shard
+    whole, and the bytes in which their segments overlap are sorted once and not four times.
+    """
+    start, stop, route = F.col("start"), F.col("stop"), F.col("route")
+    anchor = Window.partitionBy("anchor", F.when(F.col("crowded"), F.xxhash64(*KEY)))
+    is_light = F.isnull("crowded") & (F.sum(stop - start).over(anchor) <= shard_bytes / _LIGHT_ANCHORS_PER_SHARD)
+    origin = F.min(F.struct(*KEY, F.floor(start / _PASSAGE_BYTES))).over(anchor)
+    routed = segments.withColumn("route", F.when(is_light, F.xxhash64(origin)).otherwise(F.col("anchor")))
+
+    in_text = Window.partitionBy(*KEY).orderBy(start)
+    follows_on = (F.lag(route).over(in_text) == route) & (start + window - 1 <= F.lag(stop).over(in_text))
+    opening = routed.withColumn("opens", F.when(follows_on, None).otherwise(start))
+    joined = opening.withColumn("start", F.max("opens").over(in_text))
+    return joined.groupBy(*KEY, "start", "route", "crowded").agg(F.max(stop).alias("stop"))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Segments that are sorted by anchor, in shards of whole anchors."""
-    for batch in whole_groups(batches, "anchor"):
-        bounds = np.append(np.flatnonzero(begins_run(batch["anchor"].to_numpy())), len(batch))
+    """Passages that are sorted by route, in shards of whole routes."""
+    for batch in whole_groups(batches, "route"):
+        bounds = np.append(np.flatnonzero(begins_run(batch["route"].to_numpy())), len(batch))
         for first, end in portions(np.diff(flat_bytes(batch["content"])[1][bounds]), shard_bytes):
             yield batch[bounds[first] : bounds[end]]
 
@@ -81,7 +103,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The spans of the windows that equal an earlier one.
 
-    Segments are laid out in the order of the corpus, with 1 between them and 0 at the end, so of
+    Passages are laid out in the order of the corpus, with 1 between them and 0 at the end, so of
     equal windows that with the smallest position is the earliest.
     """
     shard = shard.sort_by([(name, "ascending") for name in [*KEY, "start"]])
