@@ -99,7 +99,8 @@ def encode(rows: DataFrame, model: PieceModel, framed: bool = True, packed: bool
             return pa.concat_arrays([binaries(ids.astype("<i4"), offsets) for ids, offsets in parts])
         return pa.concat_arrays([pa.ListArray.from_arrays(offsets, ids) for ids, offsets in parts])
 
-    return in_small_batches(rows).withColumn("ids", encoded(valid_text()))
+    # Spark would otherwise encode again for every further Python function that reads the ids.
+    return in_small_batches(rows).withColumn("ids", encoded.asNondeterministic()(valid_text()))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
