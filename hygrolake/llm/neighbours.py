@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, as a join of blocks of queries with blocks of vectors.
 
-A tile first multiplies int8 codes. The rounding error of every code is known, which bounds each
-true cosine from both sides. Only the pairs whose upper bound reaches a query's k-th best lower bound
-are computed in double precision, so no true neighbour is lost. Heaps merge the tiles' best.
+A row is shuffled once for every block of the other side, so blocks are large. A task goes through
+its two blocks in tiles, and first multiplies int8 codes. The rounding error of every code is known,
+which bounds each true cosine from both sides. Only the pairs whose upper bound reaches a query's k-th
+best so far are computed in double precision, so no true neighbour is lost. Heaps merge the tasks' best.
 """
 
 import heapq
@@ -10,6 +11,7 @@ import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,22 @@ from hygrolake.sources.scratch import materialize
 
 # The most numbers in one of a task's working matrices.
 _MATRIX_CELLS = 1 << 20
-# Covers the rounding of double-precision arithmetic in the bounds themselves.
-_ROUNDING = 1e-9
+_TILE_VECTORS = 4096
+# Blocks are not cut below so many numbers just to give every task some.
+_LEAST_BLOCK_VALUES = 1 << 18
+# Covers the rounding of single-precision arithmetic in the bounds themselves.
+_ROUNDING = 1e-6
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, block_values: int = 1 << 19) -> DataFrame:
+class Quantised(NamedTuple):
+    """Directions as int8 `codes` of so large `steps`. A pair's cosine is off by at most the sum of its `margins`."""
+
+    codes: np.ndarray
+    steps: np.ndarray
+    margins: np.ndarray
+
+
+def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, block_values: int = 1 << 23) -> DataFrame:
     """Each query's `k` nearest vectors: `query_id`, `rank` from 1, `vec_id`, and the cosine as `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A query never finds its own
@@ -33,41 +46,60 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, block
     empty, zero, or holds a null or non-finite number. Of several rows with one id, that with the
     smallest vector counts. Vectors of different lengths are not compared.
 
-    A block holds about `block_values` numbers, and each task one block of each side.
+    A task holds one block of each side. Blocks have about `block_values` numbers, or fewer if tasks
+    would otherwise stay idle. Their size changes no result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     asked, stored = materialize(_usable(queries)), materialize(_usable(vectors))
-    query_blocks, vector_blocks = (_block_count(side, block_values) for side in (asked, stored))
+    sizes = (side.agg(F.sum(F.size("embedding"))).first()[0] or 1 for side in (asked, stored))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    query_blocks, vector_blocks = block_counts(*sizes, block_values, tasks)
 
     def search(query_block: pa.Table, vector_block: pa.Table) -> pa.Table:
-        return _search_tile(query_block, vector_block, k)
+        return search_blocks(query_block, vector_block, k)
 
     found = (
-        _in_tiles(asked, "query_block", query_blocks, "vector_block", vector_blocks)
-        .cogroup(_in_tiles(stored, "vector_block", vector_blocks, "query_block", query_blocks))
+        _in_blocks(asked, "query_block", query_blocks, "vector_block", vector_blocks)
+        .cogroup(_in_blocks(stored, "vector_block", vector_blocks, "query_block", query_blocks))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     by_query = found.repartition("query_id").sortWithinPartitions("query_id")
     return by_query.mapInArrow(lambda batches: _merge(batches, k), "query_id long, rank int, vec_id long, score double")
 
 
-def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The directions of the vectors as int8 codes, the value of one step, and the length of each rounding error."""
+def block_counts(query_values: int, vector_values: int, block_values: int, tasks: int) -> tuple[int, int]:
+    """Into how many blocks each side is cut. For a given number of pairs, blocks of one size shuffle least."""
+    size = min(block_values, max(_LEAST_BLOCK_VALUES, math.isqrt(query_values * vector_values // tasks)))
+    return math.ceil(query_values / size), math.ceil(vector_values / size)
+
+
+def quantised(vectors: np.ndarray) -> Quantised:
+    """Rounding errors of lengths a and b move a cosine by at most a + b + ab, and ab is at most (a² + b²) / 2."""
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     steps = np.abs(directions).max(axis=1) / 127
     codes = np.rint(directions / steps[:, None]).astype(np.int8)
-    return codes, steps, np.linalg.norm(directions - codes * steps[:, None], axis=1)
+    errors = np.linalg.norm(directions - codes * steps[:, None], axis=1)
+    return Quantised(codes, steps.astype(np.float32), (errors + errors**2 / 2 + _ROUNDING).astype(np.float32))
 
 
-def cosine_bounds(queries: tuple[np.ndarray, ...], vectors: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the most that the cosine of each `quantised` query and vector can be."""
-    (query_codes, query_steps, query_errors), (codes, steps, errors) = queries, vectors
-    # NumPy multiplies only floats quickly. They give the exact integer while it fits their mantissa.
-    carrier = np.float32 if codes.shape[1] * 127**2 < 2**24 else np.float64
-    estimate = (query_codes.astype(carrier) @ codes.astype(carrier).T) * np.outer(query_steps, steps)
-    margin = np.outer(1 + query_errors, 1 + errors) - (1 - _ROUNDING)
-    return estimate - margin, estimate + margin
+def cosine_bounds(queries: Quantised, vectors: Quantised) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that the cosine of each query and vector can be."""
+    upper = _upper_bounds(queries, vectors)
+    return upper - np.add.outer(2 * queries.margins, 2 * vectors.margins), upper
+
+
+def search_blocks(query_block: pa.Table, vector_block: pa.Table, k: int) -> pa.Table:
+    """The work of one task: `query_id`, `vec_id` and `score` of each query's `k` nearest in a block."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(query_block) and len(vector_block):
+        query_ids, queries = _matrix(query_block)
+        ids, vectors = _without_surplus_copies(*_matrix(vector_block), k)
+        width = max(1, min(_TILE_VECTORS, _MATRIX_CELLS // vectors.shape[1]))
+        tiles = [(ids[part], vectors[part], quantised(_scaled(vectors[part]))) for part in _slices(len(ids), width)]
+        for part in _slices(len(query_ids), _MATRIX_CELLS // max(width, vectors.shape[1])):
+            found.append(_best_pairs(query_ids[part], _scaled(queries[part]), tiles, k))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -76,11 +108,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("embedding"))).first()[0] or 1) / block_values)
-
-
-def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+def _in_blocks(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
     """Put each row in one block of its own side, and repeat it for every block of the other."""
     return rows.select(
         "*",
@@ -90,11 +118,19 @@ def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_bloc
     ).groupBy("dimensions", "query_block", "vector_block")
 
 
+def _slices(count: int, size: int) -> Iterator[slice]:
+    size = max(1, size)
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
 def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids in order and their vectors, scaled by powers of two: no cosine changes, and no square overflows."""
-    block = block.sort_by("vec_id")
-    vectors = block["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(block), -1)
-    return block["vec_id"].to_numpy(), np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return block["vec_id"].to_numpy(), block["embedding"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """In double precision and scaled by powers of two: no cosine changes, and no square overflows."""
+    vectors = vectors.astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _first_of_each(groups: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
@@ -103,37 +139,59 @@ def _first_of_each(groups: np.ndarray, order: np.ndarray, count: int) -> np.ndar
     return order[places - np.maximum.accumulate(places * begins_run(groups[order])) < count]
 
 
-def _search_tile(query_block: pa.Table, vector_block: pa.Table, k: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(query_block) and len(vector_block):
-        found += _best_pairs(*_matrix(query_block), *_matrix(vector_block), k)
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Identical vectors tie, so only the first k of them can be found, or one more beside a query's own."""
+    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
+    # Back in their own order, the first tiles are a fair sample, which sets a high bar for the later ones.
+    eligible = np.sort(_first_of_each(kinds, np.lexsort((ids, kinds)), k + 1))
+    return ids[eligible], vectors[eligible]
+
+
+def _upper_bounds(queries: Quantised, vectors: Quantised) -> np.ndarray:
+    # NumPy multiplies only floats quickly. They give the exact integer while it fits their mantissa.
+    carrier = np.float32 if vectors.codes.shape[1] * 127**2 < 2**24 else np.float64
+    bounds = queries.codes.astype(carrier) @ vectors.codes.astype(carrier).T
+    bounds *= vectors.steps
+    bounds *= queries.steps[:, None]
+    bounds += vectors.margins
+    bounds += queries.margins[:, None]
+    return bounds
+
+
+def _survivors(queries: Quantised, vectors: Quantised, to_beat: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a tile that may be among the best. If many reach the bar, lower bounds raise it."""
+    is_open = _upper_bounds(queries, vectors) >= to_beat[:, None]
+    if np.count_nonzero(is_open) > 4 * (k + 1) * len(to_beat):
+        lower, upper = cosine_bounds(queries, vectors)
+        # One more than k, since one of them may be the query itself.
+        is_open &= upper >= np.partition(lower, -k - 1, axis=1)[:, [-k - 1]]
+    return np.divmod(np.flatnonzero(is_open), is_open.shape[1])
 
 
 def _best_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    # Identical vectors tie, so only the first k of them can be found, or one more beside a query's own.
-    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    eligible = _first_of_each(kinds, np.argsort(kinds, kind="stable"), k + 1)
-    ids, vectors = ids[eligible], vectors[eligible]
-    codes, kth, step = quantised(vectors), min(k, len(ids)), max(1, _MATRIX_CELLS // len(ids))
-    for start in range(0, len(query_ids), step):
-        own_ids, own = query_ids[start : start + step], queries[start : start + step]
-        is_other = own_ids[:, None] != ids
-        lower, upper = cosine_bounds(quantised(own), codes)
-        to_beat = np.partition(np.where(is_other, lower, -np.inf), -kth, axis=1)[:, [-kth]]
-        rows, columns = np.nonzero((upper >= to_beat) & is_other)
-        scores = _cosines(own, rows, vectors, columns)
-        best = _first_of_each(rows, np.lexsort((ids[columns], -scores, rows)), k)
-        yield own_ids[rows[best]], ids[columns[best]], scores[best]
+    query_ids: np.ndarray, queries: np.ndarray, tiles: list[tuple[np.ndarray, np.ndarray, Quantised]], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Carry the `k` best of some queries through all tiles."""
+    query_codes, to_beat = quantised(queries), np.full(len(queries), -np.inf, np.float32)
+    holders, held, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for ids, vectors, codes in tiles:
+        rows, columns = _survivors(query_codes, codes, to_beat, k)
+        is_other = query_ids[rows] != ids[columns]
+        rows, columns = rows[is_other], columns[is_other]
+        holders, held = np.append(holders, rows), np.append(held, ids[columns])
+        scores = np.append(scores, _cosines(queries, rows, vectors, columns))
+        best = _first_of_each(holders, np.lexsort((held, -scores, holders)), k)
+        holders, held, scores = holders[best], held[best], scores[best]
+        counts = np.bincount(holders, minlength=len(queries))
+        to_beat[counts == k] = scores[np.cumsum(counts)[counts == k] - 1]
+    return query_ids[holders], held, scores
 
 
 def _cosines(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Pair by pair, since a matrix product may round equal vectors differently and so break their tie."""
-    products, step = np.empty(len(rows)), max(1, _MATRIX_CELLS // vectors.shape[1])
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
+    needed, columns = np.unique(columns, return_inverse=True)
+    vectors, products = _scaled(vectors[needed]), np.empty(len(rows))
+    for part in _slices(len(rows), _MATRIX_CELLS // vectors.shape[1]):
         products[part] = (queries[rows[part]] * vectors[columns[part]]).sum(axis=1)
     return products / (np.linalg.norm(queries, axis=1)[rows] * np.linalg.norm(vectors, axis=1)[columns])
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from hygrolake.llm import queries
-from hygrolake.llm.neighbours import cosine_bounds, nearest_neighbours, quantised
+from hygrolake.llm.neighbours import block_counts, cosine_bounds, nearest_neighbours, quantised, search_blocks
 from tests.llm.samples import frame
 
 
@@ -54,6 +54,31 @@ def test_recall_is_complete_with_clusters_and_a_mass_of_copies(spark, block_valu
     assert_same(found.collect(), brute_force(rows[::7], rows, 5))
 
 
+@pytest.mark.parametrize("k", [1, 5, 40])
+@pytest.mark.parametrize("dimensions", [2, 24, 1100])
+def test_a_block_of_many_tiles_loses_no_neighbour(dimensions, k):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(13_000 if dimensions < 1000 else 4000, dimensions)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    vectors[1::9] = vectors[1] + vectors[1::9] / 100
+    ids = draw.permutation(len(vectors))
+    block = pa.table({"vec_id": ids, "embedding": list(vectors)})
+
+    exact, expected = vectors.astype(np.float64), []
+    norms = np.linalg.norm(exact, axis=1)
+    for row in range(20):
+        scores = (exact * exact[row]).sum(axis=1) / (norms[row] * norms)
+        nearest = [other for other in np.lexsort((ids, -scores))[: k + 1] if other != row][:k]
+        expected += [{"query_id": ids[row], "vec_id": ids[other], "score": scores[other]} for other in nearest]
+    assert search_blocks(block[:20], block, k).to_pylist() == expected
+
+
+def test_blocks_grow_to_their_limit_once_every_task_has_work():
+    assert block_counts(1 << 10, 1 << 16, 1 << 23, tasks=64) == (1, 1)
+    assert block_counts(1 << 20, 1 << 26, 1 << 23, tasks=64) == (1, 64)
+    assert block_counts(1 << 27, 1 << 33, 1 << 23, tasks=64) == (16, 1024)
+
+
 def test_odd_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
