@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hygrolake.llm.arrays import binaries
 from hygrolake.llm.corpus import text_bytes
 from hygrolake.llm.resources import in_small_batches
-from hygrolake.llm.training import labelled_sample, logistic, logistic_loss, minimise
+from hygrolake.llm.training import Saveable, labelled_sample, logistic, logistic_loss, minimise
 from hygrolake.sources.scratch import scratch_scope
 
 # Kinds of bytes whose shares of a text are features.
@@ -66,7 +66,7 @@ def text_features(text: bytes) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Saveable):
     """The merit of a text is `weights` times its features, plus `offset`.
 
     Preferences say nothing about the offset. `train` sets it so that a merit is the log-odds of a good label.

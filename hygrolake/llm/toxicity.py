@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hygrolake.llm.arrays import SPREAD, begins_run, binaries, mixed, offsets_of, portions, text_portions
 from hygrolake.llm.corpus import valid_text
 from hygrolake.llm.resources import in_small_batches
-from hygrolake.llm.training import labelled_sample, logistic, logistic_loss, minimise
+from hygrolake.llm.training import Saveable, labelled_sample, logistic, logistic_loss, minimise
 from hygrolake.sources.scratch import scratch_scope
 
 # N-grams have from three to this many characters.
@@ -35,7 +35,7 @@ _PRIOR_SIGNS = np.array([1, -1, -1, -1, -1])
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Saveable):
     """The log-odds of a text are `bias` plus the `weights` of the hash `slots` in which it has an n-gram."""
 
     slots: np.ndarray

@@ -1,10 +1,12 @@
-"""What the classifiers share: a bounded sample of labelled texts, and fitting by logistic loss."""
+"""What the classifiers share: a bounded sample of labelled texts, fitting by logistic loss, and saving."""
 
 from collections import deque
 from collections.abc import Callable
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.llm.corpus import valid_text
@@ -15,6 +17,20 @@ from hygrolake.sources.scratch import materialize
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+class Saveable:
+    """A dataclass of numbers and arrays that one job trains and others use."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` wrote."""
+        stored = spark.read.parquet(path).toArrow()
+        return cls(**{name: stored[name].to_numpy()[0] for name in stored.column_names})
+
+
 @stored_result
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` labelled documents, chosen by a hash of the id.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hygrolake.llm import queries
-from hygrolake.llm.quality import QualityModel, good_documents, judge
+from hygrolake.llm.quality import FEATURES, QualityModel, good_documents, judge
 from hygrolake.llm.toxicity import ToxicityModel, _count_texts
 from hygrolake.llm.training import labelled_sample, minimise
 from tests.llm.samples import bag, documents, frame, keeps_other_columns, odd_rows, prose
@@ -73,6 +73,20 @@ def test_one_insult_is_found_at_the_end_of_a_very_long_text(spark, toxicity):
     assert len({row.score for row in scored if not row.text}) == 1
 
 
+def test_saved_models_score_as_before(spark, tmp_path):
+    docs = documents(spark, [(1, insulting(1, 300)), (2, None)])
+    slots = np.arange(0, 1 << 22, 128)
+    models = [
+        (ToxicityModel(slots, np.sin(slots), -1.0), ToxicityModel.score),
+        (ToxicityModel(slots[:0], np.empty(0), -2.0), ToxicityModel.score),
+        (QualityModel(np.sin(np.arange(len(FEATURES))), 0.5), QualityModel.with_merit),
+    ]
+    for number, (model, apply) in enumerate(models):
+        model.save(spark, f"{tmp_path}/{number}")
+        loaded = type(model).load(spark, f"{tmp_path}/{number}")
+        assert bag(apply(loaded, docs), "*") == bag(apply(model, docs), "*")
+
+
 def test_a_very_long_text_counts_once_for_each_of_its_ngrams():
     (counts,) = _count_texts([pa.record_batch({"label": [1, 1, 0], "text": ["Ab " * 200_000, "ab.", "ab"]})])
     assert counts.drop_columns("slot").to_pydict() == {"clean": [1] * 3, "toxic": [2] * 3}
