@@ -1,9 +1,11 @@
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from hygrolake import runtime
 from tests.llm.samples import documents, frame, keeps_other_columns, odd_rows, prose
 
 PASSAGE = prose(500, 60, words_per_line=60)
@@ -64,3 +66,31 @@ def test_the_whole_run_packs_what_is_left(spark, folder):
 
     assert Counter(row.doc_id for row in pieces) == Counter([*range(100), 201, 203, 204])
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 2048 for row in pieces)
+
+
+def test_a_stopped_run_goes_on_from_its_last_stage_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    calls, conditions = [], ["assert_true(doc_id < 0, 'stopped') IS NULL"]
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        pieces = docs.where(conditions.pop() if conditions else "true")
+        return pieces.selectExpr("doc_id", "0 AS sequence_id", "doc_id AS offset", "1 AS length", "binary(text) AS ids")
+
+    def sequences(output):
+        corpus_pipeline.main([f"--data={tmp_path}", f"--work={tmp_path}/work", f"--output={tmp_path}/{output}"])
+        return pq.read_table(tmp_path / output)["ids"].to_pylist()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    monkeypatch.setattr(runtime, "session", lambda name: spark)
+    pq.write_table(pa.table({"doc_id": [0], "quality": [1]}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"doc_id": [0], "text": ["aaaa"]}), tmp_path / "documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        sequences("failed")
+    assert sequences("resumed") == [b"aaaa"] and calls == ["first", "second", "second"]
+
+    pq.write_table(pa.table({"doc_id": [0, 1], "text": ["aaaa", "bbbb"]}), tmp_path / "documents.parquet")
+    assert sequences("changed") == [b"aaaabbbb"] and calls[3:] == ["first", "second"]
