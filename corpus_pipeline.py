@@ -5,15 +5,20 @@ the last return the columns that they were given, whatever their names. Odd rows
 `hygrolake.llm.corpus` and each operator say, and a table without rows passes through every stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrolake import runtime
 from hygrolake.llm import line_dedup, near_dedup, packing, quality, queries, substring_dedup
 from hygrolake.llm.corpus import kept_documents
+from hygrolake.llm.restarts import stored_once, version_of
 from hygrolake.llm.spans import trimmed_documents
 from hygrolake.llm.tokens import token_pieces
-from hygrolake.sources.scratch import new_folder, scratch_scope
-from hygrolake.sources.storage import store
+from hygrolake.sources.scratch import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +73,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs, folder = queries.table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back.
+
+    Results go to a new folder inside the cluster's shared one, unless a `work_dir` is given. A run then
+    reuses the stages that an earlier one finished there, as long as documents and labels are unchanged.
+    Changed code or another tokenizer need a new `work_dir`.
+    """
+    inputs = [f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet"]
+    folder = f"{work_dir}/{version_of(spark, inputs)}" if work_dir else new_folder(spark, "corpus")
+    docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and store one row of token ids for each sequence."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--work", help="shared folder for the stages' results, from which a stopped run goes on")
+    options = parser.parse_args(arguments)
+    pieces = run(runtime.session("hygrolake corpus"), options.data, options.work)
+    packing.sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
