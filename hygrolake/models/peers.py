@@ -3,33 +3,28 @@
 Nothing says where a sensor hangs, but the humidity of neighbours rises and falls on the same days.
 Each day is therefore one band of a locality-sensitive hash: sensors share a bucket if they agree on
 whether some of the last days, drawn anew for each band, brought a rise. A larger fleet starts with
-more of those bits, and a crowded bucket is split by further ones, so buckets stay small at any size.
+more of those bits. All sensors of a bucket are compared, however many share their weather.
 """
 
 import random
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hygrolake.operators.joins import by_size, shuffled
-from hygrolake.operators.ranking import top
+from hygrolake.operators.joins import shuffled
 from hygrolake.sources.scratch import materialize
 
 PAIR = ["sensor_id", "peer_id"]
 
-# Bands draw their bits from this many days, and buckets hold about BUCKET_SIZE sensors at most.
+# Bands draw their bits from this many days.
 PATTERN_DAYS = 27
-BUCKET_SIZE = 16
 
 # Sensors of one bucket are candidates if they agree on this share of the rises that both had data for
-# in the last COMPARED_DAYS. Each sensor is then tried against its BEST_CANDIDATES.
+# in the last COMPARED_DAYS.
 COMPARED_DAYS = 63
 MIN_AGREEMENT = 0.72
-BEST_CANDIDATES = 8
 
 _BAND_DRAWS = 101
-_BITS_PER_SPLIT = 4
 
 # Peers have this many days in common, and their daily changes correlate about this well.
 MIN_COMMON_DAYS = 28
@@ -56,7 +51,7 @@ def peer_departures(means: DataFrame) -> DataFrame:
 
 
 def _candidates(means: DataFrame) -> DataFrame:
-    """The pairs in which one sensor is among those that the other agrees with most often and best."""
+    """All pairs that share a bucket and agree on enough of their rises."""
     patterns = materialize(_patterns(means))
     members = F.collect_list(F.struct("sensor_id", "rises", "known")).alias("members")
     buckets = _in_buckets(patterns).groupBy("bucket").agg(members).where(F.size("members") > 1)
@@ -66,13 +61,8 @@ def _candidates(means: DataFrame) -> DataFrame:
     differing = F.col("one.rises").bitwiseXOR(F.col("other.rises")).bitwiseAND(both_known)
     compared, against = F.bit_count(both_known), F.bit_count(differing)
     own, other = F.col("one.sensor_id"), F.col("other.sensor_id")
-    scored = (
-        met.where((own != other) & (against <= (1 - MIN_AGREEMENT) * compared))
-        .groupBy(own.alias("sensor_id"), other.alias("peer_id"))
-        .agg(F.sum(compared - 2 * against).alias("evidence"))
-    )
-    best = top(scored, ["sensor_id"], [F.desc("evidence"), F.xxhash64(*PAIR)], BEST_CANDIDATES)
-    return best.select(F.greatest(*PAIR).alias("sensor_id"), F.least(*PAIR).alias("peer_id")).distinct()
+    agreeing = met.where((own > other) & (against <= (1 - MIN_AGREEMENT) * compared))
+    return agreeing.select(own.alias("sensor_id"), other.alias("peer_id")).distinct()
 
 
 def _patterns(means: DataFrame) -> DataFrame:
@@ -98,22 +88,10 @@ def _patterns(means: DataFrame) -> DataFrame:
 
 
 def _in_buckets(patterns: DataFrame) -> DataFrame:
-    """Add the `bucket` with the fewest bits that is not crowded. A crowd that agrees in all is dealt out evenly."""
+    """Add the `bucket` of each day's band."""
     fleet_size = patterns.groupBy("number").count().agg(F.max("count")).first()[0] or 0
     fewest_bits = max(6, fleet_size.bit_length() - 1)
     shuffles = [random.Random(draw).sample(range(PATTERN_DAYS), PATTERN_DAYS) for draw in range(_BAND_DRAWS)]
-    widths = [*range(fewest_bits, PATTERN_DAYS, _BITS_PER_SPLIT), PATTERN_DAYS]
-    placed, rows = [], patterns
-    for bits in widths:
-        masks = F.lit([sum(1 << day for day in days[:bits]) for days in shuffles])
-        band = F.col("pattern").bitwiseAND(F.get(masks, F.pmod("number", F.lit(_BAND_DRAWS))))
-        rows = rows.drop("count").withColumn("bucket", F.xxhash64("number", F.lit(bits), band))
-        crowded = materialize(rows.groupBy("bucket").count().where(F.col("count") > BUCKET_SIZE))
-        crowded_count = crowded.count()
-        sized = rows.join(by_size(crowded, crowded_count), "bucket", "left")
-        placed.append(sized.where(F.isnull("count")))
-        if not crowded_count:
-            return reduce(DataFrame.unionByName, placed)
-        rows = materialize(sized.where(F.isnotnull("count")))
-    part = F.pmod(F.xxhash64("sensor_id", "number"), F.ceil(2 * F.col("count") / BUCKET_SIZE))
-    return reduce(DataFrame.unionByName, placed, rows.withColumn("bucket", F.xxhash64("bucket", part)))
+    masks = F.lit([sum(1 << day for day in days[:fewest_bits]) for days in shuffles])
+    band = F.col("pattern").bitwiseAND(F.get(masks, F.pmod("number", F.lit(_BAND_DRAWS))))
+    return patterns.withColumn("bucket", F.xxhash64("number", F.lit(fewest_bits), band))

@@ -132,7 +132,26 @@ def test_nearly_every_sensor_finds_a_true_peer_in_a_fleet_of_any_size(spark, tmp
     pairs = np.array(departures.select(*peers.PAIR).distinct().collect())
     true_pairs = pairs[pairs[:, 0] // per_town == pairs[:, 1] // per_town]
     assert len(np.unique(true_pairs)) >= 0.99 * sensors
-    assert 0.99 * len(pairs) <= len(true_pairs) <= peers.BEST_CANDIDATES * sensors
+    assert len(true_pairs) >= 0.99 * max(len(pairs), sensors * (per_town - 1) / 2)
+
+
+def daily_means(spark, humidity):
+    """Rows from a matrix of sensors by days, in which NaN is a day without readings."""
+    sensor, day = np.nonzero(~np.isnan(humidity))
+    means = {"sensor_id": sensor, "day": np.datetime64("2024-01-01") + day, "humidity": humidity[sensor, day]}
+    return spark.createDataFrame(pa.table(means))
+
+
+def test_all_sensors_of_a_large_site_vote_so_a_drifting_third_is_outvoted(spark):
+    chance, sensors, days = np.random.default_rng(1), 60, 120
+    humidity = chance.normal(chance.normal(50, 5, days), 1.2, (sensors, days))
+    humidity[::3] += 0.1 * np.maximum(0, np.arange(days) - 40)
+
+    found = drift.sensor_drift(daily_means(spark, humidity).withColumnRenamed("humidity", "humidity_avg")).collect()
+
+    flagged = {row.sensor_id for row in found if row.status in ("drifting", "suspect")}
+    misjudged = flagged ^ set(range(0, sensors, 3))
+    assert (sum(row.peer_count for row in found), len(misjudged)) == (sensors * (sensors - 1), 0)
 
 
 def test_recall_and_precision_for_drifts_planted_in_the_sample_readings(spark, data_root):
