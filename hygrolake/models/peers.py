@@ -1,97 +1,109 @@
 """Finding the sensors that share their weather, from their readings alone.
 
 Nothing says where a sensor hangs, but the humidity of neighbours rises and falls on the same days.
-Each day is therefore one band of a locality-sensitive hash: sensors share a bucket if they agree on
-whether some of the last days, drawn anew for each band, brought a rise. A larger fleet starts with
-more of those bits. All sensors of a bucket are compared, however many share their weather.
+The search is exact, so whether two sensors are peers depends on those two alone. Sensors are dealt
+into blocks, and a task holds one tile of two blocks at a time. There, matrix products rule out pairs
+that cannot be peers, and the others are tested day by day. Only peers leave the task.
+
+The size of a tile is bounded, but the number of tiles grows with the square of the fleet.
 """
 
-import random
+import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hygrolake.operators.joins import shuffled
 from hygrolake.sources.scratch import materialize
 
 PAIR = ["sensor_id", "peer_id"]
 
-# Bands draw their bits from this many days.
-PATTERN_DAYS = 27
-
-# Sensors of one bucket are candidates if they agree on this share of the rises that both had data for
-# in the last COMPARED_DAYS.
-COMPARED_DAYS = 63
-MIN_AGREEMENT = 0.72
-
-_BAND_DRAWS = 101
-
 # Peers have this many days in common, and their daily changes correlate about this well.
 MIN_COMMON_DAYS = 28
 MIN_CORRELATION = 0.75
 
+# Blocks hold about this many sensors at most. That only decides how the work is spread.
+_BLOCK_SENSORS = 1024
+_TILES_PER_TASK = 2
+
+# Keeps rounding in the matrix products from ruling out a pair on the limit.
+_ROUNDING = 1e-9
+
 
 def peer_departures(means: DataFrame) -> DataFrame:
     """For each pair of peers and each day that they share, the `departure` of the sensor's mean from the peer's.
 
-    `means` are rows of `sensor_id`, `day` and `humidity`, and should be stored. A pair occurs in one direction.
+    `means` are rows of `sensor_id`, `day` and `humidity`. A pair occurs once, with the lower id as the peer.
     """
-    of_peer = means.select(F.col("sensor_id").alias("peer_id"), "day", F.col("humidity").alias("peer_humidity"))
-    common_days = _candidates(means).join(shuffled(means), "sensor_id").join(shuffled(of_peer), ["peer_id", "day"])
+    history = F.collect_list(F.struct(F.unix_date("day").alias("day"), "humidity")).alias("history")
+    histories = materialize(means.groupBy("sensor_id").agg(history).where(F.size("history") >= MIN_COMMON_DAYS))
 
-    pair = Window.partitionBy(*PAIR)
-    own, other = (F.col(name) - F.lag(name).over(pair.orderBy("day")) for name in ("humidity", "peer_humidity"))
-    moves_alike = F.sum("shared_change").over(pair) > MIN_CORRELATION * F.sum("all_change").over(pair)
+    tasks = int(means.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(math.ceil(histories.count() / _BLOCK_SENSORS), math.isqrt(2 * _TILES_PER_TASK * tasks))
     return (
-        common_days.withColumns({"shared_change": 2 * own * other, "all_change": own**2 + other**2})
-        .withColumn("are_peers", moves_alike & (F.count("*").over(pair) >= MIN_COMMON_DAYS))
-        .where("are_peers")
-        .select(*PAIR, "day", (F.col("humidity") - F.col("peer_humidity")).alias("departure"))
+        histories.withColumn("block", F.pmod(F.xxhash64("sensor_id"), F.lit(blocks)))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", F.least("block", "other_block") * blocks + F.greatest("block", "other_block"))
+        .repartition(tasks, "tile")
+        .groupBy("tile")
+        .applyInArrow(_departures_in_tile, "sensor_id bigint, peer_id bigint, day date, departure double")
     )
 
 
-def _candidates(means: DataFrame) -> DataFrame:
-    """All pairs that share a bucket and agree on enough of their rises."""
-    patterns = materialize(_patterns(means))
-    members = F.collect_list(F.struct("sensor_id", "rises", "known")).alias("members")
-    buckets = _in_buckets(patterns).groupBy("bucket").agg(members).where(F.size("members") > 1)
-    met = buckets.withColumn("one", F.explode("members")).select("one", F.explode("members").alias("other"))
-
-    both_known = F.col("one.known").bitwiseAND(F.col("other.known"))
-    differing = F.col("one.rises").bitwiseXOR(F.col("other.rises")).bitwiseAND(both_known)
-    compared, against = F.bit_count(both_known), F.bit_count(differing)
-    own, other = F.col("one.sensor_id"), F.col("other.sensor_id")
-    agreeing = met.where((own > other) & (against <= (1 - MIN_AGREEMENT) * compared))
-    return agreeing.select(own.alias("sensor_id"), other.alias("peer_id")).distinct()
-
-
-def _patterns(means: DataFrame) -> DataFrame:
-    """For each day on which a sensor has enough history, bit sets of the recent days with data and with a rise."""
-    by_day, number = Window.partitionBy("sensor_id").orderBy("number"), F.col("number")
-
-    def recent(flag: Column, days: int) -> Column:
-        bit = F.when(flag, F.expr(f"shiftleft(1L, pmod(number, {days}))"))
-        frames = (by_day.rangeBetween(Window.unboundedPreceding, -back) for back in (0, days))
-        so_far, earlier = map(F.bit_xor(bit).over, frames)
-        return F.zeroifnull(so_far).bitwiseXOR(F.zeroifnull(earlier))
-
-    rose = F.when(F.lag(number).over(by_day) == number - 1, F.col("humidity") > F.lag("humidity").over(by_day))
-    days = means.withColumn("number", F.unix_date("day")).withColumn("rose", rose)
-    patterns = days.select(
-        "sensor_id",
-        "number",
-        recent(F.col("rose"), PATTERN_DAYS).alias("pattern"),
-        recent(F.col("rose"), COMPARED_DAYS).alias("rises"),
-        recent(F.isnotnull("rose"), COMPARED_DAYS).alias("known"),
-    )
-    return patterns.where(F.bit_count("known") >= PATTERN_DAYS)
+def _departures_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The departures of the peers between two blocks, or within one."""
+    tile = pa.Table.from_batches(list(batches))
+    ids, block, other_block = (tile[name].to_numpy().astype(np.int64) for name in ("sensor_id", "block", "other_block"))
+    days, humidity = _by_day(tile["history"].combine_chunks())
+
+    left, right = np.flatnonzero(block <= other_block), np.flatnonzero(block >= other_block)
+    possible = _may_be_peers(humidity[left], humidity[right])
+    if block[0] == other_block[0]:
+        possible = np.triu(possible, 1)
+    for row in np.flatnonzero(possible.any(axis=1)):
+        own, others = left[row], right[possible[row]]
+        peers = others[_move_alike(humidity[own], humidity[others])]
+        nth, day = np.nonzero(~np.isnan(humidity[own] + humidity[peers]))
+        if len(day):
+            other = peers[nth]
+            sensor, peer = np.where(ids[own] > ids[other], own, other), np.where(ids[own] > ids[other], other, own)
+            columns = [ids[sensor], ids[peer], days.take(day), humidity[sensor, day] - humidity[peer, day]]
+            yield pa.record_batch(columns, [*PAIR, "day", "departure"])
+
+
+def _by_day(histories: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The days that occur, in order, and the humidities as a matrix of sensors by days, with NaN for none."""
+    day, value = (field.to_numpy(zero_copy_only=False) for field in histories.flatten().flatten())
+    days, column = np.unique(day, return_inverse=True)
+    humidity = np.full((len(histories), len(days)), np.nan)
+    humidity[histories.value_parent_indices().to_numpy(), column] = value
+    return pa.array(days, pa.date32()), humidity
+
+
+def _may_be_peers(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of rows, whether it has enough days in common and could pass `_move_alike`.
+
+    Changes a and b add 2ab - r(a² + b²) to a sum that must be positive, where r is the least correlation.
+    Changes between adjacent days are summed exactly. One across a gap adds (1/r - r)a² at most, and
+    likewise for b, and no change exceeds its sensor's range.
+    """
+
+    def parts(humidity: np.ndarray) -> tuple[np.ndarray, ...]:
+        change, span = np.diff(humidity), np.fmax.reduce(humidity, axis=1) - np.fmin.reduce(humidity, axis=1)
+        return 1.0 - np.isnan(humidity), 1.0 - np.isnan(change), np.nan_to_num(change), span**2
+
+    (days_a, steps_a, a, most_a), (days_b, steps_b, b, most_b) = parts(left), parts(right)
+    common_days, r = days_a @ days_b.T, MIN_CORRELATION - _ROUNDING
+    gaps = common_days - 1 - steps_a @ steps_b.T
+    adjacent = np.hstack([2 * a, -r * a**2, -r * steps_a]) @ np.hstack([b, steps_b, b**2]).T
+    return (common_days >= MIN_COMMON_DAYS) & (adjacent + gaps * (1 / r - r) * np.minimum.outer(most_a, most_b) > 0)
 
 
-def _in_buckets(patterns: DataFrame) -> DataFrame:
-    """Add the `bucket` of each day's band."""
-    fleet_size = patterns.groupBy("number").count().agg(F.max("count")).first()[0] or 0
-    fewest_bits = max(6, fleet_size.bit_length() - 1)
-    shuffles = [random.Random(draw).sample(range(PATTERN_DAYS), PATTERN_DAYS) for draw in range(_BAND_DRAWS)]
-    masks = F.lit([sum(1 << day for day in days[:fewest_bits]) for days in shuffles])
-    band = F.col("pattern").bitwiseAND(F.get(masks, F.pmod("number", F.lit(_BAND_DRAWS))))
-    return patterns.withColumn("bucket", F.xxhash64("number", F.lit(fewest_bits), band))
+def _move_alike(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of the other sensors, whether its changes from one common day to the next correlate with `own`."""
+    other, day = np.nonzero(~np.isnan(own + others))
+    a, b = (np.diff(values) * (np.diff(other) == 0) for values in (own[day], others[other, day]))
+    shared_change, all_change = (np.bincount(other[1:], terms, len(others)) for terms in (2 * a * b, a**2 + b**2))
+    return shared_change > MIN_CORRELATION * all_change

@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from itertools import combinations
 from statistics import fmean, mean, pvariance
 
 import numpy as np
@@ -132,7 +133,7 @@ def test_nearly_every_sensor_finds_a_true_peer_in_a_fleet_of_any_size(spark, tmp
     pairs = np.array(departures.select(*peers.PAIR).distinct().collect())
     true_pairs = pairs[pairs[:, 0] // per_town == pairs[:, 1] // per_town]
     assert len(np.unique(true_pairs)) >= 0.99 * sensors
-    assert len(true_pairs) >= 0.99 * max(len(pairs), sensors * (per_town - 1) / 2)
+    assert 0.99 * len(pairs) <= len(true_pairs) == sensors * (per_town - 1) // 2
 
 
 def daily_means(spark, humidity):
@@ -154,6 +155,55 @@ def test_all_sensors_of_a_large_site_vote_so_a_drifting_third_is_outvoted(spark)
     assert (sum(row.peer_count for row in found), len(misjudged)) == (sensors * (sensors - 1), 0)
 
 
+def peers_by_hand(humidity):
+    for peer_id, sensor_id in combinations(range(len(humidity)), 2):
+        both = humidity[[sensor_id, peer_id]]
+        both = both[:, ~np.isnan(both).any(axis=0)]
+        own, other = np.diff(both)
+        moves_alike = 2 * own @ other > peers.MIN_CORRELATION * (own @ own + other @ other)
+        if moves_alike and both.shape[1] >= peers.MIN_COMMON_DAYS:
+            yield sensor_id, peer_id
+
+
+def towns_of_three(seed, sensors, days):
+    """Humidities whose daily changes correlate by 0.8 within a town."""
+    chance = np.random.default_rng(seed)
+    return chance.normal(chance.normal(50, 4, (sensors // 3, days)).repeat(3, axis=0), 2)
+
+
+@pytest.mark.parametrize("sensors", [90, 18_000])
+@pytest.mark.parametrize("days", [peers.MIN_COMMON_DAYS, 40])
+def test_peers_near_the_limits_are_found_whatever_else_is_in_the_fleet(spark, sensors, days):
+    watched = towns_of_three(2, 90, days)
+    means = daily_means(spark, np.vstack([watched, towns_of_three(3, sensors - 90, days)]))
+
+    found = peers.peer_departures(means).where("sensor_id < 90").select(*peers.PAIR).distinct().collect()
+
+    expected = set(peers_by_hand(watched))
+    assert len(found) == len(expected) > 45
+    assert set(map(tuple, found)) == expected
+
+
+def test_peers_with_missing_days_equal_trying_every_pair_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(peers, "_BLOCK_SENSORS", 7)
+    chance, humidity = np.random.default_rng(4), towns_of_three(5, 90, 50)
+    humidity[:60][chance.random((60, 50)) < 0.2] = np.nan
+    humidity[-2:] = 50
+    # Sensors of two towns that move alike only by their common jump across an outage.
+    humidity[[60, 63], 20:] += np.where(np.arange(30) < 5, np.nan, 90)
+
+    found = peers.peer_departures(daily_means(spark, humidity)).collect()
+
+    pairs = set(peers_by_hand(humidity))
+    assert (63, 60) in pairs
+    assert sorted(map(tuple, found)) == [
+        (sensor_id, peer_id, date(2024, 1, 1) + number * DAY, departure)
+        for sensor_id, peer_id in sorted(pairs)
+        for number, departure in enumerate(humidity[sensor_id] - humidity[peer_id])
+        if not np.isnan(departure)
+    ]
+
+
 def test_recall_and_precision_for_drifts_planted_in_the_sample_readings(spark, data_root):
     readings = snapshot.readings(spark, str(data_root / "sf0.1"))
     histories = marts.daily_summary(staging.stage(readings)).groupBy("sensor_id")
