@@ -1,8 +1,9 @@
 """Removing blocks of lines that the corpus repeats, such as footers, notices and quoted passages.
 
 A chunk of lines ends where a rolling hash over the hashes of the last few lines says so. Lines that
-are added or lost earlier in a document therefore do not move the later boundaries, and a repeated
-block is cut the same way wherever it stands.
+are added or lost earlier in a document therefore seldom move the later boundaries. A short block, or
+the edge of a long one, can still share its chunk with a document's own lines. Every run of as many
+lines as the shortest chunk is therefore compared too, so a repeated block goes whole wherever it stands.
 """
 
 from collections.abc import Iterator
@@ -44,12 +45,15 @@ class LineChunking:
 
     def chunks(self, text: bytes) -> list[tuple[int, int]]:
         """Where each chunk starts and stops, in bytes and without its last line feed."""
-        lines = text.split(b"\n")
-        starts = accumulate((len(line) + 1 for line in lines), initial=0)
-        filled = [(start, line) for start, line in zip(starts, lines) if line.strip()]
-        bounds = self._boundaries([xxh3_64_intdigest(line) for _, line in filled])
-        stops = [start + len(line) for start, line in filled]
-        return [(filled[first][0], stops[end - 1]) for first, end in pairwise(bounds)]
+        lines = _filled_lines(text)
+        bounds = self._boundaries([xxh3_64_intdigest(text[start:stop]) for start, stop in lines])
+        return [(lines[first][0], lines[end - 1][1]) for first, end in pairwise(bounds)]
+
+    def blocks(self, text: bytes) -> list[tuple[int, int]]:
+        """All spans that are compared, in order: the chunks, and every run of `min_lines` lines."""
+        lines = _filled_lines(text)
+        runs = [(start, stop) for (start, _), (_, stop) in zip(lines, lines[self.min_lines - 1 :])]
+        return sorted({*self.chunks(text), *runs})
 
     def _boundaries(self, hashes: list[int]) -> list[int]:
         bounds, rolling, leaving = [0], 0, pow(_BASE, self.window, _MODULUS)
@@ -64,26 +68,32 @@ class LineChunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
-    """All rows, without the chunks that occur earlier in the corpus, and with the columns of `spans.remove_spans`.
+    """All rows, without the blocks that occur earlier in the corpus, and with the columns of `spans.remove_spans`.
 
-    The first occurrence stays: by `doc_id`, then by place in the text. Texts that are null, empty or
-    shorter than a chunk stay as they are. Repeated rows are one document and get the same result.
+    Each line's first occurrence stays: by `doc_id`, then by place in the text. Texts that are null, empty
+    or shorter than a chunk stay as they are. Repeated rows are one document and get the same result.
     """
     return remove_spans(docs, repeated_chunks(docs, chunking))
 
 
 @stored_result
 def repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
-    """The spans of the chunks whose bytes equal an earlier chunk's, each with its closing line feed.
+    """The spans of the blocks whose bytes equal an earlier block's, each with its closing line feed.
 
-    Digests only pick the chunks that are worth comparing; the bytes decide.
+    They may overlap. Digests only pick the blocks that are worth comparing; the bytes decide.
     """
     chunks = materialize(_chunks(docs, chunking))
     frequent = materialize(chunks.groupBy("digest").count().where(F.col("count") > 1))
     suspects = materialize(with_content(chunks.join(shuffled(frequent), "digest", "left_semi").drop("digest"), docs))
-    place = [*KEY, "start"]
+    place = [*KEY, "start", "stop"]
     firsts = suspects.groupBy("content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    return suspects.join(shuffled(firsts), place, "left_anti").select(*place, (F.col("stop") + 1).alias("stop"))
+    return suspects.join(shuffled(firsts), place, "left_anti").select(*place).withColumn("stop", F.col("stop") + 1)
+
+
+def _filled_lines(text: bytes) -> list[tuple[int, int]]:
+    lines = text.split(b"\n")
+    starts = accumulate((len(line) + 1 for line in lines), initial=0)
+    return [(start, start + len(line)) for start, line in zip(starts, lines) if line.strip()]
 
 
 def _digest(chunk: bytes) -> int:
@@ -98,7 +108,7 @@ def _chunks(docs: DataFrame, chunking: LineChunking) -> DataFrame:
             found = [
                 (*key, start, stop, _digest(text[start:stop]))
                 for *key, text in zip(*batch.to_pydict().values())
-                for start, stop in chunking.chunks(text)
+                for start, stop in chunking.blocks(text)
             ]
             if found:
                 yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], names)

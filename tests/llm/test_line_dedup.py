@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -14,7 +15,9 @@ def brute_force(rows, chunking=LineChunking()):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: nulls_last(row[0])):
         data, removed = (text or "").encode(), set()
-        for start, stop in chunking.chunks(data):
+        lines = [line.span() for line in re.finditer(rb"[^\n]+", data) if line[0].strip()]
+        runs = [(first[0], last[1]) for first, last in zip(lines, lines[chunking.min_lines - 1 :])]
+        for start, stop in sorted({*chunking.chunks(data), *runs}):
             if data[start:stop] in seen:
                 removed.update(range(start, min(stop + 1, len(data))))
             seen.add(data[start:stop])
@@ -42,6 +45,18 @@ def test_a_shared_block_goes_wherever_it_stands_and_own_lines_stay(spark):
         assert len(left & notice) <= len(notice) / 4
 
 
+@pytest.mark.parametrize("size", [2, 3, 40])
+def test_a_block_goes_whole_as_header_footer_or_between_own_lines(spark, size):
+    block = [f"shared line {number}" for number in range(size)]
+    own = [[f"line {number} of text {doc_id}" for number in range(5)] for doc_id in range(30)]
+    rows = [(at, "\n".join(lines[: at % 6] + block + lines[at % 6 :])) for at, lines in enumerate(own)]
+
+    cleaned = dict(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect())
+
+    assert cleaned[0] == rows[0][1]
+    assert [cleaned[doc_id].splitlines() for doc_id in range(1, 30)] == own[1:]
+
+
 def test_a_copy_goes_whole_but_a_single_shared_line_stays(spark):
     rows = [(1, "first\nsecond\nthird"), (2, "first\nsecond\nthird"), (3, "other\nsecond\nlast"), (4, "second")]
     cleaned = remove_repeated_chunks(documents(spark, rows))
