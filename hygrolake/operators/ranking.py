@@ -1,11 +1,14 @@
 """The first rows of each group."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hygrolake import runtime
 from hygrolake.functions.columns import ColumnOrName
+from hygrolake.operators.skew import sampled
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
@@ -20,3 +23,20 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], lim
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Drop repeated keys. Unlike `dropDuplicates`, it says which row stays: the first in `order`."""
     return top(rows, keys, order, 1).drop("rank")
+
+
+def first_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like `first_per_key`, by a single shuffle that also leaves each task with one sorted range of the keys.
+
+    `rows` is sampled twice, so it should be cheap to read. A range cannot divide a key, so the keys
+    with too many rows for one task lose their repeats beforehand.
+    """
+    digest = F.xxhash64(*keys)
+    with sampled(rows.select(*keys)) as sample:
+        tasks = runtime.sorting_tasks(rows.sparkSession, sample.table_rows)
+        digests = replace(sample, rows=sample.rows.select(digest.alias("digest")))
+        crowds = [crowd.digest for crowd in digests.frequent("digest")] if tasks > 1 else []
+    if crowds:
+        is_crowded = digest.isin(crowds)
+        rows = rows.where(~is_crowded).unionByName(first_per_key(rows.where(is_crowded), keys, order))
+    return first_per_key(rows.repartitionByRange(tasks, *keys), keys, order)

@@ -15,7 +15,7 @@ _BLOCKS_OF_A_FREQUENT_VALUE = 4
 
 @dataclass(frozen=True)
 class Sample:
-    """A sample in which `per_block` rows stand for one block of the table.
+    """A sample in which `per_block` rows stand for one block of a table of about `table_rows` rows.
 
     `runtime.block_rows` bounds the blocks under any setting, and so the sample, to a million rows.
     It stays in Spark, and only ever decides how work is spread, so results do not depend on it.
@@ -23,6 +23,7 @@ class Sample:
 
     rows: DataFrame
     per_block: int
+    table_rows: int
 
     @property
     def crowd(self) -> int:
@@ -47,9 +48,10 @@ def sampled(rows: DataFrame, row_count: int | None = None) -> Iterator[Sample]:
         share = min(1.0, _SAMPLES_PER_BLOCK / runtime.block_rows(spark, 0))
         rows = rows.sample(share, seed=1).persist()
     try:
-        block_rows = runtime.block_rows(spark, int(rows.count() / share) if row_count is None else row_count)
+        table_rows = int(rows.count() / share) if row_count is None else row_count
+        block_rows = runtime.block_rows(spark, table_rows)
         per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-        yield Sample(rows.sample(min(1.0, per_block / block_rows / share), seed=1 << 32), per_block)
+        yield Sample(rows.sample(min(1.0, per_block / block_rows / share), seed=1 << 32), per_block, table_rows)
     finally:
         if row_count is None:
             rows.unpersist()

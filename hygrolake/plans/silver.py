@@ -7,7 +7,7 @@ line number wins. Rows from the readings table or its export only fill instants
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake.functions.measures import nan_to_null
@@ -21,7 +21,7 @@ from hygrolake.sources.logger_stores import LoggerStores, parsed_once, quarantin
 from hygrolake.sources.marks import SILVER_FIELD, Progress, advance, last_keys
 from hygrolake.sources.partitioned import MONTH_FOLDERS, PartitionedTable
 from hygrolake.sources.scratch import materialize, scratch_scope
-from hygrolake.sources.storage import column_names, empty
+from hygrolake.sources.storage import column_names, in_even_tasks
 from hygrolake.sources.tables import MEASURES
 
 log = logging.getLogger(__name__)
@@ -44,21 +44,9 @@ def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SCHEMA, sort_by=("sensor_id", "read_at"), bucket_by="hash(sensor_id)")
 
 
-def first_lines(good: DataFrame, others: DataFrame | None = None) -> DataFrame:
-    """Silver rows from the good lines of logger files, competing with `others` if there are any."""
-    rows = good.withColumn("origin", F.lit(FROM_BRONZE))
-    if others is not None:
-        rows = rows.unionByName(others, allowMissingColumns=True)
-    order = [F.asc_nulls_last("object_key"), "line_no"]
-    return first_per_key(rows, [*_INSTANT, *MONTH_FOLDERS], order).drop("line_no")
-
-
-def first_arrivals(readings: DataFrame, origin: str) -> DataFrame:
-    """Silver rows from readings with an `inserted_at`; of several for one instant, the first to arrive."""
-    filed = _filed(readings).withColumns({name: nan_to_null(name) for name in MEASURES})
-    first = first_per_key(filed, [*_INSTANT, *MONTH_FOLDERS], ["inserted_at", *map(F.asc_nulls_last, MEASURES)])
-    rows = first.withColumns({"object_key": F.lit(None).cast("string"), "origin": F.lit(origin)})
-    return rows.select(*column_names(SCHEMA))
+def first_lines(good: DataFrame) -> DataFrame:
+    """Silver rows from the good lines of logger files."""
+    return first_per_key(_candidates(good), [*_INSTANT, *MONTH_FOLDERS], _line_order()).drop("line_no")
 
 
 def build(
@@ -116,10 +104,14 @@ def merge_new_files(stores: LoggerStores, silver: PartitionedTable, marks: Progr
 
         def merge(stored: DataFrame) -> DataFrame:
             rivals = stored.where(F.col("origin") != FROM_BRONZE).join(rebuilt, SENSOR_MONTH, "left_semi")
-            return first_lines(good, rivals).unionByName(stored.join(rebuilt, SENSOR_MONTH, "left_anti"))
+            return _candidates(good, rivals, stored.join(rebuilt, SENSOR_MONTH, "left_anti"))
 
         run = marks.version() + 1
-        together(silver.spark, lambda: silver.rewrite(affected, merge), lambda: quarantine(bad, quarantine_path, run))
+        together(
+            silver.spark,
+            lambda: silver.rewrite(affected, merge, _line_order()),
+            lambda: quarantine(bad, quarantine_path, run),
+        )
     _mark(affected, marks)
     return affected.select(*SENSOR_MONTH)
 
@@ -132,7 +124,9 @@ def add_lines(good: DataFrame, silver: PartitionedTable) -> None:
 
 def backfill(readings: DataFrame, silver: PartitionedTable, origin: str = FROM_BACKFILL) -> None:
     """Add the readings whose instant silver lacks; of several, the first to arrive. No stored file changes."""
-    silver.insert_missing(_filed(readings), first_arrivals(readings, origin), _INSTANT)
+    with scratch_scope(silver.spark):
+        arrivals = _arrivals(readings, origin)
+        silver.insert_missing(arrivals, arrivals, _INSTANT, _arrival_order())
 
 
 def merge_export(bronze_path: str, silver: PartitionedTable, mark_path: str) -> None:
@@ -149,8 +143,28 @@ def merge_export(bronze_path: str, silver: PartitionedTable, mark_path: str) ->
         merged.save(present)
 
 
-def _filed(readings: DataFrame) -> DataFrame:
-    return with_month_folder(readings.where(F.isnotnull("read_at")), "read_at")
+def _candidates(good: DataFrame, *others: DataFrame) -> DataFrame:
+    """Good lines and the `others` that compete with them for their instants."""
+    rows = good.withColumn("origin", F.lit(FROM_BRONZE))
+    for other in others:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    return rows
+
+
+def _line_order() -> list[Column]:
+    return [F.asc_nulls_last("object_key"), F.asc("line_no")]
+
+
+def _arrivals(readings: DataFrame, origin: str) -> DataFrame:
+    """Readings in silver's columns, with repeats and `inserted_at`. Their source may be slow, and is read once."""
+    timed = readings.where(F.isnotnull("read_at")).select(*_INSTANT, *MEASURES, "inserted_at")
+    filed = materialize(with_month_folder(timed, "read_at").withColumns({name: nan_to_null(name) for name in MEASURES}))
+    rows = in_even_tasks(filed).withColumns({"object_key": F.lit(None).cast("string"), "origin": F.lit(origin)})
+    return rows.select(*column_names(SCHEMA), "inserted_at")
+
+
+def _arrival_order() -> list[Column]:
+    return [F.asc("inserted_at"), *map(F.asc_nulls_last, MEASURES)]
 
 
 def _rebuild(
@@ -160,8 +174,12 @@ def _rebuild(
     quarantine_path: str,
     exported: DataFrame | None = None,
 ) -> None:
-    good, bad = parsed_once(stores.files)
-    filling = empty(silver.spark, SCHEMA) if exported is None else materialize(first_arrivals(exported, FROM_EXPORT))
+    (good, bad), filling = together(
+        silver.spark,
+        lambda: parsed_once(stores.files),
+        lambda: [] if exported is None else [_arrivals(exported, FROM_EXPORT)],
+    )
+    order = _line_order() + (_arrival_order() if filling else [])
     owners = stores.listing.select("sensor_id", F.lit(True).alias("has_store")).distinct()
 
     def with_is_owned(stored: DataFrame) -> DataFrame:
@@ -171,15 +189,15 @@ def _rebuild(
     def merge(stored: DataFrame) -> DataFrame:
         # With a line number, a stored row comes after one that was read from the export again.
         kept = with_is_owned(stored).where(~F.col("is_owned")).drop("is_owned").withColumn("line_no", F.lit(0))
-        return first_lines(good, kept.unionByName(filling, allowMissingColumns=True))
+        return _candidates(good, kept, *filling)
 
     def write() -> None:
         if not exists(silver.spark, silver.path):
-            silver.overwrite(first_lines(good, filling))
+            silver.overwrite(_candidates(good, *filling), order)
             return
         silver.recover()
-        sources = (good, filling, with_is_owned(silver.read()).where("is_owned"))
-        silver.rewrite(reduce(DataFrame.union, (rows.select(*SENSOR_MONTH) for rows in sources)), merge)
+        sources = (good, *filling, with_is_owned(silver.read()).where("is_owned"))
+        silver.rewrite(reduce(DataFrame.union, (rows.select(*SENSOR_MONTH) for rows in sources)), merge, order)
 
     together(silver.spark, write, lambda: quarantine(bad, quarantine_path, marks.version() + 1))
 

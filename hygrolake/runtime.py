@@ -22,6 +22,7 @@ TABLE_BUCKETS = "spark.hygrolake.tableBuckets"
 _BLOCKS_PER_TASK = 8
 MAX_BLOCKS = 32_768
 _MIN_BLOCK_ROWS = 12_500
+_ROWS_SORTED_IN_MEMORY = 1_000_000
 
 
 def session(app_name: str = "hygrolake") -> SparkSession:
@@ -45,6 +46,13 @@ def block_rows(spark: SparkSession, row_count: int) -> int:
     return max(wanted, -(-row_count // MAX_BLOCKS))
 
 
+def sorting_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks sort `row_count` rows: the same number for every core, but at most one for each block."""
+    cores = spark.sparkContext.defaultParallelism
+    per_core = -(-row_count // (cores * _ROWS_SORTED_IN_MEMORY))
+    return max(1, min(cores * per_core, row_count // block_rows(spark, row_count)))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a narrow table that may be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hygrolake.functions.times import with_month_folder
 from hygrolake.sources.files import exists, names_in
 from hygrolake.sources.partitioned import MONTH_FOLDERS, in_ranges
-from hygrolake.sources.storage import appending, empty
+from hygrolake.sources.storage import appending, empty, in_even_tasks
 from hygrolake.sources.tables import MEASURES, SCHEMAS
 
 # Spark's default format would cut times to milliseconds.
@@ -65,7 +65,7 @@ def read(spark: SparkSession, path: str, files: Sequence[str] | None = None) ->
     paths = path if files is None else [f"{path}/{_GLOB_SIGN.sub(_ESCAPED, file)}" for file in files]
     reader = spark.read.schema(_SCHEMA.replace("read_at", "timestamp")).option("basePath", path)
     rows = reader.csv(paths, header=True, enforceSchema=False, mode="FAILFAST")
-    return rows.withColumnRenamed("timestamp", "read_at")
+    return in_even_tasks(rows).withColumnRenamed("timestamp", "read_at")
 
 
 def listing(spark: SparkSession, path: str) -> DataFrame:

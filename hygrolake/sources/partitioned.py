@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hygrolake import runtime
+from hygrolake.functions.columns import ColumnOrName
+from hygrolake.operators.ranking import first_in_ranges
 from hygrolake.sources.files import exists, has_flag, names_in, set_flag
 from hygrolake.sources.scratch import materialize
-from hygrolake.sources.storage import appending, column_names, empty, load, store
+from hygrolake.sources.storage import appending, column_names, empty, in_even_tasks, store
 
 MONTH_FOLDERS = ("year", "month")
 
 _BUCKET = "bucket"
+_IS_STORED = "_is_stored"
 _SMALL_FILE_BYTES = 4 << 20
 
 
@@ -36,6 +39,9 @@ class PartitionedTable:
     `bucket_by` is SQL for an integer whose remainder divides each partition into folders such as
     `bucket=3of8`. An update then reads and writes only the buckets that it touches. A table keeps
     the number of buckets that it was first written with, or none if it had none.
+
+    A write with `first_by` keeps, of the rows that agree in partition and `sort_by`, only the first in
+    that order, which may use columns that are not stored. The shuffle that arranges the files does this too.
     """
 
     spark: SparkSession
@@ -52,7 +58,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other folders are then not even listed."""
         if partitions is None:
-            return load(self.spark, self.path, self.schema)
+            return self._read_folders([""] if exists(self.spark, self.path) else [])
         return self._read_folders(self._existing_folders(partitions))
 
     def read_since(self, rows: DataFrame, column: str) -> DataFrame:
@@ -64,21 +70,31 @@ class PartitionedTable:
         since = F.lit(str(min(least.values()))).cast(rows.schema[column].dataType)
         return self.read(least).where(F.col(column) >= since)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, first_by: Sequence[ColumnOrName] = ()) -> None:
         """Replace the whole table."""
-        self._save(rows, lambda arranged: _overwriting(arranged, "static"), self.path)
+        self._save(rows, lambda arranged: _overwriting(arranged, "static"), self.path, first_by)
 
-    def insert_missing(self, touched: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
+    def insert_missing(
+        self, touched: DataFrame, rows: DataFrame, key: Sequence[str], first_by: Sequence[ColumnOrName] = ()
+    ) -> None:
         """Append the rows whose key is not yet in their partition. Doing it again adds nothing.
 
         `touched` has the partitions and keys of all `rows`, and is cheaper to compute. A key that
         starts with a time spares reading older files. Stored files stay as they are.
         """
+        if first_by and set(key) != set(self.sort_by):
+            raise ValueError(f"With first_by, the key must have the columns of sort_by: {', '.join(self.sort_by)}.")
         if exists(self.spark, self.path):
             self.recover()
             match_on = [*key, *self.partition_by]
-            rows = rows.join(self.read_since(touched, key[0]).select(*match_on).hint("merge"), match_on, "left_anti")
-        self._save(rows, appending, self.path)
+            taken = self.read_since(touched, key[0]).select(*match_on)
+            if first_by:
+                # As in the join, a key with a null matches nothing.
+                rows = rows.unionByName(taken.dropna().withColumn(_IS_STORED, F.lit(True)), allowMissingColumns=True)
+                first_by = [F.desc(_IS_STORED), *first_by]
+            else:
+                rows = rows.join(taken.hint("merge"), match_on, "left_anti")
+        self._save(rows, appending, self.path, first_by)
 
     def upsert(self, touched: DataFrame, rows: DataFrame, key: Sequence[str], wins: Column) -> None:
         """Like `insert_missing`, but a row also replaces the `stored` one of its key if it `wins`.
@@ -96,7 +112,9 @@ class PartitionedTable:
             rows = changes.where(F.isnull("stored"))
         self._save(rows, appending, self.path)
 
-    def rewrite(self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, touched: DataFrame, merge: Callable[[DataFrame], DataFrame], first_by: Sequence[ColumnOrName] = ()
+    ) -> None:
         """Replace the folders that the `touched` rows belong in by `merge` of their stored rows.
 
         Spark replaces a folder by deleting it and then moving the new one in. A stop between the
@@ -110,9 +128,9 @@ class PartitionedTable:
             folders = self._existing_folders(filed.select(*levels).distinct().collect())
         merged = merge(self._read_folders(folders))
         if folders:
-            self._exchange(folders, merged)
+            self._exchange(folders, merged, first_by)
         else:
-            self._save(merged, lambda arranged: _overwriting(arranged, "dynamic"), self.path)
+            self._save(merged, lambda arranged: _overwriting(arranged, "dynamic"), self.path, first_by)
 
     def compact(self, most_small_files: int = 16) -> int:
         """Rewrite the folders in which appends have left more than so many small files, and count them."""
@@ -130,7 +148,7 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a replacement that was interrupted. Every update begins with this."""
         if has_flag(self.spark, self._unpublished):
-            self._replace(self.spark.read.schema(self.schema).parquet(self._pending))
+            self._replace(in_even_tasks(self.spark.read.schema(self.schema).parquet(self._pending)))
             set_flag(self.spark, self._unpublished, False)
 
     @property
@@ -141,9 +159,9 @@ class PartitionedTable:
     def _unpublished(self) -> str:
         return f"{self.path}/_rewrite/unpublished"
 
-    def _exchange(self, folders: Sequence[str], rows: DataFrame) -> None:
+    def _exchange(self, folders: Sequence[str], rows: DataFrame, first_by: Sequence[ColumnOrName] = ()) -> None:
         """Put `rows` in the place of those in some folders, by way of a copy beside the table."""
-        self._save(rows, lambda arranged: _overwriting(arranged, "static"), self._pending)
+        self._save(rows, lambda arranged: _overwriting(arranged, "static"), self._pending, first_by)
         emptied = [folder for folder in folders if not exists(self.spark, f"{self._pending}/{folder}")]
         set_flag(self.spark, self._unpublished, bool(_folders_in(self.spark, self._pending)))
         self.recover()
@@ -171,7 +189,8 @@ class PartitionedTable:
         """The rows with all columns that name their folder, and those columns."""
         if not (count := self.bucket_by and self._bucket_count()):
             return rows, list(self.partition_by)
-        bucket = F.expr(f"concat(pmod({self.bucket_by}, {count}), 'of{count}')")
+        names = ", ".join(f"'{number}of{count}'" for number in range(count))
+        bucket = F.expr(f"array({names})[int(pmod({self.bucket_by}, {count}))]")
         return rows.withColumn(_BUCKET, bucket), [*self.partition_by, _BUCKET]
 
     def _existing_folders(self, partitions: Iterable[tuple]) -> list[str]:
@@ -185,12 +204,25 @@ class PartitionedTable:
         if not folders:
             return empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*column_names(self.schema))
-
-    def _save(self, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter], path: str) -> None:
-        filed, levels = self._filed(rows.select(*column_names(self.schema)))
+        scan = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return in_even_tasks(scan).select(*column_names(self.schema))
+
+    def _save(
+        self,
+        rows: DataFrame,
+        writer: Callable[[DataFrame], DataFrameWriter],
+        path: str,
+        first_by: Sequence[ColumnOrName] = (),
+    ) -> None:
+        columns = column_names(self.schema)
+        filed, levels = self._filed(rows if first_by else rows.select(*columns))
         order = [*levels, *self.sort_by]
-        spread = in_ranges(filed, *order) if self.sort_by else filed.hint("rebalance", *levels)
+        if first_by:
+            first = first_in_ranges(filed, order, first_by)
+            new = first.where(F.isnull(_IS_STORED)) if _IS_STORED in first.columns else first
+            spread = new.select(*dict.fromkeys([*columns, *levels]))
+        else:
+            spread = in_ranges(filed, *order) if self.sort_by else filed.hint("rebalance", *levels)
         writer(spread.sortWithinPartitions(*order)).partitionBy(*levels).parquet(path, compression="snappy")
 
 

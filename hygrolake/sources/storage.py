@@ -1,12 +1,18 @@
 """Plain Parquet tables."""
 
 import random
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hygrolake.sources.files import exists
 
+# The limits, in bytes, between which files count as similar in size.
+_SIZE_CLASSES = (0, 256 << 10, 1 << 20, 4 << 20, 2**63 - 1)
+
 
 def column_names(schema: str) -> list[str]:
     """The names in a schema that is given as text."""
@@ -23,20 +29,23 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
-def load(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at `path`, or no rows if nothing was stored there yet."""
-    if not exists(spark, path):
-        return empty(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*column_names(schema))
-
-
 def load_tree(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like `load`, from all files below `path`, however their folders are named."""
+    """The rows of all files below `path`, however their folders are named; none if nothing was stored yet."""
     if not exists(spark, path):
         return empty(spark, schema)
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+def in_even_tasks(scan: DataFrame) -> DataFrame:
+    """The rows of a file scan, with files of unlike sizes scanned apart. Each file is still read once.
+
+    Spark packs the largest files first and counts each file as 4 MB more than it is. Beside many
+    small files, the few that hold most rows would so all go to one task.
+    """
+    size = F.col("_metadata.file_size")
+    return reduce(DataFrame.union, (scan.where((size >= low) & (size < high)) for low, high in pairwise(_SIZE_CLASSES)))
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
     _own_attempt(rows).mode("overwrite").parquet(path)

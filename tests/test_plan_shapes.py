@@ -3,14 +3,20 @@
 import gzip
 import json
 import re
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from hygrolake import runtime
 from hygrolake.functions.times import with_month_folder
-from hygrolake.plans import alerts, export, quality, streaks
+from hygrolake.operators.ranking import first_in_ranges, first_per_key
+from hygrolake.plans import alerts, export, quality, silver, streaks
 from hygrolake.plans.lake import archive
 from hygrolake.queries import snapshot
+from hygrolake.sources import fleet_export
 from hygrolake.sources.logger_stores import LoggerStores
+from tests.comparison import assert_same_rows
 from tests.rows import DAY, HOUR, NOON, frame, logger_file, reading, write_table
 
 
@@ -100,6 +106,63 @@ def test_chained_window_operators_shuffle_the_readings_once_and_by_block(snapsho
     assert len(of_readings) == 1 and "_block" in of_readings[0]
 
 
+def test_one_shuffle_drops_repeats_and_gives_each_task_an_even_range(session_with, plan_of, monkeypatch):
+    spark = session_with({runtime.BLOCK_ROWS: "100"})
+    monkeypatch.setattr(runtime, "sorting_tasks", lambda *_: 5)
+    rows = spark.range(6000).selectExpr("string(id % 3) AS folder", "id % 1000 AS number", "id")
+
+    first = first_in_ranges(rows, ["folder", "number"], [F.desc("id")])
+
+    assert len(shuffles(plan_of(first))) == 1
+    tasks = first.rdd.glom().collect()
+    assert len(tasks) == 5 and all(400 < len(task) < 800 for task in tasks)
+    assert all(earlier < later for earlier, later in pairwise(row for task in tasks for row in task))
+    assert sorted(row.id for task in tasks for row in task) == list(range(3000, 6000))
+
+
+def test_a_mass_of_copies_is_dropped_before_it_could_fill_one_range(session_with, plan_of, monkeypatch):
+    spark = session_with({runtime.BLOCK_ROWS: "100"})
+    monkeypatch.setattr(runtime, "sorting_tasks", lambda *_: 4)
+    rows = spark.range(6000).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id > 9 THEN id % 500 END AS number", "id")
+
+    first = first_in_ranges(rows, ["number"], ["id"])
+
+    assert len(shuffles(plan_of(first))) == 2 and "row_number(), 1, Partial" in plan_of(first)
+    assert_same_rows(first, first_per_key(rows, ["number"], ["id"]))
+
+
+def test_a_backfill_reads_its_source_once(spark, tmp_path):
+    table, rows_read = silver.silver_table(spark, str(tmp_path / "silver")), spark.sparkContext.accumulator(0)
+    silver.backfill(frame(spark, [reading(NOON, celsius=1.0)]), table)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = frame(spark, [reading(NOON, celsius=2.0), reading(NOON + HOUR, celsius=3.0)])
+    silver.backfill(source.mapInArrow(counted, source.schema), table)
+
+    assert rows_read.value == 2
+    assert_same_rows(table.read().select("temperature_c"), [(1.0,), (3.0,)])
+
+
+def test_large_exported_files_among_many_small_ones_go_to_different_tasks(session_with, tmp_path):
+    spark, path = session_with({"spark.sql.files.minPartitionNum": "4"}), str(tmp_path / "export")
+    readings = spark.range(60_040).selectExpr(
+        "id AS sensor_id",
+        "cast(add_months(date '2020-01-01', int(if(id < 40, id + 4, id % 4))) AS timestamp_ntz) AS read_at",
+        "rand(1) AS temperature_c",
+        "rand(20) AS temperature_f",
+        "rand(300) AS humidity_percent",
+        "read_at AS inserted_at",
+    )
+    fleet_export.append(readings, path)
+
+    sizes = [row["count"] for row in fleet_export.read(spark, path).groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(sizes), max(sizes)) == (60_040, 15_000)
+
+
 def test_top_lists_are_cut_short_before_their_shuffle(snapshots, plan_of):
     staged = snapshot.staged(snapshots["busy"].spark, snapshots["busy"].folder)
     for rows in (streaks.longest_streaks(staged), snapshots["busy"].query("fleet_extreme_days")):
